@@ -1,5 +1,6 @@
 """Calendar months: as dates, as labels for readers, and as keys of stored partitions."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,10 +25,12 @@ def month_key(date: str = "ad_date") -> Column:
 
 def in_months(keys: Iterable[str], date: str = "ad_date") -> Column:
     """Whether `date` has one of these month keys, as ranges that a Parquet scan can skip by."""
-    ranges = [
-        f"{date} IS NULL"
-        if key == UNDATED
-        else f"({date} >= DATE '{key}-01' AND {date} <= last_day(DATE '{key}-01'))"
-        for key in keys
-    ]
-    return F.expr(" OR ".join(ranges) or "false")
+    return F.expr(" OR ".join(_in_month(key, date) for key in keys) or "false")
+
+
+def _in_month(key: str, date: str) -> str:
+    if key == UNDATED:
+        return f"{date} IS NULL"
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", key):
+        raise ValueError(f"Expected a month such as '2024-05', or '{UNDATED}'; got {key!r}")
+    return f"({date} >= DATE '{key}-01' AND {date} <= last_day(DATE '{key}-01'))"

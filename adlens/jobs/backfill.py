@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
-from adlens.operators import feeds
+from adlens.operators import feeds, periods
 from adlens.sources.scratch import Output, output_folder
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import Ads, Source, read_ads
@@ -28,7 +28,7 @@ def backfill_monthly_adset_totals(
     """
     ads = read_ads(spark, source)
     table = StoredTable(output_folder(spark, output) / "monthly_adset_totals", month_of="ad_month")
-    delivered = feeds.months_of(ads.facebook.select("ad_date").union(ads.google.select("ad_date")))
+    delivered = periods.months_of(ads.facebook.select("ad_date").union(ads.google.select("ad_date")))
     pending = sorted((set(delivered) - table.months()) | set(redo))
     for first in range(0, len(pending), months_per_step):
         months = pending[first : first + months_per_step]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates
-from adlens.operators import feeds
+from adlens.operators import periods
 from adlens.operators.joins import lookup_join
 from adlens.operators.restatements import apply_restatements, latest_versions, not_restated
 from adlens.plans.reports.facebook import campaign_day_kpis
@@ -40,7 +40,7 @@ def merge_restatements(table: StoredTable, restatements: DataFrame) -> None:
     A withdrawal stays as a row marked `withdrawn`, or an older version arriving later would bring
     the key back.
     """
-    months = feeds.months_of(restatements)
+    months = periods.months_of(restatements)
     if not months:
         return
     stored = table.read(months)
@@ -68,7 +68,7 @@ def refresh_daily_campaign_kpis(
     if applied.exists():
         new = delivered.join(applied.read(), "restatement_id", "left_anti")
         known = new.unionByName(applied.read())
-    if months := feeds.months_of(new):
+    if months := periods.months_of(new):
         groups = new.select(*_GROUP).distinct()
 
         def touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:

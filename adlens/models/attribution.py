@@ -8,25 +8,29 @@ explains a campaign's daily value, from both platforms together, by what was spe
 A platform's pressure is its spend of the day plus that of the days before, fading by `carry_over`
 a day. An exponent below 1 makes further spend bring less. (Jin et al., "Bayesian Methods for Media
 Mix Modeling with Carryover and Shape Effects", 2017, describe this family of models.)
+
+For a given shape, meaning a carry-over and an exponent, the two effects follow from a handful of
+sums. So every campaign and shape is fitted in one aggregation, without iterating.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions import metrics
 from adlens.operators import feeds
+from adlens.operators.ranking import first_per_group
 from adlens.sources.tables import Ads, Source, read_ads
 
 # Spend is taken to work for this many days after its own.
 CARRY_OVER_DAYS = 7
 
-# The value that each platform reports for itself weighs as much as this many days of evidence.
-# That settles the split when a campaign is short or its two budgets move together.
-PRIOR_DAYS = 2
+# How far the value that a platform claims is expected to be off, as a share of the campaign's.
+# The claims settle the split as far as the days cannot: in short or noisy campaigns, and when
+# both budgets move together.
+CLAIM_ERROR = 0.25
 
-# Every day whose number is a multiple of this is left out of the fit, to measure it on.
+# One day in this many is left out of the fit, to measure the fit on.
 HOLD_OUT_EVERY = 5
 
 
@@ -45,51 +49,45 @@ def platform_value_attribution(
     `holdout_r_squared` is the share of variance explained on days that the fit never saw.
     """
     days = _campaign_days(read_ads(spark, source))
-    shapes = _with_effects(_moments(_responses(days, carry_overs, exponents)))
-    # The rows of a campaign are one per shape. Rounding lets the simplest win among equal fits.
-    best_first = Window.partitionBy("campaign_name").orderBy(
-        F.expr("round(try_divide(gain, value_squares), 9)").desc(), "carry_over", F.desc("exponent")
-    )
-    best = shapes.withColumn("place", F.row_number().over(best_first)).where("place = 1")
-
-    per_platform = [
-        column
-        for p in feeds.PLATFORMS
-        for column in (
-            f"{p}_spend",
-            f"{p}_reported_value",
-            f"{p}_effect * {p}_response AS {p}_attributed_value",
-            f"try_divide(exponent * {p}_attributed_value, {p}_spend) - 1 AS {p}_marginal_romi",
-        )
-    ]
-    holdout_error = f"""held_value_squares - ({_gain("fb_effect", "google_effect", "held_")})"""
-    holdout_variation = "if(held_values_vary, held_value_squares - pow(held_value, 2) / held_days, NULL)"
-    return best.where("fb_spend + google_spend > 0").selectExpr(
+    fitted = _with_effects(_best_shapes(_sums(_responses(days, carry_overs, exponents))))
+    holdout_error = f"held_value_squares - {_explained('held_')}"
+    return fitted.where("fb_spend + google_spend > 0").selectExpr(
         "campaign_name",
-        "n_days",
+        "days + held_days AS n_days",
         "fb_reported_value + google_reported_value AS total_value",
-        *per_platform,
+        *_per_platform(
+            "{own}_spend",
+            "{own}_reported_value",
+            "{own}_effect * {own}_response AS {own}_attributed_value",
+            "try_divide(exponent * {own}_attributed_value, {own}_spend) - 1 AS {own}_marginal_romi",
+        ),
         "total_value - fb_attributed_value - google_attributed_value AS unexplained_value",
         "carry_over",
         "exponent",
-        f"1 - try_divide({holdout_error}, {holdout_variation}) AS holdout_r_squared",
+        f"1 - try_divide({holdout_error}, held_variance * held_days) AS holdout_r_squared",
     )
 
 
-def _campaign_days(ads: Ads) -> DataFrame:
-    """Spend and value per campaign, day and platform. A day of net refunds counts as no spend."""
+def _per_platform(*templates: str) -> list[str]:
+    """Each SQL template once per platform, which it calls {own}; the other one is {other}."""
+    return [
+        template.format(own=own, other=other)
+        for own, other in (feeds.PLATFORMS, feeds.PLATFORMS[::-1])
+        for template in templates
+    ]
 
-    def on_platform(platform: str, measure: str) -> str:
-        return f"sum(if(media_source = '{platform}', coalesce({measure}, 0) * copies, 0))"
 
+def _campaign_days(ads: Ads) -> DataFrame:
+    """Spend and value per campaign, day and platform. A day of net refunds counts as no spend."""
+    totals = _per_platform(
+        "greatest(sum(if(media_source = '{own}', spend * copies, 0)), 0) AS {own}_spend",
+        "coalesce(sum(if(media_source = '{own}', value * copies, 0)), 0) AS {own}_value",
+    )
     return (
         feeds.named_feed(ads)
         .where("campaign_name IS NOT NULL AND ad_date IS NOT NULL")
         .groupBy("campaign_name", F.unix_date("ad_date").alias("day"))
-        .agg(
-            *(F.expr(f"greatest({on_platform(p, 'spend')}, 0) AS {p}_spend") for p in feeds.PLATFORMS),
-            *(F.expr(f"{on_platform(p, 'value')} AS {p}_value") for p in feeds.PLATFORMS),
-        )
+        .agg(*map(F.expr, totals))
     )
 
 
@@ -98,91 +96,96 @@ def _responses(
 ) -> DataFrame:
     """Each day once per shape, with `fb` and `google`: the pressure raised to the exponent."""
     lags = range(1, CARRY_OVER_DAYS + 1)
-    earlier = days.selectExpr(
-        "*",
-        *(
-            f"lag({column}, {lag}) OVER (PARTITION BY campaign_name ORDER BY day) AS {column}_{lag}"
-            for column in ("day", "fb_spend", "google_spend")
-            for lag in lags
-        ),
+    earlier = (
+        f"lag({column}, {lag}) OVER (PARTITION BY campaign_name ORDER BY day) AS {column}_{lag}"
+        for column in ("day", "fb_spend", "google_spend")
+        for lag in lags
     )
-
-    def pressure(platform: str) -> str:
-        carried = (
-            f"if(day - day_{lag} <= {CARRY_OVER_DAYS},"
-            f" {platform}_spend_{lag} * pow(carry_over, day - day_{lag}), 0)"
-            for lag in lags
-        )
-        return " + ".join([f"{platform}_spend", *carried])
-
+    weights = (
+        f"if(day - day_{lag} <= {CARRY_OVER_DAYS}, pow(carry_over, day - day_{lag}), 0) AS w_{lag}"
+        for lag in lags
+    )
+    carried = " + ".join(f"coalesce(w_{lag} * {{own}}_spend_{lag}, 0)" for lag in lags)
     return (
-        earlier.withColumn("carry_over", F.explode(F.lit([float(c) for c in carry_overs])))
-        .withColumns({p: F.expr(pressure(p)) for p in feeds.PLATFORMS})
-        .withColumn("exponent", F.explode(F.lit([float(e) for e in exponents])))
-        .withColumns({p: F.pow(p, "exponent") for p in feeds.PLATFORMS})
+        days.selectExpr("*", *earlier)
+        .withColumn("carry_over", F.explode(F.lit(list(map(float, carry_overs)))))
+        .selectExpr("*", *weights, *_per_platform("{own}_spend + " + carried + " AS {own}"))
+        .withColumn("exponent", F.explode(F.lit(list(map(float, exponents)))))
+        .withColumns({platform: F.pow(platform, "exponent") for platform in feeds.PLATFORMS})
     )
 
 
-def _moments(responses: DataFrame) -> DataFrame:
-    """All sums that the fit needs, per campaign and shape; `held_` ones cover the held-out days."""
-    terms = {
-        "days": "1",
-        "value": "value",
-        "value_squares": "value * value",
-        "overlap": "fb * google",
-        **{f"{p}_squares": f"{p} * {p}" for p in feeds.PLATFORMS},
-        **{f"{p}_with_value": f"{p} * value" for p in feeds.PLATFORMS},
-    }
-    aggregates = [
-        "count(*) AS n_days",
-        "min(value) FILTER (WHERE held) < max(value) FILTER (WHERE held) AS held_values_vary",
-        *(f"sum(if(held, 0, {term})) AS {name}" for name, term in terms.items()),
-        *(f"sum(if(held, {term}, 0)) AS held_{name}" for name, term in terms.items()),
+def _sums(responses: DataFrame) -> DataFrame:
+    """What the fit needs per campaign and shape. Sums named `held_` cover the held-out days."""
+    products = [
+        "1 AS days",
+        "value * value AS value_squares",
+        "fb * google AS overlap",
+        *_per_platform("{own} * {own} AS {own}_squares", "{own} * value AS {own}_with_value"),
     ]
-    for p in feeds.PLATFORMS:
-        aggregates += [
-            f"sum({p}_spend) AS {p}_spend",
-            f"sum({p}_value) AS {p}_reported_value",
-            f"sum({p}) AS {p}_response",
-            f"try_divide(sum(if(held, 0, {p}_value)), sum(if(held, 0, {p}))) AS {p}_claim",
-        ]
-    return (
-        responses.selectExpr(
-            "*", "double(fb_value + google_value) AS value", f"day % {HOLD_OUT_EVERY} = 0 AS held"
-        )
-        .groupBy("campaign_name", "carry_over", "exponent")
-        .agg(*map(F.expr, aggregates))
+    aggregates = _per_platform(
+        "sum({own}_spend) AS {own}_spend",
+        "sum({own}_value) AS {own}_reported_value",
+        "sum({own}) AS {own}_response",
+        "try_divide(sum(if(held, 0, {own}_value)), sum(if(held, 0, {own}))) AS {own}_claim",
+    )
+    for product, name in (text.split(" AS ") for text in products):
+        aggregates.append(f"sum(if(held, 0, {product})) AS {name}")
+        aggregates.append(f"sum(if(held, {product}, 0)) AS held_{name}")
+    aggregates.append("var_pop(if(held, value, NULL)) AS held_variance")
+    marked = responses.selectExpr(
+        "*", "double(fb_value + google_value) AS value", f"day % {HOLD_OUT_EVERY} = 0 AS held"
     )
+    return marked.groupBy("campaign_name", "carry_over", "exponent").agg(*map(F.expr, aggregates))
 
 
-def _gain(fb_effect: str, google_effect: str, prefix: str = "") -> str:
-    """SQL for how far these effects lower the sum of squared errors, from that of no effects."""
-    return f"""
-        {fb_effect} * (2 * {prefix}fb_with_value - {fb_effect} * {prefix}fb_squares)
-        + {google_effect} * (2 * {prefix}google_with_value - {google_effect} * {prefix}google_squares)
-        - 2 * {fb_effect} * {google_effect} * {prefix}overlap"""
+def _best_shapes(sums: DataFrame) -> DataFrame:
+    """Each campaign's best-fitting shape, and `claim_days`: the days that the claims are worth.
 
+    The more of the value the free fit leaves unexplained, the less its days prove. One wholly
+    unexplained day is added so that a few days, which are always easy to fit, prove little.
+    """
+    free = _with_effects(sums.withColumn("claim_days", F.lit(0)))
+    scored = free.withColumn("misfit", F.expr(f"1 - try_divide({_explained()}, value_squares)"))
+    simplest_best = [F.round("misfit", 9), "carry_over", F.desc("exponent")]
+    noise = "(coalesce(misfit, 0) * days + 1) / greatest(days - 1, 1)"
+    return first_per_group(scored, ["campaign_name"], simplest_best, 1).selectExpr(
+        *sums.columns, f"{noise} / pow({CLAIM_ERROR}, 2) AS claim_days"
+    )
 
-def _with_effects(moments: DataFrame) -> DataFrame:
-    """Solve the two-variable least squares, with the prior and with neither effect below 0."""
-    with_prior = {}
-    for p in feeds.PLATFORMS:
-        prior = f"{PRIOR_DAYS} * {p}_squares / greatest(days, 1)"
-        with_prior[f"{p}_squares"] = F.expr(f"{p}_squares + {prior}")
-        with_prior[f"{p}_with_value"] = F.expr(f"{p}_with_value + {prior} * coalesce({p}_claim, 0)")
-    candidates = moments.withColumns(with_prior).selectExpr(
-        "*",
-        "fb_squares * google_squares - overlap * overlap AS determinant",
-        "try_divide(fb_with_value * google_squares - google_with_value * overlap, determinant) AS fb_joint",
-        "try_divide(google_with_value * fb_squares - fb_with_value * overlap, determinant) AS google_joint",
-        "greatest(try_divide(fb_with_value, fb_squares), 0) AS fb_alone",
-        "greatest(try_divide(google_with_value, google_squares), 0) AS google_alone",
-        "fb_joint >= 0 AND google_joint >= 0 AS both_help",
-        "fb_alone * fb_with_value >= google_alone * google_with_value AS fb_helps_more",
+
+def _with_effects(sums: DataFrame) -> DataFrame:
+    """Least squares for both effects, drawn toward the claims and with neither below 0."""
+    equations = _per_platform(
+        "{own}_squares * claim_days / greatest(days, 1) AS {own}_pull",
+        "{own}_squares + {own}_pull AS {own}_weight",
+        "{own}_with_value + {own}_pull * coalesce({own}_claim, 0) AS {own}_target",
+    )
+    solutions = _per_platform(
+        """try_divide({own}_target * {other}_weight - {other}_target * overlap, determinant)
+           AS {own}_jointly""",
+        "greatest(try_divide({own}_target, {own}_weight), 0) AS {own}_alone",
     )
-    return candidates.selectExpr(
+    return sums.selectExpr(
         "*",
-        "CASE WHEN both_help THEN fb_joint WHEN fb_helps_more THEN fb_alone ELSE 0 END AS fb_effect",
-        "CASE WHEN both_help THEN google_joint WHEN fb_helps_more THEN 0 ELSE google_alone END AS google_effect",
-        f"{_gain('fb_effect', 'google_effect')} AS gain",
+        *equations,
+        "fb_weight * google_weight - overlap * overlap AS determinant",
+        *solutions,
+        """CASE WHEN determinant > 1e-9 * fb_weight * google_weight
+                 AND fb_jointly >= 0 AND google_jointly >= 0 THEN 'both'
+                WHEN fb_alone * fb_target >= google_alone * google_target THEN 'fb'
+                ELSE 'google' END AS working""",
+        *_per_platform(
+            """CASE working WHEN 'both' THEN {own}_jointly WHEN '{own}' THEN {own}_alone ELSE 0 END
+               AS {own}_effect"""
+        ),
+    )
+
+
+def _explained(prefix: str = "") -> str:
+    """SQL for how far the effects lower the sum of squared errors, from that of no effects."""
+    alone = _per_platform(
+        f"{{own}}_effect * (2 * {prefix}{{own}}_with_value"
+        f" - {{own}}_effect * {prefix}{{own}}_squares)"
     )
+    return f"({' + '.join(alone)} - 2 * fb_effect * google_effect * {prefix}overlap)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
-from adlens.operators import feeds
+from adlens.operators import periods
 from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
 
@@ -18,7 +18,7 @@ def spend_response_curves(spark: SparkSession, source: Source, *, min_days: int
     An `elasticity` of 0.7 means that 1% more spend brings 0.7% more clicks. Only days with both
     spend and clicks count, and both must vary.
     """
-    daily = feeds.daily_totals(FACEBOOK.read(spark, source), "campaign_id", ["spend", "clicks"])
+    daily = periods.daily_totals(FACEBOOK.read(spark, source), "campaign_id", ["spend", "clicks"])
     points = "ln(total_clicks), ln(total_spend)"
     return (
         daily.where("total_spend > 0 AND total_clicks > 0")

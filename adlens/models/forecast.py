@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.operators import feeds
+from adlens.operators import periods
 from adlens.sources.tables import FACEBOOK, Source
 
 _DAYS = range(7)
@@ -50,7 +50,7 @@ def _running_weeks(rows: DataFrame) -> DataFrame:
     """
     days = ", ".join(f"sum(if(age % 7 = {6 - day}, coalesce(spend, 0), NULL))" for day in _DAYS)
     weeks = (
-        rows.withColumn("age", feeds.days_before_latest(rows))
+        rows.withColumn("age", periods.days_before_latest(rows))
         .groupBy("campaign_id", F.expr("age div 7 AS weeks_back"))
         .agg(F.expr("max(ad_date) AS cutoff"), F.expr(f"array({days}) AS week"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
-from adlens.operators import feeds
+from adlens.operators import feeds, periods
 from adlens.operators.joins import lookup_join
 from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
@@ -28,7 +28,7 @@ def predict_clicks(spark: SparkSession, source: Source, *, held_out_days: int =
     to the prediction marks an ad set that is doing better or worse than it used to.
     """
     rows = feeds.plausible_clicks(FACEBOOK.read(spark, source)).where("ad_date IS NOT NULL")
-    rows = rows.withColumn("age", feeds.days_before_latest(rows) - held_out_days)
+    rows = rows.withColumn("age", periods.days_before_latest(rows) - held_out_days)
     elasticity = _click_elasticity(rows.where("age >= 0"))
     rows = rows.withColumn("exposure", F.pow("impressions", F.lit(elasticity)))
 

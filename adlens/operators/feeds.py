@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions import dates, metrics, tags
+from adlens.functions import metrics
 from adlens.operators.joins import lookup_join
+from adlens.operators.tagging import with_tag
 from adlens.sources.tables import FACEBOOK, GOOGLE, MEASURES, Ads, Source, read_ads, read_tables
 
 NAMES = ("campaign_name", "adset_name")
@@ -53,31 +54,14 @@ def both_platforms(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` for a costly expression that later steps may filter on.
-
-    The optimizer would copy the expression into such a filter and push that down to the scan,
-    where it runs again for every input row. It does not look through an explode.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def with_tag(rows: DataFrame) -> DataFrame:
-    return computed_once(rows, "utm_campaign", tags.parameter())
-
-
-def tagged_only(rows: DataFrame) -> DataFrame:
-    return with_tag(rows).where("utm_campaign IS NOT NULL")
-
-
-def attach_names(ads: Ads, how: str = "inner", history: DataFrame | None = None) -> DataFrame:
+def attach_names(ads: Ads, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
     """The Facebook rows with names in place of ids: one row for each pair of name entries.
 
-    If the rows are a stream, `history` holds earlier ones, from which the hot ids are learnt.
+    Hot ids are counted in `key_source`, which by default is the Facebook rows themselves.
     """
-    key_source = ads.facebook if history is None else history
+    key_source = ads.facebook if key_source is None else key_source
     named = ads.facebook
-    for key, names in (("campaign_id", ads.campaigns), ("adset_id", ads.adsets)):
+    for key, names in (("adset_id", ads.adsets), ("campaign_id", ads.campaigns)):
         named = lookup_join(named, names, [key], how, key_source=key_source)
     return named.drop("campaign_id", "adset_id")
 
@@ -87,7 +71,7 @@ def named_rows(ads: Ads) -> DataFrame:
     return stack(attach_names(ads), ads.google)
 
 
-def named_feed(ads: Ads, how: str = "inner", history: DataFrame | None = None) -> DataFrame:
+def named_feed(ads: Ads, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
     """Both platforms by name. Identical name entries raise `copies` instead of adding rows."""
 
     def counted(names: DataFrame, alias: str) -> DataFrame:
@@ -98,7 +82,7 @@ def named_feed(ads: Ads, how: str = "inner", history: DataFrame | None = None) -
         adsets=counted(ads.adsets, "adset_entries"),
     )
     facebook = (
-        attach_names(entries, how, history)
+        attach_names(entries, how, key_source)
         .withColumn("copies", F.expr("coalesce(campaign_entries, 1) * coalesce(adset_entries, 1)"))
         .drop("campaign_entries", "adset_entries")
     )
@@ -127,7 +111,12 @@ def named_totals(
 
 
 def cleaned_feed(ads: Ads, history: DataFrame | None = None) -> DataFrame:
-    return with_tag(named_feed(ads, history=history).fillna(DEFAULTS)).drop("url_parameters")
+    """If the feeds are streams, `history` holds earlier Facebook rows to learn the hot ids from."""
+    # The long URL parameters go before the joins, which may have to shuffle the rows.
+    facebook, google = (with_tag(rows).drop("url_parameters") for rows in ads[:2])
+    tagged = ads._replace(facebook=facebook, google=google)
+    key_source = ads.facebook if history is None else history
+    return named_feed(tagged, key_source=key_source).fillna(DEFAULTS)
 
 
 def distinct_feed(ads: Ads, deduplicate: bool = True) -> DataFrame:
@@ -144,31 +133,9 @@ def distinct_feed(ads: Ads, deduplicate: bool = True) -> DataFrame:
     return scaled.selectExpr(*CLEANED_COLUMNS)
 
 
-def daily_totals(facebook: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """`total_<measure>` per `key` and date, where both are known; nulls count as 0.
-
-    This leaves a key at most one row per calendar day, so a window over its days is small even
-    when the key holds most of the feed.
-    """
-    known = facebook.where(f"{key} IS NOT NULL AND ad_date IS NOT NULL")
-    return known.groupBy(key, "ad_date").agg(*metrics.sums_or_zero(measures))
-
-
 def plausible_clicks(facebook: DataFrame) -> DataFrame:
     """The rows that can tell an ad set's click rate: both ids known, clicks within impressions."""
     return facebook.where(
         """campaign_id IS NOT NULL AND adset_id IS NOT NULL
            AND impressions > 0 AND clicks >= 0 AND clicks <= impressions"""
     )
-
-
-def days_before_latest(rows: DataFrame) -> Column:
-    """How many days `ad_date` lies before the latest one in `rows`, which is looked up now."""
-    latest = rows.selectExpr("coalesce(unix_date(max(ad_date)), 0)").first()[0]
-    return F.expr(f"{latest} - unix_date(ad_date)")
-
-
-def months_of(rows: DataFrame) -> list[str]:
-    """The sorted month keys that occur in `ad_date`; the calendar keeps this list short."""
-    months = rows.select(dates.month_start().alias("month")).distinct()
-    return sorted(key for (key,) in months.select(dates.month_key("month")).collect())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
-from adlens.operators import feeds
+from adlens.operators import feeds, tagging
 from adlens.plans.performance.prices import HAS_PRICE
 from adlens.sources.tables import Source
 
@@ -29,7 +29,7 @@ def approx_active_counts(spark: SparkSession, source: Source, *, precision: int
     }
     active = feeds.both_platforms(spark, source).where("ad_date IS NOT NULL AND spend > 0")
     sketches = (
-        _in_lanes(feeds.with_tag(active))
+        _in_lanes(tagging.with_tag(active))
         .groupBy("media_source", dates.month_start().alias("ad_month"), "lane")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -72,7 +72,7 @@ def approx_heavy_tags(spark: SparkSession, source: Source, *, share: float = 0.0
     """
     tracked = ceil(12 / share)
     lanes = (
-        _in_lanes(feeds.tagged_only(feeds.both_platforms(spark, source)))
+        _in_lanes(tagging.tagged_only(feeds.both_platforms(spark, source)))
         .groupBy("lane")
         .agg(
             F.expr(f"approx_top_k_accumulate(utm_campaign, {tracked}) AS sketch"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
-from adlens.operators import feeds
+from adlens.operators import feeds, periods
 from adlens.sources.tables import FACEBOOK, Source, read_ads
 
 
@@ -113,7 +113,7 @@ def adset_flights(spark: SparkSession, source: Source) -> DataFrame:
 
     `pause_days` is the gap since the ad set's previous flight.
     """
-    daily = feeds.daily_totals(FACEBOOK.read(spark, source), "adset_id", ["spend", "value"])
+    daily = periods.daily_totals(FACEBOOK.read(spark, source), "adset_id", ["spend", "value"])
     # Within a run the date and the count of active days advance together.
     active_days = F.row_number().over(Window.partitionBy("adset_id").orderBy("ad_date"))
     flights = (
@@ -147,7 +147,7 @@ def adset_fatigue_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     totals = metrics.sums([f"total_{measure}" for measure in measures], "{}")
     shown = FACEBOOK.read(spark, source).where("impressions > 0")
     adset_weeks = (
-        feeds.daily_totals(shown, "adset_id", measures)
+        periods.daily_totals(shown, "adset_id", measures)
         .withColumn("launch", F.min("ad_date").over(Window.partitionBy("adset_id")))
         .groupBy(
             "adset_id",
@@ -168,7 +168,7 @@ def adset_fatigue_cohorts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _campaign_days(spark: SparkSession, source: Source, measures: Sequence[str]) -> DataFrame:
-    daily = feeds.daily_totals(FACEBOOK.read(spark, source), "campaign_id", measures)
+    daily = periods.daily_totals(FACEBOOK.read(spark, source), "campaign_id", measures)
     return daily.withColumn("day_number", F.unix_date("ad_date"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics, tags
-from adlens.operators import feeds
+from adlens.operators import feeds, tagging
 from adlens.plans.reports.facebook import latest_first
 from adlens.plans.steps.totals import best_by
 from adlens.sources.tables import ADSETS, CAMPAIGNS, FACEBOOK, GOOGLE, Source, read_ads
@@ -107,12 +107,12 @@ def extract_tag(spark: SparkSession, source: Source, *, key: str = tags.TAG_KEY)
 
 def normalise_tag(spark: SparkSession, source: Source) -> DataFrame:
     """Each row's tag as it was written and as the reports group by it."""
-    return feeds.with_tag(extract_tag(spark, source)).drop("url_parameters")
+    return tagging.with_tag(extract_tag(spark, source)).drop("url_parameters")
 
 
 def decode_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Each row's tag and its readable form, which is null if it cannot be decoded."""
-    rows = feeds.with_tag(feeds.both_platforms(spark, source)).selectExpr(*_ROW, "utm_campaign")
+    rows = tagging.with_tag(feeds.both_platforms(spark, source)).selectExpr(*_ROW, "utm_campaign")
     return rows.withColumn("decoded_utm_campaign", tags.percent_decode())
 
 

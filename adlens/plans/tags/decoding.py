@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics, tags
-from adlens.operators import feeds
+from adlens.operators import feeds, tagging
 from adlens.sources.tables import Source
 
 
 def tag_dictionary(spark: SparkSession, source: Source) -> DataFrame:
     """Every tag in use: its readable form, its rows per platform, when it ran and what it cost."""
-    rows = feeds.tagged_only(feeds.both_platforms(spark, source))
+    rows = tagging.tagged_only(feeds.both_platforms(spark, source))
     usage = rows.groupBy("utm_campaign").agg(
         F.expr("count_if(media_source = 'fb') AS fb_rows"),
         F.expr("count_if(media_source = 'google') AS google_rows"),
@@ -61,14 +61,14 @@ def decode_nested_tags(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rows_per_tag(spark: SparkSession, source: Source) -> DataFrame:
-    rows = feeds.tagged_only(feeds.both_platforms(spark, source))
+    rows = tagging.tagged_only(feeds.both_platforms(spark, source))
     return rows.groupBy("utm_campaign").agg(F.expr("count(*) AS n_rows"))
 
 
 def rows_per_decoded_tag(spark: SparkSession, source: Source) -> DataFrame:
-    return feeds.computed_once(rows_per_tag(spark, source), "decoded", tags.percent_decode())
+    return tagging.computed_once(rows_per_tag(spark, source), "decoded", tags.percent_decode())
 
 
 def _spend_with_tag(spark: SparkSession, source: Source) -> DataFrame:
-    rows = feeds.with_tag(feeds.both_platforms(spark, source))
+    rows = tagging.with_tag(feeds.both_platforms(spark, source))
     return rows.select("media_source", "ad_date", "spend", "utm_campaign")

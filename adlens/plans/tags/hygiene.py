@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics, tags
-from adlens.operators import feeds
+from adlens.operators import feeds, tagging
 from adlens.operators.components import connected_components
 from adlens.operators.joins import lookup_join
 from adlens.plans.tags.decoding import rows_per_decoded_tag
@@ -72,7 +72,7 @@ def fill_missing_tags(spark: SparkSession, source: Source) -> DataFrame:
     """
     rows = FACEBOOK.read(spark, source).where("adset_id IS NOT NULL AND ad_date IS NOT NULL")
     days = (
-        feeds.with_tag(rows)
+        tagging.with_tag(rows)
         .groupBy("adset_id", "ad_date")
         .agg(
             F.expr("count_if(utm_campaign IS NULL) AS untagged_rows"),
@@ -98,7 +98,7 @@ def campaign_tag_families(spark: SparkSession, source: Source) -> DataFrame:
     """
     rows = feeds.both_platforms(spark, source).where("campaign IS NOT NULL")
     links = materialize(
-        feeds.tagged_only(rows).select("media_source", "campaign", "utm_campaign").distinct()
+        tagging.tagged_only(rows).select("media_source", "campaign", "utm_campaign").distinct()
     )
     campaign_node = "concat(media_source, ':', campaign)"
     components = connected_components(

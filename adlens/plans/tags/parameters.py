@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics, tags
-from adlens.operators import feeds
+from adlens.operators import feeds, tagging
 from adlens.sources.tables import Source
 
 
@@ -19,7 +19,7 @@ def url_parameter_census(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("media_source", "url_parameters")
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(spend), 0) AS spend"))
     )
-    pieces = feeds.computed_once(
+    pieces = tagging.computed_once(
         urls, "pieces", F.expr("array_remove(split(url_parameters, '&'), '')")
     )
     # A URL gives an entry per use, and one with a null value per name, which counts its rows once.

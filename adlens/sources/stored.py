@@ -44,7 +44,8 @@ class StoredTable:
         return [str(data / name) for name in data.names() if name not in in_use]
 
     def holds_batch(self, batch_id: int) -> bool:
-        return batch_id <= self._current()["batch_id"]
+        last = self._current()["batch_id"]
+        return last is not None and batch_id <= last
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         return self._read(self._current(), months)
@@ -72,7 +73,7 @@ class StoredTable:
         versions = self.location / "versions"
         if names := versions.names():
             return json.loads((versions / names[-1]).read_text())
-        return {"version": 0, "batch_id": -1, "folders": []}
+        return {"version": 0, "batch_id": None, "folders": []}
 
     def _read(self, current: dict, months: Collection[str] | None) -> DataFrame:
         if not current["version"]:
@@ -86,7 +87,7 @@ class StoredTable:
         return self.location.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, base: dict, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
-        if batch_id is not None and batch_id <= base["batch_id"]:
+        if batch_id is not None and self.holds_batch(batch_id):
             return
         entry = {
             "version": base["version"] + 1,

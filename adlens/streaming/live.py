@@ -58,6 +58,9 @@ class LiveReport(ABC):
     def catch_up(self, source: Source) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the report."""
         self.start(source).awaitTermination()
+        if not self.table.exists():
+            # No file has arrived yet, so no batch has run.
+            self.store(self.spark.createDataFrame([], self.changes(source).schema), -1)
         return self.read()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:

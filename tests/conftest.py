@@ -12,10 +12,14 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Hundreds of tiny queries never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+            ),
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -41,3 +45,8 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_input(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,8 +1,9 @@
 """Writing small input tables, and comparing results with their SQL statements."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -11,8 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from adlens.sources import tables
+from adlens.sources.locations import Location
 from adlens.statements import statement
 
 TABLES = {
@@ -39,7 +42,9 @@ def deliver(folder: Path | str, **rows: Sequence[Mapping | tuple]) -> str:
         path = Path(table.path(folder))
         path.mkdir(parents=True, exist_ok=True)
         data = pa.Table.from_pylist(named, to_arrow_schema(table.schema))
-        pq.write_table(data, path / f"{uuid4().hex}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(data, path / "_arriving")
+        (path / "_arriving").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -48,6 +53,12 @@ def write_tables(folder: Path | str, **rows: Sequence[Mapping | tuple]) -> str:
     return deliver(folder, **{**dict.fromkeys(TABLES, ()), **rows})
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES.values():
@@ -57,6 +68,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(folder, sql).columns)))
+
+
 def assert_matches_statement(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(folder, statement(name)))
 
@@ -103,3 +118,37 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at(path_part: str, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just `after`, it makes a path with `path_part` visible."""
+    staged = Location.staged
+
+    @contextmanager
+    def stopping(folder: Location, name: str) -> Iterator[Location]:
+        stop = path_part in str(folder / name)
+        with staged(folder, name) as draft:
+            yield draft
+            if stop and not after:
+                raise Stopped
+        if stop:
+            raise Stopped
+
+    with patch.object(Location, "staged", stopping):
+        yield
+
+
+def linked_groups(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
+    """Connected components the plain way."""
+    groups = {}
+    for a, b in edges:
+        smaller, larger = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return list({id(group): group for group in groups.values()}.values())
