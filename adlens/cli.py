@@ -9,6 +9,19 @@ from adlens.catalog import QUERIES, TOPICS
 from adlens.session import build_session
 from adlens.sources.tables import SchemaError
 
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"ignoreNullFields": False},
+    # RFC 4180 quoting, and no trimming: padding is part of names and month labels.
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -42,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--format",
         default="parquet",
-        choices=("parquet", "csv", "json", "orc"),
+        choices=_FORMAT_OPTIONS,
         help="file format of a report's --output; jobs and streams always store Parquet",
     )
     run.add_argument(
@@ -93,6 +106,6 @@ def _run(arguments: argparse.Namespace) -> None:
         query(spark, arguments.input, arguments.output, **options).show(truncate=40)
     elif arguments.output:
         writer = query(spark, arguments.input, **options).write.format(arguments.format)
-        writer.options(header=True, escape='"').save(arguments.output)
+        writer.options(**_FORMAT_OPTIONS[arguments.format]).save(arguments.output)
     else:
         query(spark, arguments.input, **options).show(truncate=40)

@@ -9,8 +9,8 @@ TAG_KEY = "utm_campaign"
 
 _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 _ZERO_OR_NON_ASCII_ESCAPE = "%(00|[89A-Fa-f][0-9A-Fa-f])"
-_REPLACEMENT_CHARACTER = "�"
-_SPELLED_REPLACEMENT_CHARACTER = f"(?i){_REPLACEMENT_CHARACTER}|%ef%bf%bd"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+_SPELLED_REPLACEMENT = f"(?i){_REPLACEMENT}|%ef%bf%bd"
 
 
 def raw_parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
@@ -19,30 +19,20 @@ def raw_parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
     This is a search, not URL parsing: the key is case-sensitive and may end a longer key, and a
     '#fragment' stays in the value.
     """
-    return F.nullif(F.regexp_extract(url, f"{re.escape(key)}=([^&]+)", 1), F.lit(""))
+    return _captured(url, f"{re.escape(key)}=([^&]+)")
 
 
 def parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
     """`raw_parameter` in lower case; null also for 'nan', which exports write for no value."""
-    pattern = f"{re.escape(key)}=(?:(?i:nan)(?![^&])|([^&]+))"
-    return F.lower(F.nullif(F.regexp_extract(url, pattern, 1), F.lit("")))
+    return F.lower(_captured(url, f"{re.escape(key)}=(?:(?i:nan)(?![^&])|([^&]+))"))
 
 
-def percent_decode(text: str | Column = TAG_KEY) -> Column:
+def percent_decode(text: str = TAG_KEY) -> Column:
     """Turn each %HH into its byte, once; null if that gives a zero byte or invalid UTF-8.
 
-    Spark's `url_decode` follows the rules for web forms, so three things are put right: a '+'
-    and a stray '%' are escaped beforehand to keep them, and invalid bytes are recognised by
-    replacement characters in the result that the input did not spell out.
+    A '+' and a '%' that starts no escape stay as they are.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    escaped = F.replace(F.regexp_replace(text, _STRAY_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
-    decoded = F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
-    invalid = decoded.contains(_REPLACEMENT_CHARACTER) & (
-        F.regexp_count(decoded, F.lit(_REPLACEMENT_CHARACTER))
-        > F.regexp_count(text, F.lit(_SPELLED_REPLACEMENT_CHARACTER))
-    )
-    return F.when(~(decoded.contains("\0") | invalid), decoded)
+    return F.expr(_decoded_or_null(text))
 
 
 def strict_decoder_refuses(text: str = TAG_KEY) -> Column:
@@ -52,9 +42,8 @@ def strict_decoder_refuses(text: str = TAG_KEY) -> Column:
 
 def strict_decode(text: str = TAG_KEY) -> Column:
     """Decode escapes of ASCII characters, once, and fail the job on any other escape."""
-    escaped = f"replace(regexp_replace({text}, '{_STRAY_PERCENT}', '%25'), '+', '%2B')"
-    refusal = F.expr(f"raise_error(concat('The strict decoder refuses the tag ', {text}))")
-    decoded = F.expr(f"if(contains({text}, '%'), url_decode({escaped}), nullif({text}, ''))")
+    refusal = F.expr(f"raise_error('The strict decoder refuses the tag ' || {text})")
+    decoded = F.expr(f"if({text} = '', NULL, {_unescaped(text)})")
     return F.when(strict_decoder_refuses(text), refusal).otherwise(decoded)
 
 
@@ -64,24 +53,41 @@ def decode_fully(text: str = TAG_KEY) -> Column:
     A pass that changes the text shortens it by two bytes or more, so the text's own length
     allows for every pass that it can need.
     """
-
-    def next_pass(state: Column, number: Column) -> Column:
-        decoded = percent_decode(state["next"])
-        advanced = F.struct(
-            state["next"].alias("text"), decoded.alias("next"), number.alias("passes")
-        )
-        return F.when(state["next"] != state["text"], advanced).otherwise(state)
-
-    def outcome(state: Column) -> Column:
-        return state.withField("failed", state["next"].isNull()).dropFields("next")
-
-    first = F.struct(
-        F.col(text).alias("text"), percent_decode(text).alias("next"), F.expr("0L AS passes")
+    return F.expr(
+        f"""aggregate(
+            sequence(1L, if(contains({text}, '%'), octet_length({text}) div 2 + 1, 1)),
+            struct({text} AS text, {_decoded_or_null(text)} AS decoded, 0L AS passes),
+            (state, number) -> if(
+                state.decoded != state.text,
+                struct(state.decoded AS text,
+                       {_decoded_or_null("state.decoded")} AS decoded,
+                       number AS passes),
+                state),
+            state -> struct(state.text, state.passes, state.decoded IS NULL AS failed))"""
     )
-    numbers = F.expr(f"sequence(1L, if(contains({text}, '%'), octet_length({text}) div 2 + 1, 1))")
-    return F.aggregate(numbers, first, next_pass, outcome)
 
 
 def canonical_spelling(text: str) -> Column:
     """Lower case, with one '_' for each run of spaces, '+', '-' and '_', and none at the ends."""
     return F.expr(f"btrim(regexp_replace(lower({text}), '[ +_-]+', '_'), '_')")
+
+
+def _captured(url: str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))
+
+
+def _unescaped(text: str) -> str:
+    """SQL for `url_decode` without its rules for web forms: '+' and stray '%' are escaped first."""
+    protected = f"replace(regexp_replace({text}, '{_STRAY_PERCENT}', '%25'), '+', '%2B')"
+    return f"if(contains({text}, '%'), url_decode({protected}), {text})"
+
+
+def _decoded_or_null(text: str) -> str:
+    """Invalid bytes show as replacement characters that the input did not itself spell out."""
+    decoded = _unescaped(text)
+    return f"""
+        CASE WHEN contains({decoded}, chr(0)) THEN NULL
+             WHEN NOT contains({decoded}, '{_REPLACEMENT}') THEN {decoded}
+             WHEN regexp_count({decoded}, '{_REPLACEMENT}')
+                  = regexp_count({text}, '{_SPELLED_REPLACEMENT}') THEN {decoded}
+        END"""

@@ -2,31 +2,28 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans.reports import facebook, platforms, tags
+from adlens.plans import reports
+from adlens.plans.reports.tags import with_decoded_tag
 from adlens.session import run_together
 from adlens.sources.locations import Location
 from adlens.sources.scratch import Output, output_folder
 from adlens.sources.tables import AD_TABLES, Source, read_ads
 
-# The reports that are computed straight from the input, each with its spend column.
-_INDEPENDENT_REPORTS = {
-    facebook.recent_cpc: "spend",
-    facebook.recent_cpc_guarded: "spend",
-    facebook.daily_campaign_kpis: "total_spend",
-    facebook.top_campaign_by_romi: "total_spend",
-    platforms.daily_source_totals: "total_spend",
-    platforms.adset_source_detail: "total_spend",
-    platforms.top_adset_in_top_campaign: "adset_spend",
-}
-
-# The reports that are derived from the stored `utm_kpis`.
-_TAG_REPORTS = {
-    "utm_kpis_decoded": tags.decoded_tag_report,
-    "utm_kpis_month_labelled": tags.labelled_tag_report,
+# Each report, and its column of spend.
+SPEND_COLUMNS = {
+    reports.recent_cpc: "spend",
+    reports.recent_cpc_guarded: "spend",
+    reports.daily_campaign_kpis: "total_spend",
+    reports.top_campaign_by_romi: "total_spend",
+    reports.daily_source_totals: "total_spend",
+    reports.adset_source_detail: "total_spend",
+    reports.top_adset_in_top_campaign: "adset_spend",
+    reports.utm_kpis: "spend_total",
+    reports.utm_kpis_decoded: "spend_total",
+    reports.utm_kpis_month_labelled: "spend_total",
 }
 
 
@@ -41,35 +38,27 @@ def publish_all_reports(spark: SparkSession, source: Source, output: Output = No
     tables = {table.name: rows for table, rows in zip(AD_TABLES, read_ads(spark, source))}
     folder = output_folder(spark, output)
 
-    def independent(report: Callable[..., DataFrame], spend: str) -> list[DataFrame]:
-        stored = _publish(folder, report.__name__, partial(report, spark, tables))
-        return [_control_totals(report.__name__, stored, spend)]
-
-    def tag_reports() -> list[DataFrame]:
-        base = _publish(folder, "utm_kpis", partial(tags.utm_kpis, spark, tables))
-        derived = run_together(
-            spark,
-            (
-                partial(_publish, folder, name, partial(derive, base))
-                for name, derive in _TAG_REPORTS.items()
-            ),
-        )
-        stored = {"utm_kpis": base, **dict(zip(_TAG_REPORTS, derived))}
-        return [_control_totals(name, rows, "spend_total") for name, rows in stored.items()]
+    def publish(report: Callable[..., DataFrame]) -> None:
+        _write_once(folder, report.__name__, lambda: report(spark, tables))
+        if report is reports.utm_kpis:
+            # Its decoded twin is the stored rows and one more column, without joins or shuffles.
+            stored = spark.read.parquet(str(folder / "utm_kpis"))
+            _write_once(folder, "utm_kpis_decoded", lambda: with_decoded_tag(stored))
 
-    others = (partial(independent, report, spend) for report, spend in _INDEPENDENT_REPORTS.items())
-    summaries = run_together(spark, [tag_reports, *others])
-    return reduce(DataFrame.union, chain.from_iterable(summaries))
+    independent = [report for report in SPEND_COLUMNS if report is not reports.utm_kpis_decoded]
+    run_together(spark, (partial(publish, report) for report in independent))
+    totals = (_control_totals(folder, r.__name__, spend) for r, spend in SPEND_COLUMNS.items())
+    return reduce(DataFrame.union, totals)
 
 
-def _publish(folder: Location, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def _write_once(folder: Location, name: str, build: Callable[[], DataFrame]) -> None:
     if not (folder / name).exists():
         with folder.staged(name) as draft:
             build().write.parquet(str(draft))
-    return folder.spark.read.parquet(str(folder / name))
 
 
-def _control_totals(name: str, rows: DataFrame, spend: str) -> DataFrame:
-    return rows.selectExpr(
+def _control_totals(folder: Location, name: str, spend: str) -> DataFrame:
+    stored = folder.spark.read.schema(f"{spend} bigint").parquet(str(folder / name))
+    return stored.selectExpr(
         f"'{name}' AS report", "count(*) AS n_rows", f"coalesce(sum({spend}), 0) AS spend_sum"
     )

@@ -1,4 +1,7 @@
-"""Jobs that store a merged feed once, so that later reports need not repeat its joins."""
+"""Jobs that store a merged feed once, so that later reports need not repeat its joins.
+
+Both tables are filed by month, so a report on recent months reads only those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,7 @@ def store_named_feed(spark: SparkSession, source: Source, output: Output = None)
     Values stay as delivered. A Facebook row appears once per pair of name entries for its ids.
     """
     rows = feeds.named_rows(read_ads(spark, source))
-    table = StoredTable(output_folder(spark, output) / "named_feed")
+    table = StoredTable(output_folder(spark, output) / "named_feed", month_of="ad_date")
     table.replace(rows.selectExpr("ad_date", *feeds.NAMES, *metrics.KPI_MEASURES, "media_source"))
     return table.read()
 
@@ -26,6 +29,6 @@ def store_decoded_feed(spark: SparkSession, source: Source, output: Output = Non
     The stored table can stand in for the distinct feed in `tag_day_totals` and `tag_month_totals`.
     """
     rows = feeds.distinct_feed(read_ads(spark, source))
-    table = StoredTable(output_folder(spark, output) / "decoded_feed")
+    table = StoredTable(output_folder(spark, output) / "decoded_feed", month_of="ad_date")
     table.replace(rows.withColumn("decoded_utm_campaign", tags.percent_decode()))
     return table.read()

@@ -55,7 +55,8 @@ def reallocate_budget(
     )
     spend = F.col("total_spend")
     earned = F.col("total_value") * _balancing_factor(campaigns, floor, ceiling)
-    return campaigns.withColumn("budget", F.least(F.greatest(earned, spend * floor), spend * ceiling))
+    budget = F.least(F.greatest(earned, spend * floor), spend * ceiling)
+    return campaigns.withColumn("budget", budget)
 
 
 def _balancing_factor(campaigns: DataFrame, floor: float, ceiling: float) -> float:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.operators import periods
+from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
 
 _DAYS = range(7)
@@ -22,7 +23,8 @@ def forecast_campaign_spend(
     hold both the weekly rhythm and the tendency of campaigns to pause or end.
     """
     rows = FACEBOOK.read(spark, source).where("campaign_id IS NOT NULL AND ad_date IS NOT NULL")
-    running = _running_weeks(rows).withColumn("level", _level(half_life_days))
+    weeks = _running_weeks(rows).withColumn("level", _level(half_life_days))
+    running = materialize(weeks.drop("week"))
 
     medians = ", ".join(
         f"greatest(coalesce(percentile_approx(next_week[{day}] / level, 0.5, 1000), 1), 0)"
@@ -64,9 +66,8 @@ def _running_weeks(rows: DataFrame) -> DataFrame:
 
 
 def _level(half_life_days: float) -> Column:
-    """A geometric mean of the week's spending days that favours the last ones; spikes sway it
-    far less than they would a plain mean."""
-    weights = {day: 0.5 ** ((6 - day) / half_life_days) for day in _DAYS}
-    logs = " + ".join(f"coalesce({weight}D * ln(week[{day}]), 0)" for day, weight in weights.items())
-    counted = " + ".join(f"if(week[{day}] > 0, {weight}D, 0)" for day, weight in weights.items())
+    """A mean of the week's spending days that favours the last; geometric, to resist spikes."""
+    weights = [0.5 ** ((6 - day) / half_life_days) for day in _DAYS]
+    logs = " + ".join(f"coalesce({weights[day]}D * ln(week[{day}]), 0)" for day in _DAYS)
+    counted = " + ".join(f"if(week[{day}] > 0, {weights[day]}D, 0)" for day in _DAYS)
     return F.expr(f"coalesce(exp(try_divide({logs}, {counted})), 0)")

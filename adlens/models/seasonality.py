@@ -49,10 +49,11 @@ def season_adjusted_ctr(
         .collect()
     )
     months, impressions, clicks = np.array(totals, dtype=np.int64).reshape(-1, 3).T
-    factors = np.exp(_solve(campaigns, months, clicks, tolerance))
+    factors = np.ones(len(months))
     if totals:
+        factors = np.exp(_solve(campaigns, months, clicks, tolerance))
         factors /= np.average(factors, weights=impressions)
-    return _fitted(campaigns, months, factors).selectExpr(
+    return _per_month(_with_rate(campaigns, months, factors)).selectExpr(
         "campaign_id",
         "ad_month",
         "total_impressions",
@@ -63,18 +64,23 @@ def season_adjusted_ctr(
     )
 
 
-def _fitted(campaigns: DataFrame, months: np.ndarray, factors: np.ndarray) -> DataFrame:
-    """A row per campaign and month, at the `rate` that reproduces the campaign's clicks."""
+def _with_rate(campaigns: DataFrame, months: np.ndarray, factors: np.ndarray) -> DataFrame:
+    """Add the `factors` by month, and the `rate` at which they give each campaign its clicks."""
     entries = ", ".join(f"date_from_unix_date({m}), {f}D" for m, f in zip(months, factors))
     exposure = "aggregate(months, 0D, (sum, m) -> sum + m.total_impressions * factors[m.ad_month])"
-    return (
-        campaigns.withColumn("factors", F.expr(f"CAST(map({entries}) AS MAP<DATE, DOUBLE>)"))
-        .withColumn("rate", F.expr(f"campaign_clicks / {exposure}"))
-        .selectExpr("*", "inline(months)")
-        .withColumn("fitted_clicks", F.expr("total_impressions * rate * factors[ad_month]"))
+    known = campaigns.withColumn("factors", F.expr(f"CAST(map({entries}) AS MAP<DATE, DOUBLE>)"))
+    return known.selectExpr(
+        "*",
+        f"campaign_clicks / {exposure} AS rate",
+        "map_from_arrays(months.ad_month, months.total_impressions) AS impressions",
     )
 
 
+def _per_month(rated: DataFrame) -> DataFrame:
+    fitted_clicks = F.expr("total_impressions * rate * factors[ad_month]")
+    return rated.selectExpr("*", "inline(months)").withColumn("fitted_clicks", fitted_clicks)
+
+
 def _solve(
     campaigns: DataFrame, months: np.ndarray, clicks: np.ndarray, tolerance: float
 ) -> np.ndarray:
@@ -105,20 +111,19 @@ def _solve(
 
 
 def _evaluate(campaigns: DataFrame, months: np.ndarray, logs: np.ndarray) -> _Fit:
-    """Sum how much of each month's fitted clicks would move to each other month's factor."""
-    overlaps = (
-        _fitted(campaigns, months, np.exp(logs))
-        .withColumn("other", F.explode("months"))
-        .groupBy(F.unix_date("ad_month"), F.unix_date("other.ad_month"))
-        .agg(
-            F.expr(
-                """sum(fitted_clicks / campaign_clicks
-                       * other.total_impressions * rate * factors[other.ad_month])"""
-            )
-        )
+    """One pass over the campaigns, which returns one row per month.
+
+    Raising a month's factor draws fitted clicks from a campaign's other months, in proportion to
+    the share that the month already has in that campaign.
+    """
+    shares = """transform(map_entries(factors), month ->
+        coalesce(impressions[month.key], 0) * month.value * rate / campaign_clicks)"""
+    drawn = ", ".join(f"sum(fitted_clicks * shares[{month}])" for month in range(len(months)))
+    by_month = (
+        _per_month(_with_rate(campaigns, months, np.exp(logs)).withColumn("shares", F.expr(shares)))
+        .groupBy(F.unix_date("ad_month"))
+        .agg(F.expr(f"array({drawn})"))
     )
-    shared = np.zeros((len(months), len(months)))
-    for month, other, amount in overlaps.collect():
-        shared[months.searchsorted(month), months.searchsorted(other)] = amount
-    fitted = shared.sum(axis=1)
-    return _Fit(fitted, np.diag(fitted) - shared)
+    drawn_from = np.array([amounts for _, amounts in sorted(by_month.collect())])
+    fitted = drawn_from.sum(axis=1)
+    return _Fit(fitted, np.diag(fitted) - drawn_from)

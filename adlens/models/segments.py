@@ -64,9 +64,8 @@ def segment_adsets(
 
 
 def _standardised(adsets: DataFrame) -> DataFrame:
-    moments = adsets.selectExpr(
-        *(f"array(avg(ln({f})), if(min({f}) < max({f}), stddev_pop(ln({f})), 0))" for f in _FEATURES)
-    ).first()
+    mean_and_deviation = "array(avg(ln({0})), if(min({0}) < max({0}), stddev_pop(ln({0})), 0))"
+    moments = adsets.selectExpr(*map(mean_and_deviation.format, _FEATURES)).first()
     return adsets.withColumns(
         {
             axis: F.expr(f"(ln({feature}) - {mean}D) / {deviation}D" if deviation else "0D")

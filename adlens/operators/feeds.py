@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import fits_broadcast, lookup_join
 from adlens.operators.tagging import with_tag
-from adlens.sources.tables import FACEBOOK, GOOGLE, MEASURES, Ads, Source, read_ads, read_tables
+from adlens.sources.scratch import materialize
+from adlens.sources.tables import FACEBOOK, GOOGLE, MEASURES, Ads, Source, read_tables
 
 NAMES = ("campaign_name", "adset_name")
 CLEANED_COLUMNS = ("ad_date", *NAMES, *MEASURES, "utm_campaign")
@@ -103,10 +104,12 @@ def named_totals(
     """
     own_keys = [key for key in keys if key not in (*NAMES, "media_source")]
     by_id = ads.facebook.groupBy("campaign_id", "adset_id", *own_keys)
-    reduced = ads._replace(
-        facebook=by_id.agg(*metrics.sums(measures, "{}")),
-        google=ads.google.select(*NAMES, *own_keys, *measures),
-    )
+    facebook = by_id.agg(*metrics.sums(measures, "{}"))
+    if not (fits_broadcast(ads.campaigns) and fits_broadcast(ads.adsets)):
+        # Looking for hot ids would otherwise scan the whole feed again.
+        facebook = materialize(facebook)
+    google = ads.google.selectExpr(*NAMES, *own_keys, *measures)
+    reduced = ads._replace(facebook=facebook, google=google)
     return named_feed(reduced, how).groupBy(*keys).agg(*sums_of_copies(measures, "{}"))
 
 

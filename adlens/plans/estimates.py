@@ -30,13 +30,11 @@ def approx_active_counts(spark: SparkSession, source: Source, *, precision: int
     active = feeds.both_platforms(spark, source).where("ad_date IS NOT NULL AND spend > 0")
     sketches = (
         _in_lanes(tagging.with_tag(active))
+        .withColumns({name: F.expr(item) for name, item in counted.items()})
         .groupBy("media_source", dates.month_start().alias("ad_month"), "lane")
         .agg(
             F.expr("count(*) AS n_rows"),
-            *(
-                F.expr(f"hll_sketch_agg({item}, {precision:d}) AS {name}")
-                for name, item in counted.items()
-            ),
+            *(F.hll_sketch_agg(name, precision).alias(name) for name in counted),
         )
     )
     return sketches.groupingSets(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adlens.functions import metrics
 from adlens.operators import feeds
 from adlens.operators.joins import lookup_join
+from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source, read_ads
 
 
@@ -19,7 +20,8 @@ def platform_campaign_comparison(spark: SparkSession, source: Source) -> DataFra
         feeds.named_totals(read_ads(spark, source), ["campaign_name", "media_source"], measures)
         .where("campaign_name IS NOT NULL")
         .fillna(0, measures)
-        .withColumns({"cpc": metrics.cpc("spend", "clicks"), "romi": metrics.romi("value", "spend")})
+        .withColumn("cpc", metrics.cpc("spend", "clicks"))
+        .withColumn("romi", metrics.romi("value", "spend"))
     )
     side_by_side = [
         F.expr(f"max(if(media_source = '{platform}', {figure}, NULL)) AS {platform}_{figure}")
@@ -56,7 +58,7 @@ def adset_ctr_significance(
     `critical_z` (by default the 5% level), else 'unclear'. An ad set alone in its campaign has
     nothing to be compared with and is left out.
     """
-    adsets = (
+    adsets = materialize(
         feeds.plausible_clicks(FACEBOOK.read(spark, source))
         .groupBy("campaign_id", "adset_id")
         .agg(*metrics.sums(["impressions", "clicks"]))

@@ -45,16 +45,22 @@ def daily_spend_anomalies(
     `lookback_days` before. A history that is too short or never varies flags nothing.
     """
     daily = _campaign_days(spark, source, ["spend"])
-    past = _days_between(-lookback_days, -1)
+
+    def past_sum(value: Column) -> Column:
+        # Two running sums cost one addition per day; a sliding frame re-adds all of its days.
+        up_to_yesterday = _days_between(Window.unboundedPreceding, -1)
+        too_old = _days_between(Window.unboundedPreceding, -lookback_days - 1)
+        return F.sum(value).over(up_to_yesterday) - F.zeroifnull(F.sum(value).over(too_old))
+
     # Sums of whole cents are exact as decimals, so rounding can neither invent a spread nor tip a
     # score that sits on the limit.
     cents = F.col("total_spend").cast("decimal(19, 0)")
     moments = (
         daily.withColumns(
             {
-                "history_days": F.count("*").over(past),
-                "history_sum": F.sum("total_spend").over(past).cast("decimal(19, 0)"),
-                "history_squares": F.sum(cents * cents).over(past),
+                "history_days": past_sum(F.lit(1)),
+                "history_sum": past_sum(F.col("total_spend")).cast("decimal(19, 0)"),
+                "history_squares": past_sum(cents * cents),
             }
         )
         .where(F.col("history_days") >= min_history_days)

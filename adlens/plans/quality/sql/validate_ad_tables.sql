@@ -17,7 +17,8 @@ WITH cells AS (
 ),
 typed AS (
     SELECT *,
-           column_name IN ('spend', 'impressions', 'reach', 'clicks', 'leads', 'value') AS is_measure
+           column_name IN ('spend', 'impressions', 'reach', 'clicks', 'leads', 'value')
+               AS is_measure
     FROM cells
 )
 SELECT table_name, column_name, counts[1] AS n_rows, counts[1] - counts[2] AS n_null,

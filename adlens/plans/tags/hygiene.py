@@ -48,7 +48,7 @@ def tag_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
 
     The reports count such variants apart. The preferred spelling is the one on the most rows.
     """
-    spellings = (
+    spellings = materialize(
         rows_per_decoded_tag(spark, source)
         .where("decoded IS NOT NULL")
         .select("utm_campaign", tags.canonical_spelling("decoded").alias("canonical_tag"), "n_rows")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics, tags
-from adlens.operators import feeds, tagging
+from adlens.operators import feeds
 from adlens.sources.tables import Source
 
+# A non-empty piece between ampersands; the group is its text up to the first '='.
+_NAME = "(?=[^&])([^&=]*)[^&]*"
+
 
 def url_parameter_census(spark: SparkSession, source: Source) -> DataFrame:
     """Every parameter name that each platform's links carry, exactly as it is spelled.
@@ -16,24 +19,20 @@ def url_parameter_census(spark: SparkSession, source: Source) -> DataFrame:
     """
     urls = (
         feeds.both_platforms(spark, source)
-        .groupBy("media_source", "url_parameters")
+        .groupBy("media_source", F.col("url_parameters").alias("url"))
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(spend), 0) AS spend"))
     )
-    pieces = tagging.computed_once(
-        urls, "pieces", F.expr("array_remove(split(url_parameters, '&'), '')")
-    )
-    # A URL gives an entry per use, and one with a null value per name, which counts its rows once.
-    entries = pieces.selectExpr(
-        "media_source",
-        "n",
-        "spend",
-        """inline(concat(
-            transform(pieces, piece -> named_struct(
-                'parameter_name', substring_index(piece, '=', 1),
-                'text', substr(piece, length(substring_index(piece, '=', 1)) + 2))),
-            transform(
-                array_distinct(transform(pieces, piece -> substring_index(piece, '=', 1))),
-                name -> named_struct('parameter_name', name, 'text', string(NULL)))))""",
+    # A URL gives an entry per use, and one with a null text per name, which counts its rows once.
+    entries = (
+        urls.withColumn("names", F.expr(f"array_distinct(regexp_extract_all(url, '{_NAME}'))"))
+        .withColumn("pieces", F.expr("array_remove(split(url, '&'), '')"))
+        .selectExpr("*", "size(names) AS n_names")
+        .selectExpr("*", "posexplode(concat(names, pieces)) AS (position, piece)")
+        .selectExpr(
+            "*",
+            "substring_index(piece, '=', 1) AS parameter_name",
+            "if(position < n_names, NULL, substr(piece, length(parameter_name) + 2)) AS text",
+        )
     )
     values = entries.groupBy("media_source", "parameter_name", "text").agg(
         *metrics.sums(["n", "spend"], "{}")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,14 +28,18 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`.
+    """Get a session with `settings`, and the recommended ones wherever nothing else is set.
 
-    Results do not depend on these settings, so any session of your own works as well.
+    Results do not depend on the recommended settings, so any session of your own works as well.
     """
-    builder = SparkSession.builder.appName("adlens")
+    builder = SparkSession.builder.appName("adlens").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,13 @@ from adlens.functions.dates import month_key
 from adlens.sources.locations import Location
 
 
+class _Version(NamedTuple):
+    number: int
+    folders: list[str]
+    schema: dict | None
+    batch_id: int | None
+
+
 class StoredTable:
     """Parquet folders together with a list of those that are current.
 
@@ -20,19 +28,20 @@ class StoredTable:
     at a time, and any number may read.
 
     With `month_of`, the name of a date column, the rows are filed by month, and single months
-    can be read and replaced. A change that carries a `batch_id` no higher than the last stored
-    one is skipped, which makes a replayed stream batch harmless.
+    can be read and replaced. A change that repeats the last `batch_id` is skipped, which makes a
+    replayed stream batch harmless.
     """
 
     def __init__(self, location: Location, month_of: str | None = None):
         self.location = location
         self.month_of = month_of
+        self._last_seen = _Version(0, [], None, None)
 
     def exists(self) -> bool:
-        return bool((self.location / "versions").names())
+        return self._current().number > 0
 
     def folders(self) -> list[str]:
-        return self._current()["folders"]
+        return list(self._current().folders)
 
     def months(self) -> set[str]:
         return {_month(folder) for folder in self.folders()}
@@ -44,59 +53,65 @@ class StoredTable:
         return [str(data / name) for name in data.names() if name not in in_use]
 
     def holds_batch(self, batch_id: int) -> bool:
-        last = self._current()["batch_id"]
-        return last is not None and batch_id <= last
+        last = self._current().batch_id
+        if last is not None and batch_id < last:
+            raise ValueError(f"The stream's checkpoint is older than the table at {self.location}")
+        return batch_id == last
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         return self._read(self._current(), months)
 
     def read_merged(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows, passed through `merge` unless they all come from one folder."""
-        current = self._current()
-        rows = self._read(current, None)
-        return merge(rows) if len(current["folders"]) > 1 else rows
+        version = self._current()
+        rows = self._read(version, None)
+        return merge(rows) if len(version.folders) > 1 else rows
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        current = self._current()
-        self._commit(current, current["folders"], rows, batch_id)
+        self._change(rows, batch_id, keep=lambda folder: True)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._commit(self._current(), [], rows, batch_id)
+        self._change(rows, batch_id, keep=lambda folder: False)
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Make `rows` the whole content of `months`; one of them without rows ends up empty."""
-        current = self._current()
-        kept = [folder for folder in current["folders"] if _month(folder) not in months]
-        self._commit(current, kept, rows, None)
+        self._change(rows, None, keep=lambda folder: _month(folder) not in months)
 
-    def _current(self) -> dict:
+    def _current(self) -> _Version:
+        """Find the latest version in doubling steps; a stream makes too many to list them."""
         versions = self.location / "versions"
-        if names := versions.names():
-            return json.loads((versions / names[-1]).read_text())
-        return {"version": 0, "batch_id": None, "folders": []}
-
-    def _read(self, current: dict, months: Collection[str] | None) -> DataFrame:
-        if not current["version"]:
+        number, step = self._last_seen.number, 1
+        while step:
+            if (versions / _file_name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = _Version(**json.loads((versions / _file_name(number)).read_text()))
+        return self._last_seen
+
+    def _read(self, version: _Version, months: Collection[str] | None) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self.location}")
         paths = [
             f"{self.location}/data/{folder}"
-            for folder in current["folders"]
+            for folder in version.folders
             if months is None or _month(folder) in months
         ]
-        schema = StructType.fromJson(current["schema"])
-        return self.location.spark.read.schema(schema).parquet(*paths)
+        return self.location.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
-    def _commit(self, base: dict, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
+    def _change(self, rows: DataFrame, batch_id: int | None, keep: Callable[[str], bool]) -> None:
+        base = self._current()
         if batch_id is not None and self.holds_batch(batch_id):
             return
-        entry = {
-            "version": base["version"] + 1,
-            "batch_id": base["batch_id"] if batch_id is None else batch_id,
-            "folders": kept + self._write(rows),
-            "schema": rows.schema.jsonValue(),
-        }
-        with (self.location / "versions").staged(f"{entry['version']:010d}.json") as draft:
-            draft.write_text(json.dumps(entry))
+        version = _Version(
+            number=base.number + 1,
+            folders=[*filter(keep, base.folders), *self._write(rows)],
+            schema=rows.schema.jsonValue(),
+            batch_id=base.batch_id if batch_id is None else batch_id,
+        )
+        with (self.location / "versions").staged(_file_name(version.number)) as draft:
+            draft.write_text(json.dumps(version._asdict()))
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex
@@ -104,11 +119,14 @@ class StoredTable:
         if self.month_of is None:
             rows.write.parquet(str(folder))
             return [name]
-        rows.withColumn("month", month_key(self.month_of)).write.parquet(
-            str(folder), partitionBy="month"
-        )
+        filed = rows.withColumn("month", month_key(self.month_of))
+        filed.write.partitionBy("month").parquet(str(folder))
         return [f"{name}/{month}" for month in folder.names()]
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _month(folder: str) -> str:
     return folder.partition("/month=")[2]

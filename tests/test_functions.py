@@ -68,7 +68,14 @@ def test_decode_fully(spark, texts):
 
 
 def test_strict_decode_accepts_ascii_escapes(spark):
-    cases = {"a%20b+c": "a b+c", "%2520": "%20", "50%é": "50%é", "%7f": "\x7f", "": None, None: None}
+    cases = {
+        "a%20b+c": "a b+c",
+        "%2520": "%20",
+        "50%é": "50%é",
+        "%7f": "\x7f",
+        "": None,
+        None: None,
+    }
     assert applied(spark, tags.strict_decode(), cases) == list(cases.values())
 
 

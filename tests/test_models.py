@@ -22,7 +22,8 @@ VALUE_ROWS = """(
     SELECT *, value IS NULL OR day(ad_date) % 5 = 0 AS estimated FROM facebook_ads_basic_daily
     WHERE ad_date IS NOT NULL AND spend >= 0 AND clicks >= 0 AND leads >= 0)"""
 CAMPAIGN_DAYS = f"""(
-    SELECT *, ad_date = max(ad_date) OVER () - 7 AS is_cutoff FROM ({statement("campaign_days")}))"""
+    SELECT *, ad_date = max(ad_date) OVER () - 7 AS is_cutoff
+    FROM ({statement("campaign_days")}))"""
 
 
 def error(estimate: pd.Series, actual: pd.Series) -> float:
@@ -120,7 +121,8 @@ def assert_season_fits(spark, folder: str) -> pd.DataFrame:
     shown = rows.total_impressions
     assert (rows.adjusted_ctr > 0).all() and (rows.month_factor > 0).all()
     assert (shown * rows.month_factor).sum() == pytest.approx(shown.sum())
-    np.testing.assert_allclose(rows.fitted_clicks, shown * rows.adjusted_ctr / 100 * rows.month_factor)
+    fitted_ctr = rows.adjusted_ctr * rows.month_factor
+    np.testing.assert_allclose(rows.fitted_clicks, shown * fitted_ctr / 100)
     for key in ("campaign_id", "ad_month"):
         sums = rows.groupby(key)[["fitted_clicks", "total_clicks"]].sum()
         np.testing.assert_allclose(sums.fitted_clicks, sums.total_clicks, rtol=1e-4)
@@ -201,7 +203,7 @@ def scatter(points: np.ndarray, labels: np.ndarray) -> float:
 
 def adsets_with(figures: list[tuple[int, int, int]]) -> list[dict]:
     return [
-        {"adset_id": f"a{n}", "impressions": 10**6, "spend": spend, "clicks": clicks, "leads": leads}
+        dict(adset_id=f"a{n}", impressions=10**6, spend=spend, clicks=clicks, leads=leads)
         for n, (spend, clicks, leads) in enumerate(figures)
     ]
 

@@ -134,6 +134,6 @@ def test_best_matches_equal_comparing_all_pairs(spark, threshold):
         if -distance >= threshold:
             expected[name] = (match, -distance)
 
-    sides = (frame(spark, [(name,) for name in side], "name string") for side in (wanted, candidates))
+    sides = (frame(spark, list(zip(side)), "name string") for side in (wanted, candidates))
     found = rows_of(best_matches(*sides, threshold))
     assert sorted(found) == sorted((name, *best) for name, best in expected.items())

@@ -59,7 +59,8 @@ def test_source_totals_keep_their_labels_and_null_sums(spark, ads):
 
 
 def test_detail_keeps_unknown_ids_and_does_not_sum_reach(spark, ads):
-    found = rows_of(reports.adset_source_detail(spark, ads), "campaign_name", "reach", "total_spend")
+    detail = reports.adset_source_detail(spark, ads)
+    found = rows_of(detail, "campaign_name", "reach", "total_spend")
     assert (len(found), found[0], found[5]) == (7, ("Alpha", 100, 600_000), (None, 50, 10))
 
 

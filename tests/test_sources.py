@@ -108,6 +108,15 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 1):
         table.append(dated(spark, (MAY, batch_id)), batch_id)
     assert sorted(rows_of(table.read())) == [(MAY, 0), (MAY, 1)]
+    with pytest.raises(ValueError, match="checkpoint is older"):
+        table.append(dated(spark, (MAY, 0)), 0)
+
+
+def test_a_new_reader_finds_the_latest_version(spark, tmp_path):
+    writer = StoredTable(Location(spark, tmp_path))
+    for number in range(9):
+        writer.replace(dated(spark, (MAY, number)))
+        assert rows_of(StoredTable(Location(spark, tmp_path)).read()) == [(MAY, number)]
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):

@@ -31,10 +31,12 @@ def test_stops_around_a_write_neither_lose_nor_double_rows(
     first, second, third = pieces(3)
 
     deliver(source, **first)
-    with stopped_at("table/versions/0000000001", after=True), pytest.raises(StreamingQueryException):
+    after_first_write = stopped_at("table/versions/0000000001", after=True)
+    with after_first_write, pytest.raises(StreamingQueryException):
         catch_up(spark, source, output)
     deliver(source, **second)
-    with stopped_at("table/versions/0000000002"), pytest.raises(StreamingQueryException):
+    before_second_write = stopped_at("table/versions/0000000002")
+    with before_second_write, pytest.raises(StreamingQueryException):
         catch_up(spark, source, output)
     deliver(source, **third)
     assert_matches_statement(catch_up(spark, source, output), name, awkward)
