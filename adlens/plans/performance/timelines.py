@@ -6,7 +6,7 @@ even for a campaign that owns most of the feed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
