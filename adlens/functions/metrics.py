@@ -106,8 +106,8 @@ def _percent(numerator: str, denominator: str) -> Column:
 def _two_places(numerator: str, denominator: str, per: int) -> str:
     """SQL for `per * numerator / denominator`, rounded exactly with halves away from zero.
 
-    Doubles miss halves (23 / 160 is 14.375%), and decimal division rounds once before `round`
-    does. Cutting the quotient after its third place in integer arithmetic avoids both. Decimals,
+    Doubles miss halves (23 / 160 is 14.375%), and a decimal quotient would be rounded
+    twice. Cutting the quotient after its third place in integer arithmetic avoids both. Decimals,
     which are slower, are used only where a bigint would overflow.
     """
     factor = per * 1000

@@ -19,12 +19,12 @@ def raw_parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
     This is a search, not URL parsing: the key is case-sensitive and may end a longer key, and a
     '#fragment' stays in the value.
     """
-    return _captured(url, f"{re.escape(key)}=([^&]+)")
+    return F.expr(_captured(url, key, "([^&]+)"))
 
 
 def parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
     """`raw_parameter` in lower case; null also for 'nan', which exports write for no value."""
-    return F.lower(_captured(url, f"{re.escape(key)}=(?:(?i:nan)(?![^&])|([^&]+))"))
+    return F.expr(_normalised(url, key))
 
 
 def percent_decode(text: str = TAG_KEY) -> Column:
@@ -37,14 +37,12 @@ def percent_decode(text: str = TAG_KEY) -> Column:
 
 def strict_decoder_refuses(text: str = TAG_KEY) -> Column:
     """Whether `text` holds %00 or an escape from %80 up; false for null."""
-    return F.expr(f"coalesce({text} RLIKE '{_ZERO_OR_NON_ASCII_ESCAPE}', false)")
+    return F.expr(_refused(text))
 
 
 def strict_decode(text: str = TAG_KEY) -> Column:
     """Decode escapes of ASCII characters, once, and fail the job on any other escape."""
-    refusal = F.expr(f"raise_error('The strict decoder refuses the tag ' || {text})")
-    decoded = F.expr(f"if({text} = '', NULL, {_unescaped(text)})")
-    return F.when(strict_decoder_refuses(text), refusal).otherwise(decoded)
+    return F.expr(_decoded_or_error(text))
 
 
 def decode_fully(text: str = TAG_KEY) -> Column:
@@ -72,8 +70,35 @@ def canonical_spelling(text: str) -> Column:
     return F.expr(f"btrim(regexp_replace(lower({text}), '[ +_-]+', '_'), '_')")
 
 
-def _captured(url: str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))
+def sql_functions(argument: str) -> dict[str, str]:
+    """The SQL body of each function that is offered by name, given its one text argument."""
+    return {
+        "campaign_tag": _normalised(argument, TAG_KEY),
+        "percent_decode": _decoded_or_null(argument),
+        "strict_decode": _decoded_or_error(argument),
+    }
+
+
+def _captured(url: str, key: str, value: str) -> str:
+    if not re.fullmatch(r"[\w-]+", key):
+        raise ValueError(f"A parameter key is made of letters, digits, '_' and '-'; got {key!r}")
+    return f"nullif(regexp_extract({url}, '{key}={value}', 1), '')"
+
+
+def _normalised(url: str, key: str) -> str:
+    """A first value of 'nan' still ends the search, but outside the captured group."""
+    return f"lower({_captured(url, key, '(?:(?i:nan)(?![^&])|([^&]+))')})"
+
+
+def _refused(text: str) -> str:
+    return f"coalesce({text} RLIKE '{_ZERO_OR_NON_ASCII_ESCAPE}', false)"
+
+
+def _decoded_or_error(text: str) -> str:
+    return f"""
+        CASE WHEN {_refused(text)} THEN raise_error('The strict decoder refuses the tag ' || {text})
+             WHEN {text} != '' THEN {_unescaped(text)}
+        END"""
 
 
 def _unescaped(text: str) -> str:

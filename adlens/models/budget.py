@@ -80,6 +80,7 @@ def _balancing_factor(campaigns: DataFrame, floor: float, ceiling: float) -> flo
             .collect()
         )
         if offset is None:
+            # Below the first bend all are at their floor. A campaign's two offsets tell its spend.
             all_spend = sum(band_offset for _, _, band_offset, _ in bands) / (ceiling - floor)
             offset = (floor - 1) * all_spend
         high = 0.0

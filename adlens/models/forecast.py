@@ -1,37 +1,33 @@
 """A week-ahead forecast of each campaign's daily spend."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.operators import periods
 from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
 
-_DAYS = range(7)
-
 
 def forecast_campaign_spend(
-    spark: SparkSession, source: Source, *, held_out_weeks: int = 1, half_life_days: float = 2
+    spark: SparkSession, source: Source, *, held_out_weeks: int = 1
 ) -> DataFrame:
     """Seven days of forecast spend for each Facebook campaign that has a row on the cutoff date.
 
     The cutoff lies `held_out_weeks` before the latest date, so `actual_spend` shows what really
     happened; pass 0 to forecast the coming week. Nothing after the cutoff informs the model.
 
-    A forecast is the campaign's recent level times a factor for the day ahead. The factors are
-    the median outcomes of all campaigns in all earlier weeks, cut on the same weekday. They thus
-    hold both the weekly rhythm and the tendency of campaigns to pause or end.
+    A forecast is the campaign's level times a factor for the day ahead. The level is what its
+    still running ad sets spent on a typical day of the last week. The factors are the median
+    outcomes of all campaigns in all earlier weeks, cut on the same weekday. They thus hold both
+    the weekly rhythm and the tendency of campaigns to pause or end.
     """
     rows = FACEBOOK.read(spark, source).where("campaign_id IS NOT NULL AND ad_date IS NOT NULL")
-    weeks = _running_weeks(rows).withColumn("level", _level(half_life_days))
-    running = materialize(weeks.drop("week"))
+    running = materialize(_running_weeks(rows))
 
-    medians = ", ".join(
-        f"greatest(coalesce(percentile_approx(next_week[{day}] / level, 0.5, 1000), 1), 0)"
-        for day in _DAYS
-    )
+    # With outcomes in thousandths from 0 to 10, the exact median needs only a small histogram.
+    outcome = "int(least(greatest(next_week[{day}] / level, 0), 10) * 1000 + 0.5)"
     earlier = running.where(f"weeks_back > {held_out_weeks:d} AND level > 0")
-    factors = earlier.selectExpr(f"array({medians})").scalar()
+    factors = earlier.selectExpr(_each_day(f"coalesce(median({outcome}) / 1000, 1)")).scalar()
     return (
         running.where(f"weeks_back = {held_out_weeks:d}")
         .withColumn("factors", factors)
@@ -46,28 +42,35 @@ def forecast_campaign_spend(
 
 
 def _running_weeks(rows: DataFrame) -> DataFrame:
-    """The weeks at whose end a campaign was running, with the daily spend of that and the next.
+    """The weeks on whose last day a campaign had rows, with its level and its next week's spend.
 
     Weeks are counted back from the latest date. In `week`, a day without rows is null.
     """
-    days = ", ".join(f"sum(if(age % 7 = {6 - day}, coalesce(spend, 0), NULL))" for day in _DAYS)
-    weeks = (
+    daily_spend = _each_day("sum(if(age % 7 = 6 - {day}, coalesce(spend, 0), NULL))")
+    adset_weeks = (
         rows.withColumn("age", periods.days_before_latest(rows))
-        .groupBy("campaign_id", F.expr("age div 7 AS weeks_back"))
-        .agg(F.expr("max(ad_date) AS cutoff"), F.expr(f"array({days}) AS week"))
+        .groupBy("campaign_id", "adset_id", F.expr("age div 7 AS weeks_back"))
+        .agg(F.expr("max(ad_date) AS cutoff"), F.expr(f"{daily_spend} AS week"))
+        .selectExpr(
+            "*",
+            "sort_array(filter(week, spend -> spend > 0)) AS spent",
+            "(get(spent, (size(spent) - 1) >> 1) + get(spent, size(spent) >> 1)) / 2 AS median",
+        )
+    )
+    campaign_weeks = adset_weeks.groupBy("campaign_id", "weeks_back").agg(
+        F.expr("max(cutoff) AS cutoff"),
+        F.expr("coalesce(sum(if(week[6] IS NULL, 0, median)), 0) AS level"),
+        F.expr(_each_day("sum(week[{day}])")).alias("week"),
     )
     following = Window.partitionBy("campaign_id").orderBy("weeks_back").rangeBetween(-1, -1)
-    zero_filled = ", ".join(f"coalesce(next_week[{day}], 0)" for day in _DAYS)
     return (
-        weeks.withColumn("next_week", F.first("week").over(following))
-        .withColumn("next_week", F.expr(f"array({zero_filled})"))
+        campaign_weeks.withColumn("next_week", F.first("week").over(following))
+        .withColumn("next_week", F.expr(_each_day("coalesce(next_week[{day}], 0)")))
         .where("week[6] IS NOT NULL")
+        .drop("week")
     )
 
 
-def _level(half_life_days: float) -> Column:
-    """A mean of the week's spending days that favours the last; geometric, to resist spikes."""
-    weights = [0.5 ** ((6 - day) / half_life_days) for day in _DAYS]
-    logs = " + ".join(f"coalesce({weights[day]}D * ln(week[{day}]), 0)" for day in _DAYS)
-    counted = " + ".join(f"if(week[{day}] > 0, {weights[day]}D, 0)" for day in _DAYS)
-    return F.expr(f"coalesce(exp(try_divide({logs}, {counted})), 0)")
+def _each_day(template: str) -> str:
+    """SQL for an array of `template` with {day} running from 0 to 6."""
+    return f"array({', '.join(template.format(day=day) for day in range(7))})"

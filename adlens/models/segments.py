@@ -80,8 +80,9 @@ def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         F.expr(f"least(greatest(floor({axis}), -{_CELLS_FROM_MEAN}), {_CELLS_FROM_MEAN - 1})")
         for axis in _AXES
     ]
-    strata = points.groupBy(*cell, F.expr(f"pmod(hash({_POINT}), {_POINTS_PER_CELL})")).agg(
-        F.expr(f"min_by({_POINT}, xxhash64({_POINT})) AS point"), F.expr("count(*) AS weight")
+    strata = points.groupBy(*cell, F.pmod(F.hash(*_FEATURES), _POINTS_PER_CELL)).agg(
+        F.min_by(F.expr(_POINT), F.xxhash64(*_FEATURES)).alias("point"),
+        F.count("*").alias("weight"),
     )
     rows = sorted(strata.select("point", "weight").collect())
     return np.array([row.point for row in rows]), np.array([row.weight for row in rows], float)

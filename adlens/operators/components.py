@@ -11,30 +11,30 @@ from adlens.operators.joins import lookup_join
 from adlens.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, *, edges_in_memory: int = 1_000_000) -> DataFrame:
-    """Give each `node` of the string edges (`a`, `b`) a `component`: one of its nodes, for all.
+def connected_components(edges: DataFrame, *, edges_per_task: int = 250_000) -> DataFrame:
+    """Label each `node` of the string edges (`a`, `b`) with a `component`, named by one member.
 
     In each pass every node merges into the lowest-hashed node known to be connected to it, and
     the edges between merged nodes vanish. That shrinks the graph by a constant factor however
-    long its chains are. Tasks speed this up by merging along all the edges that they hold, at
-    most `edges_in_memory` at a time. A hub's edges are never gathered in one place.
+    long its chains are. Tasks speed this up by merging along all the edges that they hold, about
+    `edges_per_task` at a time. A hub's edges are never gathered in one place.
     """
     merges = []
-    while True:
+    n_edges = edges.count()
+    while n_edges or not merges:
         salt = len(merges)
-        hashed = edges.selectExpr(
+        hashed = edges.coalesce(n_edges // edges_per_task + 1).selectExpr(
             "a", "b", f"xxhash64({salt}, a) AS a_hash", f"xxhash64({salt}, b) AS b_hash"
         )
         proposals = hashed.mapInArrow(
-            _local_merger(edges_in_memory), "node string, component string, hash bigint"
+            _local_merger(edges_per_task), "node string, component string, hash bigint"
         )
         merge = materialize(
             proposals.groupBy("node").agg(F.expr("min_by(component, hash) AS component"))
         )
         merges.append(merge)
         edges = materialize(_contracted(edges, merge))
-        if edges.isEmpty():
-            break
+        n_edges = edges.count()
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -56,7 +56,7 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _local_merger(
-    edges_in_memory: int,
+    edges_per_task: int,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. Nested functions travel with the task, so executors need no install."""
 
@@ -89,7 +89,7 @@ def _local_merger(
         for batch in batches:
             held.append(batch)
             n_edges += batch.num_rows
-            if n_edges >= edges_in_memory:
+            if n_edges >= edges_per_task:
                 yield merged(held)
                 held, n_edges = [], 0
         if n_edges:

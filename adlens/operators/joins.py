@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adlens.sources.scratch import materialize
 
-# A hot key is cut into slices of this fraction of an average shuffle partition.
-SLICES_PER_PARTITION = 4
+# A hot key is cut into slices so small that this many fill an average shuffle partition. Slices
+# are placed by hash, so coarser ones would pile up unevenly.
+SLICES_PER_PARTITION = 16
 
 
 def lookup_join(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
@@ -28,3 +28,10 @@ def months_of(rows: DataFrame) -> list[str]:
     """The sorted month keys that occur in `ad_date`; the calendar keeps this list short."""
     days = rows.select("ad_date").distinct()
     return sorted({key for (key,) in days.select(dates.month_key()).collect()})
+
+
+def month_before(column: str, *keys: str) -> Column:
+    """`column` in the previous calendar month, or null; for one row per `keys` and `ad_month`."""
+    by_month = Window.partitionBy(*keys).orderBy("ad_month")
+    adjacent = F.lag("ad_month").over(by_month) == F.add_months("ad_month", -1)
+    return F.when(adjacent, F.lag(column).over(by_month))

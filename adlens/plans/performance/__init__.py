@@ -22,6 +22,7 @@ from adlens.plans.performance.timelines import (
     daily_spend_anomalies,
     rolling_campaign_kpis,
 )
+from adlens.plans.performance.trends import romi_change_breakdown
 
 __all__ = [
     "adset_ctr_significance",
@@ -37,5 +38,6 @@ __all__ = [
     "platform_campaign_comparison",
     "recent_cpc_per_campaign",
     "rolling_campaign_kpis",
+    "romi_change_breakdown",
     "row_level_metrics",
 ]

@@ -1,6 +1,7 @@
 """Audits of the input, and of what the reports' joins and de-duplication do to it."""
 
 from adlens.plans.quality.columns import validate_ad_tables
+from adlens.plans.quality.deliveries import export_rejections, restatement_lag
 from adlens.plans.quality.names import (
     idle_campaigns_and_adsets,
     match_campaigns_across_platforms,
@@ -15,10 +16,12 @@ from adlens.plans.quality.reconciliation import (
 
 __all__ = [
     "collapsed_duplicates",
+    "export_rejections",
     "idle_campaigns_and_adsets",
     "match_campaigns_across_platforms",
     "repeated_name_ids",
     "restatement_impact",
+    "restatement_lag",
     "spend_reconciliation",
     "unmatched_ids",
     "validate_ad_tables",

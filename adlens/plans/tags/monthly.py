@@ -1,10 +1,10 @@
 """Tags month by month, over the cleaned and de-duplicated feeds of both platforms."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics, tags
-from adlens.operators import feeds
+from adlens.operators import feeds, periods
 from adlens.operators.ranking import first_per_group
 from adlens.plans.reports.tags import KPI_TOTALS
 from adlens.sources.tables import Source, read_ads
@@ -30,11 +30,9 @@ def monthly_tag_change(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns(metrics.kpis("{}_total"))
         .select("ad_month", "utm_campaign", "spend_total", *compared)
     )
-    by_month = Window.partitionBy("utm_campaign").orderBy("ad_month")
-    ran_before = F.lag("ad_month").over(by_month) == F.add_months("ad_month", -1)
     return months.withColumns(
         {
-            f"{metric}_change": F.when(ran_before, F.col(metric) - F.lag(metric).over(by_month))
+            f"{metric}_change": F.col(metric) - periods.month_before(metric, "utm_campaign")
             for metric in compared
         }
     )

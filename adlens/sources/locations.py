@@ -33,6 +33,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():

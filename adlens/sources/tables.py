@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adlens.session import run_together
+from adlens.sources.locations import Location
 
 # A folder holding one `<table name>.parquet` file or folder per table, or DataFrames by table name.
 Source = str | PathLike | Mapping[str, DataFrame]
@@ -37,30 +38,31 @@ class Table:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
-        if isinstance(source, Mapping):
-            return self.conform(source[self.name])
-        return self.conform(spark.read.parquet(self.path(source)))
+        if not isinstance(source, Mapping):
+            return self.conform(spark.read.parquet(self.path(source)))
+        if self.name not in source:
+            raise SchemaError(f"Table {self.name} is missing")
+        return self.conform(source[self.name])
 
-    def read_arrived(self, spark: SparkSession, source: Source) -> DataFrame | None:
-        """The files that a stream over `source` would find right now, if there are any."""
+    def read_stream(self, spark: SparkSession, source: Source, files_per_batch: int) -> DataFrame:
+        """The declared columns as a stream of arriving files; those already there are checked."""
         if isinstance(source, Mapping):
-            return None
-        try:
             return self.read(spark, source)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
+        schema = self.schema
+        if (arrived := self._files_so_far(spark, source)) is not None:
+            self.conform(arrived)
+            schema = T.StructType([f for f in arrived.schema if f.name.lower() in self.columns])
+        path = self.path(source)
+        if Location(spark, path).is_file():
+            # A file stream insists on a folder unless it is given a glob.
+            path = path.removesuffix(".parquet") + ".{parquet}"
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return self.conform(reader.parquet(path))
 
-    def read_stream(self, spark: SparkSession, source: Source, files_per_batch: int) -> DataFrame:
-        """The table as a stream of arriving files; those already there are checked first."""
-        if isinstance(source, Mapping):
-            return self.conform(source[self.name])
-        self.read_arrived(spark, source)
-        # A file stream insists on a folder unless it is given a glob, which may match one file.
-        glob = self.path(source).removesuffix(".parquet") + ".{parquet}"
-        reader = spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    def read_arrived(self, spark: SparkSession, source: Source) -> DataFrame | None:
+        """The rows that a stream over the folder `source` would find now, if there are files."""
+        arrived = None if isinstance(source, Mapping) else self._files_so_far(spark, source)
+        return None if arrived is None else self.conform(arrived)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return exactly the declared columns, widening types only where nothing can be lost.
@@ -84,6 +86,14 @@ class Table:
             *(_widened(name, found[name], kind) for name, kind in self.columns.items())
         )
 
+    def _files_so_far(self, spark: SparkSession, folder: str | PathLike) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path(folder))
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+
 
 def _widens_to(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(found, T.IntegralType) or (isinstance(found, T.DecimalType) and not found.scale):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.components import connected_components
-from adlens.operators.joins import hot_keys, lookup_join
+from adlens.operators.joins import SLICES_PER_PARTITION, hot_keys, lookup_join
 from adlens.operators.name_matching import best_matches
 from adlens.operators.percentiles import weighted_percentiles
 from adlens.operators.ranking import running_totals
@@ -45,7 +45,8 @@ def test_salted_join_equals_the_plain_one(large, facts, lookup, how, nulls_match
 
 
 def test_a_hot_key_is_joined_in_several_tasks(large, facts, lookup):
-    assert dict(rows_of(hot_keys(facts, ["key"]))) == {"hot": 8, None: 4}
+    slices = SLICES_PER_PARTITION * int(large.conf.get("spark.sql.shuffle.partitions"))
+    assert dict(rows_of(hot_keys(facts, ["key"]))) == {"hot": slices / 2, None: slices / 4}
     joined = lookup_join(facts, lookup, ["key"]).select("key", F.spark_partition_id())
     assert len({task for key, task in rows_of(joined) if key == "hot"}) > 2
 
@@ -104,7 +105,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(large):
     ]
     chance.shuffle(edges)
     found = defaultdict(list)
-    labelled = connected_components(frame(large, edges, "a string, b string"), edges_in_memory=50)
+    labelled = connected_components(frame(large, edges, "a string, b string"), edges_per_task=50)
     for node, component in rows_of(labelled):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, linked_groups(edges)))

@@ -1,5 +1,6 @@
 """Schema checks, export parsing, stored tables and scratch space."""
 
+from collections import defaultdict
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adlens import SchemaError
-from adlens.plans import reports
+from adlens.plans import quality, reports
 from adlens.sources import exports
 from adlens.sources.locations import Location
 from adlens.sources.scratch import materialize, scratch_folder
@@ -79,6 +80,15 @@ def test_faulty_lines_are_rejected_with_their_reason(spark):
     assert lines.where("outcome = 'skipped'").count() == 3
 
 
+def test_rejections_are_counted_per_file_and_reason(spark, awkward):
+    faulty = defaultdict(list)
+    for line_id, file_name, text in samples.awkward_tables()["lines"]:
+        if text in samples.FAULTY_LINES:
+            faulty[file_name, samples.FAULTY_LINES[text]].append(line_id)
+    expected = [(*key, len(line_ids), min(line_ids)) for key, line_ids in faulty.items()]
+    assert sorted(rows_of(quality.export_rejections(spark, awkward))) == sorted(expected)
+
+
 def test_months_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     table = StoredTable(Location(spark, tmp_path), month_of="day")
     table.replace(dated(spark, (MAY, 1), (JUNE, 2), (None, 3)))

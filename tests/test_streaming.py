@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adlens import streaming
+from adlens.sources.tables import FACEBOOK, GOOGLE
 from adlens.streaming.alerts import SpendAlerts
 from adlens.streaming.deliveries import ExportIntake
 from adlens.streaming.live import UpsertedReport
@@ -87,3 +88,12 @@ def test_a_report_is_empty_until_the_first_file_arrives(spark, tmp_path):
     deliver(tmp_path, google=[{"spend": 5}])
     assert rows_of(totals.catch_up(tmp_path), "total_spend") == [(5,)]
     assert rows_of(totals.catch_up(tmp_path), "total_spend") == [(5,)]
+
+
+def test_feeds_may_be_partitioned_by_date_and_hold_narrower_types(spark, awkward, tmp_path):
+    for table in (FACEBOOK, GOOGLE):
+        rows = table.read(spark, awkward)
+        narrower = rows.withColumn("spend", rows.spend.cast("decimal(12, 0)"))
+        narrower.write.partitionBy("ad_date").parquet(table.path(tmp_path))
+    totals = DailySourceTotals(spark, files_per_batch=20).catch_up(tmp_path)
+    assert_matches_statement(totals, "daily_source_totals", awkward)
