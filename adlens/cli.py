@@ -5,6 +5,8 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from adlens.catalog import QUERIES, TOPICS
 from adlens.session import build_session
 from adlens.sources.tables import SchemaError
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         try:
             _run(arguments)
-        except SchemaError as error:
+        except (SchemaError, AnalysisException) as error:
             parser.exit(1, f"{error}\n")
 
 
@@ -101,6 +103,9 @@ def _describe(name: str) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     query, options = QUERIES[arguments.query], dict(arguments.set)
+    for name, value in options.items():
+        if isinstance(_options(arguments.query)[name], tuple) and not isinstance(value, list):
+            options[name] = [value]
     spark = build_session()
     if _stores_itself(arguments.query):
         query(spark, arguments.input, arguments.output, **options).show(truncate=40)

@@ -1,6 +1,6 @@
 """Jobs that bring stored tables up to date with restatements.
 
-Both rewrite only the months that a delivery touches, and both remember what they have applied.
+Both rewrite only the months that a delivery changes, and both remember what they have applied.
 Deliveries may therefore come in any order, in any number of runs, and more than once.
 """
 
@@ -12,7 +12,7 @@ from adlens.operators import periods
 from adlens.operators.joins import lookup_join
 from adlens.operators.restatements import apply_restatements, latest_versions, not_restated
 from adlens.plans.reports.facebook import campaign_day_kpis
-from adlens.sources.scratch import Output, output_folder
+from adlens.sources.scratch import Output, materialize, output_folder
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import FACEBOOK, RESTATEMENTS, Source, read_tables
 
@@ -27,28 +27,15 @@ def upsert_restated_rows(spark: SparkSession, source: Source, output: Output = N
     """
     facebook, restatements = read_tables(spark, source, FACEBOOK, RESTATEMENTS)
     table = StoredTable(output_folder(spark, output) / "facebook_daily", month_of="ad_date")
-    if not table.exists():
+    if table.exists():
+        restatements = _newer_than_stored(table, restatements)
+    else:
         table.replace(facebook.to(RESTATEMENTS.schema))
-    merge_restatements(table, restatements)
+    _merge(table, restatements)
     standing = table.read().where("withdrawn IS NOT TRUE")
     return standing.selectExpr(*FACEBOOK.columns, "restatement_id")
 
 
-def merge_restatements(table: StoredTable, restatements: DataFrame) -> None:
-    """Leave each restated key of `table` with one row: the latest version, stored or new.
-
-    A withdrawal stays as a row marked `withdrawn`, or an older version arriving later would bring
-    the key back.
-    """
-    months = periods.months_of(restatements)
-    if not months:
-        return
-    stored = table.read(months)
-    original = not_restated(stored.where("restatement_id IS NULL"), restatements)
-    latest = latest_versions(stored.where("restatement_id IS NOT NULL").unionByName(restatements))
-    table.replace_months(original.unionByName(latest), months)
-
-
 def refresh_daily_campaign_kpis(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
@@ -66,19 +53,46 @@ def refresh_daily_campaign_kpis(
 
     new = known = delivered
     if applied.exists():
-        new = delivered.join(applied.read(), "restatement_id", "left_anti")
+        new = _not_among(delivered, applied.read())
         known = new.unionByName(applied.read())
     if months := periods.months_of(new):
         groups = new.select(*_GROUP).distinct()
 
-        def touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            rows = rows.where(dates.in_months(months))
-            return lookup_join(rows, groups, _GROUP, how, nulls_match=True)
+        def joined_to_groups(rows: DataFrame, how: str) -> DataFrame:
+            of_months = rows.where(dates.in_months(months))
+            return lookup_join(of_months, groups, _GROUP, how, nulls_match=True)
 
-        corrected = apply_restatements(touched(facebook), touched(known))
+        corrected = apply_restatements(
+            joined_to_groups(facebook, "left_semi"), joined_to_groups(known, "left_semi")
+        )
         recomputed = campaign_day_kpis(corrected).withColumn("restated", F.lit(True))
-        kept = touched(report.read(months), "left_anti")
-        report.replace_months(kept.unionByName(recomputed), months)
+        untouched = joined_to_groups(report.read(months), "left_anti")
+        report.replace_months(untouched.unionByName(recomputed), months)
         # Recorded last: a stop before this line only makes the next run redo the same groups.
-        applied.append(new)
+        applied.append(new.distinct())
     return report.read()
+
+
+def _merge(table: StoredTable, restatements: DataFrame) -> None:
+    """Leave each restated key of `table` with one row: the latest version, stored or new.
+
+    A withdrawal stays as a row marked `withdrawn`, or an older version arriving later would bring
+    the key back.
+    """
+    months = periods.months_of(restatements)
+    if not months:
+        return
+    stored = table.read(months)
+    original = not_restated(stored.where("restatement_id IS NULL"), restatements)
+    latest = latest_versions(stored.where("restatement_id IS NOT NULL").unionByName(restatements))
+    table.replace_months(original.unionByName(latest), months)
+
+
+def _newer_than_stored(table: StoredTable, restatements: DataFrame) -> DataFrame:
+    stored = table.read(periods.months_of(restatements)).where("restatement_id IS NOT NULL")
+    return _not_among(latest_versions(stored.unionByName(restatements)), stored)
+
+
+def _not_among(restatements: DataFrame, earlier: DataFrame) -> DataFrame:
+    numbers = earlier.select("restatement_id")
+    return materialize(lookup_join(restatements, numbers, ["restatement_id"], "left_anti"))

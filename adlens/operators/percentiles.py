@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import lookup_join
@@ -77,11 +77,10 @@ def _histogram(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _bands_holding_target(bands: DataFrame, carried: Sequence[str]) -> tuple[DataFrame, int]:
     """The band where each target's `_needed` weight is reached, and the most rows left to sort."""
-    sizes = Observation()
-    chosen = (
+    chosen = materialize(
         bands.withColumn("_needed", F.expr("_needed - (_weight_so_far - _weight)"))
         .where("_needed > 0 AND _needed <= _weight")
-        .observe(sizes, F.expr("coalesce(max(if(_low < _high, _rows, 0)), 0) AS widest"))
-        .select(*carried, "_band", "_low", "_high")
+        .selectExpr(*carried, "_band", "_low", "_high", "_rows")
     )
-    return materialize(chosen), sizes.get["widest"]
+    widest = chosen.where("_low < _high").selectExpr("coalesce(max(_rows), 0)").first()[0]
+    return chosen.drop("_rows"), widest

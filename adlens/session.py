@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small deliveries are still split over all cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Lets a task write all its months at once instead of sorting its rows by month first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Late rows are never dropped, so stream state never expires and must stay off the heap.
@@ -36,12 +38,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    defaults = dict(RECOMMENDED_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, in the caller's job group, and return their results.
 

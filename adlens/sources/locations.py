@@ -69,9 +69,14 @@ class Location:
     def staged(self, name: str) -> Iterator["Location"]:
         """Lend a hidden path to write to, and rename it to `name` once the block has succeeded.
 
-        Readers therefore see `name` whole or not at all. An existing `name` is never replaced.
+        Readers therefore see `name` whole or not at all. An existing `name` is never replaced,
+        and the draft of a failed block is removed.
         """
         draft, final = self / f"_draft-{uuid4().hex}", self / name
-        yield draft
-        if final.exists() or not self._file_system.rename(draft._path, final._path):
-            raise FileExistsError(f"Another run has written {final} in the meantime")
+        try:
+            yield draft
+            if final.exists() or not self._file_system.rename(draft._path, final._path):
+                raise FileExistsError(f"Another run has written {final} in the meantime")
+        except Exception:
+            self._file_system.delete(draft._path, True)
+            raise

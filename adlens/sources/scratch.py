@@ -5,6 +5,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.session import is_local
 from adlens.sources.locations import Location
 
 # Where a job stores its tables. None stands for a scratch folder that lasts for the application.
@@ -13,10 +14,9 @@ Output = str | PathLike | None
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder below `spark.checkpoint.dir`, which only a local session may leave unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return Location(spark, shared).temporary_child("adlens")

@@ -31,15 +31,21 @@ def test_a_job_stores_below_the_output(spark, awkward, tmp_path, capsys):
     assert (tmp_path / "named_feed").is_dir() and "media_source" in capsys.readouterr().out
 
 
+def test_one_value_will_do_for_a_list(spark, awkward, capsys):
+    main(["run", "campaign_cpc_percentiles", "--input", awkward, "--set", "percents=75"])
+    assert "cpc_p75" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["nothing"], "there is no query"),
         (["recent_cpc", "--set", "size=3"], "has no option size"),
         (["store_named_feed"], "needs --output"),
+        (["recent_cpc"], "Path does not exist"),
     ],
 )
-def test_mistakes_are_explained(capsys, arguments, message):
+def test_mistakes_are_explained(spark, capsys, arguments, message):
     with pytest.raises(SystemExit):
         main(["run", "--input", "anywhere", *arguments])
     assert message in capsys.readouterr().err
