@@ -25,7 +25,7 @@ def segment_adsets(
     source: Source,
     *,
     segments: int = 4,
-    starts: int = 16,
+    starts: int = 32,
     tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:

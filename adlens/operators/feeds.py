@@ -114,10 +114,15 @@ def named_totals(
 
 
 def cleaned_feed(ads: Ads, history: DataFrame | None = None) -> DataFrame:
-    """If the feeds are streams, `history` holds earlier Facebook rows to learn the hot ids from."""
-    # The long URL parameters go before the joins, which may have to shuffle the rows.
-    facebook, google = (with_tag(rows).drop("url_parameters") for rows in ads[:2])
-    tagged = ads._replace(facebook=facebook, google=google)
+    """The named feed with `DEFAULTS` in place of nulls and the tag in place of the URL parameters.
+
+    If the feeds are streams, `history` holds earlier Facebook rows to learn the hot ids from.
+    """
+    # The long URL parameters are dropped before the joins, which may have to shuffle the rows.
+    tagged = ads._replace(
+        facebook=with_tag(ads.facebook).drop("url_parameters"),
+        google=with_tag(ads.google).drop("url_parameters"),
+    )
     key_source = ads.facebook if history is None else history
     return named_feed(tagged, key_source=key_source).fillna(DEFAULTS)
 

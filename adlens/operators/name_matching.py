@@ -39,7 +39,7 @@ def best_matches(wanted: DataFrame, candidates: DataFrame, min_similarity: float
     # The partner of a name that is just too long may itself be short.
     long = names.where(f"n_words >= {ceil(threshold * (longest_short + 1))}")
     found = _through_subsets(short, threshold, longest_short).unionByName(
-        _through_rarest_words(long, threshold)
+        _through_rarest_words(long, threshold, longest_short)
     )
     best = (
         found.where(_reaches(threshold, "n_shared"))
@@ -109,7 +109,7 @@ def _through_subsets(names: DataFrame, threshold: Fraction, longest: int) -> Dat
     )
 
 
-def _through_rarest_words(names: DataFrame, threshold: Fraction) -> DataFrame:
+def _through_rarest_words(names: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
     """Match names that share one of their rarest words (prefix filter; Xiao et al., WWW 2008).
 
     A rare word leads to few candidates. Where the rarest shared word is a common one, only common
@@ -127,11 +127,19 @@ def _through_rarest_words(names: DataFrame, threshold: Fraction) -> DataFrame:
             "closest.id AS match_id",
             "closest.n_words AS match_words",
             "closest.words_left AS match_words_left",
+            f"closest.n_words > {longest_short} AS match_is_long",
         )
     )
-    probes = entries.where("NOT is_candidate").select("word", "id", "n_words", "words_left")
+    # Two short names have met through their subsets already, so they are kept apart here.
+    probes = entries.where("NOT is_candidate").selectExpr(
+        "word",
+        "id",
+        "n_words",
+        "words_left",
+        f"explode(if(n_words > {longest_short}, array(true, false), array(true))) AS match_is_long",
+    )
     pairs = (
-        lookup_join(probes, index, ["word"])
+        lookup_join(probes, index, ["word", "match_is_long"])
         .where(_reaches(threshold, "least(words_left, match_words_left)"))
         .select("id", "match_id")
         .distinct()

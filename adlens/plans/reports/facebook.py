@@ -11,7 +11,10 @@ ALL_TOTALS_POSITIVE = " AND ".join(f"total_{name} > 0" for name in metrics.KPI_M
 
 
 def recent_cpc(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
-    """What a click cost, in whole cents, on the latest rows that have clicks."""
+    """What a click cost, in whole cents, on the latest Facebook rows that have clicks.
+
+    Rows are listed singly, the latest first, and undated ones count as the latest of all.
+    """
     return _latest_prices(FACEBOOK.read(spark, source).where("clicks > 0"), "cpc", limit)
 
 

@@ -38,6 +38,7 @@ class SpendAlerts(LastWriteReport):
 
     name = "live_spend_alerts"
     keys = ("campaign_id",)
+    state_grows = True
     threshold = LARGE_CAMPAIGN_SPEND
 
     def changes(self, source: Source) -> DataFrame:

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.operators.ranking import first_per_group
+from adlens.session import with_defaults
 from adlens.sources.scratch import Output, output_folder
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import Source, Table
 
+# State that grows with the feeds never expires, so it has to stay off the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveReport(ABC):
     """A stream and the table that it keeps current, both below `<output>/<name>`.
@@ -22,6 +32,7 @@ class LiveReport(ABC):
 
     name: str
     output_mode: str
+    state_grows = False
 
     def __init__(self, spark: SparkSession, output: Output = None, files_per_batch: int = 1000):
         self.spark = spark
@@ -53,7 +64,9 @@ class LiveReport(ABC):
             .foreachBatch(self._store_once)
         )
         pace = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**pace).start()
+        # A query keeps the settings that it starts with.
+        with with_defaults(self.spark, _STATE_ON_DISK if self.state_grows else {}):
+            return writer.trigger(**pace).start()
 
     def catch_up(self, source: Source) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the report."""

@@ -38,6 +38,7 @@ class TopCampaigns(LiveReport):
 
     name = "live_top_campaigns"
     output_mode = "complete"
+    state_grows = True
     places = 10
     min_spend = LARGE_CAMPAIGN_SPEND
 

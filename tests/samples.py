@@ -39,6 +39,7 @@ URLS = [
     "utm_campaign=bad%25FF",
     "utm_campaign=%ED%A0%80",
     "utm_campaign=nul%00",
+    "utm_campaign=raw\0nul",
     "utm_term=" + "x" * 5000 + "&utm_campaign=far" + "%20" * 700,
 ]
 

@@ -76,6 +76,8 @@ def test_a_running_stream_lets_a_campaign_leave_the_list_and_return(spark, tmp_p
             deliver(source, facebook=[{"campaign_id": "c", "spend": spend}])
             query.processAllAvailable()
             assert rows_of(TopCampaigns(spark, tmp_path / "out").read(), "campaign_id") == listed
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     finally:
         query.stop()
 
