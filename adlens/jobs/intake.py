@@ -67,4 +67,9 @@ def quarantine_implausible_rows(
 
 
 def _append_new_lines(table: StoredTable, rows: DataFrame) -> None:
-    table.append(rows.join(table.read(), "line_id", "left_anti") if table.exists() else rows)
+    if table.exists():
+        # Only stored ids within the delivery's range can clash, so the scan skips most files.
+        first, last = rows.selectExpr("min(line_id)", "max(line_id)").first()
+        in_range = table.read().where(F.col("line_id").between(first, last))
+        rows = rows.join(in_range, "line_id", "left_anti")
+    table.append(rows)

@@ -48,7 +48,7 @@ def _running_weeks(rows: DataFrame) -> DataFrame:
     """
     daily_spend = _each_day("sum(if(age % 7 = 6 - {day}, coalesce(spend, 0), NULL))")
     adset_weeks = (
-        rows.withColumn("age", periods.days_before_latest(rows))
+        rows.withColumn("age", F.datediff(periods.latest_date(rows), "ad_date"))
         .groupBy("campaign_id", "adset_id", F.expr("age div 7 AS weeks_back"))
         .agg(F.expr("max(ad_date) AS cutoff"), F.expr(f"{daily_spend} AS week"))
         .selectExpr(

@@ -28,17 +28,18 @@ def predict_clicks(spark: SparkSession, source: Source, *, held_out_days: int =
     to the prediction marks an ad set that is doing better or worse than it used to.
     """
     rows = feeds.plausible_clicks(FACEBOOK.read(spark, source)).where("ad_date IS NOT NULL")
-    rows = rows.withColumn("age", periods.days_before_latest(rows) - held_out_days)
-    elasticity = _click_elasticity(rows.where("age >= 0"))
+    cutoff = F.date_sub(periods.latest_date(rows), held_out_days)
+    is_earlier = F.col("ad_date") <= cutoff
+    elasticity = _click_elasticity(rows.where(is_earlier))
     rows = rows.withColumn("exposure", F.pow("impressions", F.lit(elasticity)))
 
-    weight = F.expr("pow(1 + age / 7, -2)")
+    weight = F.pow(1 + F.datediff(cutoff, "ad_date") / 7, -2)
     history, clicks, exposure = _adset_history(
-        rows.where("age >= 0"), F.col("clicks") * weight, F.col("exposure") * weight
+        rows.where(is_earlier), F.col("clicks") * weight, F.col("exposure") * weight
     )
     rate = clicks / exposure if exposure else 0.0
     held_out = (
-        rows.where("age < 0")
+        rows.where(~is_earlier)
         .groupBy("ad_date", *_ADSET)
         .agg(*metrics.sums(["impressions", "clicks", "exposure"]))
     )

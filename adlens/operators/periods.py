@@ -18,10 +18,10 @@ def daily_totals(facebook: DataFrame, key: str, measures: Sequence[str]) -> Data
     return known.groupBy(key, "ad_date").agg(*metrics.sums_or_zero(measures))
 
 
-def days_before_latest(rows: DataFrame) -> Column:
-    """How many days `ad_date` lies before the latest one in `rows`, which is looked up now."""
+def latest_date(rows: DataFrame) -> Column:
+    """The latest `ad_date`, looked up now: a filter on a constant can skip whole files."""
     latest = rows.selectExpr("coalesce(unix_date(max(ad_date)), 0)").first()[0]
-    return F.expr(f"{latest} - unix_date(ad_date)")
+    return F.expr(f"date_from_unix_date({latest})")
 
 
 def months_of(rows: DataFrame) -> list[str]:

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from adlens.functions.dates import month_key
 from adlens.sources.locations import Location
 
+# Reduces rows that were written at different times to one per key.
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class _Version(NamedTuple):
     number: int
@@ -59,14 +62,24 @@ class StoredTable:
         return batch_id == last
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        return self._read(self._current(), months)
+        version = self._current()
+        wanted = [name for name in version.folders if months is None or _month(name) in months]
+        return self._read(version, wanted)
 
-    def read_merged(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_merged(self, merge: Merge) -> DataFrame:
         """The rows, passed through `merge` unless they all come from one folder."""
         version = self._current()
-        rows = self._read(version, None)
+        rows = self._read(version, version.folders)
         return merge(rows) if len(version.folders) > 1 else rows
 
+    def merge_newest(self, merge: Merge, folders_left: int) -> None:
+        """Rewrite as many of the newest folders into one as it takes to have `folders_left`."""
+        version = self._current()
+        newest = version.folders[folders_left - 1 :]
+        if len(newest) > 1:
+            merged = merge(self._read(version, newest))
+            self._change(merged, None, keep=lambda folder: folder not in newest)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, batch_id, keep=lambda folder: True)
 
@@ -90,14 +103,10 @@ class StoredTable:
             self._last_seen = _Version(**json.loads((versions / _file_name(number)).read_text()))
         return self._last_seen
 
-    def _read(self, version: _Version, months: Collection[str] | None) -> DataFrame:
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self.location}")
-        paths = [
-            f"{self.location}/data/{folder}"
-            for folder in version.folders
-            if months is None or _month(folder) in months
-        ]
+        paths = [f"{self.location}/data/{folder}" for folder in folders]
         return self.location.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _change(self, rows: DataFrame, batch_id: int | None, keep: Callable[[str], bool]) -> None:

@@ -89,18 +89,23 @@ class UpsertedReport(LiveReport):
 
     Late rows touch most months in most batches, so rewriting what they touch would cost each
     batch the whole table. A batch therefore stores only its own rows, which `merge` combines with
-    the earlier ones on reading. Every `merge_every` batches the merged rows are stored instead.
+    the earlier ones on reading. To keep reading cheap, every `merge_every` batches are rewritten
+    as one, and so are every `merge_every` of those. Old rows are thus rewritten ever more rarely.
     """
 
-    merge_every = 32
+    merge_every = 16
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, from the rows of several batches."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if len(self.table.folders()) >= self.merge_every:
-            self.table.replace(self.merge(self.table.read()))
+        # The folders stand for the earlier batches as digits stand for a number.
+        digit_sum, earlier = 0, batch_id
+        while earlier > 0:
+            earlier, digit = divmod(earlier, self.merge_every)
+            digit_sum += digit
+        self.table.merge_newest(self.merge, folders_left=max(digit_sum, 1))
         self.table.append(batch, batch_id)
 
     def read(self) -> DataFrame:

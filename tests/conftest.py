@@ -12,7 +12,7 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.driver.memory": "4g",
             # Hundreds of tiny queries never repay the JVM's optimising compiler.

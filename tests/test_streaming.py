@@ -12,7 +12,14 @@ from adlens.streaming.deliveries import ExportIntake
 from adlens.streaming.live import UpsertedReport
 from adlens.streaming.totals import DailySourceTotals, TopCampaigns
 from tests import samples
-from tests.support import assert_matches_statement, deliver, rows_of, stopped_at, write_tables
+from tests.support import (
+    assert_matches_statement,
+    deliver,
+    frame,
+    rows_of,
+    stopped_at,
+    write_tables,
+)
 
 
 def pieces(count: int) -> list[dict]:
@@ -54,6 +61,19 @@ def test_export_intake_fills_all_three_tables_batch_by_batch(spark, awkward, tmp
     assert intake.rejected.read().count() == len(samples.FAULTY_LINES)
 
 
+def test_recent_batches_are_merged_without_rewriting_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertedReport, "merge_every", 3)
+    totals = DailySourceTotals(spark, tmp_path)
+    folders = []
+    for batch_id in range(10):
+        row = (date(2024, 5, 1 + batch_id % 4), "Fb Ads", batch_id)
+        totals.store(frame(spark, [row], "ad_date date, media_sourse string, n bigint"), batch_id)
+        folders.append(totals.table.folders())
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
+    assert folders[8][0] == folders[3][0]
+    assert sorted(rows_of(totals.read(), "n")) == [(6,), (7,), (8,), (9,)]
+
+
 def test_late_rows_move_an_alert_and_refunds_withdraw_it(spark, tmp_path):
     alerts = SpendAlerts(spark, tmp_path / "out")
 
