@@ -48,19 +48,22 @@ def strict_decode(text: str = TAG_KEY) -> Column:
 def decode_fully(text: str = TAG_KEY) -> Column:
     """Decode until a pass fails or changes nothing: a struct of `text`, `passes` and `failed`.
 
-    A pass that changes the text shortens it by two bytes or more, so the text's own length
-    allows for every pass that it can need.
+    A pass that changes the text shortens it, so its length allows for every pass that it can need.
+    `aggregate` cannot stop early. The passes therefore run in stretches of 1, 2, 4 and so on, and
+    a finished text skips whole stretches.
     """
+    changing = "octet_length(state.decoded) < octet_length(state.text)"
+    next_pass = f"""struct(
+        state.decoded AS text, {_decoded_or_null("state.decoded")} AS decoded, number AS passes)"""
+    stretch = f"""aggregate(
+        sequence(shiftleft(1L, doublings), shiftleft(2L, doublings) - 1),
+        state,
+        (state, number) -> if({changing}, {next_pass}, state))"""
     return F.expr(
         f"""aggregate(
-            sequence(1L, if(contains({text}, '%'), octet_length({text}) div 2 + 1, 1)),
+            sequence(0, int(log2(octet_length({text}) + 1))),
             struct({text} AS text, {_decoded_or_null(text)} AS decoded, 0L AS passes),
-            (state, number) -> if(
-                state.decoded != state.text,
-                struct(state.decoded AS text,
-                       {_decoded_or_null("state.decoded")} AS decoded,
-                       number AS passes),
-                state),
+            (state, doublings) -> if({changing}, {stretch}, state),
             state -> struct(state.text, state.passes, state.decoded IS NULL AS failed))"""
     )
 

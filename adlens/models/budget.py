@@ -1,5 +1,6 @@
 """What more spend would buy, and how to share out a budget."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,37 +63,37 @@ def reallocate_budget(
 def _balancing_factor(campaigns: DataFrame, floor: float, ceiling: float) -> float:
     """The budget per cent of value at which all budgets add up to the past spend.
 
-    The surplus of budgets over spend is `offset + slope * factor`, a rising line that bends
-    wherever a campaign leaves its floor or meets its ceiling. Each pass sums the bends in bands
-    and keeps the band in which the surplus reaches zero, until it is reached between two bends.
+    The sum of budgets rises with the factor along a line that bends wherever a campaign leaves its
+    floor or meets its ceiling. Each pass sums the bends in bands and keeps the band in which that
+    sum reaches the past spend. Once this happens between two bends, the line gives the factor.
     """
+    all_spend = campaigns.selectExpr("coalesce(sum(total_spend), 0)").first()[0]
+    # The spend of campaigns at their floor, the value of those between, the spend at the ceiling.
+    standing = np.array([all_spend, 0, 0])
     bends = campaigns.selectExpr(
-        f"""stack(2, -{floor}D * total_spend, double(total_value),
-                     {ceiling}D * total_spend, -double(total_value)) AS (offset, slope)"""
-    ).withColumn("factor", F.expr("-offset / slope"))
+        f"""stack(2,
+            {floor}D * total_spend / total_value, -total_spend, total_value, 0L,
+            {ceiling}D * total_spend / total_value, 0L, -total_value, total_spend
+        ) AS (factor, at_floor, in_between, at_ceiling)"""
+    )
+
+    def surplus(standing: np.ndarray, factor: float) -> float:
+        return float(standing @ [floor, factor, ceiling]) - all_spend
+
     band = F.expr("floor(log2(factor) * 64)")
-    offset, slope = None, 0.0
+    high = 0.0
     while True:
-        bands = sorted(
-            bends.groupBy(band.alias("band"))
-            .agg(F.min("factor"), F.max("factor"), F.sum("offset"), F.sum("slope"))
-            .drop("band")
-            .collect()
+        bands = bends.groupBy(band).agg(
+            F.min("factor"), F.max("factor"), *map(F.sum, ("at_floor", "in_between", "at_ceiling"))
         )
-        if offset is None:
-            # Below the first bend all are at their floor. A campaign's two offsets tell its spend.
-            all_spend = sum(band_offset for _, _, band_offset, _ in bands) / (ceiling - floor)
-            offset = (floor - 1) * all_spend
-        high = 0.0
-        for low, high, band_offset, band_slope in bands:
-            if offset + slope * low >= 0:
-                return -offset / slope if slope > 0 else low
-            if offset + band_offset + (slope + band_slope) * high >= 0:
+        for _, low, high, *change in sorted(bands.collect()):
+            if surplus(standing, low) >= 0:
+                slope = int(standing[1])
+                return low - surplus(standing, low) / slope if slope else low
+            if low < high and surplus(standing + change, high) >= 0:
                 break
-            offset, slope = offset + band_offset, slope + band_slope
+            standing += change
         else:
             return high
-        if low == high:
-            return low
         bends = bends.where(F.col("factor").between(low, high))
         band = F.floor((F.col("factor") - low) / (high - low) * _BANDS)

@@ -117,22 +117,29 @@ def _through_rarest_words(names: DataFrame, threshold: Fraction, longest_short:
     keeps names stamped from one template from all being paired with each other.
     """
     names = names.withColumn("id", F.expr("unhex(sha2(name, 256))"))
-    entries = _leading_words(names, threshold)
+    ranked = _words_by_rarity(names)
+    candidates = ranked.where("is_candidate")
+    is_rare = f"entry.n_names <= {NAMES_WITH_RARE_WORD}"
+    stand_ins = (
+        candidates.groupBy(F.expr(f"filter(ranked, entry -> NOT {is_rare}).word"))
+        .agg(F.expr("min_by(struct(id, ranked), struct(size(ranked), name)) AS closest"))
+        .select("closest.*")
+    )
     index = (
-        entries.where("is_candidate")
-        .groupBy("word", "stands_for")
-        .agg(F.expr("min(struct(n_words, name, id, words_left)) AS closest"))
+        _leading_words(candidates, threshold)
+        .where(is_rare)
+        .unionByName(_leading_words(stand_ins, threshold).where(f"NOT {is_rare}"))
         .selectExpr(
-            "word",
-            "closest.id AS match_id",
-            "closest.n_words AS match_words",
-            "closest.words_left AS match_words_left",
-            f"closest.n_words > {longest_short} AS match_is_long",
+            "entry.word",
+            "id AS match_id",
+            "n_words AS match_words",
+            "words_left AS match_words_left",
+            f"n_words > {longest_short} AS match_is_long",
         )
     )
     # Two short names have met through their subsets already, so they are kept apart here.
-    probes = entries.where("NOT is_candidate").selectExpr(
-        "word",
+    probes = _leading_words(ranked.where("NOT is_candidate"), threshold).selectExpr(
+        "entry.word",
         "id",
         "n_words",
         "words_left",
@@ -157,13 +164,13 @@ def _through_rarest_words(names: DataFrame, threshold: Fraction, longest_short:
     )
 
 
-def _leading_words(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each name's words, rarest first, for as long as enough `words_left` remain for a match."""
+def _words_by_rarity(names: DataFrame) -> DataFrame:
+    """Each name with its words `ranked` by `n_names`, the number of candidates that hold them."""
     uses = names.selectExpr("id", "is_candidate", "name", "posexplode(words) AS (position, word)")
     counts = uses.groupBy("word").agg(F.expr("count_if(is_candidate) AS n_names"))
     # One copy of the name is enough; a copy per word would grow with the square of its length.
     uses = uses.withColumn("name", F.expr("if(position = 0, name, NULL)"))
-    ranked = materialize(
+    return materialize(
         lookup_join(uses, counts, ["word"])
         .groupBy("id", "is_candidate")
         .agg(
@@ -171,18 +178,13 @@ def _leading_words(names: DataFrame, threshold: Fraction) -> DataFrame:
             F.expr("sort_array(collect_list(struct(n_names, word))) AS ranked"),
         )
     )
-    common = f"filter(ranked, entry -> entry.n_names > {NAMES_WITH_RARE_WORD}).word"
+
+
+def _leading_words(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """An `entry` per word of a name, rarest first, while the `words_left` can still match."""
     return (
-        ranked.withColumn("template", F.expr(f"unhex(sha2(array_join({common}, ' '), 256))"))
-        .selectExpr("*", "size(ranked) AS n_words", "posexplode(ranked) AS (position, entry)")
-        .selectExpr(
-            "id",
-            "is_candidate",
-            "name",
-            "n_words",
-            "entry.word",
-            "n_words - position AS words_left",
-            f"if(entry.n_names > {NAMES_WITH_RARE_WORD}, template, id) AS stands_for",
-        )
+        ranked.selectExpr("id", "size(ranked) AS n_words", "ranked")
+        .selectExpr("id", "n_words", "posexplode(ranked) AS (position, entry)")
+        .withColumn("words_left", F.expr("n_words - position"))
         .where(f"words_left * {threshold.denominator}L >= n_words * {threshold.numerator}L")
     )

@@ -36,6 +36,7 @@ def weighted_percentiles(
     points = rows.select(*keys, value.alias("_value"), F.col(weight).alias("_weight"))
     points = points.withColumn("_band", F.expr(_FIRST_BAND))
 
+    # A target is a group and a percent. `_needed` is the weight that it still has to pass.
     whole_group = Window.partitionBy(*keys)
     bands = (
         _histogram(points, keys)
@@ -56,6 +57,7 @@ def weighted_percentiles(
         band_keys = [*targets, "_band"]
         points = points.select(*band_keys, "_value", "_weight")
 
+    # In the last histogram every distinct value is a band of its own.
     values = _histogram(points.withColumn("_band", F.col("_value")), carried)
     return (
         values.where("_weight_so_far >= _needed")

@@ -100,7 +100,7 @@ class UpsertedReport(LiveReport):
         """One row per key, from the rows of several batches."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The folders stand for the earlier batches as digits stand for a number.
+        # Were `merge_every` 10, 123 batches would take six folders: 1 of 100, 2 of 10 and 3 of 1.
         digit_sum, earlier = 0, batch_id
         while earlier > 0:
             earlier, digit = divmod(earlier, self.merge_every)

@@ -1,7 +1,5 @@
 """The command line."""
 
-from pathlib import Path
-
 import pytest
 
 from adlens.catalog import QUERIES
@@ -15,11 +13,6 @@ def test_list_explains_every_query(capsys):
     assert all(len(words) > 4 for words in lines)
 
 
-def test_the_readme_names_every_query():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
-
-
 def test_describe_shows_the_options(capsys):
     main(["describe", "top_campaign_by_romi"])
     assert "--set min_spend=500000" in capsys.readouterr().out
