@@ -8,41 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import lookup_join
-from adlens.sources.scratch import materialize
+from adlens.sources.scratch import materialize, working_tables
 
 
 def connected_components(edges: DataFrame, *, edges_per_task: int = 250_000) -> DataFrame:
-    """Label each `node` of the string edges (`a`, `b`) with a `component`, named by one member.
+    """Label each `node` of the edges (`a`, `b`) with a `component`, named by one member.
 
     In each pass every node merges into the lowest-hashed node known to be connected to it, and
     the edges between merged nodes vanish. That shrinks the graph by a constant factor however
     long its chains are. Tasks speed this up by merging along all the edges that they hold, about
     `edges_per_task` at a time. A hub's edges are never gathered in one place.
     """
-    merges = []
-    n_edges = edges.count()
-    while n_edges or not merges:
-        salt = len(merges)
-        hashed = edges.coalesce(n_edges // edges_per_task + 1).selectExpr(
-            "a", "b", f"xxhash64({salt}, a) AS a_hash", f"xxhash64({salt}, b) AS b_hash"
-        )
-        proposals = hashed.mapInArrow(
-            _local_merger(edges_per_task), "node string, component string, hash bigint"
-        )
-        merge = materialize(
-            proposals.groupBy("node").agg(F.expr("min_by(component, hash) AS component"))
-        )
-        merges.append(merge)
-        edges = materialize(_contracted(edges, merge))
+    kind = edges.schema["a"].dataType.simpleString()
+    with working_tables(edges.sparkSession) as store:
+        merges = []
         n_edges = edges.count()
+        while n_edges or not merges:
+            salt = len(merges)
+            hashed = edges.coalesce(n_edges // edges_per_task + 1).selectExpr(
+                "a", "b", f"xxhash64({salt}, a) AS a_hash", f"xxhash64({salt}, b) AS b_hash"
+            )
+            proposals = hashed.mapInArrow(
+                _local_merger(edges_per_task), f"node {kind}, component {kind}, hash bigint"
+            )
+            merges.append(
+                store(proposals.groupBy("node").agg(F.expr("min_by(component, hash) AS component")))
+            )
+            if n_edges < edges_per_task:
+                # One task has merged along all of these edges, so none can be left.
+                break
+            edges = store(_contracted(edges, merges[-1]))
+            n_edges = edges.count()
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        onward = lookup_join(merge, components.toDF("component", "final"), ["component"], "left")
-        components = materialize(
-            onward.selectExpr("node", "coalesce(final, component) AS component")
-        )
-    return components
+        components = merges.pop()
+        for merge in reversed(merges):
+            final = components.toDF("component", "final")
+            onward = lookup_join(merge, final, ["component"], "left")
+            components = store(onward.selectExpr("node", "coalesce(final, component) AS component"))
+        return materialize(components)
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

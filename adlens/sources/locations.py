@@ -65,6 +65,16 @@ class Location:
         child._file_system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def lent_child(self, prefix: str) -> Iterator["Location"]:
+        """Make a folder of a new name in this one, which goes away when the block ends."""
+        child = self.temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._path, True)
+            child._file_system.cancelDeleteOnExit(child._path)
+
     @contextmanager
     def staged(self, name: str) -> Iterator["Location"]:
         """Lend a hidden path to write to, and rename it to `name` once the block has succeeded.

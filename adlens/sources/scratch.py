@@ -1,7 +1,10 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +14,13 @@ from adlens.sources.locations import Location
 # Where a job stores its tables. None stands for a scratch folder that lasts for the application.
 Output = str | PathLike | None
 
+# Writes rows to scratch and reads them back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder below `spark.checkpoint.dir`, which only a local session may leave unset."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return Location(spark, shared).temporary_child("adlens")
+    return _shared_folder(spark).temporary_child("adlens")
 
 
 def output_folder(spark: SparkSession, output: Output) -> Location:
@@ -27,12 +28,30 @@ def output_folder(spark: SparkSession, output: Output) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to scratch and read them back.
+    """Write `rows` to scratch, where they stay until the application ends, and read them back.
 
     This cuts the lineage, pins anything that could differ between two evaluations, and tells
     Spark the true size of the result when it chooses how to join it.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Lend a function like `materialize`, whose tables are removed when the block ends."""
+    with _shared_folder(spark).lent_child("adlens") as folder:
+        yield lambda rows: _written(rows, folder / uuid4().hex)
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    return Location(spark, shared)
+
+
+def _written(rows: DataFrame, path: Location) -> DataFrame:
+    rows.write.parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
