@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
-from adlens.operators.joins import fits_broadcast, lookup_join
+from adlens.operators.joins import lookup_join, row_origin
 from adlens.operators.tagging import with_tag
-from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, GOOGLE, MEASURES, Ads, Source, read_tables
 
 NAMES = ("campaign_name", "adset_name")
@@ -61,10 +60,10 @@ def attach_names(ads: Ads, how: str = "inner", key_source: DataFrame | None = No
     Hot ids are counted in `key_source`, which by default is the Facebook rows themselves.
     """
     key_source = ads.facebook if key_source is None else key_source
-    named = ads.facebook
+    named = ads.facebook.withColumn("origin", row_origin(ads.facebook))
     for key, names in (("adset_id", ads.adsets), ("campaign_id", ads.campaigns)):
-        named = lookup_join(named, names, [key], how, key_source=key_source)
-    return named.drop("campaign_id", "adset_id")
+        named = lookup_join(named, names, [key], how, key_source=key_source, spread_by="origin")
+    return named.drop("campaign_id", "adset_id", "origin")
 
 
 def named_rows(ads: Ads) -> DataFrame:
@@ -105,9 +104,6 @@ def named_totals(
     own_keys = [key for key in keys if key not in (*NAMES, "media_source")]
     by_id = ads.facebook.groupBy("campaign_id", "adset_id", *own_keys)
     facebook = by_id.agg(*metrics.sums(measures, "{}"))
-    if not (fits_broadcast(ads.campaigns) and fits_broadcast(ads.adsets)):
-        # Looking for hot ids would otherwise scan the whole feed again.
-        facebook = materialize(facebook)
     google = ads.google.selectExpr(*NAMES, *own_keys, *measures)
     reduced = ads._replace(facebook=facebook, google=google)
     return named_feed(reduced, how).groupBy(*keys).agg(*sums_of_copies(measures, "{}"))

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.sources.scratch import materialize
@@ -11,6 +12,12 @@ from adlens.sources.scratch import materialize
 # are placed by hash, so coarser ones would pile up unevenly.
 SLICES_PER_PARTITION = 16
 
+# In a stream any key may turn hot later, so every key gets at least this many slices.
+STREAM_SLICES = 16
+
+# Spark sizes a table by its compressed files. This is how many times larger long texts may be.
+TEXT_EXPANSION = 8
+
 
 def lookup_join(
     facts: DataFrame,
@@ -20,36 +27,52 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     key_source: DataFrame | None = None,
+    spread_by: str = "spark_partition_id()",
+    expansion: int = 1,
 ) -> DataFrame:
     """Equi-join on `keys`; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    A lookup within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Beyond that both sides
-    are shuffled, with the facts of each hot key salted over several tasks and its lookup rows
-    repeated for each salt. Adaptive execution alone would not do: it cannot split a join whose
-    lookup was just aggregated by the same key, and it is off in stateful streams.
+    A lookup that is within `spark.sql.autoBroadcastJoinThreshold` at `expansion` times its size is
+    broadcast. Beyond that both sides are shuffled, with the facts of each hot key salted over
+    several tasks and its lookup rows repeated for each salt. Adaptive execution alone would not
+    do: it cannot split a join whose lookup was just aggregated by the same key, and it is off in
+    stateful streams.
 
     Hot keys are counted in `key_source` if given: a cheaper table with the same mix of keys, or
-    the history of a stream. It affects only the balance of the work, never the result.
+    the history of a stream. Their facts are salted by the SQL integer `spread_by`. The default
+    splits even identical rows, but Spark moves no later filter past it; see `row_origin`. Both
+    affect only the balance of the work, never the result.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, expansion):
         return join_on(facts, F.broadcast(lookup), keys, how, nulls_match)
     counted = facts if key_source is None else key_source
-    if counted.isStreaming:
-        return join_on(facts, lookup, keys, how, nulls_match)
-
-    hot = hot_keys(counted, keys)
+    hot = hot_keys(lookup.limit(0) if counted.isStreaming else counted, keys)
     hot = F.broadcast(materialize(hot) if facts.isStreaming else hot)
+    slices = f"greatest(_slices, {STREAM_SLICES if facts.isStreaming else 1})"
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = join_on(rows, hot, keys, "left", nulls_match=True)
         return marked.withColumn("_salt", F.expr(salt)).drop("_slices")
 
-    # Salting by input partition also splits identical rows, and a retried task repeats it.
-    spread = salted(facts, "spark_partition_id() % coalesce(_slices, 1)")
-    repeated = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    spread = salted(facts, f"int(pmod({spread_by}, {slices}))")
+    repeated = salted(lookup, f"explode(sequence(0, {slices} - 1))")
     return join_on(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def row_origin(rows: DataFrame) -> Column:
+    """A number that tells identical rows apart, and is the same when a task is retried.
+
+    For rows read from files it comes from their place there, which lets filters reach the scan.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        known = rows.select(place).schema[0].dataType.names
+    except AnalysisException:
+        known = []
+    parts = [place[key] for key in ("file_name", "file_block_start", "row_index") if key in known]
+    return F.hash(*parts) if parts else F.spark_partition_id()
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -75,8 +98,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, needed).where("_slices > 1")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return expansion * int(str(size)) <= settings.autoBroadcastJoinThreshold()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import TEXT_EXPANSION, lookup_join
 from adlens.operators.ranking import first_per_group
 
 # A restatement applies to all rows that equal it in these columns, null matching null.
@@ -18,7 +18,7 @@ def latest_versions(restatements: DataFrame) -> DataFrame:
 
 def not_restated(rows: DataFrame, restatements: DataFrame) -> DataFrame:
     keys = restatements.select(*ROW_KEY).distinct()
-    return lookup_join(rows, keys, ROW_KEY, "left_anti", nulls_match=True)
+    return lookup_join(rows, keys, ROW_KEY, "left_anti", nulls_match=True, expansion=TEXT_EXPANSION)
 
 
 def apply_restatements(facebook: DataFrame, restatements: DataFrame) -> DataFrame:

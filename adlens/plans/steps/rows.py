@@ -10,6 +10,7 @@ from adlens.plans.steps.totals import best_by
 from adlens.sources.tables import ADSETS, CAMPAIGNS, FACEBOOK, GOOGLE, Source, read_ads
 
 _ROW = ("media_source", "ad_date", "campaign", "adset")
+_ID_BUCKETS = 65_536
 
 
 def scan_facebook_daily(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,8 +86,20 @@ def shared_stage(spark: SparkSession, source: Source) -> DataFrame:
 
 def keep_winner_rows(spark: SparkSession, source: Source, *, nulls_win: bool = True) -> DataFrame:
     """All rows of the one campaign that wins `top_adset_in_top_campaign`."""
+    ads = read_ads(spark, source)
     winner = F.broadcast(best_by(spark, source, nulls_win=nulls_win))
-    return shared_stage(spark, source).join(winner, "campaign_name", "left_semi")
+    campaigns = ads.campaigns.join(winner, "campaign_name", "left_semi")
+    # Any number of ids may bear the name, but their hash buckets are few enough to broadcast. So
+    # nearly all other rows go before any shuffle, and the name join drops the rest.
+    bucket = F.pmod(F.hash("campaign_id"), F.lit(_ID_BUCKETS))
+    buckets = F.broadcast(campaigns.select(bucket.alias("bucket")).distinct())
+    own = ads._replace(
+        facebook=ads.facebook.join(buckets, bucket == F.col("bucket"), "left_semi"),
+        google=ads.google.join(winner, "campaign_name", "left_semi"),
+        campaigns=campaigns,
+    )
+    others = (name for name in GOOGLE.columns if name != "campaign_name")
+    return feeds.named_rows(own).selectExpr("campaign_name", "media_source", *others)
 
 
 def fill_defaults(spark: SparkSession, source: Source) -> DataFrame:

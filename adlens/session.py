@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins by hashing instead of sorting where every partition of one side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small deliveries are still split over all cores.
     "spark.sql.files.openCostInBytes": "1m",
     # Lets a task write all its months at once instead of sorting its rows by month first.
