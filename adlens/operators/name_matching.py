@@ -1,10 +1,11 @@
 """The exact best match of each name in another list, by Jaccard similarity of their words.
 
 Comparing all pairs is out of the question, and so is comparing all names that share a word. Short
-names are matched without forming pairs at all, long ones through their rarest words only.
+names are matched without forming pairs at all, long ones through rare combinations of words.
 """
 
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from math import ceil, comb
 
@@ -20,6 +21,9 @@ SUBSETS_OF_SHORT_NAME = 400
 # A word is rare if at most this many of the long candidate names hold it.
 NAMES_WITH_RARE_WORD = 20
 
+# A signature has as many words at most as keep a long name's signatures within this number.
+SIGNATURES_OF_LONG_NAME = 2000
+
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -39,7 +43,7 @@ def best_matches(wanted: DataFrame, candidates: DataFrame, min_similarity: float
     # The partner of a name that is just too long may itself be short.
     long = names.where(f"n_words >= {ceil(threshold * (longest_short + 1))}")
     found = _through_subsets(short, threshold, longest_short).unionByName(
-        _through_rarest_words(long, threshold, longest_short)
+        _through_signatures(long, threshold, longest_short)
     )
     best = (
         found.where(_reaches(threshold, "n_shared"))
@@ -109,48 +113,54 @@ def _through_subsets(names: DataFrame, threshold: Fraction, longest: int) -> Dat
     )
 
 
-def _through_rarest_words(names: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Match names that share one of their rarest words (prefix filter; Xiao et al., WWW 2008).
+def _through_signatures(names: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
+    """Match names that share a signature (adaptive prefix filter; Wang, Li and Feng, SIGMOD 2012).
+
+    With words in order of rarity, the signature of two names is the first few words that they
+    share: as many as it takes to make the combination rare. Each name lists every signature that
+    it could share with a similar one.
 
-    A rare word leads to few candidates. Where the rarest shared word is a common one, only common
-    words are shared, so one candidate can stand in for all that have the same common words. That
-    keeps names stamped from one template from all being paired with each other.
+    Where the rarest shared word is a common one, only common words are shared, so one candidate
+    can stand in for all that have the same common words. That keeps names stamped from one
+    template from all being paired with each other.
     """
     names = names.withColumn("id", F.expr("unhex(sha2(name, 256))"))
     ranked = _words_by_rarity(names)
     candidates = ranked.where("is_candidate")
-    is_rare = f"entry.n_names <= {NAMES_WITH_RARE_WORD}"
+    signed = partial(
+        _signatures, threshold=threshold, longest_short=longest_short, n_names=candidates.count()
+    )
+    common_words = f"filter(ranked, entry -> entry.n_names > {NAMES_WITH_RARE_WORD}).word"
     stand_ins = (
-        candidates.groupBy(F.expr(f"filter(ranked, entry -> NOT {is_rare}).word"))
+        candidates.groupBy(F.expr(common_words))
         .agg(F.expr("min_by(struct(id, ranked), struct(size(ranked), name)) AS closest"))
         .select("closest.*")
     )
     index = (
-        _leading_words(candidates, threshold)
-        .where(is_rare)
-        .unionByName(_leading_words(stand_ins, threshold).where(f"NOT {is_rare}"))
+        signed(candidates, first_word=f"n_names <= {NAMES_WITH_RARE_WORD}")
+        .unionByName(signed(stand_ins, first_word=f"n_names > {NAMES_WITH_RARE_WORD}"))
         .selectExpr(
-            "entry.word",
+            "signature",
             "id AS match_id",
             "n_words AS match_words",
             "words_left AS match_words_left",
-            f"n_words > {longest_short} AS match_is_long",
+            "is_own_limit AS is_match_limit",
         )
     )
-    # Two short names have met through their subsets already, so they are kept apart here.
-    probes = _leading_words(ranked.where("NOT is_candidate"), threshold).selectExpr(
-        "entry.word",
-        "id",
-        "n_words",
-        "words_left",
-        f"explode(if(n_words > {longest_short}, array(true, false), array(true))) AS match_is_long",
+    # Two names meet only under the limit of the longer one, and two short ones not at all.
+    probes = signed(ranked.where("NOT is_candidate"), first_word="n_names > 0").withColumn(
+        "is_match_limit", F.expr("explode(if(is_own_limit, array(true, false), array(true)))")
     )
-    pairs = (
-        lookup_join(probes, index, ["word", "match_is_long"])
+    pairs = materialize(
+        lookup_join(materialize(probes), materialize(index), ["signature", "is_match_limit"])
         .where(_reaches(threshold, "least(words_left, match_words_left)"))
         .select("id", "match_id")
         .distinct()
     )
+    return _compared(pairs, names)
+
+
+def _compared(pairs: DataFrame, names: DataFrame) -> DataFrame:
     others = names.where("is_candidate").selectExpr(
         "id AS match_id", "name AS match", "words AS other_words"
     )
@@ -180,11 +190,59 @@ def _words_by_rarity(names: DataFrame) -> DataFrame:
     )
 
 
-def _leading_words(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """An `entry` per word of a name, rarest first, while the `words_left` can still match."""
+def _signatures(
+    ranked: DataFrame, first_word: str, threshold: Fraction, longest_short: int, n_names: int
+) -> DataFrame:
+    """Each name's hashed signatures, with the `words_left` after those that they skip.
+
+    Only signatures whose first word meets the SQL condition `first_word` are made. One grows until
+    at most one of the `n_names` candidates is expected to hold it, or up to a limit that falls
+    with the length of the longer name. So a name is listed under the limits of all its possible
+    partners; `is_own_limit` marks the one that it sets itself.
+    """
+    over, under = threshold.numerator, threshold.denominator
+    most_words = min(8, ceil(threshold * (longest_short + 1)))
+    # For 2, 3, ... words, the most that a name may skip without having too many signatures.
+    skip_limits = [
+        max(skips for skips in range(100) if comb(skips + n, n) <= SIGNATURES_OF_LONG_NAME)
+        for n in range(2, most_words + 1)
+    ]
+
+    def least_shared(n_words: str) -> str:
+        return f"int(({n_words} * {over}L + {under - 1}) div {under})"
+
+    def word_limit(n_words: str) -> str:
+        skips = f"{n_words} - {least_shared(n_words)}"
+        return " + ".join(["1", *(f"int({skips} <= {limit})" for limit in skip_limits)])
+
+    # The longer name of a pair has at least this many words.
+    longer_words = f"greatest(n_words, {longest_short + 1})"
+    entry = "ranked[so_far.next + skip]"
+    grown = f"""named_struct(
+        'signature', xxhash64(so_far.signature, {entry}.word),
+        'next', so_far.next + skip + 1,
+        'words_left', so_far.words_left - skip,
+        'holders', if({entry}.n_names <= {NAMES_WITH_RARE_WORD},
+                      0, so_far.holders * {entry}.n_names / {max(n_names, 1)}))"""
+    skips = f"""filter(sequence(0, so_far.words_left - {least_shared(longer_words)}),
+                       skip -> so_far.next > 0 OR {entry}.{first_word})"""
+    signatures = f"""aggregate(
+        sequence(1, word_limit),
+        array(named_struct('signature', xxhash64(word_limit), 'next', 0, 'words_left', n_words,
+                           'holders', double({n_names}))),
+        (open, level) -> flatten(transform(open, so_far -> if(
+            so_far.next > 0 AND so_far.holders <= 1,
+            array(so_far), transform({skips}, skip -> {grown})))))"""
+    loosest = word_limit(longer_words)
+    tightest = word_limit(f"(n_words * {under}L div {over})")
     return (
         ranked.selectExpr("id", "size(ranked) AS n_words", "ranked")
-        .selectExpr("id", "n_words", "posexplode(ranked) AS (position, entry)")
-        .withColumn("words_left", F.expr("n_words - position"))
-        .where(f"words_left * {threshold.denominator}L >= n_words * {threshold.numerator}L")
+        .withColumn("word_limit", F.expr(f"explode(sequence({tightest}, {loosest}))"))
+        .selectExpr(
+            "id",
+            "n_words",
+            f"n_words > {longest_short} AND word_limit = {loosest} AS is_own_limit",
+            f"inline({signatures})",
+        )
+        .drop("next", "holders")
     )

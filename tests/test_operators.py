@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.operators import name_matching
 from adlens.operators.components import connected_components
 from adlens.operators.joins import SLICES_PER_PARTITION, hot_keys, lookup_join
 from adlens.operators.name_matching import best_matches
@@ -111,6 +112,22 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(large):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, linked_groups(edges)))
 
 
+def assert_matches_equal_all_pairs(spark, wanted: set, candidates: set, threshold: float) -> None:
+    words = {name: set(re.findall(r"[^\W_]+", name.lower())) for name in wanted | candidates}
+    expected = {}
+    for name in filter(words.get, wanted):
+        distance, match = min(
+            (-len(words[name] & words[other]) / len(words[name] | words[other]), other)
+            for other in candidates
+        )
+        if -distance >= threshold:
+            expected[name] = (match, -distance)
+
+    sides = (frame(spark, list(zip(side)), "name string") for side in (wanted, candidates))
+    found = rows_of(best_matches(*sides, threshold))
+    assert sorted(found) == sorted((name, *best) for name, best in expected.items())
+
+
 @pytest.mark.parametrize("threshold", [0.7, 0.5, 1])
 def test_best_matches_equal_comparing_all_pairs(spark, threshold):
     chance = random.Random(5)
@@ -125,16 +142,25 @@ def test_best_matches_equal_comparing_all_pairs(spark, threshold):
         return chance.choice([str.upper, str.lower])(chance.choice([" ", "_", " | "]).join(words))
 
     wanted, candidates = ({variant() for _ in range(n)} | {"", "|"} for n in (400, 700))
-    words = {name: set(re.findall(r"[^\W_]+", name.lower())) for name in wanted | candidates}
-    expected = {}
-    for name in filter(words.get, wanted):
-        distance, match = min(
-            (-len(words[name] & words[other]) / len(words[name] | words[other]), other)
-            for other in candidates
-        )
-        if -distance >= threshold:
-            expected[name] = (match, -distance)
+    assert_matches_equal_all_pairs(spark, wanted, candidates, threshold)
 
-    sides = (frame(spark, list(zip(side)), "name string") for side in (wanted, candidates))
-    found = rows_of(best_matches(*sides, threshold))
-    assert sorted(found) == sorted((name, *best) for name, best in expected.items())
+
+def test_long_names_from_one_template_are_not_all_paired(spark, monkeypatch):
+    chance, n_pairs, compared = random.Random(6), [], name_matching._compared
+
+    def counting(pairs, names):
+        n_pairs.append(pairs.count())
+        return compared(pairs, names)
+
+    def filled(n_slots: int) -> list[str]:
+        return [f"slot{n}value{chance.randrange(6)}" for n in range(n_slots)]
+
+    monkeypatch.setattr(name_matching, "_compared", counting)
+    for n_names in (400, 1600):
+        names = [filled(chance.randint(14, 20)) for _ in range(2 * n_names)]
+        near = [filled(3) + name[3:] for name in names[: n_names // 10]]
+        wanted, candidates = names[n_names:] + near, names[:n_names]
+        sides = (set(map(" ".join, side)) for side in (wanted, candidates))
+        assert_matches_equal_all_pairs(spark, *sides, 0.7)
+    assert n_pairs[0] < 0.02 * 400**2 and n_pairs[1] < 0.005 * 1600**2
+    assert n_pairs[1] < 8 * n_pairs[0]
