@@ -5,7 +5,7 @@ explains a campaign's daily value, from both platforms together, by what was spe
 
     value = fb_effect * fb_pressure ** exponent + google_effect * google_pressure ** exponent
 
-A platform's pressure is its spend of the day plus that of the days before, fading by `carry_over`
+A platform's pressure is its spend of the day plus that of all days before, fading by `carry_over`
 a day. An exponent below 1 makes further spend bring less. (Jin et al., "Bayesian Methods for Media
 Mix Modeling with Carryover and Shape Effects", 2017, describe this family of models.)
 
@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 
 from adlens.operators import feeds
 from adlens.operators.ranking import first_per_group
+from adlens.sources.scratch import materialize
 from adlens.sources.tables import Ads, Source, read_ads
 
-# Spend is taken to work for this many days after its own.
-CARRY_OVER_DAYS = 7
-
 # How far the value that a platform claims is expected to be off, as a share of the campaign's.
 # The claims settle the split as far as the days cannot: in short or noisy campaigns, and when
 # both budgets move together.
 CLAIM_ERROR = 0.25
 
+# By how much, as twice the log of the likelihood ratio, a campaign's own shape must beat the one
+# that suits all campaigns best, and its fit must beat a constant daily value.
+SHAPE_EVIDENCE = 12
+FIT_EVIDENCE = 6
+
 # One day in this many is left out of the fit, to measure the fit on.
 HOLD_OUT_EVERY = 5
 
@@ -38,33 +41,52 @@ def platform_value_attribution(
     spark: SparkSession,
     source: Source,
     *,
-    carry_overs: Sequence[float] = (0, 0.3, 0.6),
+    carry_overs: Sequence[float] = (0, 0.3, 0.6, 0.9),
     exponents: Sequence[float] = (0.5, 0.75, 1),
 ) -> DataFrame:
-    """For each named campaign that spent, the value owed to Facebook and to Google.
-
-    Per platform there are its `_spend`, the `_reported_value` that it claims, the model's
-    `_attributed_value`, and the `_marginal_romi` of one more cent. `unexplained_value` is the
-    rest of `total_value`. `carry_over` and `exponent` are the best of the given choices, and
-    `holdout_r_squared` is the share of variance explained on days that the fit never saw.
+    """For each named campaign that spent, its value split between Facebook and Google.
+
+    Per platform there are its `_spend` and the `_reported_value` that it claims, both null without
+    rows, the `_attributed_value`, and the `_marginal_romi` of one more cent. The attributed values
+    add up to `total_value`. Their shares are the model's where `basis` is 'fit'. Where the model
+    explains too little they are those of the 'claims', or of the 'spend' if there are none. A
+    platform that never spent gets nothing.
+
+    `carry_over` and `exponent` are the given choices that suit all campaigns best, unless a
+    campaign's own days clearly speak for others. On the days that the fit never saw,
+    `holdout_r_squared` is the share of their variance that it explains, and `holdout_skill` is the
+    share of the squared error that it saves against the mean of the other days.
     """
     days = _campaign_days(read_ads(spark, source))
     fitted = _with_effects(_best_shapes(_sums(_responses(days, carry_overs, exponents))))
+    weights = _per_platform(
+        "coalesce({own}_effect * {own}_response, 0) AS {own}_fit",
+        "if({own}_outlay > 0, greatest({own}_reported_value, 0), 0) AS {own}_claims",
+    )
+    basis = f"""CASE WHEN fit_evidence > {FIT_EVIDENCE} AND fb_fit + google_fit > 0 THEN 'fit'
+                     WHEN fb_claims + google_claims > 0 THEN 'claims' ELSE 'spend' END AS basis"""
+    parts = _per_platform(
+        """CASE basis WHEN 'fit' THEN {own}_fit WHEN 'claims' THEN {own}_claims
+                      ELSE {own}_outlay END AS {own}_part"""
+    )
     holdout_error = f"held_value_squares - {_explained('held_')}"
-    return fitted.where("fb_spend + google_spend > 0").selectExpr(
+    return fitted.selectExpr("*", *weights, basis, *parts).selectExpr(
         "campaign_name",
         "days + held_days AS n_days",
-        "fb_reported_value + google_reported_value AS total_value",
+        "coalesce(fb_reported_value, 0) + coalesce(google_reported_value, 0) AS total_value",
         *_per_platform(
             "{own}_spend",
             "{own}_reported_value",
-            "{own}_effect * {own}_response AS {own}_attributed_value",
-            "try_divide(exponent * {own}_attributed_value, {own}_spend) - 1 AS {own}_marginal_romi",
+            "{own}_part / (fb_part + google_part) * total_value AS {own}_attributed_value",
+            """try_divide(exponent * {own}_attributed_value, {own}_outlay) - 1
+               AS {own}_marginal_romi""",
         ),
-        "total_value - fb_attributed_value - google_attributed_value AS unexplained_value",
+        "basis",
         "carry_over",
         "exponent",
         f"1 - try_divide({holdout_error}, held_variance * held_days) AS holdout_r_squared",
+        f"""1 - try_divide({holdout_error}, (held_variance + pow(held_mean - mean, 2)) * held_days)
+            AS holdout_skill""",
     )
 
 
@@ -78,14 +100,14 @@ def _per_platform(*templates: str) -> list[str]:
 
 
 def _campaign_days(ads: Ads) -> DataFrame:
-    """Spend and value per campaign, day and platform. A day of net refunds counts as no spend."""
+    """Spend and value per campaign, day and platform; null without rows. The day may be null."""
     totals = _per_platform(
-        "greatest(sum(if(media_source = '{own}', spend * copies, 0)), 0) AS {own}_spend",
-        "coalesce(sum(if(media_source = '{own}', value * copies, 0)), 0) AS {own}_value",
+        "sum(coalesce(spend, 0) * copies) FILTER (WHERE media_source = '{own}') AS {own}_spend",
+        "sum(coalesce(value, 0) * copies) FILTER (WHERE media_source = '{own}') AS {own}_value",
     )
     return (
         feeds.named_feed(ads)
-        .where("campaign_name IS NOT NULL AND ad_date IS NOT NULL")
+        .where("campaign_name IS NOT NULL")
         .groupBy("campaign_name", F.unix_date("ad_date").alias("day"))
         .agg(*map(F.expr, totals))
     )
@@ -94,29 +116,37 @@ def _campaign_days(ads: Ads) -> DataFrame:
 def _responses(
     days: DataFrame, carry_overs: Sequence[float], exponents: Sequence[float]
 ) -> DataFrame:
-    """Each day once per shape, with `fb` and `google`: the pressure raised to the exponent."""
-    lags = range(1, CARRY_OVER_DAYS + 1)
-    earlier = (
-        f"lag({column}, {lag}) OVER (PARTITION BY campaign_name ORDER BY day) AS {column}_{lag}"
-        for column in ("day", "fb_spend", "google_spend")
-        for lag in lags
-    )
-    weights = (
-        f"if(day - day_{lag} <= {CARRY_OVER_DAYS}, pow(carry_over, day - day_{lag}), 0) AS w_{lag}"
-        for lag in lags
+    """Each day once per shape, with `fb` and `google`: the pressure raised to the exponent.
+
+    The pressure is carried along a campaign's whole series, which the calendar bounds. Undated
+    spend and days of net refunds add none.
+    """
+    series = F.sort_array(F.collect_list(F.struct(*days.drop("campaign_name").columns)))
+    carried = _per_platform(
+        """if(today.day IS NULL, 0, greatest(today.{own}_spend, 0))
+           + coalesce(pow(carry_over, today.day - before[0].day) * before[0].{own}, 0) AS {own}"""
     )
-    carried = " + ".join(f"coalesce(w_{lag} * {{own}}_spend_{lag}, 0)" for lag in lags)
+    pressures = f"""aggregate(
+        series,
+        array(struct(int(NULL) AS day, 0D AS fb, 0D AS google)),
+        (before, today) -> array(struct(today.day, {", ".join(carried)})) || before,
+        latest_first -> slice(reverse(latest_first), 2, size(series)))"""
     return (
-        days.selectExpr("*", *earlier)
+        days.groupBy("campaign_name")
+        .agg(series.alias("series"))
         .withColumn("carry_over", F.explode(F.lit(list(map(float, carry_overs)))))
-        .selectExpr("*", *weights, *_per_platform("{own}_spend + " + carried + " AS {own}"))
+        .withColumn("pressure", F.expr(pressures))
+        .selectExpr("campaign_name", "carry_over", "inline(arrays_zip(series, pressure))")
         .withColumn("exponent", F.explode(F.lit(list(map(float, exponents)))))
-        .withColumns({platform: F.pow(platform, "exponent") for platform in feeds.PLATFORMS})
+        .selectExpr("*", "series.*", *_per_platform("pow(pressure.{own}, exponent) AS {own}"))
     )
 
 
 def _sums(responses: DataFrame) -> DataFrame:
-    """What the fit needs per campaign and shape. Sums named `held_` cover the held-out days."""
+    """What the fit needs per campaign and shape. Sums named `held_` cover the held-out days.
+
+    A platform's `_outlay` is its spend without the days of net refunds.
+    """
     products = [
         "1 AS days",
         "value * value AS value_squares",
@@ -125,33 +155,54 @@ def _sums(responses: DataFrame) -> DataFrame:
     ]
     aggregates = _per_platform(
         "sum({own}_spend) AS {own}_spend",
+        "sum(greatest({own}_spend, 0)) AS {own}_outlay",
         "sum({own}_value) AS {own}_reported_value",
         "sum({own}) AS {own}_response",
-        "try_divide(sum(if(held, 0, {own}_value)), sum(if(held, 0, {own}))) AS {own}_claim",
+        "try_divide(sum(if(seen, {own}_value, 0)), sum(if(seen, {own}, 0))) AS {own}_claim",
     )
-    for product, name in (text.split(" AS ") for text in products):
-        aggregates.append(f"sum(if(held, 0, {product})) AS {name}")
-        aggregates.append(f"sum(if(held, {product}, 0)) AS held_{name}")
-    aggregates.append("var_pop(if(held, value, NULL)) AS held_variance")
+    for prefix, part in (("", "seen"), ("held_", "NOT seen")):
+        for product, name in (text.split(" AS ") for text in products):
+            aggregates.append(f"sum(if({part}, {product}, 0)) AS {prefix}{name}")
+        aggregates.append(f"avg(if({part}, value, NULL)) AS {prefix}mean")
+        aggregates.append(f"var_pop(if({part}, value, NULL)) AS {prefix}variance")
     marked = responses.selectExpr(
-        "*", "double(fb_value + google_value) AS value", f"day % {HOLD_OUT_EVERY} = 0 AS held"
+        "*",
+        "double(coalesce(fb_value, 0) + coalesce(google_value, 0)) AS value",
+        f"day % {HOLD_OUT_EVERY} != 0 AS seen",
     )
-    return marked.groupBy("campaign_name", "carry_over", "exponent").agg(*map(F.expr, aggregates))
+    sums = marked.groupBy("campaign_name", "carry_over", "exponent").agg(*map(F.expr, aggregates))
+    return sums.where("fb_outlay + google_outlay > 0")
 
 
 def _best_shapes(sums: DataFrame) -> DataFrame:
-    """Each campaign's best-fitting shape, and `claim_days`: the days that the claims are worth.
+    """Each campaign's shape, its `fit_evidence`, and `claim_days`: what the claims are worth.
 
     The more of the value the free fit leaves unexplained, the less its days prove. One wholly
     unexplained day is added so that a few days, which are always easy to fit, prove little.
     """
     free = _with_effects(sums.withColumn("claim_days", F.lit(0)))
-    scored = free.withColumn("misfit", F.expr(f"1 - try_divide({_explained()}, value_squares)"))
-    simplest_best = [F.round("misfit", 9), "carry_over", F.desc("exponent")]
-    noise = "(coalesce(misfit, 0) * days + 1) / greatest(days - 1, 1)"
-    return first_per_group(scored, ["campaign_name"], simplest_best, 1).selectExpr(
-        *sums.columns, f"{noise} / pow({CLAIM_ERROR}, 2) AS claim_days"
+    scored = materialize(
+        free.selectExpr(
+            *sums.columns,
+            f"greatest(1 - try_divide({_explained()}, value_squares), 1e-9) AS misfit",
+            """coalesce(greatest(days - 3, 0)
+                        * ln(try_divide(variance * days, misfit * value_squares)), 0)
+               AS fit_evidence""",
+        )
+    )
+    simplest = ["carry_over", F.desc("exponent")]
+    pooled = (
+        scored.groupBy("carry_over", "exponent")
+        .agg(F.round(F.sum("fit_evidence"), 6).alias("evidence"))
+        .orderBy(F.desc("evidence"), *simplest)
+        .limit(1)
+        .select(F.struct("carry_over", "exponent"))
     )
+    bonus = F.when(F.struct("carry_over", "exponent") == pooled.scalar(), SHAPE_EVIDENCE)
+    favoured = scored.withColumn("merit", F.round(F.col("fit_evidence") + bonus.otherwise(0), 6))
+    noise = "(misfit * days + 1) / greatest(days - 1, 1)"
+    best = first_per_group(favoured, ["campaign_name"], [F.desc("merit"), *simplest], 1)
+    return best.selectExpr(*scored.columns, f"{noise} / pow({CLAIM_ERROR}, 2) AS claim_days")
 
 
 def _with_effects(sums: DataFrame) -> DataFrame:

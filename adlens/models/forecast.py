@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.operators import periods
+from adlens.operators.percentiles import weighted_percentiles
 from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
 
@@ -24,10 +25,13 @@ def forecast_campaign_spend(
     rows = FACEBOOK.read(spark, source).where("campaign_id IS NOT NULL AND ad_date IS NOT NULL")
     running = materialize(_running_weeks(rows))
 
-    # With outcomes in thousandths from 0 to 10, the exact median needs only a small histogram.
-    outcome = "int(least(greatest(next_week[{day}] / level, 0), 10) * 1000 + 0.5)"
-    earlier = running.where(f"weeks_back > {held_out_weeks:d} AND level > 0")
-    factors = earlier.selectExpr(_each_day(f"coalesce(median({outcome}) / 1000, 1)")).scalar()
+    outcomes = running.where(f"weeks_back > {held_out_weeks:d} AND level > 0").selectExpr(
+        "posexplode(next_week) AS (day, spend)", "level", "1 AS weight"
+    )
+    outcome = F.expr("greatest(spend / level, 0)")
+    medians = weighted_percentiles(outcomes, ["day"], outcome, "weight", [50])
+    by_day = dict(medians.select("day", "p50").collect())
+    factors = F.lit([by_day.get(day, 1.0) for day in range(7)])
     return (
         running.where(f"weeks_back = {held_out_weeks:d}")
         .withColumn("factors", factors)

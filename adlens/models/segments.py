@@ -1,7 +1,10 @@
 """Segments of similar ad sets, by k-means."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections import defaultdict
+from math import dist
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
@@ -12,12 +15,8 @@ _FEATURES = ("ctr", "cpm", "lead_rate")
 _AXES = tuple(f"scaled_{feature}" for feature in _FEATURES)
 _POINT = f"array({', '.join(_AXES)})"
 
-# The summary that starting centres are tried on has a cell per standard deviation, this far out,
-# and this many points in a cell: at most 8 ** 3 * 32 points, however many ad sets there are.
-_CELLS_FROM_MEAN = 4
-_POINTS_PER_CELL = 32
-
-_MAX_PASSES = 100
+# The centres of each run of k-means, in ascending order.
+Runs = list[list[list[float]]]
 
 
 def segment_adsets(
@@ -27,6 +26,7 @@ def segment_adsets(
     segments: int = 4,
     starts: int = 32,
     tolerance: float = 1e-3,
+    max_passes: int = 200,
     seed: int = 0,
 ) -> DataFrame:
     """Group the Facebook ad sets by CTR, CPM and leads per hundred clicks.
@@ -34,9 +34,9 @@ def segment_adsets(
     Ad sets are compared by the standardised logarithms of these rates, so all need positive
     totals. Segments are numbered from 0 by rising CTR.
 
-    A single run of k-means can settle far from the best grouping. So `starts` runs are tried on a
-    summary of fixed size, and the best is refined over all ad sets until a pass improves it by
-    less than `tolerance`.
+    A single run of k-means can settle far from the best grouping. So `starts` runs go side by side
+    over all ad sets, each until a pass improves it by less than `tolerance`, and the best wins.
+    If any has not settled after `max_passes`, the job fails.
     """
     measures = ["spend", "impressions", "clicks", "leads"]
     adsets = materialize(
@@ -53,14 +53,22 @@ def segment_adsets(
         )
     )
     points = _standardised(adsets)
-    summary, weights = _summary(points)
-    if not len(summary):
+    if adsets.isEmpty():
         return adsets.withColumn("segment", F.expr("0L"))
-    random = np.random.default_rng(seed)
-    tried = [_cluster_summary(summary, weights, segments, random) for _ in range(starts)]
-    _, centres = min(tried, key=lambda attempt: attempt[0])
-    centres = _refined(points, centres, segments, tolerance)
-    return points.select(*adsets.columns, _nearest(centres)["segment"].alias("segment"))
+    runs = [[] for _ in range(starts)]
+    for draw in range(segments):
+        runs = _with_next_centre(points, runs, segments, f"{seed}/start {draw}")
+
+    settled = []
+    for number in range(max_passes):
+        done, runs = _lloyd_pass(points, runs, segments, tolerance)
+        settled += done
+        if not runs:
+            best = _nearest(points, [min(settled)[1]], segments)
+            return best.select(*adsets.columns, "segment")
+        if any(len(centres) < segments for centres in runs):
+            runs = _with_next_centre(points, runs, segments, f"{seed}/pass {number}")
+    raise RuntimeError(f"{len(runs)} runs of k-means have not settled after {max_passes} passes")
 
 
 def _standardised(adsets: DataFrame) -> DataFrame:
@@ -74,79 +82,66 @@ def _standardised(adsets: DataFrame) -> DataFrame:
     )
 
 
-def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Some real points from every occupied cell, with the number that each stands for."""
-    cell = [
-        F.expr(f"least(greatest(floor({axis}), -{_CELLS_FROM_MEAN}), {_CELLS_FROM_MEAN - 1})")
-        for axis in _AXES
+def _with_next_centre(points: DataFrame, runs: Runs, segments: int, seed: str) -> Runs:
+    """Give each run that lacks a centre one more, by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    A point is drawn with odds of its squared distance to the nearest centre. That is a race which
+    needs only a minimum: each point waits for a random time, divided by its odds.
+    """
+    uniform = F.xxhash64(F.lit(seed), "run", "adset_id") / 2.0**64 + 0.5
+    wait = F.try_divide(-F.log(uniform), F.coalesce("distance", F.lit(1.0)))
+    racing = _nearest(points, runs, segments).groupBy("run")
+    drawn = dict(racing.agg(F.min_by(F.expr(_POINT), wait)).collect())
+    return [
+        sorted([*centres, drawn[run]]) if drawn[run] and len(centres) < segments else centres
+        for run, centres in enumerate(runs)
     ]
-    strata = points.groupBy(*cell, F.pmod(F.hash(*_FEATURES), _POINTS_PER_CELL)).agg(
-        F.min_by(F.expr(_POINT), F.xxhash64(*_FEATURES)).alias("point"),
-        F.count("*").alias("weight"),
-    )
-    rows = sorted(strata.select("point", "weight").collect())
-    return np.array([row.point for row in rows]), np.array([row.weight for row in rows], float)
-
-
-def _cluster_summary(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run (Arthur and Vassilvitskii, 2007)."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = np.empty((0, points.shape[1]))
-    odds = weights
-    while len(centres) < segments and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-
-    cost = np.inf
-    while True:
-        apart = distances(centres)
-        previous, cost = cost, weights @ apart.min(axis=1)
-        if cost >= previous * 0.999:
-            return cost, centres
-        members = (apart.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        members = members[members.any(axis=1)]
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-
-
-def _refined(
-    points: DataFrame, start: np.ndarray, segments: int, tolerance: float
-) -> list[list[float]]:
-    """Lloyd's passes over all points. A missing segment restarts at the worst-placed point."""
-    centres = sorted(start.tolist())
-    for _ in range(_MAX_PASSES):
-        found = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.segment")
-            .agg(
-                F.expr(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean"),
-                F.expr("count(*) AS n_points"),
-                F.expr("sum(nearest.distance) AS cost"),
-            )
-            .collect()
+
+
+def _lloyd_pass(
+    points: DataFrame, runs: Runs, segments: int, tolerance: float
+) -> tuple[list[tuple[float, list]], Runs]:
+    """The cost and centres of the runs that have settled, and the moved centres of the others.
+
+    One row is collected for each run and segment. A segment that is left empty loses its centre.
+    """
+    summed = (
+        _nearest(points, runs, segments)
+        .groupBy("run", "segment")
+        .agg(
+            F.expr(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean"),
+            F.expr("count(*) AS n_points"),
+            F.expr("sum(distance) AS cost"),
         )
+    )
+    by_run = defaultdict(list)
+    for row in summed.collect():
+        by_run[row.run].append(row)
+
+    settled, moved = [], []
+    for run, centres in enumerate(runs):
+        found = by_run[run]
         cost = sum(row.cost for row in found)
-        if len(found) < segments and cost > 0:
-            worst = points.agg(F.max_by(F.expr(_POINT), _nearest(centres)["distance"])).first()
-            centres = sorted([*(centres[row.segment] for row in found), worst[0]])
-            continue
-        gain = sum(
-            row.n_points * (np.subtract(row.mean, centres[row.segment]) ** 2).sum() for row in found
-        )
-        if not cost or gain <= tolerance * cost:
-            break
-        centres = sorted(row.mean for row in found)
-    return centres
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    """A struct of the squared `distance` to the closest centre, and that centre's `segment`."""
-    options = []
-    for number, centre in enumerate(centres):
-        distance = " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre))
-        options.append(f"named_struct('distance', {distance}, 'segment', {number}L)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+        gain = sum(row.n_points * dist(row.mean, centres[row.segment]) ** 2 for row in found)
+        if not cost or (len(found) == segments and gain <= tolerance * cost):
+            settled.append((cost - gain, centres))
+        elif (means := sorted(row.mean for row in found)) not in moved:
+            moved.append(means)
+    return settled, moved
+
+
+def _nearest(points: DataFrame, runs: Runs, segments: int) -> DataFrame:
+    """Each point once per `run`, with its closest centre's `segment` and squared `distance`."""
+    distances = [
+        " + ".join(f"pow({axis} - get(centres, {n})[{i}], 2)" for i, axis in enumerate(_AXES))
+        for n in range(segments)
+    ]
+    # As one literal, new centres need no new code to be generated.
+    centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    return points.select("*", F.posexplode(centres).alias("run", "centres")).selectExpr(
+        *points.columns,
+        "run",
+        f"array({', '.join(distances)}) AS distances",
+        "array_min(distances) AS distance",
+        "array_position(distances, distance) - 1 AS segment",
+    )

@@ -85,6 +85,13 @@ def test_the_forecast_beats_repeating_the_cutoff_day(spark, data_root):
     assert error(rows.forecast_spend, rows.actual_spend) < 0.9 * error(naive, rows.actual_spend)
 
 
+def test_a_weekday_that_far_outspends_the_others_is_forecast_in_full(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(35)]
+    facebook = [(day, "c", "a", 2500 if day.weekday() == 2 else 100) for day in days]
+    forecast = models.forecast_campaign_spend(spark, write_tables(tmp_path, facebook=facebook))
+    assert sorted(rows_of(forecast, "forecast_spend")) == [(100,)] * 6 + [(2500,)]
+
+
 def test_the_coming_week_can_be_forecast(spark, sample):
     days = models.forecast_campaign_spend(spark, sample, held_out_weeks=0).select("ad_date")
     ((latest,),) = sql_rows(sample, f"SELECT max(ad_date) FROM {CAMPAIGN_DAYS}")
@@ -248,10 +255,27 @@ def test_distinct_points_get_their_own_segments_however_close(spark, tmp_path, n
     assert len(set(zip(map(tuple, points), labels))) == n_distinct
 
 
-def test_attribution_sees_through_what_the_platforms_claim(spark, tmp_path):
+def test_small_distant_groups_get_their_own_segments(spark, tmp_path):
+    chance = random.Random(9)
+    centres = [(10**4, 10**3, 100)] * 5000 + [(10**7, 10**3, 100), (10**12, 10**3, 100)] * 3
+    centres += [(10**4, 10**8, 10**3)] * 3
+    figures = [tuple(n + chance.randrange(n // 50) for n in centre) for centre in centres]
+    found = models.segment_adsets(spark, write_tables(tmp_path, facebook=adsets_with(figures)))
+    pairs = {(centres[int(name[1:])], n) for name, n in rows_of(found, "adset_id", "segment")}
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+
+
+def test_segments_that_have_not_settled_are_refused(spark, sample):
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.segment_adsets(spark, sample, max_passes=1)
+
+
+@pytest.mark.parametrize(("carry_over", "active"), [(0.6, 1), (0.9, 0.1)])
+def test_attribution_sees_through_what_the_platforms_claim(spark, tmp_path, carry_over, active):
     # Facebook's spend causes most of this made-up value, but Google's rows report all of it.
-    spend = np.random.default_rng(9).integers(0, 10, (2, 300)) ** 4
-    pressure = np.array([np.convolve(series, 0.6 ** np.arange(8))[:300] for series in spend])
+    chance = np.random.default_rng(9)
+    spend = chance.integers(0, 10, (2, 300)) ** 4 * (chance.random((2, 300)) < active)
+    pressure = np.array([np.convolve(one, carry_over ** np.arange(300))[:300] for one in spend])
     caused = np.sqrt(pressure) * [[300], [100]]
     days = [date(2024, 1, 1) + timedelta(n) for n in range(300)]
     folder = write_tables(
@@ -265,26 +289,48 @@ def test_attribution_sees_through_what_the_platforms_claim(spark, tmp_path):
         adsets=[("a", "Wide")],
     )
     (found,) = models.platform_value_attribution(spark, folder).collect()
-    assert (found.carry_over, found.exponent, found.fb_reported_value) == (0.6, 0.5, 0)
+    assert (found.carry_over, found.exponent, found.fb_reported_value) == (carry_over, 0.5, 0)
     shares = np.array([found.fb_attributed_value, found.google_attributed_value]) / caused.sum()
     np.testing.assert_allclose(shares, caused.sum(axis=1) / caused.sum(), atol=0.05)
-    assert found.holdout_r_squared > 0.95
+    assert found.basis == "fit" and found.holdout_r_squared > 0.95
 
 
-def test_attribution_accounts_for_all_value_of_every_spending_campaign(spark, any_input):
+def test_without_a_fit_the_claims_or_the_spend_decide(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        facebook=[
+            {"campaign_id": "c1", "adset_id": "a", "spend": 10, "value": 30},
+            {"campaign_id": "c2", "adset_id": "a", "spend": 0, "value": 8},
+        ],
+        google=[
+            {"campaign_name": "One", "spend": 10, "value": 10},
+            {"campaign_name": "Two", "spend": 5},
+        ],
+        campaigns=[("c1", "One"), ("c2", "Two")],
+        adsets=[("a", "Wide")],
+    )
+    found = models.platform_value_attribution(spark, folder)
+    split = rows_of(found, "basis", "fb_attributed_value", "google_attributed_value")
+    assert sorted(split) == [("claims", 30, 10), ("spend", 0, 8)]
+
+
+def test_attribution_splits_the_true_totals_of_every_spending_campaign(spark, any_input):
     expected = f"""
-        SELECT campaign_name, count(*) AS n_days, sum(value)::BIGINT AS total_value
-        FROM (SELECT campaign_name, ad_date, coalesce(sum(value), 0) AS value,
-                     greatest(sum(spend) FILTER (media_source = 'fb'),
-                              sum(spend) FILTER (media_source = 'google')) AS spend
-              FROM ({statement("named_feed")})
-              WHERE campaign_name IS NOT NULL AND ad_date IS NOT NULL GROUP BY ALL)
-        GROUP BY ALL HAVING max(spend) > 0"""
+        SELECT campaign_name, fb_spend, google_spend,
+               coalesce(fb_value, 0) + coalesce(google_value, 0) AS total_value
+        FROM ({statement("platform_campaign_comparison")})
+        WHERE campaign_name IN (
+            SELECT campaign_name FROM ({statement("named_feed")})
+            GROUP BY campaign_name, media_source, ad_date HAVING sum(spend) > 0)"""
     found = models.platform_value_attribution(spark, any_input).toArrow()
-    assert_same_rows(found.select(range(3)), run_sql(any_input, expected))
-    rows = found.to_pandas()
-    attributed = rows[["fb_attributed_value", "google_attributed_value"]]
-    assert (attributed >= 0).all(axis=None)
-    np.testing.assert_allclose(
-        attributed.sum(axis=1) + rows.unexplained_value, rows.total_value, atol=1e-3
-    )
+    totals = found.select(["campaign_name", "fb_spend", "google_spend", "total_value"])
+    assert_same_rows(totals, run_sql(any_input, expected))
+    rows = found.to_pandas().query("total_value > 0")
+    shares = rows[["fb_attributed_value", "google_attributed_value"]].div(rows.total_value, axis=0)
+    assert ((shares >= 0) & (shares <= 1)).all(axis=None)
+    np.testing.assert_allclose(shares.sum(axis=1), 1)
+
+
+def test_attribution_predicts_unseen_days_better_than_each_campaigns_mean(spark, sample):
+    skill = models.platform_value_attribution(spark, sample).toPandas().holdout_skill.dropna()
+    assert skill.median() > 0.4 and (skill > 0).mean() > 0.75
