@@ -70,8 +70,8 @@ class ExportIntake(UpsertedReport):
             run_together(
                 self.spark,
                 [
-                    partial(self.loaded.append, exports.loaded_rows(parsed), batch_id),
-                    partial(self.rejected.append, exports.rejected_lines(parsed), batch_id),
+                    partial(self.append, self.loaded, exports.loaded_rows(parsed), batch_id),
+                    partial(self.append, self.rejected, exports.rejected_lines(parsed), batch_id),
                 ],
             )
             ledger = parsed.groupBy("file_name").agg(

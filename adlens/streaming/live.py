@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.operators.ranking import first_per_group
 from adlens.session import with_defaults
 from adlens.sources.scratch import Output, output_folder
-from adlens.sources.stored import StoredTable
+from adlens.sources.stored import Merge, StoredTable
 from adlens.sources.tables import Source, Table
 
 # State that grows with the feeds never expires, so it has to stay off the heap.
@@ -22,6 +22,10 @@ _STATE_ON_DISK = {
 }
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 class LiveReport(ABC):
     """A stream and the table that it keeps current, both below `<output>/<name>`.
 
@@ -33,6 +37,7 @@ class LiveReport(ABC):
     name: str
     output_mode: str
     state_grows = False
+    merge_every = 16
 
     def __init__(self, spark: SparkSession, output: Output = None, files_per_batch: int = 1000):
         self.spark = spark
@@ -52,6 +57,24 @@ class LiveReport(ABC):
         """The report as of the last stored batch."""
         return self.table.read()
 
+    def append(
+        self, table: StoredTable, rows: DataFrame, batch_id: int, merge: Merge = _rebalanced
+    ) -> None:
+        """Add a batch to `table`, whose folders grow only with the logarithm of the batches.
+
+        Every `merge_every` batches are rewritten as one, and so are every `merge_every` of those.
+        Old rows are thus rewritten ever more rarely.
+        """
+        if table.holds_batch(batch_id):
+            return
+        # Were `merge_every` 10, 123 batches would take six folders: 1 of 100, 2 of 10 and 3 of 1.
+        digit_sum, earlier = 0, batch_id
+        while earlier > 0:
+            earlier, digit = divmod(earlier, self.merge_every)
+            digit_sum += digit
+        table.merge_newest(merge, folders_left=max(digit_sum, 1))
+        table.append(rows, batch_id)
+
     def arriving(self, table: Table, source: Source) -> DataFrame:
         return table.read_stream(self.spark, source, self.files_per_batch)
 
@@ -89,24 +112,15 @@ class UpsertedReport(LiveReport):
 
     Late rows touch most months in most batches, so rewriting what they touch would cost each
     batch the whole table. A batch therefore stores only its own rows, which `merge` combines with
-    the earlier ones on reading. To keep reading cheap, every `merge_every` batches are rewritten
-    as one, and so are every `merge_every` of those. Old rows are thus rewritten ever more rarely.
+    the earlier ones on reading, and when `append` rewrites several batches as one.
     """
 
-    merge_every = 16
-
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, from the rows of several batches."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Were `merge_every` 10, 123 batches would take six folders: 1 of 100, 2 of 10 and 3 of 1.
-        digit_sum, earlier = 0, batch_id
-        while earlier > 0:
-            earlier, digit = divmod(earlier, self.merge_every)
-            digit_sum += digit
-        self.table.merge_newest(self.merge, folders_left=max(digit_sum, 1))
-        self.table.append(batch, batch_id)
+        self.append(self.table, batch, batch_id, self.merge)
 
     def read(self) -> DataFrame:
         return self.table.read_merged(self.merge)

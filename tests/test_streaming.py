@@ -4,16 +4,21 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adlens import streaming
-from adlens.sources.tables import FACEBOOK, GOOGLE
+from adlens.operators import feeds
+from adlens.sources.tables import ADSETS, CAMPAIGNS, FACEBOOK, GOOGLE, Ads, read_tables
 from adlens.streaming.alerts import SpendAlerts
 from adlens.streaming.deliveries import ExportIntake
-from adlens.streaming.live import UpsertedReport
+from adlens.streaming.duplicates import CrossPlatformCopies
+from adlens.streaming.live import LiveReport
 from adlens.streaming.totals import DailySourceTotals, TopCampaigns
 from tests import samples
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_statement,
+    configured,
     deliver,
     frame,
     rows_of,
@@ -34,7 +39,7 @@ def pieces(count: int) -> list[dict]:
 def test_stops_around_a_write_neither_lose_nor_double_rows(
     spark, awkward, tmp_path, monkeypatch, name
 ):
-    monkeypatch.setattr(UpsertedReport, "merge_every", 2)
+    monkeypatch.setattr(LiveReport, "merge_every", 2)
     catch_up, source, output = getattr(streaming, name), tmp_path / "in", tmp_path / "out"
     first, second, third = pieces(3)
 
@@ -62,7 +67,7 @@ def test_export_intake_fills_all_three_tables_batch_by_batch(spark, awkward, tmp
 
 
 def test_recent_batches_are_merged_without_rewriting_old_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertedReport, "merge_every", 3)
+    monkeypatch.setattr(LiveReport, "merge_every", 3)
     totals = DailySourceTotals(spark, tmp_path)
     folders = []
     for batch_id in range(10):
@@ -74,6 +79,35 @@ def test_recent_batches_are_merged_without_rewriting_old_ones(spark, tmp_path, m
     assert sorted(rows_of(totals.read(), "n")) == [(6,), (7,), (8,), (9,)]
 
 
+def test_tables_that_only_grow_keep_few_folders(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveReport, "merge_every", 2)
+    for piece in pieces(9):
+        source = deliver(tmp_path / "in", **piece)
+    intake = ExportIntake(spark, tmp_path / "out", files_per_batch=1)
+    copies = CrossPlatformCopies(spark, tmp_path / "out", files_per_batch=1)
+    intake.catch_up(source)
+    assert_matches_statement(intake.loaded.read(), "load_google_export", awkward)
+    assert_matches_statement(copies.catch_up(source), "stream_cross_platform_copies", awkward)
+    assert [len(one.folders()) for one in (intake.loaded, intake.rejected, copies.table)] == [2] * 3
+
+
+def test_an_id_that_turns_hot_after_an_empty_start_is_named_in_several_tasks(spark, tmp_path):
+    source = deliver(tmp_path, campaigns=[("c", "C")], adsets=[("a", "A")])
+    (tmp_path / f"{FACEBOOK.name}.parquet").mkdir()
+    rows_per_task = []
+
+    def count(batch, batch_id):
+        rows_per_task.extend(rows_of(batch.groupBy("task").count(), "count"))
+
+    with configured(spark, AS_IF_LARGE):
+        names = read_tables(spark, source, CAMPAIGNS, ADSETS)
+        named = feeds.attach_names(Ads(FACEBOOK.read_stream(spark, source, 1), None, *names))
+        writer = named.withColumn("task", F.spark_partition_id()).writeStream.foreachBatch(count)
+        deliver(source, facebook=[(None, "c", "a")] * 2000)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(rows_per_task) > 2 and max(rows_per_task) < (1200,)
+
+
 def test_late_rows_move_an_alert_and_refunds_withdraw_it(spark, tmp_path):
     alerts = SpendAlerts(spark, tmp_path / "out")
 
