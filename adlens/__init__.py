@@ -2,6 +2,6 @@
 
 from adlens.session import build_session
 from adlens.sources.tables import SchemaError
-from adlens.views import register_sql
+from adlens.views import register_sql, register_stored
 
-__all__ = ["SchemaError", "build_session", "register_sql"]
+__all__ = ["SchemaError", "build_session", "register_sql", "register_stored"]

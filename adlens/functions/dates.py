@@ -1,7 +1,7 @@
-"""Calendar months: as dates, as labels for readers, and as keys of stored partitions."""
+"""Months as dates and as labels for readers, and months and days as keys of stored partitions."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,18 @@ def month_key(date: str = "ad_date") -> Column:
     return F.expr(f"coalesce(left(CAST({date} AS STRING), 7), '{UNDATED}')")
 
 
+def day_key(date: str = "ad_date") -> Column:
+    """'2024-05-17', or 'undated' for a null date."""
+    return F.expr(f"coalesce(CAST({date} AS STRING), '{UNDATED}')")
+
+
+def in_days(keys: Collection[str], date: str = "ad_date") -> Column:
+    """Whether `date` has one of these day keys, in a form that a Parquet scan can skip by."""
+    days = ", ".join(f"DATE '{key}'" for key in keys if key != UNDATED)
+    dated = f"{date} IS NOT NULL AND {date} IN ({days})" if days else "false"
+    return F.expr(f"{date} IS NULL OR {dated}" if UNDATED in keys else dated)
+
+
 def in_months(keys: Iterable[str], date: str = "ad_date") -> Column:
     """Whether `date` has one of these month keys, as ranges that a Parquet scan can skip by."""
     return F.expr(" OR ".join(_in_month(key, date) for key in keys) or "false")

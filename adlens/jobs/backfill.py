@@ -29,10 +29,10 @@ def backfill_monthly_adset_totals(
     ads = read_ads(spark, source)
     table = StoredTable(output_folder(spark, output) / "monthly_adset_totals", month_of="ad_month")
     all_dates = ads.facebook.select("ad_date").union(ads.google.select("ad_date"))
-    pending = sorted((set(periods.months_of(all_dates)) - table.months()) | set(redo))
+    pending = sorted((set(periods.months_of(all_dates)) - table.periods()) | set(redo))
     for first in range(0, len(pending), months_per_step):
         months = pending[first : first + months_per_step]
-        table.replace_months(_monthly_totals(ads, months), months)
+        table.replace_periods(_monthly_totals(ads, months), months)
     if not table.exists():
         table.replace(_monthly_totals(ads, []))
     return table.read()

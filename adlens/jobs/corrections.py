@@ -1,9 +1,11 @@
 """Jobs that bring stored tables up to date with restatements.
 
-Both rewrite only the months that a delivery changes, and both remember what they have applied.
+Both rewrite only the days that a delivery changes, and both remember what they have applied.
 Deliveries may therefore come in any order, in any number of runs, and more than once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from adlens.sources.tables import FACEBOOK, RESTATEMENTS, Source, read_tables
 
 _GROUP = ["ad_date", "campaign_id"]
 
+# What tells one state of a feed file from another, and a value that matches no file.
+_FILE = """struct(_metadata.file_path AS path, _metadata.file_size AS size,
+                  unix_micros(_metadata.file_modification_time) AS modified)"""
+_NO_FILE = "CAST(NULL AS STRUCT<path: STRING, size: BIGINT, modified: BIGINT>)"
+
 
 def upsert_restated_rows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Merge the restatements into `facebook_daily`, and return the rows that then stand.
@@ -26,7 +33,7 @@ def upsert_restated_rows(spark: SparkSession, source: Source, output: Output = N
     version a row comes from, and is null on rows that were never restated.
     """
     facebook, restatements = read_tables(spark, source, FACEBOOK, RESTATEMENTS)
-    table = StoredTable(output_folder(spark, output) / "facebook_daily", month_of="ad_date")
+    table = StoredTable(output_folder(spark, output) / "facebook_daily", day_of="ad_date")
     if table.exists():
         restatements = _newer_than_stored(table, restatements)
     else:
@@ -39,57 +46,102 @@ def upsert_restated_rows(spark: SparkSession, source: Source, output: Output = N
 def refresh_daily_campaign_kpis(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
-    """Recompute the days and campaigns of `refreshed_campaign_kpis` that new restatements touch.
+    """Recompute what new restatements and feed files change in `refreshed_campaign_kpis`.
+
+    The first run stores `daily_campaign_kpis` of the uncorrected feed. Each run then recomputes the
+    days and campaigns of new restatements, and the days in feed files that have come, gone or
+    changed since the last run. So the result equals a rebuild from the corrected feed. Groups that
+    have any restatement are marked `restated`.
 
-    The first run stores `daily_campaign_kpis` of the uncorrected feed. Recomputed rows are marked
-    `restated`, and the result equals a rebuild from the corrected feed.
+    A feed that is given as a DataFrame has no files to go by, so later runs recompute all of it.
     """
     facebook, delivered = read_tables(spark, source, FACEBOOK, RESTATEMENTS)
     folder = output_folder(spark, output)
-    report = StoredTable(folder / "refreshed_campaign_kpis", month_of="ad_date")
+    report = StoredTable(folder / "refreshed_campaign_kpis", day_of="ad_date")
     applied = StoredTable(folder / "applied_restatements")
-    if not report.exists():
-        report.replace(campaign_day_kpis(facebook).withColumn("restated", F.lit(False)))
+    feed_log = StoredTable(folder / "applied_feed_files")
+    filed = facebook.withColumn("file", F.expr(_NO_FILE if isinstance(source, Mapping) else _FILE))
 
     new = known = delivered
     if applied.exists():
         new = _not_among(delivered, applied.read())
         known = new.unionByName(applied.read())
-    if months := periods.months_of(new):
-        groups = new.select(*_GROUP).distinct()
-
-        def joined_to_groups(rows: DataFrame, how: str) -> DataFrame:
-            of_months = rows.where(dates.in_months(months))
-            return lookup_join(of_months, groups, _GROUP, how, nulls_match=True)
-
-        corrected = apply_restatements(
-            joined_to_groups(facebook, "left_semi"), joined_to_groups(known, "left_semi")
-        )
-        recomputed = campaign_day_kpis(corrected).withColumn("restated", F.lit(True))
-        untouched = joined_to_groups(report.read(months), "left_anti")
-        report.replace_months(untouched.unionByName(recomputed), months)
-        # Recorded last: a stop before this line only makes the next run redo the same groups.
+    if report.exists():
+        file_days, feed_days = _feed_changes(filed, feed_log)
+    else:
+        file_days, feed_days = filed.select("file", "ad_date").distinct(), []
+        feed_log.replace(file_days)
+        report.replace(campaign_day_kpis(facebook).withColumn("restated", F.lit(False)))
+
+    restated_days = periods.days_of(new)
+    if days := sorted({*restated_days, *feed_days}):
+        touched = _groups(new, "touched")
+
+        def of_days(rows: DataFrame, due: bool) -> DataFrame:
+            marked = _marked(rows.where(dates.in_days(days)), touched)
+            is_due = F.col("touched") | dates.in_days(feed_days)
+            return marked.where(is_due == due).drop("touched")
+
+        versions = of_days(known, due=True)
+        corrected = apply_restatements(of_days(facebook, due=True), versions)
+        recomputed = _marked(campaign_day_kpis(corrected), _groups(versions, "restated"))
+        report.replace_periods(of_days(report.read(days), due=False).unionByName(recomputed), days)
+
+    # Recorded last: a stop before these lines only makes the next run redo the same groups.
+    if restated_days:
         applied.append(new.distinct())
+    if feed_days:
+        feed_log.replace(file_days)
     return report.read()
 
 
+def _feed_changes(filed: DataFrame, log: StoredTable) -> tuple[DataFrame, list[str]]:
+    """The days in each file of the feed now, and the days whose files differ from the `log`.
+
+    Only files that the log lacks are read. The changed days are logged at once under no file, so
+    that they stay due whatever happens to their files before a stopped run is repeated.
+    """
+    logged, present = log.read(), materialize(filed.select("file").distinct())
+    arrived = materialize(present.join(logged, "file", "left_anti"))
+    (oldest,) = arrived.agg(F.min("file.modified")).first()
+    # A filter on the time of a file skips the others unopened.
+    recent = filed.where(F.col("file").isNull() | (F.col("file.modified") >= oldest))
+    added = lookup_join(
+        recent.select("file", "ad_date").distinct(), arrived, ["file"], nulls_match=True
+    )
+    added, gone = materialize(added), logged.join(present, "file", "left_anti")
+    changed = added.union(gone).withColumn("file", F.expr(_NO_FILE)).distinct()
+    if days := periods.days_of(changed):
+        log.append(changed)
+    return logged.join(present, "file", "left_semi").union(added), days
+
+
+def _groups(restatements: DataFrame, mark: str) -> DataFrame:
+    return restatements.select(*_GROUP).distinct().withColumn(mark, F.lit(True))
+
+
+def _marked(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, groups, _GROUP, "left", nulls_match=True)
+    return joined.fillna({groups.columns[-1]: False})
+
+
 def _merge(table: StoredTable, restatements: DataFrame) -> None:
     """Leave each restated key of `table` with one row: the latest version, stored or new.
 
     A withdrawal stays as a row marked `withdrawn`, or an older version arriving later would bring
     the key back.
     """
-    months = periods.months_of(restatements)
-    if not months:
+    days = periods.days_of(restatements)
+    if not days:
         return
-    stored = table.read(months)
+    stored = table.read(days)
     original = not_restated(stored.where("restatement_id IS NULL"), restatements)
     latest = latest_versions(stored.where("restatement_id IS NOT NULL").unionByName(restatements))
-    table.replace_months(original.unionByName(latest), months)
+    table.replace_periods(original.unionByName(latest), days)
 
 
 def _newer_than_stored(table: StoredTable, restatements: DataFrame) -> DataFrame:
-    stored = table.read(periods.months_of(restatements)).where("restatement_id IS NOT NULL")
+    stored = table.read(periods.days_of(restatements)).where("restatement_id IS NOT NULL")
     return _not_among(latest_versions(stored.unionByName(restatements)), stored)
 
 

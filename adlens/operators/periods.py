@@ -30,6 +30,12 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted({key for (key,) in days.select(dates.month_key()).collect()})
 
 
+def days_of(rows: DataFrame) -> list[str]:
+    """The sorted day keys that occur in `ad_date`; the calendar bounds this list."""
+    days = rows.select("ad_date").distinct()
+    return sorted(key for (key,) in days.select(dates.day_key()).collect())
+
+
 def month_before(column: str, *keys: str) -> Column:
     """`column` in the previous calendar month, or null; for one row per `keys` and `ad_month`."""
     by_month = Window.partitionBy(*keys).orderBy("ad_month")

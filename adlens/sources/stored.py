@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from adlens.functions.dates import month_key
+from adlens.functions.dates import day_key, month_key
 from adlens.sources.locations import Location
 
 # Reduces rows that were written at different times to one per key.
@@ -30,14 +30,17 @@ class StoredTable:
     Nothing is ever deleted; `superseded` names what a retention policy may clear. One job writes
     at a time, and any number may read.
 
-    With `month_of`, the name of a date column, the rows are filed by month, and single months
-    can be read and replaced. A change that repeats the last `batch_id` is skipped, which makes a
-    replayed stream batch harmless.
+    Read it only through this class or `register_stored`: the folders as they lie also hold rows
+    that are no longer current.
+
+    With `month_of` or `day_of`, the name of a date column, the rows are filed by that period, and
+    single periods can be read and replaced. A change that repeats the last `batch_id` is skipped,
+    which makes a replayed stream batch harmless.
     """
 
-    def __init__(self, location: Location, month_of: str | None = None):
+    def __init__(self, location: Location, month_of: str | None = None, day_of: str | None = None):
         self.location = location
-        self.month_of = month_of
+        self.month_of, self.day_of = month_of, day_of
         self._last_seen = _Version(0, [], None, None)
 
     def exists(self) -> bool:
@@ -46,14 +49,16 @@ class StoredTable:
     def folders(self) -> list[str]:
         return list(self._current().folders)
 
-    def months(self) -> set[str]:
-        return {_month(folder) for folder in self.folders()}
+    def periods(self) -> set[str]:
+        return {_period(folder) for folder in self.folders()}
 
     def superseded(self) -> list[str]:
         """The paths of data that is not current: replaced, abandoned or still being written."""
-        data = self.location / "data"
-        in_use = {folder.split("/")[0] for folder in self.folders()}
-        return [str(data / name) for name in data.names() if name not in in_use]
+        data, current = self.location / "data", set(self.folders())
+        filed = {folder.split("/")[0] for folder in current if "/" in folder}
+        present = [name for name in data.names() if name not in filed]
+        present += [f"{name}/{period}" for name in filed for period in (data / name).names()]
+        return sorted(str(data / folder) for folder in present if folder not in current)
 
     def holds_batch(self, batch_id: int) -> bool:
         last = self._current().batch_id
@@ -61,9 +66,9 @@ class StoredTable:
             raise ValueError(f"The stream's checkpoint is older than the table at {self.location}")
         return batch_id == last
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
         version = self._current()
-        wanted = [name for name in version.folders if months is None or _month(name) in months]
+        wanted = [name for name in version.folders if periods is None or _period(name) in periods]
         return self._read(version, wanted)
 
     def read_merged(self, merge: Merge) -> DataFrame:
@@ -86,9 +91,9 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, batch_id, keep=lambda folder: False)
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make `rows` the whole content of `months`; one of them without rows ends up empty."""
-        self._change(rows, None, keep=lambda folder: _month(folder) not in months)
+    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+        """Make `rows` the whole content of `periods`; one of them without rows ends up empty."""
+        self._change(rows, None, keep=lambda folder: _period(folder) not in periods)
 
     def _current(self) -> _Version:
         """Find the latest version in doubling steps; a stream makes too many to list them."""
@@ -125,17 +130,22 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         name = uuid4().hex
         folder = self.location / "data" / name
-        if self.month_of is None:
+        if self.day_of:
+            # Gathering the rows first keeps every task from writing a file for every day.
+            filed = rows.withColumn("day", day_key(self.day_of)).hint("rebalance", "day")
+            filed.write.partitionBy("day").parquet(str(folder))
+        elif self.month_of:
+            filed = rows.withColumn("month", month_key(self.month_of))
+            filed.write.partitionBy("month").parquet(str(folder))
+        else:
             rows.write.parquet(str(folder))
             return [name]
-        filed = rows.withColumn("month", month_key(self.month_of))
-        filed.write.partitionBy("month").parquet(str(folder))
-        return [f"{name}/{month}" for month in folder.names()]
+        return [f"{name}/{period}" for period in folder.names()]
 
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _month(folder: str) -> str:
-    return folder.partition("/month=")[2]
+def _period(folder: str) -> str:
+    return folder.partition("=")[2]

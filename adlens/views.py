@@ -1,9 +1,13 @@
 """The tables and the tag functions under SQL names, for analysts who write their own queries."""
 
+from os import PathLike
+
 from pyspark.sql import SparkSession
 
 from adlens.functions import tags
 from adlens.operators import feeds
+from adlens.sources.locations import Location
+from adlens.sources.stored import StoredTable
 from adlens.sources.tables import AD_TABLES, Source, read_ads
 
 
@@ -20,3 +24,16 @@ def register_sql(spark: SparkSession, source: Source) -> None:
     feeds.distinct_feed(ads).createOrReplaceTempView("distinct_feed")
     for name, body in tags.sql_functions("text").items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
+
+
+def register_stored(spark: SparkSession, output: str | PathLike) -> list[str]:
+    """Create a temporary view of each table that jobs have stored in `output`; return the names.
+
+    A view shows its table as it is now, whatever later runs change. Register again to see those.
+    """
+    folder = Location(spark, output)
+    tables = {name: StoredTable(folder / name) for name in folder.names()}
+    names = [name for name, table in tables.items() if table.exists()]
+    for name in names:
+        tables[name].read().createOrReplaceTempView(name)
+    return names

@@ -92,10 +92,11 @@ def test_rejections_are_counted_per_file_and_reason(spark, awkward):
 def test_months_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     table = StoredTable(Location(spark, tmp_path), month_of="day")
     table.replace(dated(spark, (MAY, 1), (JUNE, 2), (None, 3)))
-    table.replace_months(dated(spark, (MAY, 4)), ["2024-05", "undated"])
+    table.replace_periods(dated(spark, (MAY, 4)), ["2024-05", "undated"])
     assert sorted(rows_of(table.read())) == [(MAY, 4), (JUNE, 2)]
     assert rows_of(table.read(["2024-06"])) == [(JUNE, 2)]
-    assert table.months() == {"2024-05", "2024-06"}
+    assert table.periods() == {"2024-05", "2024-06"}
+    assert [path.partition("=")[2] for path in table.superseded()] == ["2024-05", "undated"]
 
 
 def test_a_failed_write_changes_nothing_and_deletes_nothing(spark, tmp_path):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from adlens import register_sql
+from adlens import jobs, register_sql, register_stored
 from adlens.statements import statement
 from tests.support import assert_matches_statement
 
@@ -33,3 +33,10 @@ def test_the_strict_decoder_fails_a_sql_query_too(session):
     assert session.sql("SELECT strict_decode('a%20b')").first()[0] == "a b"
     with pytest.raises(SparkRuntimeException, match="refuses the tag"):
         session.sql("SELECT strict_decode(utm_campaign) FROM distinct_feed").collect()
+
+
+def test_a_stored_table_shows_only_its_current_rows(session, awkward, tmp_path):
+    for _ in range(2):
+        jobs.store_named_feed(session, awkward, tmp_path)
+    assert register_stored(session, tmp_path) == ["named_feed"]
+    assert_matches_statement(session.sql("SELECT * FROM named_feed"), "store_named_feed", awkward)
