@@ -9,8 +9,18 @@ TAG_KEY = "utm_campaign"
 
 _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 _ZERO_OR_NON_ASCII_ESCAPE = "%(00|[89A-Fa-f][0-9A-Fa-f])"
-_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
-_SPELLED_REPLACEMENT = f"(?i){_REPLACEMENT}|%ef%bf%bd"
+
+# The well-formed UTF-8 sequences of two to four bytes (RFC 3629), as escapes.
+_TAIL = "%[89ab][0-9a-f]"
+_ESCAPED_CHARACTER = "(?i)%(?:{})".format(
+    "|".join(
+        [
+            f"(?:c[2-9a-f]|d[0-9a-f]){_TAIL}",
+            f"(?:e0%[ab][0-9a-f]|ed%[89][0-9a-f]|e[1-9a-cef]{_TAIL}){_TAIL}",
+            f"(?:f0%[9ab][0-9a-f]|f4%8[0-9a-f]|f[1-3]{_TAIL}){_TAIL}{_TAIL}",
+        ]
+    )
+)
 
 
 def raw_parameter(key: str = TAG_KEY, url: str = "url_parameters") -> Column:
@@ -111,11 +121,10 @@ def _unescaped(text: str) -> str:
 
 
 def _decoded_or_null(text: str) -> str:
-    """Invalid bytes show as replacement characters that the input did not itself spell out."""
-    decoded = _unescaped(text)
+    """Faults are looked for in the escapes themselves, so the text is decoded only once."""
+    unexplained = f"regexp_replace({text}, '{_ESCAPED_CHARACTER}', '_')"
     return f"""
-        CASE WHEN contains({decoded}, chr(0)) THEN NULL
-             WHEN NOT contains({decoded}, '{_REPLACEMENT}') THEN {decoded}
-             WHEN regexp_count({decoded}, '{_REPLACEMENT}')
-                  = regexp_count({text}, '{_SPELLED_REPLACEMENT}') THEN {decoded}
+        CASE WHEN contains({text}, chr(0)) THEN NULL
+             WHEN NOT contains({text}, '%') THEN {text}
+             WHEN {unexplained} NOT RLIKE '{_ZERO_OR_NON_ASCII_ESCAPE}' THEN {_unescaped(text)}
         END"""

@@ -33,8 +33,10 @@ def adset_source_detail(spark: SparkSession, source: Source) -> DataFrame:
     Reach and leads are part of the key and are not summed. A Facebook row whose id has no name
     entry stays, with a null name.
     """
-    # Sorting by the whole key lets Spark cut one busy date into several ranges.
-    return detail_totals(read_ads(spark, source)).orderBy(*map(F.asc_nulls_last, DETAIL_KEYS))
+    # The hash lets Spark cut one busy date into several ranges, without comparing long texts.
+    order = F.asc_nulls_last("ad_date"), F.col("key_hash")
+    totals = detail_totals(read_ads(spark, source))
+    return totals.withColumn("key_hash", F.xxhash64(*DETAIL_KEYS)).orderBy(*order).drop("key_hash")
 
 
 def top_adset_in_top_campaign(

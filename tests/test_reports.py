@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from adlens.plans import reports
+from adlens.plans import reports, steps
 from adlens.statements import statement
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, rows_of, run_sql, write_tables
 
 MAY_1, MAY_2, MAY_3, MAY_4, MAY_5 = (date(2024, 5, day) for day in range(1, 6))
 JUNE_1 = date(2024, 6, 1)
@@ -61,7 +61,8 @@ def test_source_totals_keep_their_labels_and_null_sums(spark, ads):
 def test_detail_keeps_unknown_ids_and_does_not_sum_reach(spark, ads):
     detail = reports.adset_source_detail(spark, ads)
     found = rows_of(detail, "campaign_name", "reach", "total_spend")
-    assert (len(found), found[0], found[5]) == (7, ("Alpha", 100, 600_000), (None, 50, 10))
+    assert sorted(found[:2]) == [("Alpha", 100, 300_000), ("Alpha", 100, 600_000)]
+    assert (len(found), found[5]) == (7, (None, 50, 10))
 
 
 def test_an_unknown_return_wins_unless_told_otherwise(spark, ads):
@@ -117,9 +118,21 @@ def test_skipping_late_days_never_changes_the_month_report(spark, awkward, limit
     assert report.toArrow().to_pylist() == run_sql(awkward, sql).to_pylist()
 
 
-@pytest.mark.parametrize(
-    "name", ["recent_cpc", "recent_cpc_guarded", "daily_source_totals", "adset_source_detail"]
-)
+@pytest.mark.parametrize("name", ["recent_cpc", "recent_cpc_guarded", "daily_source_totals"])
 def test_sorted_reports_deliver_their_rows_in_order(spark, awkward, name):
     found = [row.asDict() for row in getattr(reports, name)(spark, awkward).collect()]
     assert found == run_sql(awkward, statement(name)).to_pylist()
+
+
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [
+        (reports.adset_source_detail, ["ad_date"]),
+        (steps.sort_rows, ["ad_date", "media_source", "campaign", "adset"]),
+    ],
+)
+def test_rows_ascend_across_partitions_with_nulls_last(spark, awkward, query, keys):
+    with configured(spark, AS_IF_LARGE):
+        rows = query(spark, awkward).collect()
+    found = [[(row[key] is None, row[key]) for key in keys] for row in rows]
+    assert found == sorted(found) and rows[-1].ad_date is None
