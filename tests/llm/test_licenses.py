@@ -63,8 +63,8 @@ def test_the_sample_documents(spark, sample):
 
 def test_a_commented_header_and_a_notice_at_the_end_of_a_very_long_text(spark):
     header = "\n".join(f" * {line.upper()}" for line in TEMPLATES["MIT"][-1].splitlines())
-    long_text = "\n".join(sentence(n, 20) for n in range(5000))
-    texts = [f"/*\n{header}\n */\n\n{sentence(1, 500)}", f"{long_text}\nLicensed under CC BY-SA 4.0"]
+    essay = "\n".join(sentence(n, 20) for n in range(5000))
+    texts = [f"/*\n{header}\n */\n\n{sentence(1, 500)}", f"{essay}\nLicensed under CC BY-SA 4.0"]
     assert scanned(spark, texts) == [[("MIT", 1.0)], [("CC-BY-SA-4.0", 1.0)]]
 
 
