@@ -6,6 +6,7 @@ density on the path from there to the body is the threshold that any further con
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import e, log
 
@@ -29,6 +30,12 @@ _FURNITURE_WORDS = frozenset(
 # Class names with these words describe a layout or a topic, as in 'has-sidebar' and 'tag-social'.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# The headings under which readers' comments follow.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios)[\W\d]*"
+)
+
 # Elements that are a part of a text and never all of it.
 _TEXT_PARTS = HEADINGS | frozenset(
     "a blockquote dd dl dt figure li ol p pre table tbody tr ul".split()
@@ -77,21 +84,42 @@ def main_text(html: str) -> str:
     elements = _without_furniture(parse_page(html))
     figures = _measured(elements)
     body = elements[0]
-    peak = figures[body].peak
-    path = [peak]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    region = _declared_region(elements, figures)
+    path = _path_to_body(figures[region].peak)
     threshold = min(figures[element].density for element in path)
 
     # Where the page marks the article around the peak, that is its extent.
     article = next(filter(_is_article, path), None)
-    chosen = {article} if article else _dense_parts(body, figures, threshold)
+    chosen = {article} if article else _dense_parts(region, figures, threshold)
 
     def is_link_list(element: Element) -> bool:
         own = figures[element]
         mostly_links = own.links > 1 and 2 * own.link_chars > own.chars
         return mostly_links and own.density < threshold and element.tag != "p"
 
+    return _text_of(chosen, body, skip=is_link_list)
+
+
+def _declared_region(elements: list[Element], figures: dict[Element, _Figures]) -> Element:
+    """Where to look for the peak: the article under the page's one top heading, `main`, or all."""
+    titles = [element for element in elements if element.tag == "h1"]
+    if len(titles) == 1:
+        article = next(filter(_is_article, _path_to_body(titles[0])), titles[0])
+        if figures[article].chars > figures[titles[0]].chars:
+            return article
+    mains = (element for element in elements if element.tag == "main" and figures[element].chars)
+    return next(mains, elements[0])
+
+
+def _path_to_body(element: Element) -> list[Element]:
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _text_of(chosen: set[Element], body: Element, skip: Callable[[Element], bool]) -> str:
+    """The blocks inside the `chosen` elements. In the walk, None stands for a block's edge."""
     blocks, pending = [[]], [(body, False)]
     while pending:
         item, inside = pending.pop()
@@ -100,7 +128,7 @@ def main_text(html: str) -> str:
         elif isinstance(item, str):
             if inside:
                 blocks[-1].append(item)
-        elif not (inside and is_link_list(item)):
+        elif not (inside and skip(item)):
             edge = [None] if item.tag in BLOCKS else []
             inside = inside or item in chosen
             pending.extend((child, inside) for child in [*edge, *item.children[::-1], *edge])
@@ -210,6 +238,8 @@ def _furniture_marks(element: Element) -> set[str]:
     """The tag, role and words by which an element is declared as furniture, if any."""
     attributes = element.attributes
     marks = {element.tag} & _FURNITURE_TAGS
+    if element.tag in ("div", "section") and _opens_comments(element):
+        marks.add("comments")
     if not attributes or element.tag == "a" or element.tag in HEADINGS:
         return marks
     marks |= {attributes.get("role")} & _FURNITURE_ROLES
@@ -223,6 +253,14 @@ def _furniture_marks(element: Element) -> set[str]:
     return marks
 
 
+def _opens_comments(element: Element) -> bool:
+    first = next(iter(element.elements()), element)
+    if first.tag not in HEADINGS or _own_chars(element):
+        return False
+    title = "".join(child for child in first.children if isinstance(child, str))
+    return bool(_COMMENTS_HEADING.fullmatch(title))
+
+
 def _is_article(element: Element) -> bool:
     return element.tag == "article"
 

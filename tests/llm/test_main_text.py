@@ -47,8 +47,10 @@ def test_the_sample_pages_give_their_articles(spark, sample):
         f"<title>T</title><script>'<p>x</p>'</script><style>p{{}}</style><!-- <p>y -->{STORY}",
         f"<div hidden>{CHATTER}</div>" + STORY.replace("</p>", ""),
         f"<div>{LINKS}</div><div>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
+        f"<div>{STORY}</div><div><h3>6 Comments</h3>{CHATTER}</div>",
+        f"<main><div>{STORY}</div></main><div>{CHATTER}</div>",
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_only_the_story_is_left_of_each_layout(page):
     assert main_text(page).split("\n\n") == PARAGRAPHS
@@ -60,6 +62,11 @@ def test_a_second_dense_part_and_the_heading_reach_the_result():
     assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS, more]
 
 
+def test_a_titled_article_beats_longer_text_beside_it():
+    page = f"<article><h1>Title</h1>{STORY}</article><div>{CHATTER}</div>"
+    assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS]
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><header><h1>A &amp; B</h1><p>Posted today</p></header>
         <p> one\n\t <b>t<i>w</i>o</b><br>three <a href=x>four</a>&#33; &lt;p&gt; &eacute;
