@@ -24,6 +24,31 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: 1. Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution."""
+
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior
+written permission."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+
+def _bsd(n_clauses: int, *conditions: str) -> tuple[str, ...]:
+    return *_named(f"BSD {n_clauses}-Clause License"), " ".join([*conditions, _BSD_DISCLAIMER])
+
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     return (
@@ -50,8 +75,8 @@ def _named(name: str) -> tuple[str, ...]:
 TEMPLATES = {
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": (*_named("Apache License, Version 2.0"), _APACHE_OPENING),
-    "BSD-2-Clause": _named("BSD 2-Clause License"),
-    "BSD-3-Clause": _named("BSD 3-Clause License"),
+    "BSD-2-Clause": _bsd(2, _BSD_CONDITIONS),
+    "BSD-3-Clause": _bsd(3, _BSD_CONDITIONS, _BSD_THIRD_CLAUSE),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
