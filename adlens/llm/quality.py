@@ -50,12 +50,12 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
         n_removed_lines, removed_chars, clean_text   the boilerplate, and the text without it
 
     Lines are compared by their letters in lower case, so dates, counters and punctuation do not
-    tell them apart. A line without letters is never boilerplate.
+    tell them apart. A line without letters is never boilerplate. A host's exact copies of a text
+    count as one document, so a text is not stripped of its own lines for having been copied.
 
     A null or empty text counts zero throughout, fails, and stays as it is. Texts of any length are
-    read whole. Null hosts form one host. Rows equal in id, host and text count as one document
-    and each get its verdict; a null id is an id like any other. A figure exactly at a limit passes.
-    No rows give no rows.
+    read whole. Null hosts form one host. Repeated rows each get their document's verdict, and a
+    null id is an id like any other. A figure exactly at a limit passes. No rows give no rows.
     """
     passengers = Passengers(docs, ["doc_id", "source", "text"])
     keyed = passengers.packed.select("*", document_key("source", "text"))
@@ -100,7 +100,7 @@ def _boilerplate(keyed: DataFrame, limits: QualityLimits) -> DataFrame:
                 F.inline(F.transform(F.split("text", "\n"), described)),
             ).where("line IS NOT NULL")
         )
-        documents = F.count_distinct(F.xxhash64("key"))
+        documents = F.count_distinct("key.content")
         per_host = lines.groupBy("host").agg(documents.alias("host_docs"))
         per_line = lines.groupBy("host", "line").agg(documents.alias("line_docs"))
         repeated = store(per_line.where(F.col("line_docs") > limits.max_line_docs))

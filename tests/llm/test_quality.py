@@ -63,9 +63,9 @@ def test_lines_are_counted_per_host_and_depleted_documents_go(spark):
         (1, "shop", f"Page 1 of 9: HOME\n{body[1]}\n---"),
         (2, "shop", f"{body[2]}\npage 22 of 9 - home\n---\npage of home"),
         (3, "shop", "Page 3 of 9: Home\n---\nok"),
-        # Twice in one document, and one document in three rows, make only two documents.
+        # Twice in one document, and one document in four rows, make only two documents.
         (4, "blog", f"Page of home\n{body[4]}\nPage of home"),
-        *[(5, "blog", f"Page of home\n{body[5]}")] * 3,
+        *((n, "blog", f"Page of home\n{body[5]}") for n in (5, 5, 6, 7)),
         # Three of twelve is not more than a quarter.
         *((10 + n, "wiki", body[n] + "\nPage of home" * (n < 3)) for n in range(12)),
         *((None, None, f"{body[n]}\nunknown host") for n in range(3)),
