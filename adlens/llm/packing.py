@@ -1,7 +1,6 @@
 """Packing pieces of documents into training sequences by first-fit decreasing (Johnson, 1974)."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -24,25 +23,24 @@ def groups_for(docs: DataFrame, docs_per_group: int = DOCS_PER_GROUP) -> int:
 
 
 def pack(pieces: DataFrame, *, capacity: int, n_groups: int, seed: int = 0) -> DataFrame:
-    """Give each piece (`doc_id`, `start`, `length`) a `sequence_id` and its `offset` there.
+    """Give each piece (`doc_id`, `repeat`, `start`, `length`) a `sequence_id` and an `offset`.
 
     The pieces are dealt at random into `n_groups` groups, and each group is packed on its own:
     longest piece first, each into the first sequence that still has room for it. A sequence holds
     at most `capacity` tokens, without gaps from offset 0. Sequence ids are unique but not dense.
 
-    Pieces of equal length are taken in a random order that `seed` fixes. Repeated pieces are all
-    packed, and are dealt independently, so that copies of a document neither crowd one group nor
-    tend to share a sequence. A null id or start is a value like any other. A piece whose length is
-    null, negative or above `capacity` fits nowhere and gets nulls. All columns are carried along,
-    except that those named like the two new ones are replaced. No rows give no rows.
+    Pieces of equal length are taken in a random order that `seed` fixes. Repeated documents are
+    all packed. Their `repeat` deals them independently, so that they neither crowd one group nor
+    tend to share a sequence. A null id is an id like any other. A piece whose length is null,
+    negative or above `capacity` fits nowhere and gets nulls. All columns are carried along, except
+    that those named like the two new ones are replaced. No rows give no rows.
     """
     carried = pieces.drop(*PLACEMENT)
     # Neutral names inside, so that no column of the caller's can clash with `lot` or `group`.
     names = [f"column_{n}" for n in range(len(carried.columns))]
     length = names[[name.lower() for name in carried.columns].index("length")]
-    identified = carried.select("*", F.xxhash64(F.lit(seed), "doc_id", "start", "length"))
-    identified = identified.toDF(*names, "identity")
-    fields = identified.schema.fields[:-1]
+    lot = F.xxhash64(F.lit(seed), "doc_id", "repeat", "start", "length")
+    dealt = carried.select("*", lot, F.pmod(lot, F.lit(n_groups))).toDF(*names, "lot", "group")
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(length, "descending"), ("lot", "ascending")])
@@ -57,10 +55,8 @@ def pack(pieces: DataFrame, *, capacity: int, n_groups: int, seed: int = 0) -> D
             .append_column("offset", pa.array(offsets, mask=unfit))
         )
 
-    numbered = identified.mapInArrow(_number_repeats, _with_longs(fields, "identity", "repeat"))
-    lot = F.xxhash64("identity", "repeat")
-    dealt = numbered.select(*names, lot.alias("lot"), F.pmod(lot, F.lit(n_groups)).alias("group"))
-    placed = dealt.groupBy("group").applyInArrow(place, _with_longs(fields, *PLACEMENT))
+    fields = [*dealt.schema[:-2], *(T.StructField(name, T.LongType()) for name in PLACEMENT)]
+    placed = dealt.groupBy("group").applyInArrow(place, T.StructType(fields))
     return placed.toDF(*carried.columns, *PLACEMENT)
 
 
@@ -108,18 +104,3 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
     return bins, offsets
-
-
-def _number_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell a task's equal pieces apart. Unlike row numbers, this is safe if a retry reorders."""
-    seen = Counter()
-    for batch in batches:
-        repeats = []
-        for identity in batch["identity"].to_pylist():
-            repeats.append(seen[identity])
-            seen[identity] += 1
-        yield batch.append_column("repeat", pa.array(repeats, pa.int64()))
-
-
-def _with_longs(fields: Sequence[T.StructField], *names: str) -> T.StructType:
-    return T.StructType([*fields, *(T.StructField(name, T.LongType()) for name in names)])

@@ -75,9 +75,9 @@ def packed_pieces(
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = DOCUMENTS.read(spark, source)
     pieces = training_pieces(docs, tokenizer_dir).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "repeat"
     )
-    return pack(pieces, capacity=SEQUENCE_LENGTH, n_groups=groups_for(docs))
+    return pack(pieces, capacity=SEQUENCE_LENGTH, n_groups=groups_for(docs)).drop("repeat")
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | PathLike | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Turning documents into pieces of token ids, with a ready-made tokenizer."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from os import PathLike
 from pathlib import Path
-from types import SimpleNamespace
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,14 @@ from tokenizers import Tokenizer
 # How the `ids` of a piece are stored: as little-endian unsigned 32-bit numbers, back to back.
 ID_TYPE = np.dtype("<u4")
 
-_ID_LISTS = pa.list_(pa.uint32())
-_BYTES_PER_STEP = 16 << 20
-_WORDS_PER_CALL = 10_000
+# From texts to their stored ids, with nothing added, cut off or padded.
+Encode = Callable[[pa.Array], pa.Array]
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LETTERS_THEN_PUNCTUATION = f"(?s)^(?P<run>[{_LATIN_LETTERS}]+)(?P<rest>[[:punct:]].*|)$"
+
+# Encoding takes about ten times the memory of its texts.
+_BYTES_PER_STEP = 32 << 20
 
 
 def tokenize(
@@ -30,95 +36,103 @@ def tokenize(
 ) -> DataFrame:
     """Tokenise each (`doc_id`, `text`), add `end_id`, and cut the ids into pieces of `max_length`.
 
-    Returns `doc_id`, `doc_tokens`, and each piece's `start`, `length` and `ids` (see `ID_TYPE`).
-    Only a document's last piece can be shorter. `tokenizer_file` is a JSON file of the `tokenizers`
-    library, which is read where the application runs and sent to the executors.
-
-    Pass `word_by_word` if the tokenizer drops white space and no token spans it. The ids are the
-    same, but each worker then tokenises a word only once, which is several times faster.
+    Returns `doc_id`, `repeat`, `doc_tokens`, and each piece's `start`, `length` and `ids` (see
+    `ID_TYPE`). Only a document's last piece can be shorter. `tokenizer_file` is a JSON file of the
+    `tokenizers` library, which is read where the application runs and sent to the executors.
+    `word_by_word` is several times faster, for the tokenizers that `word_encoder` describes.
 
     A null or empty text gives one piece with just `end_id`. Texts of any length are read whole.
-    Every row is a document of its own, whether its id is null or repeated. Other columns are
-    ignored, and no rows give no rows.
+    Every row is a document of its own, whether its id is null or repeated; `repeat` counts the
+    equal rows that its task has met before. Other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(definition=definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = shared.value
-        if not hasattr(worker, "encoder"):
-            worker.encoder = (WordEncoder if word_by_word else Encoder)(worker.definition)
-        for batch in batches:
-            step = max(1, batch.num_rows * _BYTES_PER_STEP // max(1, batch.nbytes))
-            for first in range(0, batch.num_rows, step):
-                part = batch.slice(first, step)
-                documents = worker.encoder.encode(part["text"])
-                yield _pieces(part["doc_id"], documents, end_id, max_length)
-
-    texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        encode = (word_encoder if word_by_word else text_encoder)(Tokenizer.from_str(definition))
+        # Unlike row numbers, these counts come out the same if a retry reads in another order.
+        met = Counter()
+        for batch in _in_steps(batches):
+            pieces = []
+            encoded = zip(batch["identity"].to_pylist(), encode(batch["text"]))
+            for row, (identity, document) in enumerate(encoded):
+                ids = np.frombuffer(document.as_py() + _stored([end_id]), ID_TYPE)
+                for start in range(0, len(ids), max_length):
+                    part = ids[start : start + max_length]
+                    pieces.append((row, met[identity], len(ids), start, len(part), part.tobytes()))
+                met[identity] += 1
+            rows, *columns = map(pa.array, zip(*pieces))
+            names = ["doc_id", "repeat", "doc_tokens", "start", "length", "ids"]
+            yield pa.record_batch([batch["doc_id"].take(rows), *columns], names=names)
+
+    texts = docs.select(
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("identity"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+    )
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
-        cut, f"doc_id {id_type}, doc_tokens long, start long, length long, ids binary"
+        cut, f"doc_id {id_type}, repeat long, doc_tokens long, start long, length long, ids binary"
     )
 
 
-class Encoder:
-    """Gives the ids of whole texts, with nothing added, cut off or padded."""
+def text_encoder(tokenizer: Tokenizer) -> Encode:
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def encode(texts: pa.Array) -> pa.Array:
+        encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([_stored(encoding.ids) for encoding in encodings], pa.binary())
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        return [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-            for text in texts.to_pylist()
-        ]
+    return encode
 
 
-class WordEncoder(Encoder):
-    """Remembers the ids of the first `max_words` words that it meets, and so of all common ones."""
+def word_encoder(tokenizer: Tokenizer) -> Encode:
+    """Gives the ids of `text_encoder`, but tokenises each distinct word of the texts only once.
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
-        super().__init__(definition)
-        self._max_words = max_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], _ID_LISTS)
+    The tokenizer must drop white space, keep a run of letters apart from punctuation, and respell
+    Latin letters one by one. Such a run then needs neither normalising nor splitting, and goes
+    straight to the tokenizer's model.
+    """
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        n_known = len(self._words)
-        # Codes are given out in order of first appearance, so the known words keep theirs.
-        words = split.flatten().cast(pa.large_string())
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        learnt = (
-            self._word_ids(coded.dictionary[first : first + _WORDS_PER_CALL])
-            for first in range(n_known, len(coded.dictionary), _WORDS_PER_CALL)
+    def respelled(letter: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(letter)
+        ((spelling, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return spelling
+
+    spelling = {ord(letter): respelled(letter) for letter in _LATIN_LETTERS}
+    tokens_of, encode_texts = tokenizer.model.tokenize, text_encoder(tokenizer)
+
+    def encode_runs(runs: pa.Array) -> pa.Array:
+        spelled = (run.translate(spelling) for run in runs.to_numpy(zero_copy_only=False))
+        ids = [_stored([token.id for token in tokens_of(run)]) for run in spelled]
+        return pa.array(ids, pa.binary())
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        runs, rests = pc.extract_regex(words, _LETTERS_THEN_PUNCTUATION).flatten()
+        return pc.binary_join_element_wise(
+            _once_per_value(encode_runs, runs.fill_null("")),
+            _once_per_value(encode_texts, pc.coalesce(rests, words)),
+            b"",
         )
-        ids_by_code = pa.concat_arrays([self._ids, *learnt])
-        self._words, self._ids = coded.dictionary[: self._max_words], ids_by_code[: self._max_words]
-
-        ids = ids_by_code.take(coded.indices[n_known:])
-        text_ends = ids.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]]
-        return np.split(ids.flatten().to_numpy(), text_ends)
-
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
-
-
-def _pieces(
-    doc_ids: pa.Array, documents: list[np.ndarray], end_id: int, max_length: int
-) -> pa.RecordBatch:
-    end = np.array([end_id], ID_TYPE)
-    pieces = []
-    for row, document in enumerate(documents):
-        ids = np.concatenate([document, end], dtype=ID_TYPE)
-        for start in range(0, len(ids), max_length):
-            piece = ids[start : start + max_length]
-            pieces.append((row, len(ids), start, len(piece), piece.tobytes()))
-    rows, *columns = map(pa.array, zip(*pieces))
-    names = ["doc_id", "doc_tokens", "start", "length", "ids"]
-    return pa.record_batch([doc_ids.take(rows), *columns], names=names)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_per_value(encode_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    return encode
+
+
+def _once_per_value(encode: Encode, texts: pa.Array) -> pa.Array:
+    coded = texts.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, batch.num_rows * _BYTES_PER_STEP // max(1, batch.nbytes))
+        yield from (batch.slice(first, step) for first in range(0, batch.num_rows, step))
+
+
+def _stored(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)

@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from adlens.llm import queries
 from adlens.llm.packing import assemble_sequences, first_fit, pack
-from adlens.llm.tokens import ID_TYPE, WordEncoder, tokenize
-from tests.llm.support import numbered, sample_rows, sentence
+from adlens.llm.tokens import ID_TYPE, tokenize, word_encoder
+from tests.llm.support import documents, numbered, sample_rows, sentence
 from tests.support import frame, rows_of
 
 # Made-up texts that strain normalising and splitting.
@@ -40,7 +40,8 @@ def plain_ids(file: Path, texts: list) -> list[list[int]]:
 
 
 def pieces(spark, rows):
-    return frame(spark, rows, "doc_id bigint, start bigint, length bigint")
+    cut = frame(spark, rows, "doc_id bigint, start bigint, length bigint")
+    return cut.withColumn("repeat", F.lit(0))
 
 
 def sequence_lengths(rows: list) -> list[int]:
@@ -67,13 +68,14 @@ def test_the_tournament_tree_finds_the_first_bin_with_room(lengths):
     assert list(zip(*first_fit(lengths, 10))) == expected
 
 
-def test_remembered_words_give_the_ids_of_whole_texts(word_file):
+def test_single_words_give_the_ids_of_whole_texts(word_file):
     chance = random.Random(1)
     texts = ODD_TEXTS + ["".join(chance.choices("".join(ODD_TEXTS), k=40)) for _ in range(300)]
-    encoder = WordEncoder(word_file.read_text(encoding="utf-8"), max_words=50)
-    for batch in (texts, texts[::-1], [""]):
-        found = [ids.tolist() for ids in encoder.encode(pa.array(["unread", *batch])[1:])]
-        assert found == plain_ids(word_file, batch)
+    texts += [f"A{chr(code)} {chr(code)}é's J{chr(code)}x." for code in range(0x400)]
+    encode = word_encoder(Tokenizer.from_file(str(word_file)))
+    for batch in (texts, [""], ["1"]):
+        found = encode(pa.array(["unread", *batch])[1:]).to_pylist()
+        assert [list(np.frombuffer(ids, ID_TYPE)) for ids in found] == plain_ids(word_file, batch)
 
 
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample, word_file):
@@ -121,7 +123,8 @@ def test_the_longest_pieces_are_placed_first(spark):
 
 
 def test_a_flood_of_one_row_is_spread_over_the_groups(spark):
-    rows = pack(pieces(spark, [(None, None, 3)] * 2000), capacity=10, n_groups=8).collect()
+    flood = queries.training_pieces(documents(spark, [(None, None, "a b")] * 2000))
+    rows = pack(flood, capacity=10, n_groups=8).collect()
     assert sum(sequence_lengths(rows)) == 6000
     assert max(Counter(row.sequence_id % 8 for row in rows).values()) < 400
 
