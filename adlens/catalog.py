@@ -8,8 +8,9 @@ from adlens import jobs, models, streaming
 from adlens.plans import estimates, performance, quality, reports, steps, tags
 
 Query = Callable[..., DataFrame]
+Topics = dict[str, dict[str, Query]]
 
-TOPICS: dict[str, dict[str, Query]] = {
+TOPICS: Topics = {
     topic.__name__.rpartition(".")[2]: {name: getattr(topic, name) for name in topic.__all__}
     for topic in (reports, tags, quality, performance, estimates, models, jobs, streaming, steps)
 }

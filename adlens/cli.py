@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from adlens.catalog import QUERIES, TOPICS
+from adlens.catalog import TOPICS, Query, Topics
 from adlens.session import build_session
 from adlens.sources.tables import SchemaError
 
@@ -25,22 +25,25 @@ _FORMAT_OPTIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list()
-    elif arguments.query not in QUERIES:
-        parser.error(f"there is no query {arguments.query!r}; see 'adlens list'")
+        _list(topics)
+        return
+    name = arguments.query
+    query = next((queries[name] for queries in topics.values() if name in queries), None)
+    if query is None:
+        parser.error(f"there is no query {name!r}; see 'adlens list'")
     elif arguments.command == "describe":
-        _describe(arguments.query)
-    elif unknown := set(dict(arguments.set)) - set(_options(arguments.query)):
-        parser.error(f"{arguments.query} has no option {', '.join(sorted(unknown))}")
-    elif _stores_itself(arguments.query) and not arguments.output:
-        parser.error(f"{arguments.query} stores its result and needs --output")
+        _describe(query)
+    elif unknown := set(dict(arguments.set)) - set(_options(query)):
+        parser.error(f"{name} has no option {', '.join(sorted(unknown))}")
+    elif _stores_itself(query) and not arguments.output:
+        parser.error(f"{name} stores its result and needs --output")
     else:
         try:
-            _run(arguments)
+            _run(query, arguments)
         except (SchemaError, AnalysisException) as error:
             parser.exit(1, f"{error}\n")
 
@@ -79,35 +82,35 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _options(name: str) -> dict[str, object]:
-    return QUERIES[name].__kwdefaults__ or {}
+def _options(query: Query) -> dict[str, object]:
+    return query.__kwdefaults__ or {}
 
 
-def _stores_itself(name: str) -> bool:
-    return "output" in inspect.signature(QUERIES[name]).parameters
+def _stores_itself(query: Query) -> bool:
+    return "output" in inspect.signature(query).parameters
 
 
-def _list() -> None:
-    width = max(map(len, QUERIES))
-    for topic, queries in TOPICS.items():
+def _list(topics: Topics) -> None:
+    width = max(len(name) for queries in topics.values() for name in queries)
+    for topic, queries in topics.items():
         print(topic)
         for name, query in queries.items():
             print(f"  {name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _describe(name: str) -> None:
-    print(inspect.getdoc(QUERIES[name]))
-    for option, default in _options(name).items():
+def _describe(query: Query) -> None:
+    print(inspect.getdoc(query))
+    for option, default in _options(query).items():
         print(f"  --set {option}={json.dumps(default)}")
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    query, options = QUERIES[arguments.query], dict(arguments.set)
+def _run(query: Query, arguments: argparse.Namespace) -> None:
+    options = dict(arguments.set)
     for name, value in options.items():
-        if isinstance(_options(arguments.query)[name], tuple) and not isinstance(value, list):
+        if isinstance(_options(query)[name], tuple) and not isinstance(value, list):
             options[name] = [value]
     spark = build_session()
-    if _stores_itself(arguments.query):
+    if _stores_itself(query):
         query(spark, arguments.input, arguments.output, **options).show(truncate=40)
     elif arguments.output:
         writer = query(spark, arguments.input, **options).write.format(arguments.format)
