@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, what the stage before it kept, and the input folder. All but the last
-return the columns of `documents`. Run it with
+return the columns of `documents`. Every stage reads whole texts, drops any further columns and
+gives no rows for no rows. Run it with
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
@@ -23,27 +24,39 @@ from adlens.sources.scratch import materialize, working_tables
 
 
 def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and strip the others of boilerplate."""
+    """Drop the documents that the quality rules reject, and strip the others of boilerplate.
+
+    Null and empty texts go. Null sources form one host, and repeated rows stay or go together.
+    """
     return _with_text(apply_quality_rules(docs).where("kept"), "clean_text")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Of repeated rows one stays. A text without words is nobody's copy, and a null id loses to any.
+    """
     return drop_near_duplicates(DOCUMENTS.conform(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data. Every document stays."""
+    """Put placeholders in place of personal data. Every row stays, and a null text stays null."""
     return _with_text(find_personal_data(docs), "redacted_text")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. A repeat keeps its `doc_id`."""
+    """Drop and repeat documents until each source has its share. A repeat keeps its `doc_id`.
+
+    Null sources form one source, null texts count no words, and repeated rows are drawn together.
+    """
     return DOCUMENTS.conform(mix_sources(docs, TRAINING_MIX))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and place each piece with its `ids` in a training sequence."""
+    """Tokenise every row, and place each piece with its `ids` in a training sequence.
+
+    A repeated row is packed each time, and a null or empty text gives just the end-of-document id.
+    """
     return pack(training_pieces(docs), capacity=SEQUENCE_LENGTH, n_groups=groups_for(docs))
 
 
@@ -60,9 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents in `sf_dir`.
 
     Each result is written as Parquet below `spark.checkpoint.dir` and read back, so a lost executor
-    costs only tasks of the running stage. Nulls, empty or long texts and repeated rows are treated
-    as each stage's operator describes. Columns beyond those of `documents` are dropped, and no
-    documents give no pieces.
+    costs only tasks of the running stage.
     """
     *earlier, last = (stage for _, stage in STAGES)
     with working_tables(spark) as store:
