@@ -14,11 +14,25 @@ from adlens.llm.mixing import Recipe, cycled_weights, draw_copies
 from adlens.llm.near_duplicates import find_near_duplicates
 from adlens.llm.packing import groups_for, pack
 from adlens.llm.quality import STATISTICS, VERDICT, apply_quality_rules
-from adlens.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from adlens.llm.tables import CAPTURES, DOCUMENTS, EMBEDDINGS, LABELS, LIST_ENTRIES, PAGES
 from adlens.llm.tokens import tokenize
 from adlens.llm.top_k import search_top_k
 from adlens.llm.toxicity import score_toxicity, train_toxicity_model
-from adlens.sources.tables import Source
+from adlens.llm.url_lists import apply_url_lists
+from adlens.sources.tables import Source, read_tables
+
+__all__ = [
+    "capture_verdicts",
+    "document_licenses",
+    "document_quality",
+    "near_duplicate_groups",
+    "nearest_embeddings",
+    "packed_pieces",
+    "page_texts",
+    "personal_data_spans",
+    "source_mix",
+    "toxicity_scores",
+]
 
 # The training mix: one and a half times the corpus, and no source more than twice.
 TRAINING_MIX = Recipe(cycled_weights([3, 1, 2]), total_ratio=1.5, max_epochs=2)
@@ -54,6 +68,11 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def capture_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each captured URL was blocked when it was fetched, and by which list entry."""
+    return apply_url_lists(*read_tables(spark, source, CAPTURES, LIST_ENTRIES))
+
+
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     drawn = draw_copies(DOCUMENTS.read(spark, source), TRAINING_MIX)

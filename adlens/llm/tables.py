@@ -21,6 +21,18 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": T.LongType(), "toxic": T.LongType()})
 PAGES = Table("pages", {"page_id": T.LongType(), "url": T.StringType(), "html": T.StringType()})
 EMBEDDINGS = Table("embeddings", {"vec_id": T.LongType(), "embedding": T.ArrayType(T.DoubleType())})
+CAPTURES = Table(
+    "captures", {"page_id": T.LongType(), "url": T.StringType(), "fetched_at": T.TimestampType()}
+)
+LIST_ENTRIES = Table(
+    "url_list_entries",
+    {
+        "list_name": T.StringType(),
+        "pattern": T.StringType(),
+        "listed_on": T.DateType(),
+        "action": T.StringType(),
+    },
+)
 
 
 def document_key(*content: str) -> Column:
