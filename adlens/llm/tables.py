@@ -40,7 +40,9 @@ def document_key(*content: str) -> Column:
 
     Rows with the same key have the same id and the same `content` columns.
     """
-    return F.struct("doc_id", F.xxhash64(*content).alias("content")).alias("key")
+    # Nullable, as it is once written. Otherwise a join would cast it, and so shuffle once more.
+    hashed = F.nullif(F.xxhash64(*content), F.lit(0))
+    return F.struct("doc_id", hashed.alias("content")).alias("key")
 
 
 class Passengers:
