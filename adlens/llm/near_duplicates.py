@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from adlens.llm.shingles import TensoredBands, are_similar, shingle_hashes, shingle_set
-from adlens.llm.split_buckets import candidates_across_components
+from adlens.llm.split_buckets import PrefixIndex
 from adlens.llm.tables import Passengers, document_key
 from adlens.operators.components import connected_components
 from adlens.sources.scratch import Store, materialize, working_tables
@@ -80,8 +80,13 @@ def find_near_duplicates(
         unsettled = store(_in_split_buckets(suspects, hub_pairs, components, store))
         if not unsettled.isEmpty():
             members = texts.join(unsettled.hint("shuffle_hash"), "node")
-            rest = candidates_across_components(members, shingle_words, threshold, store)
-            components = connected_components(links.union(store(verified(store(rest)))))
+            index = PrefixIndex(members, shingle_words, threshold, store)
+            for proposed in (index.likely_candidates, index.all_candidates):
+                pairs = store(proposed(components))
+                if pairs.isEmpty():
+                    break
+                links = links.union(store(verified(pairs)))
+                components = connected_components(links)
         return materialize(_labelled(signed, nodes, components, store))
 
 

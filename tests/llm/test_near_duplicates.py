@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import near_duplicates, queries
+from adlens.llm import near_duplicates, queries, split_buckets
 from adlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from adlens.llm.shingles import TensoredBands
 from tests.llm.support import WORD, documents, numbered, prose, sample_rows, sentence
@@ -58,7 +58,9 @@ def test_the_sample_documents_equal_comparing_all_pairs(spark, sample):
     assert sorted(found) == by_comparing_all_pairs(texts, 4)
 
 
-def test_crowded_buckets_lose_no_link_and_need_few_comparisons(spark, n_compared):
+def test_crowded_buckets_lose_no_link_and_need_few_comparisons(spark, n_compared, monkeypatch):
+    monkeypatch.setattr(split_buckets, "NODES_PER_BAND", 10)
+    monkeypatch.setattr(split_buckets, "NODES_PER_SLICE", 30)
     chance = random.Random(1)
     passage, chain = sentence(1, 80), prose(2, 400)
     texts = [
@@ -74,7 +76,7 @@ def test_crowded_buckets_lose_no_link_and_need_few_comparisons(spark, n_compared
     with configured(spark, AS_IF_LARGE):
         found = rows_of(find_near_duplicates(numbered(spark, texts)), *RESULT)
     assert sorted(found) == by_comparing_all_pairs(dict(enumerate(texts)), 5)
-    assert len(n_compared) == 2 and sum(n_compared) < 2 * len(texts)
+    assert len(n_compared) > 1 and sum(n_compared) < 2 * len(texts)
 
 
 def test_short_odd_and_very_long_texts_and_the_exact_threshold(spark):
