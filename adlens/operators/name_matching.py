@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import lookup_join
-from adlens.sources.scratch import materialize
+from adlens.sources.scratch import materialize, working_tables
 
 # A name is short if it has at most this many word subsets large enough for a match.
 SUBSETS_OF_SHORT_NAME = 400
@@ -151,12 +151,13 @@ def _through_signatures(names: DataFrame, threshold: Fraction, longest_short: in
     probes = signed(ranked.where("NOT is_candidate"), first_word="n_names > 0").withColumn(
         "is_match_limit", F.expr("explode(if(is_own_limit, array(true, false), array(true)))")
     )
-    pairs = materialize(
-        lookup_join(materialize(probes), materialize(index), ["signature", "is_match_limit"])
-        .where(_reaches(threshold, "least(words_left, match_words_left)"))
-        .select("id", "match_id")
-        .distinct()
-    )
+    with working_tables(names.sparkSession) as store:
+        pairs = materialize(
+            lookup_join(store(probes), store(index), ["signature", "is_match_limit"])
+            .where(_reaches(threshold, "least(words_left, match_words_left)"))
+            .select("id", "match_id")
+            .distinct()
+        )
     return _compared(pairs, names)
 
 
