@@ -46,6 +46,7 @@ def lookup_join(
     if fits_broadcast(lookup, expansion):
         return join_on(facts, F.broadcast(lookup), keys, how, nulls_match)
     counted = facts if key_source is None else key_source
+    # A stream cannot be counted, so without a history none of its keys is known to be hot.
     hot = hot_keys(lookup.limit(0) if counted.isStreaming else counted, keys)
     hot = F.broadcast(materialize(hot) if facts.isStreaming else hot)
     slices = f"greatest(_slices, {STREAM_SLICES if facts.isStreaming else 1})"

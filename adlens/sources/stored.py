@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from adlens.functions.dates import day_key, month_key
+from adlens.session import with_defaults
 from adlens.sources.locations import Location
 
 # Reduces rows that were written at different times to one per key.
 Merge = Callable[[DataFrame], DataFrame]
 
+# Opening a file for each day takes time however few rows there are.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class _Version(NamedTuple):
     number: int
@@ -133,7 +137,8 @@ class StoredTable:
         if self.day_of:
             # Gathering the rows first keeps every task from writing a file for every day.
             filed = rows.withColumn("day", day_key(self.day_of)).hint("rebalance", "day")
-            filed.write.partitionBy("day").parquet(str(folder))
+            with with_defaults(rows.sparkSession, _ALL_CORES_WRITE):
+                filed.write.partitionBy("day").parquet(str(folder))
         elif self.month_of:
             filed = rows.withColumn("month", month_key(self.month_of))
             filed.write.partitionBy("month").parquet(str(folder))
