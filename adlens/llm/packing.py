@@ -40,7 +40,13 @@ def pack(pieces: DataFrame, *, capacity: int, n_groups: int, seed: int = 0) -> D
     names = [f"column_{n}" for n in range(len(carried.columns))]
     length = names[[name.lower() for name in carried.columns].index("length")]
     lot = F.xxhash64(F.lit(seed), "doc_id", "repeat", "start", "length")
-    dealt = carried.select("*", lot, F.pmod(lot, F.lit(n_groups))).toDF(*names, "lot", "group")
+    n_tasks = min(n_groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The groups go to the tasks in turn. By hash, some tasks would get several and others none.
+    dealt = (
+        carried.select("*", lot, F.pmod(lot, F.lit(n_groups)).cast("int"))
+        .toDF(*names, "lot", "group")
+        .repartitionById(n_tasks, "group")
+    )
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(length, "descending"), ("lot", "ascending")])
