@@ -113,11 +113,16 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(large):
 
 
 def assert_matches_equal_all_pairs(spark, wanted: set, candidates: set, threshold: float) -> None:
-    words = {name: set(re.findall(r"[^\W_]+", name.lower())) for name in wanted | candidates}
+    bits = defaultdict(lambda: 1 << len(bits))
+    words = {
+        name: sum(bits[word] for word in set(re.findall(r"[^\W_]+", name.lower())))
+        for name in wanted | candidates
+    }
     expected = {}
     for name in filter(words.get, wanted):
+        own = words[name]
         distance, match = min(
-            (-len(words[name] & words[other]) / len(words[name] | words[other]), other)
+            (-(own & words[other]).bit_count() / (own | words[other]).bit_count(), other)
             for other in candidates
         )
         if -distance >= threshold:
