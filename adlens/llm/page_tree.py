@@ -1,5 +1,6 @@
 """A web page as a tree of blocks and links, tolerant of unclosed and stray tags."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -27,6 +28,9 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
+# Eight digits are already beyond every code point, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Element:
     """A block, a link or an unreadable part. Its `children` are elements and strings of text."""
@@ -46,7 +50,7 @@ def parse_page(html: str) -> list[Element]:
     element.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.found
 
@@ -85,6 +89,10 @@ class _TreeBuilder(HTMLParser):
         self._current.children.append(data)
         self._after_line_break &= data.isspace()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read '<![' as the start of a comment; the inherited method fails on most."""
+        return self.parse_bogus_comment(start, report)
+
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         element = Element(tag, attributes, self._current)
         self._current.children.append(element)

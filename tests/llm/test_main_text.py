@@ -34,6 +34,12 @@ def test_the_sample_pages_give_their_articles(spark, sample):
     assert "Exchange" not in planned(result) and planned(result).count("ArrowEvalPython") == 1
 
 
+def test_density_finds_the_sample_articles_without_their_tag(sample):
+    for page in sample_rows(sample, "pages"):
+        unmarked = page["html"].replace("article>", "div>")
+        assert main_text(unmarked) == main_text(page["html"])
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -74,6 +80,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "A & B\n\none two three four! <p> é\n\nfirst\n\nsecond\n\nrest"
 
 
+def test_marked_sections_and_overlong_references():
+    assert main_text("<p>a<![<>b<![unknown x]>c<![if old]>d<![endif]>") == "abcd"
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text("<div>" * 20_000 + STORY).split("\n\n") == PARAGRAPHS
     assert main_text(STORY * 3000).split("\n\n") == PARAGRAPHS * 3000
