@@ -72,6 +72,38 @@ def is_social_security_number(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+# How many characters an IBAN has in each country, by the public registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    """A known country's length keeps a following 'BIC' or 'EUR' from spoiling the checksum."""
+    known = (
+        f"(?:{countries.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    any_length = "....(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, any_length])})\b"
+
+
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 
@@ -100,7 +132,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.8,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         is_iban,
@@ -156,7 +188,11 @@ def find_personal_data(
     """
     passengers = Passengers(docs, ["text"])
     text = or_empty("text")
-    found = F.concat(*(_proposals(text, one, rank) for rank, one in enumerate(recognizers)))
+
+    def proposed(wide: Column) -> Column:
+        return F.concat(*(_proposals(text, wide, one, n) for n, one in enumerate(recognizers)))
+
+    found = let(_widened(text), proposed)
     spans = _one_per_extent(F.filter(found, lambda span: span["score"] >= min_score))
     if all(recognizer in RECOGNIZERS for recognizer in recognizers):
         spans = F.when(text.rlike(SCREEN), spans).otherwise(F.array())
@@ -166,19 +202,31 @@ def find_personal_data(
     return passengers.unpack(redacted, ["spans", "redacted_text"])
 
 
-def _proposals(text: Column, recognizer: Recognizer, rank: int) -> Column:
+def _widened(text: Column) -> Column:
+    """The text in UTF-32, which can be cut anywhere without a scan."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    # The decoder consumes one byte order mark.
+    return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
+
+
+def _proposals(text: Column, wide: Column, recognizer: Recognizer, rank: int) -> Column:
     """All matches of one recognizer as spans, with a null score where the check fails.
 
     Spark does not report where matches lie, so that is summed up from the lengths of the matches
-    and of the gaps between them. The gaps also supply the context.
+    and of the gaps between them.
     """
 
     def located(matches: Column, gaps: Column) -> Column:
         def span(end: Column, n: Column) -> Column:
-            reach = F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(gaps[n], reach), F.left(gaps[n + 1], reach))
+            start = end - F.length(matches[n])
+            before = _between(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            context = F.concat_ws(" ", before, _between(wide, end, end + CONTEXT_CHARS))
             return F.struct(
-                (end - F.length(matches[n])).alias("start"),
+                start.alias("start"),
                 end.alias("end"),
                 F.lit(rank).alias("rank"),
                 F.lit(recognizer.kind).alias("kind"),
@@ -220,20 +268,14 @@ def _redacted(text: Column, spans: Column) -> Column:
     """With starts and ends each in order, text shows only between an end and the next start."""
 
     def rebuilt(wide: Column, ends: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # UTF-32 can be cut anywhere without a scan. The decoder consumes one byte order mark.
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
-
         def up_to_placeholder(span: Column, n: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            shown = between(ends[n], span["start"])
+            shown = _between(wide, ends[n], span["start"])
             return F.when(span["start"] >= ends[n], F.concat(shown, placeholder))
 
-        tail = between(F.element_at(ends, -1), F.length(text))
+        tail = _between(wide, F.element_at(ends, -1), F.length(text))
         return F.concat_ws("", F.transform(spans, up_to_placeholder), tail)
 
     ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-    wide = F.encode(text, "UTF-32")
-    changed = let(wide, lambda wide: let(ends, lambda ends: rebuilt(wide, ends)))
+    changed = let(_widened(text), lambda wide: let(ends, lambda ends: rebuilt(wide, ends)))
     return F.when(F.size(spans) > 0, changed).otherwise(text)
