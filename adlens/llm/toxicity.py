@@ -17,39 +17,54 @@ from xxhash import xxh3_64_intdigest
 from adlens.llm.factorization import FactorizationMachine, Features, Training, fit
 from adlens.sources.scratch import Store, working_tables
 
-# A word of at least this many letters also counts under its stem, which joins its inflections.
-STEM_LETTERS = 5
+# A word also counts under its beginnings of these lengths, which join its inflections. Shorter ones
+# turn up by chance in any long text.
+SHORTEST_STEM, LONGEST_STEM = 4, 8
+
+# A term is considered once it has this share of the evidence that would rule out chance.
+LEAST_EVIDENCE = 0.4
 
 _WORD = re.compile(r"\w+")
+_LETTER_FACTORS = np.array([xxh3_64_intdigest(bytes([n])) for n in range(LONGEST_STEM)], np.uint64)
 
 
 def hashed_terms(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each distinct word and stem of the whole text, in lower case."""
-    words = set(_WORD.findall((text or "").lower()))
-    terms = words | {f"{word[:STEM_LETTERS]}-" for word in words if len(word) >= STEM_LETTERS}
-    hashes = map(xxh3_64_intdigest, map(str.encode, terms))
-    return np.sort(np.fromiter(hashes, np.uint64, len(terms)).view(np.int64))
+    """A 64-bit hash of each distinct word and stem of the whole text in lower case, ascending.
+
+    A stem's hash is a weighted sum of its letters, so one running sum hashes all stems of a word.
+    """
+    words = list(set(_WORD.findall((text or "").lower())))
+    whole = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    letters = np.array(words, f"U{LONGEST_STEM}").view(np.uint32).reshape(-1, LONGEST_STEM)
+    ends_stem = (letters > 0) & (np.arange(1, LONGEST_STEM + 1) >= SHORTEST_STEM)
+    stems = np.cumsum(letters * _LETTER_FACTORS, axis=1)[ends_stem]
+    terms = np.sort(np.concatenate([whole, stems]).view(np.int64))
+    return np.concatenate([terms[:1], terms[1:][terms[1:] != terms[:-1]]])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The hashed terms that the machine has parameters for, in ascending order.
 
-    A `telling` term differs between the classes by itself. It has the value 1, so that one insult
-    counts however long the text is. The other terms are there because they are common, and may
-    matter in pairs. Their value shrinks with the number of terms, or they would drown the rest.
+    A term's value in a text is its strength: 1 if it surely differs between the classes, so that
+    one insult counts however long the text is, and less if that may be chance. Terms of strength 0
+    are there because they are common, and may matter in pairs. Their value shrinks with the number
+    of terms in the text, or they would drown the rest.
     """
 
     terms: np.ndarray
-    telling: np.ndarray
+    strengths: np.ndarray
 
-    def features(self, text: str | None) -> Features:
+    def look_up(self, text: str | None) -> tuple[np.ndarray, int]:
+        """The positions of the text's known terms, and how many terms it has in all."""
         present = hashed_terms(text)
         places = np.searchsorted(self.terms, present)
         inside = places < len(self.terms)
         positions = places[inside][self.terms[places[inside]] == present[inside]]
-        values = np.where(self.telling[positions], 1, 1 / np.sqrt(max(len(present), 1)))
-        return positions.astype(np.int32), values.astype(np.float32)
+        return positions.astype(np.int32), len(present)
+
+    def features(self, positions: np.ndarray, n_terms: int) -> Features:
+        return positions, np.maximum(self.strengths[positions], max(n_terms, 1) ** -0.5)
 
 
 @dataclass(frozen=True)
@@ -57,6 +72,9 @@ class ToxicityModel:
     vocabulary: Vocabulary
     machine: FactorizationMachine
 
+    def probability(self, text: str | None) -> float:
+        return self.machine.probability(self.vocabulary.features(*self.vocabulary.look_up(text)))
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -87,19 +105,17 @@ def train_toxicity_model(
         )
         vocabulary = _vocabulary(examples, max_telling_terms, n_common_terms, store)
 
-        @F.arrow_udf("struct<positions: array<int>, values: array<float>>")
-        def features(texts: pa.Array) -> pa.Array:
-            columns = zip(*(vocabulary.features(text.as_py()) for text in texts))
-            return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["positions", "values"])
+        @F.arrow_udf("struct<positions: array<int>, n_terms: long>")
+        def known(texts: pa.Array) -> pa.Array:
+            columns = map(pa.array, zip(*(vocabulary.look_up(text.as_py()) for text in texts)))
+            return pa.StructArray.from_arrays(list(columns), ["positions", "n_terms"])
 
-        described = examples.select("doc_id", "toxic", features("text").alias("features"))
-        table = described.select("doc_id", "toxic", "features.*").toArrow()
+        described = examples.select("doc_id", "toxic", known("text").alias("known"))
+        table = described.select("doc_id", "toxic", "known.*").toArrow()
 
     order = np.argsort(table["doc_id"].to_numpy())
-    rows = [
-        (table["positions"][n].values.to_numpy(), table["values"][n].values.to_numpy())
-        for n in order
-    ]
+    positions, n_terms = table["positions"], table["n_terms"].to_pylist()
+    rows = [vocabulary.features(positions[n].values.to_numpy(), n_terms[n]) for n in order]
     machine = fit(rows, table["toxic"].to_numpy()[order], len(vocabulary.terms), training)
     return ToxicityModel(vocabulary, machine)
 
@@ -114,8 +130,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        features = (model.vocabulary.features(text.as_py()) for text in texts)
-        return pa.array(map(model.machine.probability, features), pa.float64())
+        return pa.array((model.probability(text.as_py()) for text in texts), pa.float64())
 
     scored = docs.withColumn("score", probability(F.make_valid_utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -131,7 +146,10 @@ def _sampled(labels: DataFrame, limit: int, seed: int, store: Store) -> DataFram
 
 
 def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store) -> Vocabulary:
-    """The most common terms, and those whose G-test only one term would pass by chance."""
+    """The most common terms, and those that tell the classes apart best by the G-test.
+
+    Full strength takes as much evidence as only one of all the terms would have by chance.
+    """
 
     @F.arrow_udf("array<long>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -151,14 +169,17 @@ def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store
         - _log_likelihood(F.lit(all_toxic), F.lit(all_docs))
     )
     needed = NormalDist().inv_cdf(0.5 / (counts.count() + 1)) ** 2
+    share = F.least(evidence / max(needed, 1.0), F.lit(1.0))
+    rated = counts.withColumn("strength", F.when(share >= LEAST_EVIDENCE, share**2).otherwise(0.0))
 
-    def top(candidates: DataFrame, merit: Column, limit: int) -> np.ndarray:
+    def top(candidates: DataFrame, merit: Column, limit: int) -> dict[int, float]:
         best = candidates.orderBy(merit.desc(), "term").limit(limit)
-        return np.array([row["term"] for row in best.collect()], np.int64)
+        return {row["term"]: row["strength"] for row in best.collect()}
 
-    telling = top(counts.where(evidence >= needed), evidence, n_telling)
-    chosen = np.union1d(telling, top(counts, n_docs, n_common))
-    return Vocabulary(chosen, np.isin(chosen, telling))
+    chosen = top(rated.where("strength > 0"), evidence, n_telling) | top(rated, n_docs, n_common)
+    ascending = sorted(chosen)
+    strengths = [chosen[term] for term in ascending]
+    return Vocabulary(np.array(ascending, np.int64), np.array(strengths, np.float32))
 
 
 def _log_likelihood(n_toxic: Column, n_docs: Column) -> Column:

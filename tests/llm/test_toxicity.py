@@ -53,6 +53,17 @@ def test_pairs_are_learnt_that_no_linear_weights_can_express(spark):
     assert accuracy(Training(n_factors=0)) < 0.8
 
 
+def test_unseen_inflections_of_short_and_long_insults_are_caught(spark):
+    chance = random.Random(3)
+    beginnings = ["grok", "snibbler", "snibbo", "grob"] * 150
+    endings = prose(3, len(beginnings))
+    words = map("".join, zip(beginnings, endings))
+    docs = numbered(spark, [" ".join([word, *chance.sample(FILLER, 9)]) for word in words])
+    model = train_toxicity_model(docs, labelled(spark, [(n, int(n % 4 < 2)) for n in range(400)]))
+    unseen = rows_of(score_toxicity(docs.where("doc_id >= 400"), model), "doc_id", "predicted")
+    assert sorted(unseen) == [(n, int(n % 4 < 2)) for n in range(400, 600)]
+
+
 def test_odd_rows_a_bounded_sample_and_an_insult_after_a_very_long_text(spark, monkeypatch):
     chance = random.Random(2)
     texts = [" ".join(chance.sample(FILLER, 9)) + " Grok!" * (n % 4 == 0) for n in range(400)]
