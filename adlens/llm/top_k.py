@@ -13,6 +13,9 @@ from adlens.operators.ranking import first_per_group
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
+# So many queries share one reading of the lists. A task holds the scores of no more at a time.
+_QUERIES_PER_PASS = 128
+
 
 def search_top_k(
     queries: DataFrame,
@@ -43,6 +46,7 @@ def search_top_k(
         raise ValueError("k must be at least 1")
     n_shards = max(1, ceil(corpus.count() / rows_per_shard))
     n_blocks = max(1, ceil(queries.count() / queries_per_block))
+    n_hits = k + 1 if exclude_own_id else k
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return _quantized(rows, scale).selectExpr(
@@ -56,16 +60,17 @@ def search_top_k(
         if not block.num_rows or not shard.num_rows:
             return _HITS.empty_table()
         lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard))
-        found = []
-        for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
-            ids, scores, _ = lists.top(query, k, query_id if exclude_own_id else None)
-            found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_HITS)
+        passes = np.array_split(_matrix(block), ceil(block.num_rows / _QUERIES_PER_PASS))
+        ids, scores, _ = map(np.concatenate, zip(*(lists.top(part, n_hits) for part in passes)))
+        query_ids = block["vec_id"].to_numpy().repeat(ids.shape[1])
+        return pa.table([query_ids, ids.ravel(), scores.ravel()], schema=_HITS)
 
     tile = ("width", "shard", "block")
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*tile)
     shards = dealt(corpus, "shard", n_shards, "block", n_blocks).groupBy(*tile)
     hits = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score long")
+    if exclude_own_id:
+        hits = hits.where("query_id != vec_id")
     best = first_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
 
@@ -74,66 +79,70 @@ class SortedLists:
     """A shard's integer vectors, and for each dimension a list of the rows in order of value."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
-        self._largest = np.abs(vectors.astype(float)).max(initial=0)
-
-    def top(
-        self, query: np.ndarray, k: int, excluded_id: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids and their scores, and how many rows had to be scored to be sure of them.
-
-        All lists are read in step, each from the end that helps the query, and every row met is
-        scored in full. No row that has not been met can beat the threshold: the score of the values
-        just reached in every list. The search stops once the kth best is above it; to equal it is
-        not enough, as a tied row with a smaller id might still come.
+        by_id = np.argsort(ids)
+        self._ids, self._vectors = ids[by_id], vectors[by_id]
+        self._ascending = np.argsort(self._vectors.T, axis=1).astype(np.int32)
+        self._largest = max(int(vectors.max(initial=1)), -int(vectors.min(initial=0)))
+
+    def top(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query the best ids, their scores, and how many rows were scored to be sure.
+
+        All lists are read in step, each from the ends that help some open query, and every row met
+        is scored in full for all open queries by one matrix product. No row that has not been met
+        can beat a query's threshold: its score of the values just reached in every list. A query
+        closes once its kth best outranks any row that could have that score, whatever its id.
+
+        A hit is held as one number, its merit, which orders by score and then by smaller id.
         """
-        n_rows, width = self._vectors.shape
-        rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
-        unmet = np.ones(n_rows, bool) if excluded_id is None else self._ids != excluded_id
-        if not query.any():
-            ids = np.sort(self._ids[unmet])[:k]
-            return ids, np.zeros_like(ids), 0
-        if np.abs(query.astype(float)).sum() * self._largest > _LONG.max / 2:
-            query = query.astype(object)
-
-        ids, scores = self._ids[:0], np.empty(0, np.int64)
-        depth, n_scored = 0, 0
-        while unmet.any():
+        n_rows = len(self._ids)
+        k = min(k, n_rows)
+        most_weight = int(np.abs(queries.astype(float)).sum(axis=1).max())
+        beyond_merits = 2 * (most_weight + 1) * self._largest * n_rows
+        queries = queries.astype(_exact_type(beyond_merits))
+
+        best = np.full((len(queries), k), -beyond_merits, queries.dtype)
+        n_scored = np.zeros(len(queries), np.int64)
+        still_open, unmet, depth = np.arange(len(queries)), np.ones(n_rows, bool), 0
+        while len(still_open) and unmet.any():
             start, depth = depth, min(n_rows, max(k, 2 * depth))
-            met = np.zeros(n_rows, bool)
-            met[self._ascending[rising, start:depth]] = True
-            met[self._ascending[falling, n_rows - depth : n_rows - start]] = True
-            rows = np.flatnonzero(met & unmet)
+            asking = queries[still_open]
+            rows = np.flatnonzero(self._met(asking, start, depth) & unmet)
             unmet[rows] = False
-            n_scored += len(rows)
-            ids, scores = _best(
-                np.concatenate([ids, self._ids[rows]]),
-                np.concatenate([scores, _products(self._vectors[rows], query)]),
-                k,
-            )
-            dimensions = np.arange(width)
-            reached = self._ascending[dimensions, np.where(query < 0, depth - 1, n_rows - depth)]
-            threshold = _products(self._vectors[reached, dimensions][None], query)[0]
-            if len(scores) == k and scores[-1] > threshold:
-                break
-        return ids, scores, n_scored
-
-
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products. A query of Python integers makes them exact beyond 64 bits, up to the cut."""
-    products = vectors @ query
-    if products.dtype == object:
-        products = products.clip(_LONG.min, _LONG.max).astype(np.int64)
-    return products
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        high = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[high], scores[high]
-    order = np.lexsort((ids, ~scores))[:k]
-    return ids[order], scores[order]
+            n_scored[still_open] += len(rows)
+            merits = _products(asking, self._vectors[rows]) * n_rows - rows
+            leading = np.partition(np.hstack([best[still_open], merits]), -k, axis=1)[:, -k:]
+            best[still_open] = leading
+            still_open = still_open[leading[:, 0] < self._thresholds(asking, depth) * n_rows]
+
+        best = -np.sort(-best, axis=1)
+        rows = (-best % n_rows).astype(np.int64)
+        return self._ids[rows], ((best + rows) // n_rows).astype(np.int64), n_scored
+
+    def _met(self, queries: np.ndarray, start: int, depth: int) -> np.ndarray:
+        """Which rows lie between two depths. Queries of zeros read no list, and meet all last."""
+        n_rows = len(self._ids)
+        met = np.full(n_rows, depth == n_rows)
+        met[self._ascending[(queries < 0).any(axis=0), start:depth]] = True
+        met[self._ascending[(queries > 0).any(axis=0), n_rows - depth : n_rows - start]] = True
+        return met
+
+    def _thresholds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        reached = np.take_along_axis(self._vectors, self._ascending.T[[depth - 1, -depth]], axis=0)
+        by_sign = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        return _products(by_sign, reached.ravel()[None])[:, 0]
+
+
+def _exact_type(largest: int) -> type:
+    """The type that multiplies matrices fastest among those that hold all integers this large."""
+    if largest < 2**53:
+        return np.float64
+    return np.int64 if largest < _LONG.max else object
+
+
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products, in the type of `queries`. Those beyond 64 bits are cut to fit."""
+    products = queries @ vectors.astype(queries.dtype).T
+    return products.clip(_LONG.min, _LONG.max) if products.dtype == object else products
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
