@@ -17,14 +17,17 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 # From texts to their stored ids, with nothing added, cut off or padded.
-Encode = Callable[[pa.Array], pa.Array]
+Encode = Callable[[pa.Array], pa.Array | pa.ChunkedArray]
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _LETTERS_THEN_PUNCTUATION = f"(?s)^(?P<run>[{_LATIN_LETTERS}]+)(?P<rest>[[:punct:]].*|)$"
 
-# Encoding takes about ten times the memory of its texts.
+# Encoding takes several times the memory of its texts.
 _BYTES_PER_STEP = 32 << 20
 
+# Within a step, only so many words and texts are spelled out at a time.
+_WORDS_PER_SLICE, _TEXTS_PER_SLICE = 8192, 128
+
 
 def tokenize(
     docs: DataFrame,
@@ -115,17 +118,35 @@ def word_encoder(tokenizer: Tokenizer) -> Encode:
             b"",
         )
 
-    def encode(texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        ids = _once_per_value(encode_words, words.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+    def encode(texts: pa.Array) -> pa.ChunkedArray:
+        coded, words = _coded_words(texts)
+        ids = encode_words(words)
+
+        def spelled_out(codes: pa.ListArray) -> pa.Array:
+            offsets = pc.subtract(codes.offsets, codes.offsets[0])
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(codes.flatten())), b"")
+
+        return _by_slices(spelled_out, coded, _TEXTS_PER_SLICE)
 
     return encode
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Each text as a list of positions among the distinct words, and those words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    return pa.ListArray.from_arrays(words.offsets, coded.indices), coded.dictionary
+
+
 def _once_per_value(encode: Encode, texts: pa.Array) -> pa.Array:
     coded = texts.dictionary_encode()
-    return encode(coded.dictionary).take(coded.indices)
+    ids = _by_slices(encode, coded.dictionary, _WORDS_PER_SLICE)
+    return ids.combine_chunks().take(coded.indices)
+
+
+def _by_slices(encode: Encode, values: pa.Array, size: int) -> pa.ChunkedArray:
+    slices = (values.slice(first, size) for first in range(0, len(values), size))
+    return pa.chunked_array(map(encode, slices), pa.binary())
 
 
 def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
