@@ -57,12 +57,16 @@ def both_platforms(spark: SparkSession, source: Source) -> DataFrame:
 def attach_names(ads: Ads, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
     """The Facebook rows with names in place of ids: one row for each pair of name entries.
 
-    Hot ids are counted in `key_source`, which by default is the Facebook rows themselves.
+    Hot ids are counted in `key_source`, which by default is the Facebook rows themselves. Both
+    kinds of id are counted as one column, so that the two joins share one scan of it.
     """
     key_source = ads.facebook if key_source is None else key_source
+    ids = key_source.select(F.explode(F.array("adset_id", "campaign_id")))
     named = ads.facebook.withColumn("origin", row_origin(ads.facebook))
     for key, names in (("adset_id", ads.adsets), ("campaign_id", ads.campaigns)):
-        named = lookup_join(named, names, [key], how, key_source=key_source, spread_by="origin")
+        named = lookup_join(
+            named, names, [key], how, key_source=ids.toDF(key), keys_per_fact=2, spread_by="origin"
+        )
     return named.drop("campaign_id", "adset_id", "origin")
 
 

@@ -27,6 +27,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     key_source: DataFrame | None = None,
+    keys_per_fact: int = 1,
     spread_by: str = "spark_partition_id()",
     expansion: int = 1,
 ) -> DataFrame:
@@ -39,15 +40,16 @@ def lookup_join(
     stateful streams.
 
     Hot keys are counted in `key_source` if given: a cheaper table with the same mix of keys, or
-    the history of a stream. Their facts are salted by the SQL integer `spread_by`. The default
-    splits even identical rows, but Spark moves no later filter past it; see `row_origin`. Both
-    affect only the balance of the work, never the result.
+    the history of a stream. It may stack the keys of several joins, `keys_per_fact` of them, which
+    then share one count. Hot keys' facts are salted by the SQL integer `spread_by`. The default
+    splits even identical rows, but Spark moves no later filter past it; see `row_origin`. All
+    three affect only the balance of the work, never the result.
     """
     if fits_broadcast(lookup, expansion):
         return join_on(facts, F.broadcast(lookup), keys, how, nulls_match)
     counted = facts if key_source is None else key_source
     # A stream cannot be counted, so without a history none of its keys is known to be hot.
-    hot = hot_keys(lookup.limit(0) if counted.isStreaming else counted, keys)
+    hot = hot_keys(lookup.limit(0) if counted.isStreaming else counted, keys, keys_per_fact)
     hot = F.broadcast(materialize(hot) if facts.isStreaming else hot)
     slices = f"greatest(_slices, {STREAM_SLICES if facts.isStreaming else 1})"
 
@@ -85,16 +87,17 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one slice of all rows, with the `_slices` that each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str], keys_per_fact: int = 1) -> DataFrame:
+    """The keys that hold more than one slice of all facts, with the `_slices` that each needs.
 
-    There are fewer such keys than slices however large `rows` is, so the result can be broadcast.
+    Each fact has `keys_per_fact` of the `rows`. Per slice there are fewer hot keys than that,
+    however large `rows` is, so the result can be broadcast.
     """
     conf = rows.sparkSession.conf
     partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     slices = SLICES_PER_PARTITION * int(partitions or conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    share = keys_per_fact * F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     needed = F.ceil(share * slices).cast("int").alias("_slices")
     return counts.select(*keys, needed).where("_slices > 1")
 

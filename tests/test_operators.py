@@ -48,6 +48,9 @@ def test_salted_join_equals_the_plain_one(large, facts, lookup, how, nulls_match
 def test_a_hot_key_is_joined_in_several_tasks(large, facts, lookup):
     slices = SLICES_PER_PARTITION * int(large.conf.get("spark.sql.shuffle.partitions"))
     assert dict(rows_of(hot_keys(facts, ["key"]))) == {"hot": slices / 2, None: slices / 4}
+    stacked = facts.selectExpr("explode(array(key, 'other')) AS key")
+    found = dict(rows_of(hot_keys(stacked, ["key"], keys_per_fact=2)))
+    assert found == {"hot": slices / 2, None: slices / 4, "other": slices}
     joined = lookup_join(facts, lookup, ["key"]).select("key", F.spark_partition_id())
     assert len({task for key, task in rows_of(joined) if key == "hot"}) > 2
 
