@@ -4,7 +4,7 @@ Beside a weight for each term the machine has one for each pair of terms, so it
 insult and the mention of a group are toxic together although each is harmless alone.
 """
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -12,34 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from adlens.llm.factorization import FactorizationMachine, Features, Training, fit
+from adlens.llm.terms import hashed_terms
 from adlens.sources.scratch import Store, working_tables
 
-# A word also counts under its beginnings of these lengths, which join its inflections. Shorter ones
-# turn up by chance in any long text.
-SHORTEST_STEM, LONGEST_STEM = 4, 8
-
 # A term is considered once it has this share of the evidence that would rule out chance.
 LEAST_EVIDENCE = 0.4
 
-_WORD = re.compile(r"\w+")
-_LETTER_FACTORS = np.array([xxh3_64_intdigest(bytes([n])) for n in range(LONGEST_STEM)], np.uint64)
-
-
-def hashed_terms(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each distinct word and stem of the whole text in lower case, ascending.
-
-    A stem's hash is a weighted sum of its letters, so one running sum hashes all stems of a word.
-    """
-    words = list(set(_WORD.findall((text or "").lower())))
-    whole = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
-    letters = np.array(words, f"U{LONGEST_STEM}").view(np.uint32).reshape(-1, LONGEST_STEM)
-    ends_stem = (letters > 0) & (np.arange(1, LONGEST_STEM + 1) >= SHORTEST_STEM)
-    stems = np.cumsum(letters * _LETTER_FACTORS, axis=1)[ends_stem]
-    terms = np.sort(np.concatenate([whole, stems]).view(np.int64))
-    return np.concatenate([terms[:1], terms[1:][terms[1:] != terms[:-1]]])
+# A task adds up the terms of so many texts before it hands them to Spark.
+_TEXTS_PER_COUNT = 1024
 
 
 @dataclass(frozen=True)
@@ -150,15 +132,11 @@ def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store
 
     Full strength takes as much evidence as only one of all the terms would have by chance.
     """
-
-    @F.arrow_udf("array<long>")
-    def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([hashed_terms(text.as_py()) for text in texts], pa.list_(pa.int64()))
-
     counts = store(
-        examples.select("toxic", F.explode_outer(terms("text")).alias("term"))
+        examples.select("toxic", "text")
+        .mapInArrow(_term_counts, "term long, n_docs long, n_toxic long")
         .groupBy("term")
-        .agg(F.count("term").alias("n_docs"), F.sum("toxic").alias("n_toxic"))
+        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
         .where("n_docs > 1")
     )
     all_docs, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
@@ -182,6 +160,19 @@ def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store
     return Vocabulary(np.array(ascending, np.int64), np.array(strengths, np.float32))
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of the examples, in how many texts and how many toxic ones a term occurs."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _TEXTS_PER_COUNT):
+            part = batch.slice(first, _TEXTS_PER_COUNT)
+            per_text = [hashed_terms(text.as_py()) for text in part["text"]]
+            found = np.concatenate(per_text)
+            in_toxic = (part["toxic"].to_numpy() == 1).repeat(list(map(len, per_text)))
+            terms, n_docs = np.unique(found, return_counts=True)
+            n_toxic = np.bincount(np.searchsorted(terms, found[in_toxic]), minlength=len(terms))
+            yield pa.record_batch({"term": terms, "n_docs": n_docs, "n_toxic": n_toxic})
+
+
 def _log_likelihood(n_toxic: Column, n_docs: Column) -> Column:
     """Of `n_toxic` among `n_docs` documents, at the rate that fits them best."""
 

@@ -82,6 +82,12 @@ def test_odd_rows_a_bounded_sample_and_an_insult_after_a_very_long_text(spark, m
     assert scores[0] == scores[1] > 0 and scores[4] == scores[5] <= 1
 
 
+def test_labelled_texts_without_any_word_teach_only_the_share_of_toxic_ones(spark):
+    docs = numbered(spark, [None, "", "?!"])
+    model = train_toxicity_model(docs, labelled(spark, [(0, 1), (1, 1), (2, 0)]))
+    assert rows_of(score_toxicity(docs, model), "score") == [(pytest.approx(5 / 9),)] * 3
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(numbered(spark, []), labelled(spark, []))
     assert score_toxicity(numbered(spark, []), model).collect() == []
