@@ -84,7 +84,7 @@ def find_near_duplicates(
             for proposed in (index.likely_candidates, index.all_candidates):
                 pairs = store(proposed(components))
                 if pairs.isEmpty():
-                    break
+                    continue
                 links = links.union(store(verified(pairs)))
                 components = connected_components(links)
         return materialize(_labelled(signed, nodes, components, store))

@@ -79,6 +79,17 @@ def test_crowded_buckets_lose_no_link_and_need_few_comparisons(spark, n_compared
     assert len(n_compared) > 1 and sum(n_compared) < 2 * len(texts)
 
 
+def test_the_only_remaining_link_is_found_in_another_slice(spark, monkeypatch):
+    monkeypatch.setattr(split_buckets, "NODES_PER_SLICE", 2)
+    passage = sentence(1, 104)
+    texts = [f"{passage} {sentence(2, 4)} {own}" for own in prose(3, 60)]
+    # The last text is similar only to the one before it, which is not the hub of their group.
+    texts += [f"{passage} {sentence(4, 2)}", f"{passage} {sentence(5, 22)}"]
+    expected = by_comparing_all_pairs(dict(enumerate(texts)), 5)
+    assert [n for n, _, _, kept in expected if kept] == [0]
+    assert sorted(rows_of(find_near_duplicates(numbered(spark, texts)), *RESULT)) == expected
+
+
 def test_short_odd_and_very_long_texts_and_the_exact_threshold(spark):
     words, long_words = prose(1, 104), prose(2, 100_000)
     texts = [None, None, "", " \n", "a b", "A\tB ", "b a", "a b c", "É", "é", "a\xa0b"]
