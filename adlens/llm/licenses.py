@@ -4,7 +4,7 @@ Only built-in Spark functions are used, and nothing is shuffled.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,10 @@ MAX_TEMPLATE_CHARS = 2_000_000
 # What separates sentences, lines and paragraphs. A line of comment marks ends a paragraph too.
 _PASSAGE_BREAKS = (r"[.!?]\s", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
 
+# A run covers the words from `start` on. Matches sort with the closest and then the shortest first.
+_RUNS = "array<struct<start: int, bigrams: array<string>>>"
+_MATCHES = "array<struct<negated_dice: double, length: int, start: int, license: string>>"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -35,6 +39,10 @@ def scan_licenses(
     template if 2 * shared / (sum of both sizes) is at least `min_dice`. Ties go to the licence
     whose name sorts first.
 
+    Every run of consecutive sentences, lines or paragraphs is compared in the same way. Runs are
+    taken from the closest down, and one that overlaps a run already taken is left out, so that a
+    part of one licence does not pass for a related licence.
+
     A null or empty text states none. Texts of any length are read whole. Rows are judged one by
     one, so repeated rows get equal results and no other column matters. An input column named
     `licenses` is replaced. No rows give no rows.
@@ -78,6 +86,14 @@ def scan_licenses(
         return F.array_min(F.transform(F.filter(candidates, of_like_size), compared))
 
     def stated(candidates: Column) -> Column:
+        def matching_runs(largest: Column) -> Column:
+            return _matching_runs(
+                text,
+                fits=lambda bigrams: large_enough(largest, F.size(bigrams)),
+                closest=lambda bigrams: closest(bigrams, candidates),
+                min_dice=min_dice,
+            )
+
         passages = F.concat(F.array(text), *(F.split(text, cut) for cut in _PASSAGE_BREAKS))
         matches = F.transform(
             F.array_distinct(passages),
@@ -86,7 +102,9 @@ def scan_licenses(
             ),
         )
         close = F.filter(matches, lambda match: -match["negated_dice"] >= min_dice)
-        best = let(F.sort_array(close), _best_per_license)
+        sizes = F.transform(candidates, lambda template: F.size(template["bigrams"]))
+        runs = _without_overlaps(let(F.array_max(sizes), matching_runs))
+        best = let(F.sort_array(F.concat(close, runs)), _best_per_license)
         return F.when(F.size(candidates) > 0, best).otherwise(F.array())
 
     passengers = Passengers(docs, ["text"])
@@ -98,13 +116,101 @@ def scan_licenses(
     return passengers.unpack(scanned, ["licenses"])
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _paired(words: Column) -> Column:
+    seconds = F.sequence(F.lit(1), F.size(words) - 1)
+    pairs = F.transform(seconds, lambda n: F.concat(words[n - 1], F.lit(" "), words[n]))
+    return F.when(F.size(words) > 1, pairs).otherwise(F.array())
+
+
 def _bigrams(text: Column) -> Column:
-    def paired(words: Column) -> Column:
-        seconds = F.sequence(F.lit(1), F.size(words) - 1)
-        pairs = F.transform(seconds, lambda n: F.concat(words[n - 1], F.lit(" "), words[n]))
-        return F.when(F.size(words) > 1, pairs).otherwise(F.array())
+    return let(_words(text), _paired)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _matching_runs(
+    text: Column,
+    fits: Callable[[Column], Column],
+    closest: Callable[[Column], Column],
+    min_dice: float,
+) -> Column:
+    """The matches among the runs from any break of the text to any later one, in one pass.
+
+    A run stays open while its set of bigrams `fits` a template's size bound. Of open runs with
+    equal sets the shortest stands for all, so their number is bounded even if the text repeats.
+    """
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), paired)
+    def open_runs(state: Column, words: Column, own: Column) -> Column:
+        added = F.array_append(own, F.concat(state["last_word"], F.lit(" "), words[0]))
+        longer = F.transform(
+            state["runs"],
+            lambda run: _record(start=run["start"], bigrams=F.array_union(run["bigrams"], added)),
+        )
+        return let(F.array_prepend(longer, _record(start=state["end"], bigrams=own)), still_open)
+
+    def still_open(runs: Column) -> Column:
+        # Each set contains the one before it, so equal sizes mean equal sets.
+        def is_new(run: Column, n: Column) -> Column:
+            return (n == 0) | (F.size(run["bigrams"]) > F.size(F.get(runs, n - 1)["bigrams"]))
+
+        return F.filter(runs, lambda run, n: fits(run["bigrams"]) & is_new(run, n))
+
+    def step(state: Column, words: Column) -> Column:
+        end, found = state["end"] + F.size(words), state["matches"]
+
+        def located(run: Column) -> Column:
+            return let(
+                closest(run["bigrams"]),
+                lambda match: _record(
+                    negated_dice=match["negated_dice"],
+                    length=end - run["start"],
+                    start=run["start"],
+                    license=match["license"],
+                ),
+            )
+
+        def with_found(new: Column) -> Column:
+            return F.when(F.size(new) > 0, F.concat(found, new)).otherwise(found)
+
+        def advanced(runs: Column) -> Column:
+            new = F.filter(F.transform(runs, located), lambda one: -one["negated_dice"] >= min_dice)
+            last_word = F.element_at(words, -1)
+            return _record(end=end, last_word=last_word, runs=runs, matches=let(new, with_found))
+
+        runs = let(F.array_distinct(_paired(words)), lambda own: open_runs(state, words, own))
+        return let(runs, advanced)
+
+    pieces = F.transform(F.split(text, "|".join(_PASSAGE_BREAKS)), _words)
+    nothing = _record(
+        end=F.lit(0),
+        last_word=F.lit(""),
+        runs=F.array().cast(_RUNS),
+        matches=F.array().cast(_MATCHES),
+    )
+    worded = F.filter(pieces, lambda words: F.size(words) > 0)
+    return F.aggregate(worded, nothing, step, lambda state: state["matches"])
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """(`negated_dice`, `license`) of each match that shares no word with one taken before it."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            ends = (one["start"] + one["length"] for one in (match, other))
+            return F.greatest(match["start"], other["start"]) < F.least(*ends)
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.array_append(taken, match))
+
+    return F.transform(
+        F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES), take),
+        lambda match: _record(negated_dice=match["negated_dice"], license=match["license"]),
+    )
 
 
 def _best_per_license(ordered: Column) -> Column:

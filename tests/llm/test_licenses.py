@@ -1,5 +1,7 @@
 import random
 import re
+from collections.abc import Iterator
+from itertools import accumulate, chain, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,14 +18,38 @@ def bigrams(text: str) -> set:
     return set(zip(words, words[1:]))
 
 
+def runs_of(text: str) -> Iterator[tuple[range, set]]:
+    """The word positions and bigrams of every run from one break of the text to a later one."""
+    pieces = [re.findall(r"[^\W_]+", piece.lower()) for piece in re.split(r"[.!?]\s|\n", text)]
+    pairs = list(pairwise(chain(*pieces)))
+    for start, end in combinations(sorted({0, *accumulate(map(len, pieces))}), 2):
+        yield range(start, end), set(pairs[start : end - 1])
+
+
 def compared_with_every_template(text: str, min_dice: float) -> list[tuple]:
     wordings = [(name, bigrams(one)) for name, texts in TEMPLATES.items() for one in texts]
-    cuts = (r"[.!?]\s", r"\n", r"\n[^\w\n]*\n")
-    best = {}
-    for passage in map(bigrams, {text, *(part for cut in cuts for part in re.split(cut, text))}):
-        negated, name = min(
+    known = set().union(*(one for _, one in wordings))
+
+    def closest(passage: set) -> tuple[float, str]:
+        return min(
             (-2 * len(passage & one) / (len(passage) + len(one)), name) for name, one in wordings
         )
+
+    cuts = (r"[.!?]\s", r"\n", r"\n[^\w\n]*\n")
+    passages = {text, *(part for cut in cuts for part in re.split(cut, text))}
+    matches = [closest(bigrams(passage)) for passage in passages]
+    runs = [
+        (*closest(run), places)
+        for places, run in runs_of(text)
+        if 2 * len(run & known) >= min_dice * len(run)
+    ]
+    taken = set()
+    for negated, name, places in sorted(runs, key=lambda run: (run[0], len(run[2]))):
+        if taken.isdisjoint(places):
+            taken.update(places)
+            matches.append((negated, name))
+    best = {}
+    for negated, name in matches:
         if -negated >= min_dice:
             best[name] = max(best.get(name, 0), -negated)
     return sorted(best.items(), key=lambda item: (-item[1], item[0]))
@@ -68,6 +94,24 @@ def test_a_commented_header_and_a_notice_at_the_end_of_a_very_long_text(spark):
     assert scanned(spark, texts) == [[("MIT", 1.0)], [("CC-BY-SA-4.0", 1.0)]]
 
 
+def test_licences_of_several_paragraphs_or_lines_inside_a_long_text(spark):
+    two, three = (
+        re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", TEMPLATES[f"BSD-{n}-Clause"][-1])
+        for n in (2, 3)
+    )
+    # The first lines of this notice are as close to version 2 as to version 3.
+    narrow = "\n".join(TEMPLATES["GPL-3.0"][-1].split())
+    essay, refrain = sentence(1, 500), "and so on\n" * 5000
+    texts = [
+        f"{two}\n\n{essay}",
+        f"{essay}\n{three} {essay}",
+        f"{refrain}{two}\n\n{three}\n\n{essay}",
+        f"{essay}\n{narrow}\n{essay}",
+    ]
+    names = [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-2-Clause", "BSD-3-Clause"], ["GPL-3.0"]]
+    assert scanned(spark, texts) == [[(name, 1.0) for name in stated] for stated in names]
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     templates = {"b": ["free for all"], "a": ["Free, for all!"], "wordless": ["", "one"]}
     texts = [None, "", "one", "free for all", "free for all"]
