@@ -36,21 +36,37 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probability(self, features: Features) -> float:
+        """All pairs in linear time: half of the square of the sum less the sum of the squares."""
         positions, values = features
-        own = FactorizationMachine(self.bias, self.weights[positions], self.factors[positions])
-        return float(own._probabilities(values[None])[0])
+        factors = self.factors.take(positions, axis=0)
+        pairs = ((values @ factors) ** 2 - values**2 @ factors**2).sum()
+        return float(_logistic(self.bias + values @ self.weights.take(positions) + pairs / 2)[0])
+
+    def _gradients(
+        self, batch: Features, owners: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """`batch` holds the features of all examples end to end, and `owners` whose each one is."""
+        positions, values = batch
+
+        def per_example(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, amounts, len(labels))
+
+        def per_feature(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(positions, amounts, len(self.weights)).astype(np.float32)
+
+        sums = np.array([per_example(values * one.take(positions)) for one in self.factors.T])
+        squares = np.einsum("ij,ij->i", self.factors, self.factors).take(positions)
+        alone = per_example(values * (self.weights.take(positions) - values * squares / 2))
+        errors = (_logistic(self.bias + alone + (sums**2).sum(axis=0) / 2) - labels) / len(labels)
+        pulls = errors.take(owners) * values
+        pulled = np.array([per_feature(pulls * one.take(owners)) for one in sums], np.float32)
+        by_factor = pulled.T.reshape(self.factors.shape)
+        by_factor = by_factor - self.factors * per_feature(pulls * values)[:, None]
+        return errors.sum(keepdims=True), per_feature(pulls), by_factor
 
-    def _probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """All pairs in linear time: half of the square of the sum less the sum of the squares."""
-        pairs = ((rows @ self.factors) ** 2).sum(axis=1) - rows**2 @ (self.factors**2).sum(axis=1)
-        logits = self.bias + rows @ self.weights + pairs / 2
-        return np.exp(-np.logaddexp(0, -logits.astype(float)))
 
-    def _gradients(self, rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = ((self._probabilities(rows) - labels) / len(rows)).astype(np.float32)
-        pulled = rows.T @ (errors[:, None] * (rows @ self.factors))
-        by_factor = pulled - self.factors * (errors @ rows**2)[:, None]
-        return errors.sum(keepdims=True), errors @ rows, by_factor
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits.astype(float)))
 
 
 def fit(
@@ -68,13 +84,13 @@ def fit(
     decays = (0.0, training.weight_decay, training.factor_decay)
     squares = [np.full_like(parameter, 1e-4) for parameter in parameters]
 
-    for _ in range(training.n_steps if n_features and len(labels) else 0):
+    for _ in range(training.n_steps if any(len(values) for _, values in examples) else 0):
         picked = chance.integers(len(labels), size=training.batch_size)
-        rows = np.zeros((len(picked), n_features), np.float32)
-        for row, n in zip(rows, picked):
-            positions, values = examples[n]
-            row[positions] = values * (chance.random(len(values)) >= training.dropout)
-        gradients = machine._gradients(rows, labels[picked])
+        positions, values = zip(*(examples[n] for n in picked))
+        owners = np.arange(len(picked)).repeat(list(map(len, values)))
+        shown = np.flatnonzero(chance.random(len(owners)) >= training.dropout)
+        batch = np.concatenate(positions, dtype=np.intp)[shown], np.concatenate(values)[shown]
+        gradients = machine._gradients(batch, owners[shown], labels[picked])
         for parameter, gradient, decay, square in zip(parameters, gradients, decays, squares):
             gradient += decay * parameter
             square += gradient**2

@@ -26,27 +26,46 @@ _TEXTS_PER_COUNT = 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashed terms that the machine has parameters for, in ascending order.
+    """The hashed `terms` that have parameters of their own, in ascending order.
+
+    Every other term falls into one of `n_buckets`, which follow them and have weights and factors
+    too, so no term is left out.
 
     A term's value in a text is its strength: 1 if it surely differs between the classes, so that
-    one insult counts however long the text is, and less if that may be chance. Terms of strength 0
-    are there because they are common, and may matter in pairs. Their value shrinks with the number
-    of terms in the text, or they would drown the rest.
+    one insult counts however long the text is, and less if that may be chance. Common terms and
+    buckets have strength 0, but may matter in pairs. Their value shrinks with the number of terms
+    in the text, or they would drown the rest.
     """
 
     terms: np.ndarray
     strengths: np.ndarray
+    n_buckets: int
+
+    @property
+    def n_features(self) -> int:
+        return len(self.terms) + self.n_buckets
+
+    @property
+    def position_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_features)
 
     def look_up(self, text: str | None) -> tuple[np.ndarray, int]:
-        """The positions of the text's known terms, and how many terms it has in all."""
+        """The distinct positions of the text's terms, ascending, and how many terms it has."""
         present = hashed_terms(text)
         places = np.searchsorted(self.terms, present)
-        inside = places < len(self.terms)
-        positions = places[inside][self.terms[places[inside]] == present[inside]]
-        return positions.astype(np.int32), len(present)
+        own = places < len(self.terms)
+        own[own] = self.terms[places[own]] == present[own]
+        # The high bits of a polynomial hash are the well mixed ones.
+        buckets = len(self.terms) + (present >> 32) % self.n_buckets
+        positions = np.sort(np.where(own, places, buckets))
+        distinct = np.concatenate([positions[:1], positions[1:][positions[1:] != positions[:-1]]])
+        return distinct.astype(self.position_type), len(present)
 
     def features(self, positions: np.ndarray, n_terms: int) -> Features:
-        return positions, np.maximum(self.strengths[positions], max(n_terms, 1) ** -0.5)
+        strengths = np.zeros(len(positions), np.float32)
+        own = positions < len(self.terms)
+        strengths[own] = self.strengths[positions[own]]
+        return positions, np.maximum(strengths, max(n_terms, 1) ** -0.5)
 
 
 @dataclass(frozen=True)
@@ -65,18 +84,22 @@ def train_toxicity_model(
     max_examples: int = 50_000,
     max_telling_terms: int = 4096,
     n_common_terms: int = 512,
+    n_buckets: int = 2**15,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the texts (`doc_id`, `text`) that have `labels` (`doc_id`, `toxic` as 0 or 1).
 
     The model is fitted on a random sample of at most `max_examples` labelled documents, which is
     fixed by the seed. Spark counts their terms and picks the vocabulary; only the sample's features
-    over that vocabulary are collected.
+    are collected. Up to `max_telling_terms` that tell the classes apart alone and the
+    `n_common_terms` most common get parameters of their own, and all others share `n_buckets`.
 
     Labels with a null id or value are ignored. An id that is labelled both ways is toxic, and of
     its texts the one that sorts last counts. A null text is an empty one. Without any labels the
     model scores every text 1/3.
     """
+    if n_buckets < 1:
+        raise ValueError("n_buckets must be at least 1")
     with working_tables(docs.sparkSession) as store:
         sample = _sampled(labels, max_examples, training.seed, store)
         examples = store(
@@ -85,11 +108,12 @@ def train_toxicity_model(
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
         )
-        vocabulary = _vocabulary(examples, max_telling_terms, n_common_terms, store)
+        vocabulary = _vocabulary(examples, max_telling_terms, n_common_terms, n_buckets, store)
 
-        @F.arrow_udf("struct<positions: array<int>, n_terms: long>")
+        @F.arrow_udf("struct<positions: binary, n_terms: long>")
         def known(texts: pa.Array) -> pa.Array:
-            columns = map(pa.array, zip(*(vocabulary.look_up(text.as_py()) for text in texts)))
+            found = (vocabulary.look_up(text.as_py()) for text in texts)
+            columns = map(pa.array, zip(*((places.tobytes(), count) for places, count in found)))
             return pa.StructArray.from_arrays(list(columns), ["positions", "n_terms"])
 
         described = examples.select("doc_id", "toxic", known("text").alias("known"))
@@ -97,15 +121,16 @@ def train_toxicity_model(
 
     order = np.argsort(table["doc_id"].to_numpy())
     positions, n_terms = table["positions"], table["n_terms"].to_pylist()
-    rows = [vocabulary.features(positions[n].values.to_numpy(), n_terms[n]) for n in order]
-    machine = fit(rows, table["toxic"].to_numpy()[order], len(vocabulary.terms), training)
+    unpacked = [np.frombuffer(one.as_buffer(), vocabulary.position_type) for one in positions]
+    rows = [vocabulary.features(unpacked[n], n_terms[n]) for n in order]
+    machine = fit(rows, table["toxic"].to_numpy()[order], vocabulary.n_features, training)
     return ToxicityModel(vocabulary, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the probability that each `text` is toxic as `score`, and `predicted`: 1 from 0.5 up.
 
-    A null or empty text gets the score of a text without known terms. Texts of any length are read
+    A null or empty text gets the score of a text without any terms. Texts of any length are read
     whole. Nothing but the text enters a score and nothing is shuffled, so repeated rows get equal
     results. Input columns named like the two new ones are replaced. No rows give no rows.
     """
@@ -127,7 +152,9 @@ def _sampled(labels: DataFrame, limit: int, seed: int, store: Store) -> DataFram
     return store(thinned.orderBy(lot, "doc_id").limit(limit))
 
 
-def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store) -> Vocabulary:
+def _vocabulary(
+    examples: DataFrame, n_telling: int, n_common: int, n_buckets: int, store: Store
+) -> Vocabulary:
     """The most common terms, and those that tell the classes apart best by the G-test.
 
     Full strength takes as much evidence as only one of all the terms would have by chance.
@@ -157,7 +184,7 @@ def _vocabulary(examples: DataFrame, n_telling: int, n_common: int, store: Store
     chosen = top(rated.where("strength > 0"), evidence, n_telling) | top(rated, n_docs, n_common)
     ascending = sorted(chosen)
     strengths = [chosen[term] for term in ascending]
-    return Vocabulary(np.array(ascending, np.int64), np.array(strengths, np.float32))
+    return Vocabulary(np.array(ascending, np.int64), np.array(strengths, np.float32), n_buckets)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

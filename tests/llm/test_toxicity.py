@@ -53,6 +53,20 @@ def test_pairs_are_learnt_that_no_linear_weights_can_express(spark):
     assert accuracy(Training(n_factors=0)) < 0.8
 
 
+def test_pairs_are_learnt_of_terms_that_are_neither_telling_nor_common(spark):
+    chance = random.Random(4)
+    groups, common, rare = prose(4, 8), prose(5, 110), prose(6, 3000)
+    # Each group is toxic beside one of the two insults, and so in half of its texts.
+    cases = [(n % 2, n // 2 % len(groups)) for n in range(4800)]
+    toxic = [int(insult == group % 2) for insult, group in cases]
+    fillers = [" ".join(chance.sample(common, 20) + chance.sample(rare, 3)) for _ in cases]
+    pairs = [f"{('grok', 'snib')[insult]} {groups[group]}" for insult, group in cases]
+    docs = numbered(spark, list(map(" ".join, zip(pairs, fillers))))
+    model = train_toxicity_model(docs, labelled(spark, list(enumerate(toxic[:4000]))))
+    unseen = rows_of(score_toxicity(docs.where("doc_id >= 4000"), model), "doc_id", "predicted")
+    assert sum(toxic[n] == predicted for n, predicted in unseen) / len(unseen) > 0.9
+
+
 def test_unseen_inflections_of_short_and_long_insults_are_caught(spark):
     chance = random.Random(3)
     beginnings = ["grok", "snibbler", "snibbo", "grob"] * 150
