@@ -12,16 +12,16 @@ written tables, so that adaptive execution can split that key over tasks.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from adlens.llm.shingles import TensoredBands, are_similar, shingle_hashes, shingle_set
-from adlens.llm.split_buckets import PrefixIndex
+from adlens.llm.groups import as_fraction, confirmed, labelled
+from adlens.llm.shingles import TensoredBands, shingle_hashes
+from adlens.llm.split_buckets import prefix_join
 from adlens.llm.tables import Passengers, document_key
 from adlens.operators.components import connected_components
 from adlens.sources.scratch import Store, materialize, working_tables
@@ -49,9 +49,7 @@ def find_near_duplicates(
     repeated rows get equal results, and a row with a null id is kept only if its group has no id.
     Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    threshold = Fraction(min_similarity).limit_denominator(10_000)
+    threshold = as_fraction(min_similarity)
     bands = bands or TensoredBands()
     keyed = docs.select(document_key("text"), F.col("text").cast("binary"))
 
@@ -72,33 +70,30 @@ def find_near_duplicates(
         texts = store(
             keyed.dropDuplicates(["key"]).join(wanted.hint("shuffle_hash"), "key").drop("key")
         )
-        verified = partial(_verified, texts=texts, width=shingle_words, threshold=threshold)
+        confirm = partial(confirmed, texts=texts, width=shingle_words, threshold=threshold)
 
         hub_pairs = store(_hub_pairs(suspects, store))
-        links = store(verified(hub_pairs))
-        components = connected_components(links)
+        components = connected_components(store(confirm(hub_pairs)))
         unsettled = store(_in_split_buckets(suspects, hub_pairs, components, store))
         if not unsettled.isEmpty():
-            members = texts.join(unsettled.hint("shuffle_hash"), "node")
-            index = PrefixIndex(members, shingle_words, threshold, store)
-            for proposed in (index.likely_candidates, index.all_candidates):
-                pairs = store(proposed(components))
-                if pairs.isEmpty():
-                    continue
-                links = links.union(store(verified(pairs)))
-                components = connected_components(links)
-        return materialize(_labelled(signed, nodes, components, store))
+            join = prefix_join(texts, unsettled, shingle_words, threshold, store)
+            components = join.components(confirm, known=components)
+        return materialize(labelled(signed, nodes, components, store))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns.
 
-    Of rows that are equal in id and text only one stays.
+    Of rows that are equal in id and text only one stays: that whose other columns, written as JSON
+    with their nulls, sort first.
     """
     passengers = Passengers(docs, ["doc_id", "text"])
     kept = find_near_duplicates(docs, **options).where("kept").select("key").distinct()
-    distinct = passengers.packed.select("*", document_key("text")).dropDuplicates(["key"])
-    return passengers.unpack(distinct.join(kept.hint("shuffle_hash"), "key"))
+    others = F.to_json("passengers", {"ignoreNullFields": "false", "timeZone": "UTC"})
+    distinct = passengers.packed.groupBy(document_key("text")).agg(
+        F.min_by(F.struct("doc_id", "text", "passengers"), others).alias("row")
+    )
+    return passengers.unpack(distinct.join(kept.hint("shuffle_hash"), "key").select("row.*"))
 
 
 def _signatures(keyed: DataFrame, width: int, bands: TensoredBands) -> DataFrame:
@@ -182,42 +177,3 @@ def _in_split_buckets(
         .select("bucket")
     )
     return members.join(split, "bucket", "left_semi").select("node", "component").distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The pairs (`a`, `b`) whose full sets of shingles, as words and not as hashes, are similar."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The pairs arrive in order of `b`, so a hub's set is built once for all of its partners.
-        shingled = lru_cache(maxsize=2)(partial(shingle_set, width=width))
-        for batch in batches:
-            similar = [
-                are_similar(shingled(b.as_py()), shingled(a.as_py()), threshold)
-                for a, b in zip(batch["a_text"], batch["b_text"])
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    for side in "ab":
-        text = texts.selectExpr(f"node AS {side}", f"text AS {side}_text")
-        pairs = pairs.join(text.hint("merge"), side)
-    return pairs.mapInArrow(verify, "a long, b long")
-
-
-def _labelled(
-    signed: DataFrame, nodes: DataFrame, components: DataFrame, store: Store
-) -> DataFrame:
-    """Name each component by its smallest id, and hand that name to all rows of its nodes."""
-    grouped = store(
-        nodes.join(components, "node", "left").selectExpr(
-            "digest", "id", "coalesce(component, node) AS component"
-        )
-    )
-    names = store(grouped.groupBy("component").agg(F.min("id").alias("component_id")))
-    named = grouped.join(names, "component").select("digest", "component_id")
-    return signed.join(named, "digest", "left").selectExpr(
-        "key.doc_id",
-        "size AS n_shingles",
-        "coalesce(component_id, key.doc_id) AS component_id",
-        "coalesce(component_id, key.doc_id) <=> key.doc_id AS kept",
-        "key",
-    )

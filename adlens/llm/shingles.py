@@ -8,8 +8,11 @@ from fractions import Fraction
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-# The size of a parity sketch, in 64-bit words.
-PARITY_WORDS = 32
+# A parity sketch is this wide, so that unrelated texts agree in no segment however many there are.
+SKETCH_BITS = 2**56
+
+# To be compared, it is folded to between this many bits a shingle and twice as many.
+_FOLDED_BITS_PER_SHINGLE = 8
 
 _ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF_WIDTH = np.uint64(32)
@@ -27,6 +30,18 @@ def are_similar(one: set, other: set, threshold: Fraction) -> bool:
     return shared * threshold.denominator >= (len(one) + len(other) - shared) * threshold.numerator
 
 
+def most_unshared[Sizes](total_size: Sizes, threshold: Fraction) -> Sizes:
+    """In how many shingles two similar sets can differ, given the sum of their sizes."""
+    over, under = threshold.numerator, threshold.denominator
+    return total_size * (under - over) // (under + over)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Scatters unsigned 64-bit numbers, keeping distinct ones distinct."""
+    numbers = numbers * _ODD_MIXER
+    return numbers ^ (numbers >> _HALF_WIDTH)
+
+
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     """One 64-bit hash for each member of `shingle_set`, in ascending order."""
     words = (text or b"").lower().split()
@@ -36,18 +51,33 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     width = min(width, len(words))
     shingles = np.zeros(len(words) - width + 1, np.uint64)
     for n in range(width):
-        shingles ^= hashed[n : n + len(shingles)]
-        shingles *= _ODD_MIXER
-        shingles ^= shingles >> _HALF_WIDTH
+        shingles = mixed(shingles ^ hashed[n : n + len(shingles)])
     shingles.sort()
     return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
+def set_bits(hashes: np.ndarray) -> np.ndarray:
+    """The parity sketch of ascending `hashes`, as the ascending positions of its ones.
+
+    Each shingle flips one bit, so sets differ in no fewer shingles than their sketches do in bits.
+    """
+    flipped = hashes // np.uint64(2**64 // SKETCH_BITS)
+    if (flipped[1:] != flipped[:-1]).all():
+        return flipped
+    positions, n_flips = np.unique(flipped, return_counts=True)
+    return positions[n_flips % 2 == 1]
+
+
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """Each shingle flips one bit, so sets differ in no fewer shingles than their sketches do."""
-    n_bits = 64 * PARITY_WORDS
-    flips = np.bincount((hashes % np.uint64(n_bits)).astype(np.intp), minlength=n_bits)
-    return np.packbits(flips % 2 == 1).view(np.int64)
+    """`set_bits` folded into a power of two of 64-bit words, as many as the set's size calls for."""
+    n_bits = max(64, 1 << (_FOLDED_BITS_PER_SHINGLE * len(hashes) - 1).bit_length())
+    flips = np.bincount(set_bits(hashes).astype(np.intp) & (n_bits - 1), minlength=n_bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, n_words: int) -> np.ndarray:
+    """The sketch as a smaller set would have it. Folding never moves two sketches further apart."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, n_words))
 
 
 class TensoredBands:

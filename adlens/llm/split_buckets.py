@@ -7,120 +7,32 @@ members are not paired off. They pass three filters, none of which can lose a si
 - Position: enough must follow the first shared shingle in both (Xiao, Wang, Lin and Yu, 2008).
 - Parity: their sketches must not differ in too many bits (Sandes, Teodoro and Melo, 2020).
 
-Members of one component are never paired with each other. What is left to compare are the texts
-that just miss a group of near copies, each with the sketches of those copies that could reach it.
+The first two give the keys of a `BlockJoin`, which applies the third.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.shingles import PARITY_WORDS, parity_sketch, shingle_hashes
+from adlens.llm.blocks import BlockJoin, hashed_sets
 from adlens.sources.scratch import Store
 
-# The nodes under one shingle are divided into bands of size, so that a node meets only the bands
-# within its reach, and into slices, so that a hot shingle is shared among tasks.
-NODES_PER_BAND, MOST_BANDS = 64, 32
-NODES_PER_SLICE = 2048
 
-_OWN_SLICE = "pmod(xxhash64(node), n_slices)"
-
-
-class PrefixIndex:
-    """The `members` (`node`, `component`, `text`) under the shingles where they may find links."""
-
-    def __init__(self, members: DataFrame, width: int, threshold: Fraction, store: Store):
-        sets = store(_hashed_sets(members, width))
-        prefixes = store(_prefixes(sets, threshold, store))
-        smallest = store(
-            prefixes.groupBy("shingle")
-            .agg(F.expr("min(size) AS smallest"), F.expr("min(component) < max(component) AS open"))
-            .where("open")
-        )
-        hopeful = prefixes.join(smallest, "shingle").where("reach >= smallest")
-        self._entries = store(hopeful.select("shingle", "node", "size", "reach"))
-        self._sketches = sets.select("node", "parity")
-        self._most_unshared = (1 - threshold) / (1 + threshold)
-        self._store = store
-
-    def likely_candidates(self, components: DataFrame) -> DataFrame:
-        """For each node `a`, the closest `b` of another component in its own slice.
-
-        This takes linear time. One link is enough to join a group, so it leaves few nodes outside.
-        """
-        pairs = self._pairs(components, slices=f"array({_OWN_SLICE})")
-        return pairs.groupBy("a").agg(F.max_by("b", "margin").alias("b"))
-
-    def all_candidates(self, components: DataFrame) -> DataFrame:
-        """Every pair (`a`, `b`) across `components` that may be similar."""
-        pairs = self._pairs(components, slices="sequence(0, n_slices - 1)")
-        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-    def _pairs(self, components: DataFrame, slices: str) -> DataFrame:
-        # As plain columns without nulls, the sketches are compared in one small compiled loop.
-        words = (f"coalesce(parity[{n}], 0) AS parity_{n}" for n in range(PARITY_WORDS))
-        contested = self._contested(components).selectExpr("*", *words).drop("parity")
-        band = "({} - smallest) * n_bands div (largest - smallest + 1)".format
-        partners = contested.selectExpr("*", f"{band('size')} AS band", f"{_OWN_SLICE} AS slice")
-        outsiders = (
-            contested.where("component != leader AND reach >= smallest")
-            .withColumn("band", F.expr(f"explode(sequence(0, {band('least(reach, largest)')}))"))
-            .withColumn("slice", F.explode(F.expr(slices)))
-        )
-
-        flipped = " + ".join(f"bit_count(a.parity_{n} ^ b.parity_{n})" for n in range(PARITY_WORDS))
-        margin = f"""(a.size + b.size) * {self._most_unshared.numerator}
-                     - bigint({flipped}) * {self._most_unshared.denominator}"""
-        possible = f"""a.shingle = b.shingle AND a.band = b.band AND a.slice = b.slice
-                       AND (b.component = b.leader OR a.component < b.component)
-                       AND a.size <= b.reach AND b.size <= a.reach AND {margin} >= 0"""
-        pairs = outsiders.alias("a").join(partners.alias("b").hint("merge"), F.expr(possible))
-        return pairs.selectExpr("a.node AS a", "b.node AS b", f"{margin} AS margin")
-
-    def _contested(self, components: DataFrame) -> DataFrame:
-        """The entries of shingles that span several components, with the largest as `leader`."""
-        entries = self._entries.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        leaders = self._store(
-            entries.groupBy("shingle", "component")
-            .agg(*map(F.expr, ["count(*) AS count", "min(size) AS low", "max(size) AS high"]))
-            .groupBy("shingle")
-            .agg(
-                F.expr("max_by(component, count) AS leader"),
-                F.expr("min(low) AS smallest"),
-                F.expr("max(high) AS largest"),
-                F.expr(f"least(ceil(sum(count) / {NODES_PER_BAND}), {MOST_BANDS}) AS n_bands"),
-                F.expr(f"ceil(sum(count) / {NODES_PER_SLICE}) AS n_slices"),
-                F.expr("count(*) > 1 AS split"),
-            )
-            .where("split")
-            .drop("split")
-        )
-        return self._store(entries.join(leaders, "shingle").join(self._sketches, "node"))
-
-
-def _hashed_sets(members: DataFrame, width: int) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(text.as_py(), width) for text in batch["text"]]
-            yield pa.record_batch(
-                {
-                    "node": batch["node"],
-                    "component": batch["component"],
-                    "size": [len(hashes) for hashes in sets],
-                    "shingles": [hashes.view(np.int64) for hashes in sets],
-                    "parity": [parity_sketch(hashes) for hashes in sets],
-                }
-            )
-
-    return members.mapInArrow(
-        describe, "node long, component long, size long, shingles array<long>, parity array<long>"
+def prefix_join(
+    texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, store: Store
+) -> BlockJoin:
+    """The `members` (`node`, `component`) under the shingles where they may find new links."""
+    sets = store(hashed_sets(texts.join(members.hint("shuffle_hash"), "node", "left_semi"), width))
+    prefixes = store(_prefixes(sets, threshold, store).join(members, "node"))
+    smallest = store(
+        prefixes.groupBy("shingle")
+        .agg(F.expr("min(size) AS smallest"), F.expr("min(component) < max(component) AS open"))
+        .where("open")
     )
+    hopeful = prefixes.join(smallest, "shingle").where("reach >= smallest")
+    entries = store(hopeful.selectExpr("shingle AS key", "node", "size", "reach"))
+    return BlockJoin(entries, sets, threshold, store)
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
@@ -136,7 +48,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
         shingles.join(shared, "shingle")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
-        .join(sets.select("node", "component", "size"), "node")
+        .join(sets.select("node", "size"), "node")
     )
     over, under = threshold.numerator, threshold.denominator
     least_shared = f"(size * {over} + {under - 1}) div {under}"
@@ -144,7 +56,6 @@ def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     reach = f"(size(shared) - position) * {over + under}L div {over} - size"
     return ordered.selectExpr(
         "node",
-        "component",
         "size",
         f"inline(transform({prefix}, (shingle, position) -> struct(shingle, {reach} AS reach)))",
     )

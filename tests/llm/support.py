@@ -3,6 +3,8 @@
 import random
 import re
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -10,9 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.statements import statement
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, linked_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
 def prose(seed: int, n_words: int) -> list[str]:
@@ -25,6 +28,57 @@ def sentence(seed: int, n_words: int) -> str:
     return " ".join(prose(seed, n_words))
 
 
+def edited(words: list[str], n_edits: int, chance: random.Random) -> str:
+    words = list(words)
+    for _ in range(n_edits):
+        place = chance.randrange(len(words))
+        words[place : place + 1] = [f"edit{chance.random()}"] * chance.randrange(3)
+    return " ".join(words)
+
+
+def crowded_texts() -> list[str]:
+    """Large groups of copies and near copies, a much quoted passage, and a chain of links."""
+    chance = random.Random(1)
+    passage, chain = sentence(1, 80), prose(2, 400)
+    texts = [
+        *[sentence(3, 60)] * 300,
+        # Near copies on both sides of the threshold, whose original is not among them.
+        *(edited(prose(4, 120), chance.randint(1, 4), chance) for _ in range(300)),
+        # Unrelated documents that quote one passage, and a few near copies of those.
+        *(f"{passage} {sentence(100 + n, 25)}" for n in range(300)),
+        *(f"{passage} {sentence(100 + n, 25)} more" for n in range(0, 300, 30)),
+        *(" ".join(chain[n : n + 100]) for n in range(0, 300, 10)),
+    ]
+    chance.shuffle(texts)
+    return texts
+
+
+def shingle_sets(texts: dict, width: int) -> dict[int, set]:
+    sets, codes = {}, {}
+    for doc_id, text in texts.items():
+        words = WORD.findall((text or "").translate(ASCII_LOWER))
+        starts = range(max(1, len(words) - width + 1) if words else 0)
+        sets[doc_id] = {codes.setdefault(tuple(words[n : n + width]), len(codes)) for n in starts}
+    return sets
+
+
+def similar_among_all_pairs(sets: dict, threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
+    return [
+        (a, b, shared, either)
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+        if (shared := len(one & other))
+        and shared >= threshold * (either := len(one) + len(other) - shared)
+    ]
+
+
+def by_comparing_all_pairs(texts: dict, width: int) -> list[tuple]:
+    """Each id with its number of shingles, its group, and whether it is the first of that."""
+    sets = shingle_sets(texts, width)
+    groups = linked_groups(link[:2] for link in similar_among_all_pairs(sets))
+    names = {doc_id: min(group) for group in groups for doc_id in group}
+    return [(n, len(sets[n]), names.get(n, n), names.get(n, n) == n) for n in sorted(sets)]
+
+
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return frame(spark, rows, "doc_id bigint, source string, text string")
 

@@ -1,54 +1,38 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import near_duplicates, queries, split_buckets
+from adlens.llm import blocks, near_duplicates, queries
 from adlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from adlens.llm.shingles import TensoredBands
-from tests.llm.support import WORD, documents, numbered, prose, sample_rows, sentence
-from tests.support import AS_IF_LARGE, configured, linked_groups, rows_of
+from tests.llm.support import (
+    by_comparing_all_pairs,
+    crowded_texts,
+    documents,
+    edited,
+    numbered,
+    prose,
+    sample_rows,
+    sentence,
+)
+from tests.support import AS_IF_LARGE, configured, rows_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
-ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
-
-
-def by_comparing_all_pairs(texts: dict, width: int) -> list[tuple]:
-    sets, codes = {}, {}
-    for doc_id, text in texts.items():
-        words = WORD.findall((text or "").translate(ASCII_LOWER))
-        starts = range(max(1, len(words) - width + 1) if words else 0)
-        sets[doc_id] = {codes.setdefault(tuple(words[n : n + width]), len(codes)) for n in starts}
-    links = [
-        (a, b)
-        for (a, one), (b, other) in combinations(sets.items(), 2)
-        if (shared := len(one & other)) and 5 * shared >= 4 * (len(one) + len(other) - shared)
-    ]
-    names = {doc_id: min(group) for group in linked_groups(links) for doc_id in group}
-    return [(n, len(sets[n]), names.get(n, n), names.get(n, n) == n) for n in sorted(sets)]
-
-
-def edited(words: list[str], n_edits: int, chance: random.Random) -> str:
-    words = list(words)
-    for _ in range(n_edits):
-        place = chance.randrange(len(words))
-        words[place : place + 1] = [f"edit{chance.random()}"] * chance.randrange(3)
-    return " ".join(words)
 
 
 @pytest.fixture
 def n_compared(monkeypatch) -> list[int]:
     """Gets the number of pairs in each round of verification."""
-    counts, verified = [], near_duplicates._verified
+    counts, verified = [], near_duplicates.confirmed
 
     def counting(pairs, **settings):
         counts.append(pairs.count())
         return verified(pairs, **settings)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "confirmed", counting)
     return counts
 
 
@@ -59,28 +43,16 @@ def test_the_sample_documents_equal_comparing_all_pairs(spark, sample):
 
 
 def test_crowded_buckets_lose_no_link_and_need_few_comparisons(spark, n_compared, monkeypatch):
-    monkeypatch.setattr(split_buckets, "NODES_PER_BAND", 10)
-    monkeypatch.setattr(split_buckets, "NODES_PER_SLICE", 30)
-    chance = random.Random(1)
-    passage, chain = sentence(1, 80), prose(2, 400)
-    texts = [
-        *[sentence(3, 60)] * 300,
-        # Near copies on both sides of the threshold, whose original is not among them.
-        *(edited(prose(4, 120), chance.randint(1, 4), chance) for _ in range(300)),
-        # Unrelated documents that quote one passage, and a few near copies of those.
-        *(f"{passage} {sentence(100 + n, 25)}" for n in range(300)),
-        *(f"{passage} {sentence(100 + n, 25)} more" for n in range(0, 300, 30)),
-        *(" ".join(chain[n : n + 100]) for n in range(0, 300, 10)),
-    ]
-    chance.shuffle(texts)
+    monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 30)
+    texts = crowded_texts()
     with configured(spark, AS_IF_LARGE):
         found = rows_of(find_near_duplicates(numbered(spark, texts)), *RESULT)
     assert sorted(found) == by_comparing_all_pairs(dict(enumerate(texts)), 5)
     assert len(n_compared) > 1 and sum(n_compared) < 2 * len(texts)
 
 
-def test_the_only_remaining_link_is_found_in_another_slice(spark, monkeypatch):
-    monkeypatch.setattr(split_buckets, "NODES_PER_SLICE", 2)
+def test_the_only_remaining_link_is_found_in_another_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 2)
     passage = sentence(1, 104)
     texts = [f"{passage} {sentence(2, 4)} {own}" for own in prose(3, 60)]
     # The last text is similar only to the one before it, which is not the hub of their group.
@@ -90,6 +62,30 @@ def test_the_only_remaining_link_is_found_in_another_slice(spark, monkeypatch):
     assert sorted(rows_of(find_near_duplicates(numbered(spark, texts)), *RESULT)) == expected
 
 
+@pytest.mark.parametrize("n_pages", [60, 120])
+def test_long_near_misses_are_told_apart_by_sketch(spark, n_compared, monkeypatch, n_pages):
+    monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 32)
+    n_sets, links = spark.sparkContext.accumulator(0), blocks._Tile.links
+
+    def counting(tile, spanning):
+        n_sets.add(len(tile._nodes))
+        return links(tile, spanning)
+
+    monkeypatch.setattr(blocks._Tile, "links", counting)
+    # One template with 60 blanks, each page filling others: any two have a similarity near 0.75.
+    chance, texts = random.Random(1), []
+    for page in range(n_pages):
+        words = prose(1, 4000)
+        for place in chance.sample(range(4000), 60):
+            words[place] = f"page{page}"
+        texts.append(" ".join(words))
+    texts += [f"{text} more" for text in texts[::10]]
+    found = rows_of(find_near_duplicates(numbered(spark, texts)), *RESULT)
+    assert sorted(found) == by_comparing_all_pairs(dict(enumerate(texts)), 5)
+    assert sum(kept for *_, kept in found) == n_pages
+    assert len(n_compared) > 1 and sum(n_compared) + n_sets.value < 1.5 * len(texts)
+
+
 def test_short_odd_and_very_long_texts_and_the_exact_threshold(spark):
     words, long_words = prose(1, 104), prose(2, 100_000)
     texts = [None, None, "", " \n", "a b", "A\tB ", "b a", "a b c", "É", "é", "a\xa0b"]
@@ -111,6 +107,13 @@ def test_one_row_stays_of_repeated_rows_and_null_ids_with_all_columns(spark):
     )
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, source, "same text") for source in ("b", "a", None)]
+    rows += [(2, source, "other text") for source in (None, "a", "b")]
+    found = drop_near_duplicates(documents(spark, rows).withColumn("tags", F.create_map()))
+    assert sorted(rows_of(found, "doc_id", "source")) == [(1, "a"), (2, "a")]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(numbered(spark, [])).collect() == []
 
