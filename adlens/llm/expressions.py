@@ -54,3 +54,18 @@ def running_sums(values: Column) -> Column:
         return appended(blocks, F.lit(0), block_sums)
 
     return let(values, blockwise)
+
+
+def lots(seed: int, count: int) -> Column:
+    """Up to eight random numbers below 2 ** 32 that depend only on `seed` and the row's `doc_id`.
+
+    They are the leading groups of eight hex digits of the SHA-256 of '<seed>:<doc_id>', so any
+    other tool can draw them again. A null id is written as nothing.
+    """
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), or_empty(F.col("doc_id").cast("string"))), 256)
+
+    def numbers(digest: Column) -> Column:
+        groups = (F.substring(digest, 8 * n + 1, 8) for n in range(count))
+        return F.array(*(F.conv(group, 16, 10).cast("long") for group in groups))
+
+    return let(digest, numbers)
