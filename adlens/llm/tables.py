@@ -18,6 +18,7 @@ DOCUMENTS = Table(
         "n_chars": T.LongType(),
     },
 )
+BENCHMARK = Table("benchmark", {"text": T.StringType()})
 LABELS = Table("labels", {"doc_id": T.LongType(), "toxic": T.LongType()})
 PAGES = Table("pages", {"page_id": T.LongType(), "url": T.StringType(), "html": T.StringType()})
 EMBEDDINGS = Table("embeddings", {"vec_id": T.LongType(), "embedding": T.ArrayType(T.DoubleType())})
