@@ -8,13 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import pii
+from adlens.llm.importance import draw_by_importance
+from adlens.llm.infilling import fill_in_middle, restored_text
+from adlens.llm.jaccard_join import similarity_groups
 from adlens.llm.licenses import scan_licenses
 from adlens.llm.main_text import extract_main_text
 from adlens.llm.mixing import Recipe, cycled_weights, draw_copies
 from adlens.llm.near_duplicates import find_near_duplicates
 from adlens.llm.packing import groups_for, pack
 from adlens.llm.quality import STATISTICS, VERDICT, apply_quality_rules
-from adlens.llm.tables import CAPTURES, DOCUMENTS, EMBEDDINGS, LABELS, LIST_ENTRIES, PAGES
+from adlens.llm.tables import (
+    BENCHMARK,
+    CAPTURES,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    LIST_ENTRIES,
+    PAGES,
+)
 from adlens.llm.tokens import tokenize
 from adlens.llm.top_k import search_top_k
 from adlens.llm.toxicity import score_toxicity, train_toxicity_model
@@ -25,6 +36,9 @@ __all__ = [
     "capture_verdicts",
     "document_licenses",
     "document_quality",
+    "importance_sample",
+    "infilling_examples",
+    "jaccard_groups",
     "near_duplicate_groups",
     "nearest_embeddings",
     "packed_pieces",
@@ -136,3 +150,28 @@ def personal_data_spans(spark: SparkSession, source: Source) -> DataFrame:
         F.sha2(listed(pii.BASE_RECOGNIZERS), 256).alias("base_sha256"),
         listed(pii.RECOGNIZERS).alias("spans"),
     )
+
+
+def infilling_examples(spark: SparkSession, source: Source) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the result and its undoing."""
+    return fill_in_middle(DOCUMENTS.read(spark, source)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group by the exact similarity join of five-word shingles."""
+    groups = similarity_groups(DOCUMENTS.read(spark, source))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def importance_sample(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a sample of a quarter."""
+    drawn = draw_by_importance(*read_tables(spark, source, DOCUMENTS, BENCHMARK))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from adlens.cli import main
 from adlens.llm.__main__ import TOPICS
-from adlens.llm.tables import DOCUMENTS
+from adlens.llm.tables import BENCHMARK, DOCUMENTS
 from tests.support import AS_IF_LARGE, configured, rows_of
 
 
@@ -17,7 +17,16 @@ def test_the_command_line_stores_a_result(spark, sample, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["document_quality", "near_duplicate_groups", "source_mix", "packed_pieces"]
+    "name",
+    [
+        "document_quality",
+        "near_duplicate_groups",
+        "source_mix",
+        "packed_pieces",
+        "infilling_examples",
+        "jaccard_groups",
+        "importance_sample",
+    ],
 )
 def test_every_first_attempt_to_read_the_documents_fails(spark, data_root, name):
     def failing_once(batches):
@@ -27,6 +36,7 @@ def test_every_first_attempt_to_read_the_documents_fails(spark, data_root, name)
 
     query, docs = TOPICS["corpus"][name], DOCUMENTS.read(spark, data_root / "sf0.001")
     unreliable = docs.repartition(3).mapInArrow(failing_once, DOCUMENTS.schema)
+    tables = {"documents": docs, "benchmark": BENCHMARK.read(spark, data_root / "sf0.001")}
     with configured(spark, AS_IF_LARGE):
-        found = rows_of(query(spark, {"documents": unreliable}))
-    assert Counter(found) == Counter(rows_of(query(spark, {"documents": docs})))
+        found = rows_of(query(spark, tables | {"documents": unreliable}))
+    assert Counter(found) == Counter(rows_of(query(spark, tables)))
