@@ -4,12 +4,11 @@ Both rewrite only the days that a delivery changes, and both remember what they
 Deliveries may therefore come in any order, in any number of runs, and more than once.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates
+from adlens.jobs.input_files import feed_changes, with_file
 from adlens.operators import periods
 from adlens.operators.joins import lookup_join
 from adlens.operators.restatements import apply_restatements, latest_versions, not_restated
@@ -20,11 +19,6 @@ from adlens.sources.tables import FACEBOOK, RESTATEMENTS, Source, read_tables
 
 _GROUP = ["ad_date", "campaign_id"]
 
-# What tells one state of a feed file from another, and a value that matches no file.
-_FILE = """struct(_metadata.file_path AS path, _metadata.file_size AS size,
-                  unix_micros(_metadata.file_modification_time) AS modified)"""
-_NO_FILE = "CAST(NULL AS STRUCT<path: STRING, size: BIGINT, modified: BIGINT>)"
-
 
 def upsert_restated_rows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Merge the restatements into `facebook_daily`, and return the rows that then stand.
@@ -60,14 +54,14 @@ def refresh_daily_campaign_kpis(
     report = StoredTable(folder / "refreshed_campaign_kpis", day_of="ad_date")
     applied = StoredTable(folder / "applied_restatements")
     feed_log = StoredTable(folder / "applied_feed_files")
-    filed = facebook.withColumn("file", F.expr(_NO_FILE if isinstance(source, Mapping) else _FILE))
+    filed = with_file(facebook, source)
 
     new = known = delivered
     if applied.exists():
         new = _not_among(delivered, applied.read())
         known = new.unionByName(applied.read())
     if report.exists():
-        file_days, feed_days = _feed_changes(filed, feed_log)
+        file_days, feed_days = feed_changes(filed, feed_log)
     else:
         file_days, feed_days = filed.select("file", "ad_date").distinct(), []
         feed_log.replace(file_days)
@@ -95,27 +89,6 @@ def refresh_daily_campaign_kpis(
     return report.read()
 
 
-def _feed_changes(filed: DataFrame, log: StoredTable) -> tuple[DataFrame, list[str]]:
-    """The days in each file of the feed now, and the days whose files differ from the `log`.
-
-    Only files that the log lacks are read. The changed days are logged at once under no file, so
-    that they stay due whatever happens to their files before a stopped run is repeated.
-    """
-    logged, present = log.read(), materialize(filed.select("file").distinct())
-    arrived = materialize(present.join(logged, "file", "left_anti"))
-    (oldest,) = arrived.agg(F.min("file.modified")).first()
-    # A filter on the time of a file skips the others unopened.
-    recent = filed.where(F.col("file").isNull() | (F.col("file.modified") >= oldest))
-    added = lookup_join(
-        recent.select("file", "ad_date").distinct(), arrived, ["file"], nulls_match=True
-    )
-    added, gone = materialize(added), logged.join(present, "file", "left_anti")
-    changed = added.union(gone).withColumn("file", F.expr(_NO_FILE)).distinct()
-    if days := periods.days_of(changed):
-        log.append(changed)
-    return logged.join(present, "file", "left_semi").union(added), days
-
-
 def _groups(restatements: DataFrame, mark: str) -> DataFrame:
     return restatements.select(*_GROUP).distinct().withColumn(mark, F.lit(True))
 

@@ -1,7 +1,8 @@
 """A second-order factorization machine for two classes (Rendle, ICDM 2010)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -13,12 +14,13 @@ Features = tuple[np.ndarray, np.ndarray]
 class Training:
     """How the machine is fitted: by AdaGrad on the log loss, over random batches of examples.
 
+    It makes as many whole passes over the examples as it takes to reach `min_steps` batches.
     `dropout` hides that share of the features at each step, so that each of several features that
     come together learns to decide alone. With `n_factors` at 0 the model is a plain linear one.
     """
 
     n_factors: int = 8
-    n_steps: int = 1200
+    min_steps: int = 1200
     batch_size: int = 128
     learning_rate: float = 0.3
     dropout: float = 0.2
@@ -84,8 +86,9 @@ def fit(
     decays = (0.0, training.weight_decay, training.factor_decay)
     squares = [np.full_like(parameter, 1e-4) for parameter in parameters]
 
-    for _ in range(training.n_steps if any(len(values) for _, values in examples) else 0):
-        picked = chance.integers(len(labels), size=training.batch_size)
+    if not any(len(values) for _, values in examples):
+        return machine
+    for picked in _batches(len(labels), training, chance):
         positions, values = zip(*(examples[n] for n in picked))
         owners = np.arange(len(picked)).repeat(list(map(len, values)))
         shown = np.flatnonzero(chance.random(len(owners)) >= training.dropout)
@@ -96,3 +99,9 @@ def fit(
             square += gradient**2
             parameter -= training.learning_rate * gradient / np.sqrt(square)
     return machine
+
+
+def _batches(size: int, training: Training, chance: np.random.Generator) -> Iterator[np.ndarray]:
+    n_batches = ceil(size / training.batch_size)
+    for _ in range(ceil(training.min_steps / n_batches)):
+        yield from np.array_split(chance.permutation(size), n_batches)

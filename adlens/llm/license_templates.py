@@ -45,6 +45,15 @@ LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
 ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 DAMAGE."""
 
+# What the terms of a Creative Commons licence stand for, and what each version calls its scope.
+_CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+_CREATIVE_COMMONS_SCOPES = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
 
 def _bsd(n_clauses: int, *conditions: str) -> tuple[str, ...]:
     return *_named(f"BSD {n_clauses}-Clause License"), " ".join([*conditions, _BSD_DISCLAIMER])
@@ -59,17 +68,23 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     )
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    name = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
+    scope = _CREATIVE_COMMONS_SCOPES[version]
     return (
-        f"Licensed under CC {code} 4.0.",
-        f"This work is licensed under CC {code} 4.0.",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
     )
 
 
 def _named(name: str) -> tuple[str, ...]:
     verbs = ("Licensed", "Released", "Distributed")
-    return tuple(f"{verb} under the {name}." for verb in verbs)
+    return (
+        *(f"{verb} under the {name}." for verb in verbs),
+        f"This project is licensed under the {name}.",
+        f"This project is licensed under the {name} - see the LICENSE file for details.",
+    )
 
 
 TEMPLATES = {
@@ -77,12 +92,11 @@ TEMPLATES = {
     "Apache-2.0": (*_named("Apache License, Version 2.0"), _APACHE_OPENING),
     "BSD-2-Clause": _bsd(2, _BSD_CONDITIONS),
     "BSD-3-Clause": _bsd(3, _BSD_CONDITIONS, _BSD_THIRD_CLAUSE),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, version)
+        for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+        for version in _CREATIVE_COMMONS_SCOPES
+    },
     "CC0-1.0": ("This work is marked with CC0 1.0 Universal.",),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),

@@ -1,8 +1,12 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
 
 An element's density is its characters per tag, raised where it has few links and lowered where it
-has many. The element whose children's densities add up highest holds the article. The lowest
-density on the path from there to the body is the threshold that any further content must reach.
+has many. The element whose children's densities add up highest, the *peak*, holds the article. The
+lowest density on the path from there to the body is the threshold that further content must reach.
+
+Density alone cannot tell an article from long comments, so it is scaled by the *trust* that the
+page's own names leave an element. Nothing readable is removed for its name. If the peak lies inside
+an element that is named like furniture, the name was misleading, and its trust is restored.
 """
 
 import re
@@ -16,8 +20,16 @@ from pyspark.sql import functions as F
 
 from adlens.llm.page_tree import BLOCKS, HEADINGS, UNREADABLE, Element, parse_page
 
+# While the peak is sought: the trust in an element whose name hints at furniture, and in one that
+# is plainly declared as such. The latter has none unless it is titled or has this many characters.
+DOUBTED, DECLARED, ARTICLE_CHARS = 0.1, 0.01, 500
+
+# A dense part away from the peak needs this share of the peak's sum, which a stray line lacks.
+LEAST_SHARE = 0.2
+
 # The tags, ARIA roles and words in a class or id by which pages declare what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_DOUBTFUL_TAGS = frozenset(["form", "header"])
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -49,8 +61,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the main `text` of each row's `html`: its blocks in page order, an empty line between.
 
     Inside a block, character references are decoded and white space becomes one space. Menus,
-    headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out:
-    by their density, or beforehand where the page declares them as such.
+    headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
 
     Null or empty HTML, and a page without readable text, give an empty text. Pages of any length
     and depth are read whole, and unclosed tags are closed as a browser would. Of elements with
@@ -65,57 +76,124 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", extracted(F.make_valid_utf8("html")))
 
 
-@dataclass
-class _Figures:
+@dataclass(slots=True)
+class Figures:
     """What lies below one element."""
 
     chars: int = 0
+    loose_chars: int = 0
     tags: int = 0
     link_chars: int = 0
     links: int = 0
+    # Whether it is, or holds, a top heading, an `article` or `main`.
+    titled: bool = False
+    trust: float = 1.0
     density: float = 0.0
     density_sum: float = 0.0
     # The element of this subtree with the highest `density_sum`.
     peak: Element | None = None
 
 
+Page = dict[Element, Figures]
+
+
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements = _without_furniture(parse_page(html))
-    figures = _measured(elements)
-    body = elements[0]
-    region = _declared_region(elements, figures)
-    path = _path_to_body(figures[region].peak)
-    threshold = min(figures[element].density for element in path)
+    page = counted(html)
+    body, doubts = next(iter(page)), _doubts(page)
+    path = _path_to_body(rate(page, doubts))
+    # Doubts about the peak's ancestors, and siblings named like them, were wrong. The others hold.
+    kinds = set(map(_kind, path))
+    furniture = {element: 0.0 for element in doubts if _kind(element) not in kinds}
+    peak = rate(page, furniture)
+    threshold = min(page[element].density for element in _path_to_body(peak))
 
-    # Where the page marks the article around the peak, that is its extent.
-    article = next(filter(_is_article, path), None)
-    chosen = {article} if article else _dense_parts(region, figures, threshold)
+    def is_clutter(element: Element) -> bool:
+        own = page[element]
+        link_list = own.links > 1 and 2 * own.link_chars > own.chars and element.tag != "p"
+        return own.density < threshold and (link_list or not own.trust)
 
-    def is_link_list(element: Element) -> bool:
-        own = figures[element]
-        mostly_links = own.links > 1 and 2 * own.link_chars > own.chars
-        return mostly_links and own.density < threshold and element.tag != "p"
+    return _text_of(_dense_parts(page, body, threshold), body, skip=is_clutter)
 
-    return _text_of(chosen, body, skip=is_link_list)
 
+def composite_density(own: Figures, page_link_share: float) -> float:
+    """Characters per tag, times a logarithm that weighs all text and tags against those of links.
 
-def _declared_region(elements: list[Element], figures: dict[Element, _Figures]) -> Element:
-    """Where to look for the peak: the article under the page's one top heading, `main`, or all."""
-    titles = [element for element in elements if element.tag == "h1"]
-    if len(titles) == 1:
-        article = next(filter(_is_article, _path_to_body(titles[0])), titles[0])
-        if figures[article].chars > figures[titles[0]].chars:
-            return article
-    mains = (element for element in elements if element.tag == "main" and figures[element].chars)
-    return next(mains, elements[0])
+    As in the paper, a count of zero is taken as one wherever it divides.
+    """
+    if not own.chars:
+        return 0.0
+    tags, links, link_chars = max(own.tags, 1), max(own.links, 1), max(own.link_chars, 1)
+    linked = own.chars / max(own.chars - own.link_chars, 1) * own.link_chars
+    base = log(linked + page_link_share * own.chars + e)
+    return own.trust * own.chars / tags * log(own.chars / link_chars * tags / links, base)
 
 
-def _path_to_body(element: Element) -> list[Element]:
-    path = [element]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    return path
+def counted(html: str) -> Page:
+    """Every element in page order, with its characters, tags and links counted."""
+    page = {element: Figures() for element in _readable(parse_page(html)[0])}
+    for element, own in reversed(page.items()):
+        own.loose_chars = _own_chars(element)
+        own.chars += own.loose_chars
+        own.titled |= element.tag in ("h1", "article", "main")
+        if _is_link(element):
+            own.link_chars, own.links = own.chars, own.links + 1
+        if outer := page.get(element.parent):
+            outer.chars += own.chars
+            outer.tags += own.tags + 1
+            outer.link_chars += own.link_chars
+            outer.links += own.links
+            outer.titled |= own.titled
+    return page
+
+
+def rate(page: Page, doubts: dict[Element, float]) -> Element:
+    """Fill in all densities and sums, and return the peak. Doubts multiply down the tree."""
+    whole = next(iter(page.values()))
+    link_share = max(whole.link_chars, 1) / max(whole.chars, 1)
+    for element, own in page.items():
+        own.trust = doubts.get(element, 1.0) * page.get(element.parent, whole).trust
+        own.density = composite_density(own, link_share)
+    for element, own in reversed(page.items()):
+        children = [page[child] for child in element.elements()]
+        own.density_sum = sum(child.density for child in children)
+        if own.loose_chars and not _is_link(element):
+            # Text that stands directly in an element counts as one more child.
+            loose = Figures(chars=own.loose_chars, trust=own.trust)
+            own.density_sum += composite_density(loose, link_share)
+        peaks = [element, *(child.peak for child in children)]
+        own.peak = max(peaks, key=lambda peak: page[peak].density_sum)
+    return whole.peak
+
+
+def _dense_parts(page: Page, body: Element, threshold: float) -> set[Element]:
+    """The texts around the peaks of all elements that densities at the threshold lead down to."""
+    chosen, pending = set(), [body]
+    while pending:
+        element = pending.pop()
+        if page[element].density >= threshold:
+            chosen.add(page[element].peak)
+            pending.extend(element.elements())
+
+    # A part of a text stands for the whole that it belongs to.
+    wholes, in_article = {}, set()
+    for element in page:
+        inner = element.parent in in_article and element.tag != "article"
+        wholes[element] = wholes[element.parent] if inner or element.tag in _TEXT_PARTS else element
+        if inner or element.tag == "article":
+            in_article.add(element)
+    least_sum = LEAST_SHARE * page[page[body].peak].density_sum
+    chosen = {one for one in map(wholes.get, chosen) if page[page[one].peak].density_sum >= least_sum}
+
+    # Headings and sequels may be too short to be dense, and belong with the text beside them.
+    serial = {_kind(element) for element in chosen if element.tag in ("article", "section")}
+    for parent in {element.parent for element in chosen} - {None}:
+        siblings = [one for one in parent.elements() if page[one].chars and page[one].trust]
+        chosen.update(one for one in siblings if _kind(one) in serial)
+        for before, after in zip(siblings[-2::-1], siblings[::-1]):
+            if after in chosen and (before.tag in HEADINGS or _is_titled_article(before)):
+                chosen.add(before)
+    return chosen
 
 
 def _text_of(chosen: set[Element], body: Element, skip: Callable[[Element], bool]) -> str:
@@ -136,121 +214,97 @@ def _text_of(chosen: set[Element], body: Element, skip: Callable[[Element], bool
     return "\n\n".join(text for text in texts if text.strip())
 
 
-def composite_density(own: _Figures, page_link_share: float) -> float:
-    """Characters per tag, times a logarithm that weighs all text and tags against those of links.
+def _readable(body: Element) -> list[Element]:
+    """The elements in page order, with scripts and all else that a reader cannot see emptied.
 
-    As in the paper, a count of zero is taken as one wherever it divides.
+    The headings in an article's own header are moved before it, as they are part of the article.
     """
-    if not own.chars:
-        return 0.0
-    tags, links, link_chars = max(own.tags, 1), max(own.links, 1), max(own.link_chars, 1)
-    linked = own.chars / max(own.chars - own.link_chars, 1) * own.link_chars
-    base = log(linked + page_link_share * own.chars + e)
-    return own.chars / tags * max(0.0, log(own.chars / link_chars * tags / links, base))
-
-
-def _measured(elements: list[Element]) -> dict[Element, _Figures]:
-    figures, loose_chars = {}, {}
-    for element in reversed(elements):
-        loose_chars[element] = _own_chars(element)
-        own = figures[element] = _Figures(chars=loose_chars[element])
-        for child in map(figures.get, element.elements()):
-            own.chars += child.chars
-            own.tags += child.tags + 1
-            own.link_chars += child.link_chars
-            own.links += child.links
-        if element.tag == "a" and "href" in element.attributes:
-            own.link_chars, own.links = own.chars, own.links + 1
+    found, pending = [], [(body, False)]
+    while pending:
+        element, in_article = pending.pop()
+        found.append(element)
+        in_article = in_article or element.tag in ("article", "main")
+        if element.tag in UNREADABLE or _is_hidden(element):
+            element.children = []
+        elif in_article and any(child.tag == "header" for child in element.elements()):
+            element.children = [one for child in element.children for one in _unpacked(child)]
+        pending.extend((child, in_article) for child in reversed(element.elements()))
+    return found
+
+
+def _unpacked(child: Element | str) -> list[Element | str]:
+    if isinstance(child, str) or child.tag != "header":
+        return [child]
+    headings = dict.fromkeys(one for one in child.elements() if one.tag in HEADINGS)
+    child.children = [one for one in child.children if one not in headings]
+    for heading in headings:
+        heading.parent = child.parent
+    return [*headings, child]
+
+
+def _doubts(page: Page) -> dict[Element, float]:
+    """The trust in each element that is named like furniture or lies beside the declared content."""
+    declared = [one for one in page if one.tag == "main" or _is_titled_article(one)]
+    around = set()
+    for element in (one for one in declared if page[one].chars):
+        while element and element not in around:
+            around.add(element)
+            element = element.parent
 
-    page = figures[elements[0]]
-    link_share = max(page.link_chars, 1) / max(page.chars, 1)
-    for element in reversed(elements):
-        own, children = figures[element], [figures[child] for child in element.elements()]
-        own.density = composite_density(own, link_share)
-        # Text that stands directly in an element counts as one more child.
-        loose = composite_density(_Figures(chars=loose_chars[element]), link_share)
-        own.density_sum = 0.0 if element.tag == "a" and own.links else loose
-        own.density_sum += sum(child.density for child in children)
-        peaks = [element, *(child.peak for child in children)]
-        own.peak = max(peaks, key=lambda peak: figures[peak].density_sum)
-    return figures
+    doubts, inside = {}, set(declared)
+    for element, own in page.items():
+        if element.parent in inside:
+            inside.add(element)
+        trust = _trust_by_name(element)
+        if element.parent in around and element not in around and element not in inside:
+            trust = min(trust, DOUBTED)
+        if trust == DECLARED and not own.titled and own.chars - own.link_chars < ARTICLE_CHARS:
+            trust = 0.0
+        if trust < 1:
+            doubts[element] = trust
+    return doubts
+
+
+def _trust_by_name(element: Element) -> float:
+    attributes = element.attributes
+    if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
+        return DECLARED
+    if element.tag in ("div", "section") and _opens_comments(element):
+        return DECLARED
+    trust = DOUBTED if element.tag in _DOUBTFUL_TAGS else 1.0
+    if attributes and element.tag != "a" and element.tag not in HEADINGS:
+        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+            words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
+            if words & _FURNITURE_WORDS and words.isdisjoint(_DESCRIBING_WORDS):
+                plain = words <= _FURNITURE_WORDS or words & {"comment", "comments"}
+                trust = min(trust, DECLARED if plain else DOUBTED)
+    return trust
 
 
-def _dense_parts(body: Element, figures: dict[Element, _Figures], threshold: float) -> set[Element]:
-    """The peak of every element that is reached through densities at or above the threshold."""
-    peaks, pending = set(), [body]
-    while pending:
-        element = pending.pop()
-        if figures[element].density >= threshold:
-            peaks.add(figures[element].peak)
-            pending.extend(element.elements())
+def _kind(element: Element) -> tuple:
+    """What siblings have in common that are parts of one thing."""
+    return element.parent, element.tag, element.attributes.get("class"), _trust_by_name(element)
 
-    chosen = set()
-    for element in peaks:
-        while element.tag in _TEXT_PARTS:
-            element = element.parent
-        chosen.add(element)
-    # A heading is too short to be dense, and belongs to what follows it.
-    for parent in {element.parent for element in chosen} - {None}:
-        siblings = [child for child in parent.elements() if figures[child].chars]
-        for before, after in zip(siblings[-2::-1], siblings[::-1]):
-            if after in chosen and before.tag in HEADINGS:
-                chosen.add(before)
-    return chosen
 
+def _path_to_body(element: Element) -> list[Element]:
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """Empty what is unreadable or declared as furniture, and return the elements that are left.
 
-    A form or a wrapper with a misleading name is spared if it holds the `main` element, or both
-    the top heading and most of the text. The headings in an article's own header stay too.
-    """
-    chars = dict.fromkeys(elements, 0)
-    holds = {"main": set(), "h1": set()}
-    for element in elements[:0:-1]:
-        if element.tag not in UNREADABLE:
-            chars[element] += _own_chars(element)
-            chars[element.parent] += chars[element]
-            for tag, holders in holds.items():
-                if element.tag == tag or element in holders:
-                    holders.update((element, element.parent))
-    page_chars = chars[elements[0]] + _own_chars(elements[0])
-
-    def is_spared(element: Element) -> bool:
-        is_titled = element in holds["h1"] or _is_article(element)
-        return element in holds["main"] or (is_titled and 2 * chars[element] > page_chars)
-
-    left, pending = [], [(elements[0], False)]
-    while pending:
-        element, in_article = pending.pop()
-        left.append(element)
-        if element.tag in UNREADABLE:
-            element.children = []
-        elif (marks := _furniture_marks(element)) and not is_spared(element):
-            titles = in_article and marks == {"header"}
-            element.children = [one for one in element.elements() if titles and one.tag in HEADINGS]
-        in_article = in_article or element.tag == "main" or _is_article(element)
-        pending.extend((child, in_article) for child in reversed(element.elements()))
-    return left
+def _is_titled_article(element: Element) -> bool:
+    return element.tag == "article" and any(child.tag == "h1" for child in element.elements())
+
 
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes
 
-def _furniture_marks(element: Element) -> set[str]:
-    """The tag, role and words by which an element is declared as furniture, if any."""
+
+def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
-    marks = {element.tag} & _FURNITURE_TAGS
-    if element.tag in ("div", "section") and _opens_comments(element):
-        marks.add("comments")
-    if not attributes or element.tag == "a" or element.tag in HEADINGS:
-        return marks
-    marks |= {attributes.get("role")} & _FURNITURE_ROLES
     style = (attributes.get("style") or "").replace(" ", "")
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
-        marks.add("hidden")
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
-        if words.isdisjoint(_DESCRIBING_WORDS):
-            marks |= words & _FURNITURE_WORDS
-    return marks
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
 
 
 def _opens_comments(element: Element) -> bool:
@@ -261,9 +315,5 @@ def _opens_comments(element: Element) -> bool:
     return bool(_COMMENTS_HEADING.fullmatch(title))
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag == "article"
-
-
 def _own_chars(element: Element) -> int:
     return sum(len(child.strip()) for child in element.children if isinstance(child, str))

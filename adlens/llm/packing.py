@@ -14,12 +14,17 @@ from adlens.llm.tokens import ID_TYPE
 PLACEMENT = ("sequence_id", "offset")
 
 # Larger groups leave less padding; smaller ones need less memory in a task.
-DOCS_PER_GROUP = 4096
+DOCS_PER_GROUP, TEXT_BYTES_PER_GROUP = 4096, 16 << 20
 
 
-def groups_for(docs: DataFrame, docs_per_group: int = DOCS_PER_GROUP) -> int:
-    """How many groups to pack the pieces of `docs` in. Counting them needs no tokenising."""
-    return max(1, ceil(docs.count() / docs_per_group))
+def groups_for(docs: DataFrame) -> int:
+    """How many groups to pack the pieces of `docs` in, so that each is within both limits above.
+
+    A token covers at least one byte of text, so that bounds a group's ids without tokenising. The
+    pieces of a long document are dealt one by one, so its length does not matter.
+    """
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, ceil(n_docs / DOCS_PER_GROUP), ceil((n_bytes or 0) / TEXT_BYTES_PER_GROUP))
 
 
 def pack(pieces: DataFrame, *, capacity: int, n_groups: int, seed: int = 0) -> DataFrame:
@@ -71,6 +76,10 @@ def assemble_sequences(packed: DataFrame, *, capacity: int, pad_id: int) -> Data
 
     Returns `sequence_id`, `n_tokens`, the `doc_ids` and `offsets` of its pieces in order, and the
     `ids`. These are padded to `capacity`, unless their number is a power of two.
+
+    Pieces that fitted nowhere are left out, and a null `doc_id` is listed like any other. Repeated
+    documents are pieces of their own, and offsets never tie unless a piece is empty. A sequence with
+    a piece whose `ids` are null has null `ids`. Other columns are ignored; no rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = (

@@ -106,6 +106,7 @@ def _iban_pattern() -> str:
 
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
+_SECRET_WORDS = ("token", "secret", "key", "apikey", "password", "passwd", "bearer", "credential")
 
 # These score high enough to stand whatever words surround them. Possessive repeats and the
 # look-behinds change no match; they keep the search linear, and off the stack, in long runs.
@@ -162,6 +163,13 @@ RECOGNIZERS = (
         is_social_security_number,
         marker="-",
     ),
+    # A long run of letters and digits. It starts high enough for support to outweigh doubt.
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]++={0,2}",
+        0.45,
+        _SECRET_WORDS,
+    ),
 )
 
 # Every match of `RECOGNIZERS` holds one of these characters.
@@ -248,7 +256,8 @@ def _score(recognizer: Recognizer, match: Column, context: Column) -> Column:
     score = F.lit(recognizer.score)
     for words, change in ((recognizer.supporting_words, SUPPORT), (DOUBTING_WORDS, DOUBT)):
         if words:
-            any_word = rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b"
+            # An underscore parts words here, as in 'access_token'.
+            any_word = rf"(?iU)(?:\b|_)(?:{'|'.join(map(re.escape, words))})(?:\b|_)"
             score += F.when(context.rlike(any_word), change).otherwise(0.0)
     score = F.least(F.round(score, 6), F.lit(1.0))
     return F.when(recognizer.check(match), score) if recognizer.check else score

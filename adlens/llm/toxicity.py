@@ -4,9 +4,8 @@ Beside a weight for each term the machine has one for each pair of terms, so it
 insult and the mention of a group are toxic together although each is harmless alone.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from statistics import NormalDist
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.factorization import FactorizationMachine, Features, Training, fit
+from adlens.llm.term_pairs import chance_evidence, paired_terms
 from adlens.llm.terms import hashed_terms
 from adlens.sources.scratch import Store, working_tables
 
 # A term is considered once it has this share of the evidence that would rule out chance.
 LEAST_EVIDENCE = 0.4
 
+# No pair of terms can be told from chance in fewer toxic texts.
+_LEAST_PAIR_TEXTS = 5
+
 # A task adds up the terms of so many texts before it hands them to Spark.
 _TEXTS_PER_COUNT = 1024
 
@@ -31,10 +34,10 @@ class Vocabulary:
     Every other term falls into one of `n_buckets`, which follow them and have weights and factors
     too, so no term is left out.
 
-    A term's value in a text is its strength: 1 if it surely differs between the classes, so that
-    one insult counts however long the text is, and less if that may be chance. Common terms and
-    buckets have strength 0, but may matter in pairs. Their value shrinks with the number of terms
-    in the text, or they would drown the rest.
+    A term's value in a text is its strength: 1 if it surely tells the classes apart, alone or in
+    a pair, and less if that may be chance. So an insult, or a pair, counts the same in a text of
+    any length. The terms for which there is no evidence share a vector of unit length between
+    them, or they would drown the rest.
     """
 
     terms: np.ndarray
@@ -67,6 +70,26 @@ class Vocabulary:
         strengths[own] = self.strengths[positions[own]]
         return positions, np.maximum(strengths, max(n_terms, 1) ** -0.5)
 
+    def strengthened(self, positions: np.ndarray) -> "Vocabulary":
+        strengths = self.strengths.copy()
+        strengths[positions] = 1
+        return replace(self, strengths=strengths)
+
+
+@dataclass(frozen=True)
+class _Examples(Sequence):
+    """The sample's features. Values take twice the room of positions, so they are made on demand."""
+
+    vocabulary: Vocabulary
+    positions: list[np.ndarray]
+    n_terms: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.positions)
+
+    def __getitem__(self, n: int) -> Features:
+        return self.vocabulary.features(self.positions[n], int(self.n_terms[n]))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -82,8 +105,7 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = 50_000,
-    max_telling_terms: int = 4096,
-    n_common_terms: int = 512,
+    pair_share: float = 0.02,
     n_buckets: int = 2**15,
     training: Training = Training(),
 ) -> ToxicityModel:
@@ -91,12 +113,15 @@ def train_toxicity_model(
 
     The model is fitted on a random sample of at most `max_examples` labelled documents, which is
     fixed by the seed. Spark counts their terms and picks the vocabulary; only the sample's features
-    are collected. Up to `max_telling_terms` that tell the classes apart alone and the
-    `n_common_terms` most common get parameters of their own, and all others share `n_buckets`.
+    are collected. Every term that tells the classes apart alone gets parameters of its own. So does
+    every term in `pair_share` of the toxic texts, and all pairs of those are tested. The other
+    terms share `n_buckets`.
 
     Labels with a null id or value are ignored. An id that is labelled both ways is toxic, and of
     its texts the one that sorts last counts. A null text is an empty one. Without any labels the
-    model scores every text 1/3.
+    model scores every text 1/3. Texts of any length are read whole: each distinct term of a sampled
+    text costs the driver two or four bytes, and the pair test grows with the square of the number
+    of common terms. Other columns are ignored.
     """
     if n_buckets < 1:
         raise ValueError("n_buckets must be at least 1")
@@ -108,7 +133,9 @@ def train_toxicity_model(
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
         )
-        vocabulary = _vocabulary(examples, max_telling_terms, n_common_terms, n_buckets, store)
+        terms, min_support = _rated_terms(examples, pair_share, store)
+        strengths = terms["strength"].to_numpy().astype(np.float32)
+        vocabulary = Vocabulary(terms["term"].to_numpy(), strengths, n_buckets)
 
         @F.arrow_udf("struct<positions: binary, n_terms: long>")
         def known(texts: pa.Array) -> pa.Array:
@@ -120,11 +147,13 @@ def train_toxicity_model(
         table = described.select("doc_id", "toxic", "known.*").toArrow()
 
     order = np.argsort(table["doc_id"].to_numpy())
-    positions, n_terms = table["positions"], table["n_terms"].to_pylist()
-    unpacked = [np.frombuffer(one.as_buffer(), vocabulary.position_type) for one in positions]
-    rows = [vocabulary.features(unpacked[n], n_terms[n]) for n in order]
-    machine = fit(rows, table["toxic"].to_numpy()[order], vocabulary.n_features, training)
-    return ToxicityModel(vocabulary, machine)
+    toxic, n_terms = (table[name].to_numpy()[order] for name in ("toxic", "n_terms"))
+    stored = table["positions"]
+    positions = [np.frombuffer(stored[n].as_buffer(), vocabulary.position_type) for n in order]
+    pairable = np.flatnonzero(terms["pairable"].to_numpy())
+    vocabulary = vocabulary.strengthened(paired_terms(positions, toxic, pairable, min_support))
+    examples = _Examples(vocabulary, positions, n_terms)
+    return ToxicityModel(vocabulary, fit(examples, toxic, vocabulary.n_features, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -152,12 +181,10 @@ def _sampled(labels: DataFrame, limit: int, seed: int, store: Store) -> DataFram
     return store(thinned.orderBy(lot, "doc_id").limit(limit))
 
 
-def _vocabulary(
-    examples: DataFrame, n_telling: int, n_common: int, n_buckets: int, store: Store
-) -> Vocabulary:
-    """The most common terms, and those that tell the classes apart best by the G-test.
+def _rated_terms(examples: DataFrame, pair_share: float, store: Store) -> tuple[pa.Table, float]:
+    """The terms that are telling or `pairable`, ascending, and how many toxic texts a pair needs.
 
-    Full strength takes as much evidence as only one of all the terms would have by chance.
+    Full `strength` takes as much evidence by the G-test as only one term would have by chance.
     """
     counts = store(
         examples.select("toxic", "text")
@@ -173,18 +200,14 @@ def _vocabulary(
         + _log_likelihood(all_toxic - n_toxic, all_docs - n_docs)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_docs))
     )
-    needed = NormalDist().inv_cdf(0.5 / (counts.count() + 1)) ** 2
-    share = F.least(evidence / max(needed, 1.0), F.lit(1.0))
-    rated = counts.withColumn("strength", F.when(share >= LEAST_EVIDENCE, share**2).otherwise(0.0))
-
-    def top(candidates: DataFrame, merit: Column, limit: int) -> dict[int, float]:
-        best = candidates.orderBy(merit.desc(), "term").limit(limit)
-        return {row["term"]: row["strength"] for row in best.collect()}
-
-    chosen = top(rated.where("strength > 0"), evidence, n_telling) | top(rated, n_docs, n_common)
-    ascending = sorted(chosen)
-    strengths = [chosen[term] for term in ascending]
-    return Vocabulary(np.array(ascending, np.int64), np.array(strengths, np.float32), n_buckets)
+    share = F.least(evidence / chance_evidence(counts.count()), F.lit(1.0))
+    min_support = max(pair_share * all_toxic, _LEAST_PAIR_TEXTS)
+    rated = counts.select(
+        "term",
+        F.when(share >= LEAST_EVIDENCE, share**2).otherwise(0.0).alias("strength"),
+        (n_toxic >= min_support).alias("pairable"),
+    )
+    return rated.where("strength > 0 OR pairable").toArrow().sort_by("term"), min_support
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

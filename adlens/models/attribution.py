@@ -1,7 +1,8 @@
 """A media-mix model per campaign: which platform's spend brought the value.
 
-Each platform credits a conversion to its own last ad, on the day that it happens. This model
-explains a campaign's daily value, from both platforms together, by what was spent on each:
+Each platform credits a conversion to its own last ad, and books the value on the day of that ad.
+So the carry-over found here is usually none; `sales_delay_by_platform` learns when buyers pay. This
+model explains a campaign's daily value, from both platforms together, by what was spent on each:
 
     value = fb_effect * fb_pressure ** exponent + google_effect * google_pressure ** exponent
 

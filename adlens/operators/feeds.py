@@ -113,18 +113,14 @@ def named_totals(
     return named_feed(reduced, how).groupBy(*keys).agg(*sums_of_copies(measures, "{}"))
 
 
-def cleaned_feed(ads: Ads, history: DataFrame | None = None) -> DataFrame:
-    """The named feed with `DEFAULTS` in place of nulls and the tag in place of the URL parameters.
-
-    If the feeds are streams, `history` holds earlier Facebook rows to learn the hot ids from.
-    """
+def cleaned_feed(ads: Ads) -> DataFrame:
+    """The named feed with `DEFAULTS` for nulls, and the tag in place of the URL parameters."""
     # The long URL parameters are dropped before the joins, which may have to shuffle the rows.
     tagged = ads._replace(
         facebook=with_tag(ads.facebook).drop("url_parameters"),
         google=with_tag(ads.google).drop("url_parameters"),
     )
-    key_source = ads.facebook if history is None else history
-    return named_feed(tagged, key_source=key_source).fillna(DEFAULTS)
+    return named_feed(tagged, key_source=ads.facebook).fillna(DEFAULTS)
 
 
 def distinct_feed(ads: Ads, deduplicate: bool = True) -> DataFrame:

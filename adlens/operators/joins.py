@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.sources.scratch import materialize
+from adlens.sources.scratch import Store, materialize
 
 # A hot key is cut into slices so small that this many fill an average shuffle partition. Slices
 # are placed by hash, so coarser ones would pile up unevenly.
@@ -18,6 +18,9 @@ STREAM_SLICES = 16
 # Spark sizes a table by its compressed files. This is how many times larger long texts may be.
 TEXT_EXPANSION = 8
 
+# A key filter has at most this many 64-bit words. A million keys let one other in 16 through.
+FILTER_WORDS = 2**18
+
 
 def lookup_join(
     facts: DataFrame,
@@ -62,6 +65,21 @@ def lookup_join(
     return join_on(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def cut_to_keys(lookup: DataFrame, facts: DataFrame, key: str, store: Store) -> DataFrame:
+    """The rows of a large `lookup` that a few `facts` can need, and hardly any others.
+
+    The facts' keys set bits in a filter of bounded size, which is broadcast to the lookup's scan.
+    A join with the result then shuffles in proportion to the facts, or can broadcast after all.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    hashed = f"xxhash64({key})"
+    place = (f"pmod({hashed} >> 6, {FILTER_WORDS}) AS _word", f"1L << int({hashed} & 63) AS _bit")
+    words = facts.selectExpr(*place).groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
+    passing = lookup.selectExpr("*", *place).join(F.broadcast(words), "_word")
+    return store(passing.where("_bits & _bit != 0").select(*lookup.columns))
+
+
 def row_origin(rows: DataFrame) -> Column:
     """A number that tells identical rows apart, and is the same when a task is retried.
 

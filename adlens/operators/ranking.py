@@ -1,4 +1,4 @@
-"""Ranking by return, the first rows of each group, and running totals over a whole table."""
+"""Ranking by return, the first rows of each group, and passes over a whole table in order."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -74,3 +74,23 @@ def running_totals(
         {name: F.get(F.lit(offsets[name]), "_range") + sums[name].over(so_far) for name in sums}
     )
     return running.drop("_range"), {name: offsets[name][-1] for name in sums}
+
+
+def with_next_row(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `next`: the `order` columns of the row that follows in the whole table, or null.
+
+    A window by key would sort all rows of a hot key in one task. Here the rows are cut into ranges
+    of the sort order, and the last row of each range is told the first row of the next one.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    own = F.struct(*order)
+    # One row per range, however large the table is.
+    firsts = ranges.groupBy("_range").agg(F.min(own).alias("_first"))
+    onward = firsts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("firsts")).selectExpr(
+        "inline(transform(firsts, (one, n) -> (one._range, get(firsts, n + 1)._first AS _onward)))"
+    )
+    in_range = F.lead(own).over(Window.partitionBy("_range").orderBy(*order))
+    linked = ranges.withColumn("next", in_range).join(F.broadcast(onward), "_range")
+    return linked.withColumn("next", F.coalesce("next", "_onward")).drop("_range", "_onward")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import TEXT_EXPANSION, lookup_join
-from adlens.operators.ranking import first_per_group
+from adlens.operators.ranking import first_per_group, with_next_row
 
 # A restatement applies to all rows that equal it in these columns, null matching null.
 ROW_KEY = ("ad_date", "campaign_id", "adset_id", "url_parameters")
@@ -25,3 +25,27 @@ def apply_restatements(facebook: DataFrame, restatements: DataFrame) -> DataFram
     """The rows as they stand: each restated key has its latest version, or none if withdrawn."""
     standing = latest_versions(restatements).where("NOT withdrawn")
     return not_restated(facebook, restatements).unionByName(standing.selectExpr(*facebook.columns))
+
+
+def with_validity(facebook: DataFrame, restatements: DataFrame) -> DataFrame:
+    """All rows and all versions of them, each valid from `valid_from` until before `valid_to`.
+
+    Null leaves that end open. A restatement counts once however often it came, and holds until the
+    next one of its key. A Facebook row holds until the first.
+    """
+    order = (*ROW_KEY, "restated_at", "restatement_id")
+    same_key = " AND ".join(f"next.{column} <=> {column}" for column in ROW_KEY)
+    versions = with_next_row(restatements.distinct(), order).selectExpr(
+        *facebook.columns,
+        "restatement_id",
+        "withdrawn",
+        "restated_at AS valid_from",
+        f"if({same_key}, next.restated_at, NULL) AS valid_to",
+    )
+    ends = restatements.groupBy(*ROW_KEY).agg(F.min("restated_at").alias("valid_to"))
+    delivered = lookup_join(
+        facebook, ends, ROW_KEY, "left", nulls_match=True, expansion=TEXT_EXPANSION
+    )
+    return versions.unionByName(
+        delivered.withColumn("withdrawn", F.lit(False)), allowMissingColumns=True
+    )

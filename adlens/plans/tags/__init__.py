@@ -10,6 +10,7 @@ from adlens.plans.tags.decoding import (
 from adlens.plans.tags.hygiene import (
     campaign_tag_families,
     fill_missing_tags,
+    misspelled_tags,
     tag_coverage,
     tag_spelling_variants,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "decode_nested_tags",
     "decode_tags_strict",
     "fill_missing_tags",
+    "misspelled_tags",
     "monthly_tag_change",
     "monthly_tag_kpis",
     "refused_tag_rows",

@@ -7,6 +7,8 @@ from adlens.functions import dates, metrics, tags
 from adlens.operators import feeds, tagging
 from adlens.operators.components import connected_components
 from adlens.operators.joins import lookup_join
+from adlens.operators.ranking import running_totals
+from adlens.operators.typos import nearest_earlier
 from adlens.plans.tags.decoding import rows_per_decoded_tag
 from adlens.sources.scratch import materialize
 from adlens.sources.tables import FACEBOOK, Source
@@ -64,6 +66,29 @@ def tag_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_join(spellings, contested.drop("n_spellings"), ["canonical_tag"])
 
 
+def misspelled_tags(spark: SparkSession, source: Source) -> DataFrame:
+    """Tags within two typing errors of a more common one, each with the tag probably meant.
+
+    Tags are compared in the canonical spelling of `tag_spelling_variants`, and rank by their rows
+    and then by their bytes. An error is one code point added, dropped or replaced. The suggestion
+    is the nearest higher-ranking tag, and of several the highest.
+    """
+    spellings = materialize(
+        rows_per_decoded_tag(spark, source)
+        .groupBy(tags.canonical_spelling("decoded").alias("text"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where("text != ''")
+    )
+    ranked = materialize(running_totals(spellings, [F.desc("n_rows"), "text"], {"place": "1"})[0])
+    meant = ranked.selectExpr(
+        "place AS earlier", "text AS suggested_tag", "n_rows AS suggested_rows"
+    )
+    found = lookup_join(nearest_earlier(ranked), meant, ["earlier"]).join(ranked, "place")
+    return found.selectExpr(
+        "text AS canonical_tag", "n_rows", "suggested_tag", "suggested_rows", "edit_distance"
+    )
+
+
 def fill_missing_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Each Facebook ad set's untagged spend per day, with the tag that it carried most recently.
 

@@ -59,11 +59,6 @@ class Table:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return self.conform(reader.parquet(path))
 
-    def read_arrived(self, spark: SparkSession, source: Source) -> DataFrame | None:
-        """The rows that a stream over the folder `source` would find now, if there are files."""
-        arrived = None if isinstance(source, Mapping) else self._files_so_far(spark, source)
-        return None if arrived is None else self.conform(arrived)
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """Return exactly the declared columns, widening types only where nothing can be lost.
 
@@ -137,9 +132,18 @@ EXPORT_LINES = Table(
     "google_ads_export_lines",
     {"line_id": T.LongType(), "file_name": T.StringType(), "line_text": T.StringType()},
 )
+SALES = Table(
+    "campaign_sales_daily",
+    {
+        "entry_id": T.LongType(),
+        "sale_date": T.DateType(),
+        "campaign_name": T.StringType(),
+        "sales": T.LongType(),
+    },
+)
 
 AD_TABLES = (FACEBOOK, GOOGLE, CAMPAIGNS, ADSETS)
-ALL_TABLES = (*AD_TABLES, RESTATEMENTS, EXPORT_LINES)
+ALL_TABLES = (*AD_TABLES, RESTATEMENTS, EXPORT_LINES, SALES)
 
 
 class Ads(NamedTuple):

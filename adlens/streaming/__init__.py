@@ -1,18 +1,22 @@
 """Reports that Structured Streaming keeps current as files arrive.
 
-Rows arrive up to months late and none may be dropped, so no stream has a watermark.
+Rows arrive up to months late and none may be dropped, so no stream uses Spark's watermarks.
 """
 
 from adlens.streaming.alerts import stream_spend_threshold_alerts
+from adlens.streaming.closing import stream_final_days
 from adlens.streaming.deliveries import stream_export_intake, stream_latest_restatements
 from adlens.streaming.duplicates import stream_cross_platform_copies, stream_utm_kpis
+from adlens.streaming.sales import stream_spend_against_sales
 from adlens.streaming.totals import stream_daily_source_totals, stream_top_campaigns
 
 __all__ = [
     "stream_cross_platform_copies",
     "stream_daily_source_totals",
     "stream_export_intake",
+    "stream_final_days",
     "stream_latest_restatements",
+    "stream_spend_against_sales",
     "stream_spend_threshold_alerts",
     "stream_top_campaigns",
     "stream_utm_kpis",

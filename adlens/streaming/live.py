@@ -1,6 +1,7 @@
 """What all streamed reports share: starting, resuming, storing each batch once, and reading."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ _STATE_ON_DISK = {
 }
 
 
+def pace(every: str | None) -> dict[str, str | bool]:
+    """The trigger for an interval such as '1 minute', or else for stopping once caught up."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
+def rows_from(table: Table, batch: DataFrame) -> DataFrame:
+    """One table's share of a batch of `arriving_together`."""
+    return batch.where(F.col("table") == table.name).select(*table.columns)
+
+
 def _rebalanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
@@ -78,6 +89,11 @@ class LiveReport(ABC):
     def arriving(self, table: Table, source: Source) -> DataFrame:
         return table.read_stream(self.spark, source, self.files_per_batch)
 
+    def arriving_together(self, source: Source, *tables: Table) -> DataFrame:
+        """Several tables as one stream, so that one checkpoint covers them; see `rows_from`."""
+        streams = (self.arriving(one, source).withColumn("table", F.lit(one.name)) for one in tables)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
     def start(self, source: Source, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as '1 minute', or else stop once caught up."""
         writer = (
@@ -86,10 +102,9 @@ class LiveReport(ABC):
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .foreachBatch(self._store_once)
         )
-        pace = {"processingTime": every} if every else {"availableNow": True}
         # A query keeps the settings that it starts with.
         with with_defaults(self.spark, _STATE_ON_DISK if self.state_grows else {}):
-            return writer.trigger(**pace).start()
+            return writer.trigger(**pace(every)).start()
 
     def catch_up(self, source: Source) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the report."""

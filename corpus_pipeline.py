@@ -26,7 +26,8 @@ from adlens.sources.scratch import materialize, working_tables
 def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and strip the others of boilerplate.
 
-    Null and empty texts go. Null sources form one host, and repeated rows stay or go together.
+    Null and empty texts go. Null sources form one host, and repeated rows stay or go together. A
+    figure exactly at a limit passes.
     """
     return _with_text(apply_quality_rules(docs).where("kept"), "clean_text")
 
@@ -34,13 +35,18 @@ def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id.
 
-    Of repeated rows one stays. A text without words is nobody's copy, and a null id loses to any.
+    Of rows equal in id and text, the first by `lang`, `source` and `n_chars` as JSON text stays. A
+    text without words is nobody's copy, and a null id loses to any.
     """
     return drop_near_duplicates(DOCUMENTS.conform(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data. Every row stays, and a null text stays null."""
+    """Put placeholders in place of personal data and secrets.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is. Spans that overlap
+    get one placeholder, named after the first.
+    """
     return _with_text(find_personal_data(docs), "redacted_text")
 
 
@@ -48,6 +54,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop and repeat documents until each source has its share. A repeat keeps its `doc_id`.
 
     Null sources form one source, null texts count no words, and repeated rows are drawn together.
+    Documents of equal size are lined up in a random order that is the same in every run.
     """
     return DOCUMENTS.conform(mix_sources(docs, TRAINING_MIX))
 
@@ -56,6 +63,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Tokenise every row, and place each piece with its `ids` in a training sequence.
 
     A repeated row is packed each time, and a null or empty text gives just the end-of-document id.
+    Pieces of equal length are placed in a random order that is the same in every run.
     """
     return pack(training_pieces(docs), capacity=SEQUENCE_LENGTH, n_groups=groups_for(docs))
 

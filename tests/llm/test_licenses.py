@@ -127,3 +127,14 @@ def test_clashing_columns_no_rows_and_no_templates(spark):
 def test_templates_beyond_the_size_limit_are_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         scan_licenses(numbered(spark, []), {"huge": ["x" * (MAX_TEMPLATE_CHARS + 1)]})
+
+
+def test_versions_and_the_notices_of_code_projects_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution-NonCommercial"
+    notices = {
+        f"{work} 3.0 Unported License.": "CC-BY-NC-3.0",
+        f"{work} 3.0 International License.": "CC-BY-NC-3.0",
+        f"{work} 4.0 International License.": "CC-BY-NC-4.0",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+    }
+    assert [name for ((name, _),) in scanned(spark, list(notices))] == list(notices.values())

@@ -1,7 +1,9 @@
 """All pages here are made up."""
 
+import random
 import re
 from html import unescape
+from math import e, log
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adlens.llm import queries
-from adlens.llm.main_text import extract_main_text, main_text
+from adlens.llm.main_text import LEAST_SHARE, counted, extract_main_text, main_text, rate
 from tests.llm.support import planned, sample_rows, sentence
 from tests.support import frame, rows_of
 
@@ -20,12 +22,62 @@ CHATTER = "".join(f"<p>{sentence(n, 90)}</p>" for n in range(10, 16))
 FRAGMENTS = [*"<>/&![-] x#;", "<p", "<a href", "</p>", "<li>", "<td>", "<h1>"]
 
 
-def test_the_sample_pages_give_their_articles(spark, sample):
-    def article(html: str) -> str:
-        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", inner))
-        return "\n\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+def article(html: str) -> str:
+    inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", inner))
+    return "\n\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+
+
+class Node:
+    """A random tree of nameless blocks and links, with the method stated by plain recursion."""
+
+    def __init__(self, chance: random.Random, depth: int):
+        self.children = [Node(chance, depth - 1) for _ in range(chance.randint(0, depth))]
+        self.is_link = depth < 4 and not self.children and chance.random() < 0.4
+        # Few lengths, so that many sums tie.
+        self.text = "" if self.children else sentence(chance.random(), chance.choice([1, 4, 30]))
+
+    def html(self) -> str:
+        inner = self.text + " ".join(child.html() for child in self.children)
+        return f"<a href=x>{inner}</a>" if self.is_link else f"<div>{inner}</div>"
+
+    def nodes(self) -> list["Node"]:
+        return [self, *(node for child in self.children for node in child.nodes())]
+
+    def counts(self) -> tuple[int, int, int]:
+        links = [len(node.text) for node in self.nodes() if node.is_link]
+        return sum(len(node.text) for node in self.nodes()), sum(links), len(links)
+
+    def density(self, share: float) -> float:
+        (chars, in_links, links), tags = self.counts(), len(self.nodes()) - 1 or 1
+        base = log(chars / (chars - in_links or 1) * in_links + share * chars + e)
+        return chars / tags * log(chars / (in_links or 1) * tags / (links or 1), base)
 
+    def main_words(self) -> list[str]:
+        share = (self.counts()[1] or 1) / self.counts()[0]
+
+        def total(node: Node) -> float:
+            return 0 if node.is_link else sum(one.density(share) for one in node.children or [node])
+
+        def marked(node: Node) -> list[Node]:
+            if node.density(share) < threshold:
+                return []
+            return [max(node.nodes(), key=total), *sum(map(marked, node.children), [])]
+
+        def words(node: Node, inside: bool) -> list[str]:
+            chars, in_links, links = node.counts()
+            if inside and links > 1 and 2 * in_links > chars and node.density(share) < threshold:
+                return []
+            inside = inside or node in content
+            return sum((words(one, inside) for one in node.children), node.text.split() * inside)
+
+        peak = max(self.nodes(), key=total)
+        threshold = min(node.density(share) for node in self.nodes() if peak in node.nodes())
+        content = [node for node in marked(self) if total(node) >= LEAST_SHARE * total(peak)]
+        return words(self, False)
+
+
+def test_the_sample_pages_give_their_articles(spark, sample):
     result = queries.page_texts(spark, sample)
     assert sorted(rows_of(result)) == [
         (page["page_id"], page["url"], text := article(page["html"]), len(text))
@@ -40,6 +92,51 @@ def test_density_finds_the_sample_articles_without_their_tag(sample):
         assert main_text(unmarked) == main_text(page["html"])
 
 
+def test_density_alone_finds_most_sample_articles_and_names_alone_do_not(sample, monkeypatch):
+    pages = [page["html"] for page in sample_rows(sample, "pages")]
+
+    def nameless(html: str) -> str:
+        return re.sub("(article|nav|footer)>", "div>", html).replace(' class="ad"', "")
+
+    assert sum(main_text(nameless(html)) == article(html) for html in pages) > 0.7 * len(pages)
+    for constant in (0.0, 1.0):
+        monkeypatch.setattr("adlens.llm.main_text.composite_density", lambda *_: constant)
+        assert sum(main_text(html) == article(html) for html in pages) < 0.5 * len(pages)
+
+
+def test_random_trees_equal_plain_recursion():
+    chance = random.Random(1)
+    for _ in range(1500):
+        body = Node(chance, 4)
+        assert main_text(body.html()[len("<div>") : -len("</div>")]).split() == body.main_words()
+
+
+def test_of_equal_sums_the_first_element_is_the_peak():
+    page = counted(f"<div id=one>{STORY}{LINKS}</div><div id=other>{STORY}{LINKS}</div>")
+    assert rate(page, {}).attributes["id"] == "one"
+
+
+@pytest.mark.parametrize(
+    ("layout", "blocks"),
+    [
+        ("<form><article><h2>Title</h2>{}</article></form>", ["Title", ...]),
+        ("<header><h1>Site</h1></header><div class='content-sidebar-wrap'>{}</div>", [...]),
+        ("<h1>Title</h1><div class='post-body share-enabled'>{}</div>", ["Title", ...]),
+        ("<article><h1>Title</h1><p>By Jo</p></article><div>{}</div>", ["Title", "By Jo", ...]),
+        ("<main><article>{}</article><article><p>More.</p></article></main>", [..., "More."]),
+        ("<article><h1>Title</h1>{0}</article><article>{0}</article>", ["Title", ..., ...]),
+        ("<div class='sidebar'>{}<div class='ad'>Buy now!</div></div>", [...]),
+        ("<div class='ad-free'>{0}</div><aside>Buy</aside><div class='ad-free'>{0}</div>", [...] * 2),
+        ("<article><p>Lead.</p><div>{}</div><div>End.</div></article>", ["Lead.", ..., "End."]),
+    ],
+    ids=range(9),
+)
+def test_misleading_names_and_articles_in_parts_lose_nothing(layout, blocks):
+    page = f"<nav>{LINKS}</nav>{layout.format(STORY)}<footer>{sentence(9, 30)}</footer>"
+    expected = [text for block in blocks for text in (PARAGRAPHS if block is ... else [block])]
+    assert main_text(page).split("\n\n") == expected
+
+
 @pytest.mark.parametrize(
     "page",
     [

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlens.llm import queries
+from adlens.llm import packing, queries
 from adlens.llm.packing import assemble_sequences, first_fit, pack
 from adlens.llm.tokens import ID_TYPE, tokenize, word_encoder
 from tests.llm.support import documents, numbered, sample_rows, sentence
@@ -129,6 +129,27 @@ def test_a_flood_of_one_row_is_spread_over_the_groups(spark):
     assert max(Counter(row.sequence_id % 8 for row in rows).values()) < 400
 
 
+def test_few_but_very_long_documents_still_give_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_GROUP", 100_000)
+    books = numbered(spark, [sentence(n, 100_000) for n in range(3)])
+    n_groups = packing.groups_for(books)
+    packed = pack(queries.training_pieces(books), capacity=2048, n_groups=n_groups)
+    per_group = packed.groupBy(F.col("sequence_id") % n_groups).agg(F.sum("length").alias("n_ids"))
+    assert n_groups == 24 and max(rows_of(per_group, "n_ids")) < (100_000,)
+
+
+def test_sequences_of_null_ids_unfit_pieces_clashing_columns_and_no_rows(spark):
+    one = np.array([5], ID_TYPE).tobytes()
+    rows = [(None, 1, one, 0, 0), (None, 1, one, 0, 1), (3, 1, None, 1, 0), (4, 9, one, None, None)]
+    packed = frame(spark, rows, "doc_id long, length long, ids binary, sequence_id long, offset long")
+    packed = packed.withColumns({name: F.lit(0) for name in ("pieces", "n_tokens")})
+    assert sorted(rows_of(assemble_sequences(packed, capacity=4, pad_id=0))) == [
+        (0, 2, [None, None], [0, 1], one * 2),
+        (1, 1, [3], [0], None),
+    ]
+    assert assemble_sequences(packed.limit(0), capacity=4, pad_id=0).collect() == []
+
+
 def test_unfit_pieces_clashing_columns_and_no_rows(spark):
     extra = {name: F.lit(name) for name in ("group", "lot", "identity", "offset")}
     odd = pieces(spark, [(1, 0, None), (2, 0, 11), (3, 0, -1), (4, 0, 10)]).withColumns(extra)

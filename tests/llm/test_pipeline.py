@@ -1,4 +1,4 @@
-"""The stages together, on made-up documents. The personal data in them is made up too."""
+"""The stages together, on made-up documents. Their personal data and secrets are made up too."""
 
 from collections import Counter
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import corpus_pipeline
+from adlens.llm.queries import training_pieces
 from adlens.llm.tables import DOCUMENTS
-from tests.llm.support import sentence
+from tests.llm.support import numbered, sentence
 
 
 def write_documents(folder, rows: list[tuple]) -> str:
@@ -27,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows += [(n, None, clean[n]) for n in list(clean)[20:]]
     rows += [(40, "news", footer), (41, "news", None), (42, "news", ""), (43, None, "spam " * 90)]
     rows += [rows[0], (50, "blog", clean[1]), (51, "blog", f"{clean[2]} more")]
-    rows += [(60, "blog", f"{sentence(60, 60)} write to jo@mail.example")]
+    rows += [(60, "blog", f"{sentence(60, 60)} write to jo@mail.example, token = {'0a' * 20}")]
     folder = write_documents(tmp_path, rows)
 
     results, docs = [], DOCUMENTS.read(spark, folder)
@@ -41,12 +42,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert Counter(row.doc_id for row in sound) == Counter([*clean, 0, 50, 51, 60])
     assert Counter(row.doc_id for row in distinct) == Counter([*clean, 60])
-    final = clean | {60: f"{sentence(60, 60)} write to [EMAIL]"}
+    final = clean | {60: f"{sentence(60, 60)} write to [EMAIL], token = [SECRET]"}
     assert {row.doc_id: row.text for row in redacted} == final
     assert all(row.text == final[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     copies = Counter(row.doc_id for row in mixed)
     assert set(copies) == set(final) and set(copies.values()) == {1, 2}
     assert Counter(row.doc_id for row in packed if row.start == 0) == copies
+    (piece,) = training_pieces(numbered(spark, [final[60]])).collect()
+    assert {row.ids for row in packed if row.doc_id == 60} == {piece.ids}
 
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(packed)
 

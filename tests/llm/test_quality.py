@@ -45,6 +45,38 @@ def test_statistics_of_odd_random_and_very_long_texts(spark):
     assert sorted(found) == [(n, *plain_statistics(text)) for n, text in enumerate(texts)]
 
 
+def test_stripped_lines_and_verdicts_equal_plain_counting(spark):
+    chance = random.Random(1)
+
+    def line() -> str:
+        words = sentence(int(chance.expovariate(0.2)), 3)
+        return chance.choice([words, words.upper(), f"{words}, 12!", sentence(chance.random(), 4), "7"])
+
+    texts = ["\n".join(line() for _ in range(chance.randrange(1, 7))) for _ in range(90)]
+    rows = [(n, chance.choice(["a", "a", "b", None]), chance.choice(texts)) for n in range(150)]
+
+    def letters(line: str) -> str:
+        return "".join(filter(str.isalpha, line)).lower()
+
+    def judged(doc_id: int, host: str | None, text: str) -> tuple:
+        on_host = {other for _, source, other in rows if source == host}
+
+        def is_boilerplate(line: str) -> bool:
+            n_docs = sum(letters(line) in map(letters, other.split("\n")) for other in on_host)
+            return bool(letters(line)) and n_docs > max(2, 0.25 * len(on_host))
+
+        removed = list(filter(is_boilerplate, text.split("\n")))
+        n_words, *_, n_repeated = plain_statistics(text)
+        kept = 2 * n_repeated <= n_words and 2 * len("".join(removed)) <= len(text)
+        clean = "\n".join(line for line in text.split("\n") if line not in removed)
+        return doc_id, len(removed), kept, clean
+
+    found = apply_quality_rules(documents(spark, rows), SMALL_HOSTS)
+    expected = [judged(*row) for row in rows]
+    assert sorted(rows_of(found, "doc_id", "n_removed_lines", "kept", "clean_text")) == expected
+    assert {kept for _, n_removed, kept, _ in expected if n_removed} == {True, False}
+
+
 def test_the_base_rules_pass_figures_exactly_at_their_limits(spark):
     def repeating(n_words: int) -> str:
         return f"{sentence(1, n_words)} {sentence(2, 100 - 2 * n_words)} {sentence(1, n_words)}"

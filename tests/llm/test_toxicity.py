@@ -1,15 +1,18 @@
 """The insults and groups here are made-up words."""
 
 import random
+from dataclasses import replace
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import queries, toxicity
-from adlens.llm.factorization import Training
+from adlens.llm import factorization, queries, toxicity
+from adlens.llm.factorization import FactorizationMachine, Training
 from adlens.llm.tables import DOCUMENTS, LABELS
 from adlens.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.support import documents, numbered, prose, sentence
+from tests.llm.support import documents, numbered, prose, sample_rows, sentence
 from tests.support import frame, rows_of
 
 FILLER = prose(1, 40)
@@ -67,6 +70,63 @@ def test_pairs_are_learnt_of_terms_that_are_neither_telling_nor_common(spark):
     assert sum(toxic[n] == predicted for n, predicted in unseen) / len(unseen) > 0.9
 
 
+@pytest.mark.parametrize("n_groups", [2, 16])
+def test_pairs_are_learnt_in_whole_documents_and_only_by_the_factors(spark, data_root, n_groups):
+    chance, groups, texts, toxic = random.Random(5), prose(4, n_groups), [], []
+    for row in sample_rows(data_root / "sf0.1", "documents")[:6000]:
+        words, insult, group = row["text"].split(" "), chance.randrange(2), chance.randrange(n_groups)
+        for planted in (("grok", "snib")[insult], groups[group]):
+            words.insert(chance.randint(0, len(words)), planted)
+        texts.append(" ".join(words))
+        toxic.append(int(insult == group % 2))
+    docs, labels = numbered(spark, texts), labelled(spark, list(enumerate(toxic[:5000])))
+
+    def accuracy(model) -> float:
+        unseen = zip(texts[5000:], toxic[5000:])
+        return np.mean([(model.probability(text) >= 0.5) == label for text, label in unseen])
+
+    assert accuracy(train_toxicity_model(docs, labels)) > 0.97
+    assert accuracy(train_toxicity_model(docs, labels, training=Training(n_factors=0))) < 0.6
+
+
+def test_the_machine_equals_an_explicit_sum_over_pairs_and_its_gradients_are_slopes():
+    chance = np.random.default_rng(1)
+    machine = FactorizationMachine(*(chance.normal(0, 0.5, shape) for shape in (1, 9, (9, 3))))
+    examples = [(chance.permutation(9)[:size], chance.random(size)) for size in (0, 1, 4, 9)]
+    labels = np.array([1, 0, 0, 1])
+    for positions, values in examples:
+        pairs = combinations(values[:, None] * machine.factors[positions], 2)
+        logit = machine.bias[0] + values @ machine.weights[positions] + sum(a @ b for a, b in pairs)
+        assert machine.probability((positions, values)) == pytest.approx(1 / (1 + np.exp(-logit)))
+
+    def loss(name: str, place: tuple, step: float) -> float:
+        moved = getattr(machine, name).copy()
+        moved[place] += step
+        scores = np.array(list(map(replace(machine, **{name: moved}).probability, examples)))
+        return -np.log(np.where(labels, scores, 1 - scores)).mean()
+
+    batch, owners = tuple(map(np.concatenate, zip(*examples))), np.arange(4).repeat([0, 1, 4, 9])
+    gradients = machine._gradients(batch, owners, labels)
+    for name, gradient in zip(("bias", "weights", "factors"), gradients):
+        for place, found in np.ndenumerate(gradient):
+            slope = (loss(name, place, 1e-5) - loss(name, place, -1e-5)) / 2e-5
+            assert found == pytest.approx(slope, abs=1e-6)
+
+
+def test_every_example_is_drawn_equally_often():
+    batches = list(factorization._batches(50_000, Training(), np.random.default_rng(1)))
+    assert len(batches) >= Training().min_steps
+    assert np.bincount(np.concatenate(batches)).tolist() == [4] * 50_000
+
+
+def test_any_number_of_telling_terms_keep_their_strength(spark):
+    insults = sentence(7, 2000)
+    docs = numbered(spark, [insults] * 20 + [sentence(8, 20)] * 20)
+    labels = labelled(spark, [(n, int(n < 20)) for n in range(40)])
+    model = train_toxicity_model(docs, labels, training=Training(min_steps=1))
+    assert (model.vocabulary.strengths == 1).sum() > 9000
+
+
 def test_unseen_inflections_of_short_and_long_insults_are_caught(spark):
     chance = random.Random(3)
     beginnings = ["grok", "snibbler", "snibbo", "grob"] * 150

@@ -6,6 +6,8 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from adlens.llm import queries
+from adlens.llm.tables import CAPTURES, LIST_ENTRIES
 from adlens.llm.url_lists import ACTIONS, apply_url_lists, validity_intervals
 from tests.llm.support import assert_native
 from tests.support import AS_IF_LARGE, configured, frame, rows_of
@@ -110,3 +112,12 @@ def test_clashing_columns_and_empty_tables(spark):
     ]
     listed = entries(spark, [("l", "a.test", day(0), "block")])
     assert apply_url_lists(captures(spark, []), listed).collect() == []
+
+
+def test_the_query_reads_captures_and_entries_from_a_folder(spark, tmp_path):
+    fetched = captures(spark, [("https://bad.example/page", moment(n)) for n in (0, 2, 4)])
+    fetched.withColumn("page_id", F.day("fetched_at")).write.parquet(CAPTURES.path(tmp_path))
+    listed = [("abuse", "bad.example", day(1), "block"), ("abuse", "bad.example", day(3), "remove")]
+    entries(spark, listed).write.parquet(LIST_ENTRIES.path(tmp_path))
+    found = rows_of(queries.capture_verdicts(spark, tmp_path), "page_id", "blocked")
+    assert sorted(found) == [(1, False), (3, True), (5, False)]

@@ -101,7 +101,7 @@ def csv_line(values: tuple, quote_all: bool = False) -> str:
 
 
 def awkward_tables(seed: int = 1, n_rows: int = 900) -> dict[str, list[tuple]]:
-    """All six tables, dense with nulls, zeros, negatives, ties, copies and unknown ids.
+    """All seven tables, dense with nulls, zeros, negatives, ties, copies and unknown ids.
 
     A third of the Facebook rows are copies of one row.
     """
@@ -146,6 +146,11 @@ def awkward_tables(seed: int = 1, n_rows: int = 900) -> dict[str, list[tuple]]:
     texts += [*FAULTY_LINES, HEADER, "", None, ',"a,""b""",,-0,007,,,,,', texts[0]]
     chance.shuffle(texts)
     lines = [(number, chance.choice(["a.csv", "b.csv"]), text) for number, text in enumerate(texts)]
+
+    paid_on = [*days, date(2023, 12, 31), date(2024, 3, 8)]
+    booked = [*GOOGLE_CAMPAIGNS, "Alpha summer | Leads", "Only in the books"]
+    amounts = [None, 0, -45_000, 45_000, 45_000, 312_500]
+    sales = [(n, *map(chance.choice, (paid_on, booked, amounts))) for n in range(n_rows // 4)]
     return {
         "facebook": facebook,
         "google": google,
@@ -153,4 +158,5 @@ def awkward_tables(seed: int = 1, n_rows: int = 900) -> dict[str, list[tuple]]:
         "adsets": ADSETS,
         "restatements": restatements,
         "lines": [*lines, (-1, "only_header.csv", HEADER)],
+        "sales": sales,
     }

@@ -25,6 +25,7 @@ TABLES = {
     "adsets": tables.ADSETS,
     "restatements": tables.RESTATEMENTS,
     "lines": tables.EXPORT_LINES,
+    "sales": tables.SALES,
 }
 
 # Makes small data take the paths of large data: no broadcasts, and many tasks after each shuffle.

@@ -10,7 +10,14 @@ from tests.support import AS_IF_LARGE, assert_matches_statement, configured
 
 @pytest.mark.parametrize(
     "name",
-    ["store_named_feed", "adset_spend_concentration", "upsert_restated_rows", "stream_utm_kpis"],
+    [
+        "store_named_feed",
+        "adset_spend_concentration",
+        "upsert_restated_rows",
+        "stream_utm_kpis",
+        "apply_deliveries",
+        "build_row_history",
+    ],
 )
 def test_every_first_attempt_to_read_the_feed_fails(spark, awkward, tmp_path, name):
     def failing_once(batches):
