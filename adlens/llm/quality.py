@@ -93,15 +93,16 @@ def _boilerplate(keyed: DataFrame, limits: QualityLimits) -> DataFrame:
         )
 
     with working_tables(keyed.sparkSession) as store:
-        lines = store(
+        # Every text keeps its first line here, so that one without letters counts for its host too.
+        split = store(
             keyed.select(
                 "key",
                 F.xxhash64("source").alias("host"),
-                F.inline(F.transform(F.split("text", "\n"), described)),
-            ).where("line IS NOT NULL")
+                F.inline(F.transform(F.split(or_empty("text"), "\n"), described)),
+            ).where("line IS NOT NULL OR position = 0")
         )
-        documents = F.count_distinct("key.content")
-        per_host = lines.groupBy("host").agg(documents.alias("host_docs"))
+        lines, documents = split.where("line IS NOT NULL"), F.count_distinct("key.content")
+        per_host = split.groupBy("host").agg(documents.alias("host_docs"))
         per_line = lines.groupBy("host", "line").agg(documents.alias("line_docs"))
         repeated = store(per_line.where(F.col("line_docs") > limits.max_line_docs))
         frequent = lookup_join(repeated, store(per_host), ["host"]).where(

@@ -14,13 +14,15 @@ WITH worded AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, lower(regexp_replace(line, '[^\p{L}\p{M}]+', '', 'g')) AS letters
-    FROM (SELECT doc_id, source, md5(text) AS copy_of, unnest(string_split(text, chr(10))) AS line
-          FROM (SELECT DISTINCT doc_id, source, text FROM documents))
+    FROM (SELECT * EXCLUDE (text), md5(text) AS copy_of, unnest(string_split(text, chr(10))) AS line
+          FROM (SELECT DISTINCT doc_id, source, text,
+                       count(DISTINCT ifnull(md5(text), '')) OVER (PARTITION BY source) AS host_docs
+                FROM documents))
     WHERE letters != ''
 ), boilerplate AS (
     SELECT doc_id, count(*) AS n_lines, sum(length(line))::BIGINT AS chars
     FROM (FROM lines QUALIFY count(DISTINCT copy_of) OVER (PARTITION BY source, letters)
-                             > greatest(10, 0.01 * count(DISTINCT copy_of) OVER (PARTITION BY source)))
+                             > greatest(10, 0.01 * host_docs))
     GROUP BY doc_id
 ), measured AS (
     SELECT *, list_filter(string_split(text, chr(10)),
