@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm import queries
-from adlens.llm.mixing import Recipe, draw_copies, listed_weights, mix_sources
+from adlens.llm.mixing import PARTS_PER_COPY, Recipe, draw_copies, listed_weights, mix_sources
 from tests.llm.support import WORD, documents, sample_rows
 from tests.support import AS_IF_LARGE, configured, rows_of
 
@@ -63,6 +63,28 @@ def test_a_hot_source_odd_rows_and_any_partitioning(spark):
         assert Counter(rows_of(again)) == Counter(rows_of(mixed))
 
 
+def test_the_draw_equals_walking_along_each_source(spark):
+    chance, sizes, expected = random.Random(1), Counter(), {}
+    sources = chance.choices(["a", "b", "hot", "hot", None], k=900)
+    rows = [(n, source, "w " * chance.randrange(9)) for n, source in enumerate(sources)]
+    for _, source, text in rows:
+        sizes[source] += text.count("w")
+    # Only the random numbers are taken from Spark.
+    lots = ["xxhash64(0, key) AS lot", f"pmod(xxhash64(0, source), {PARTS_PER_COPY}) AS offset"]
+    with configured(spark, AS_IF_LARGE):
+        drawn = draw_copies(documents(spark, rows), queries.TRAINING_MIX)
+        drawn = drawn.selectExpr("*", *lots).orderBy("size", "lot").collect()
+
+    for source, target in plain_targets(sizes).items():
+        own = [row for row in drawn if row.source == source]
+        end = own[0].offset / PARTS_PER_COPY
+        for row in own:
+            start, end = end, end + target / sizes[source]
+            expected[row.doc_id] = floor(end) - floor(start)
+    assert {row.doc_id: row.copies for row in drawn} == expected
+    assert len(expected) == len(rows) and len(set(expected.values())) > 1
+
+
 def test_the_seed_changes_the_documents_but_not_their_number(spark):
     docs = documents(spark, [(n, "a", "w") for n in range(100)])
     recipe = Recipe(listed_weights({"a": 1}), total_ratio=0.25)
