@@ -124,7 +124,7 @@ class BlockJoin:
         )
 
     def _home_visits(self, nodes: DataFrame, entries: DataFrame) -> DataFrame:
-        """Each block meets itself and the front of the next, which chains a large group's blocks."""
+        """Each block meets itself and the front of the next, which chains up a large group."""
         tile = F.expr("explode(sequence(greatest(block - int(in_front), 0), block))")
         return nodes.withColumn("low", tile).selectExpr(
             "low", "low AS high", "node", "component", "node AS side"
@@ -173,7 +173,7 @@ class BlockJoin:
 
 
 class _Tile:
-    """The nodes of at most two blocks, inside a task. They are numbered from the smallest set up."""
+    """The nodes of at most two blocks inside a task, numbered from the smallest set up."""
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
         self._rows, self._threshold = rows, threshold

@@ -66,7 +66,8 @@ def bucket_counts(docs: DataFrame, features: HashedNgrams = HashedNgrams()) -> n
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "count": totals[used]})
 
-    per_task = docs.select(F.col("text").cast("binary")).mapInArrow(count, "bucket long, count long")
+    texts = docs.select(F.col("text").cast("binary"))
+    per_task = texts.mapInArrow(count, "bucket long, count long")
     summed = per_task.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(features.n_buckets, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["count"].to_numpy()

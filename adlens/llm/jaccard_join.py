@@ -3,7 +3,7 @@
 Each shingle flips one bit of its set's sketch, so two sets differ in at least as many shingles as
 their sketches do in bits. Similar sets differ in few: call the most `slack`. If the sketches are
 cut into segments, at most `slack` of these differ, and among any `slack + 1` one is equal (Arasu,
-Ganti and Kaushik, VLDB 2006). Sets of one band of sizes are cut alike, and joined on equal segments.
+Ganti and Kaushik, VLDB 2006). Sets of one band of sizes are cut alike and joined on equal segments.
 
 1. One count of all segments clears the texts that have more than `slack` segments to themselves.
 2. Of the others, equal sets become one node. It is filed under its `slack + 1` rarest segments, so
@@ -40,7 +40,7 @@ _SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 @dataclass(frozen=True)
 class Pigeonholes:
-    """How sketches are cut. Band `b` joins the pairs whose larger set has up to `2 ** b` shingles."""
+    """How sketches are cut. Band `b` joins pairs whose larger set has up to `2 ** b` members."""
 
     width: int
     threshold: Fraction
@@ -61,7 +61,7 @@ class Pigeonholes:
             n_segments = most_unshared(2 * 2**band, self.threshold) * 4 // 3 + 4
             keys = _segment_keys(bits, n_segments)
             if len(keys) <= slack:
-                # Only a set with so few filled segments can agree with a partner in empty ones alone.
+                # Only with so few filled segments can a set share nothing but empty ones.
                 keys = np.append(keys, np.uint64(0))
             yield reach, max(len(keys) - slack, 1), mixed(keys + np.uint64(band)).view(np.int64)
 
@@ -144,7 +144,7 @@ def _segment_keys(bits: np.ndarray, n_segments: int) -> np.ndarray:
 
 
 def _signatures(keyed: DataFrame, holes: Pigeonholes) -> DataFrame:
-    """Each row's `key`, the `size` and `digest` of its set, its `n_keys` and the fewest `needed`."""
+    """Each row's `key`, its set's `size` and `digest`, its `n_keys` and the fewest `needed`."""
 
     def described(text: bytes | None) -> tuple[int, bytes, int, int]:
         hashes = shingle_hashes(text, holes.width)

@@ -183,7 +183,9 @@ def _dense_parts(page: Page, body: Element, threshold: float) -> set[Element]:
         if inner or element.tag == "article":
             in_article.add(element)
     least_sum = LEAST_SHARE * page[page[body].peak].density_sum
-    chosen = {one for one in map(wholes.get, chosen) if page[page[one].peak].density_sum >= least_sum}
+    chosen = {
+        one for one in map(wholes.get, chosen) if page[page[one].peak].density_sum >= least_sum
+    }
 
     # Headings and sequels may be too short to be dense, and belong with the text beside them.
     serial = {_kind(element) for element in chosen if element.tag in ("article", "section")}
@@ -243,7 +245,7 @@ def _unpacked(child: Element | str) -> list[Element | str]:
 
 
 def _doubts(page: Page) -> dict[Element, float]:
-    """The trust in each element that is named like furniture or lies beside the declared content."""
+    """The trust in each element that is named like furniture or lies beside declared content."""
     declared = [one for one in page if one.tag == "main" or _is_titled_article(one)]
     around = set()
     for element in (one for one in declared if page[one].chars):
@@ -304,7 +306,9 @@ def _is_link(element: Element) -> bool:
 def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
     style = (attributes.get("style") or "").replace(" ", "")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+    return (
+        "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+    )
 
 
 def _opens_comments(element: Element) -> bool:

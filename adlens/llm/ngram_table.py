@@ -15,7 +15,7 @@ _FREE = -1
 
 
 def word_ngrams(texts: Iterable[bytes | None], longest: int) -> tuple[list[bytes], np.ndarray]:
-    """All runs of up to `longest` words, text after text, and each text's words and runs counted."""
+    """All runs of up to `longest` words, text after text, and each one's words and runs counted."""
     ngrams, counts = [], []
     for text in texts:
         words, before = (text or b"").translate(_WORDS_AND_SPACES).split(), len(ngrams)

@@ -78,8 +78,8 @@ def assemble_sequences(packed: DataFrame, *, capacity: int, pad_id: int) -> Data
     `ids`. These are padded to `capacity`, unless their number is a power of two.
 
     Pieces that fitted nowhere are left out, and a null `doc_id` is listed like any other. Repeated
-    documents are pieces of their own, and offsets never tie unless a piece is empty. A sequence with
-    a piece whose `ids` are null has null `ids`. Other columns are ignored; no rows give no rows.
+    documents are pieces of their own, and offsets never tie unless a piece is empty. A piece with
+    null `ids` makes those of its sequence null. Other columns are ignored; no rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = (

@@ -153,7 +153,7 @@ def personal_data_spans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, source: Source) -> DataFrame:
-    """How each document is cut for fill-in-the-middle, with digests of the result and its undoing."""
+    """How each document is cut for fill-in-the-middle, with digests of it cut and restored."""
     return fill_in_middle(DOCUMENTS.read(spark, source)).select(
         "doc_id",
         F.col("n_units").alias("n"),

@@ -69,7 +69,7 @@ def set_bits(hashes: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """`set_bits` folded into a power of two of 64-bit words, as many as the set's size calls for."""
+    """`set_bits` folded into a power of two of 64-bit words, as many as the set's size needs."""
     n_bits = max(64, 1 << (_FOLDED_BITS_PER_SHINGLE * len(hashes) - 1).bit_length())
     flips = np.bincount(set_bits(hashes).astype(np.intp) & (n_bits - 1), minlength=n_bits)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64)

@@ -78,7 +78,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class _Examples(Sequence):
-    """The sample's features. Values take twice the room of positions, so they are made on demand."""
+    """The sample's features. Values take twice the room of positions, so are made on demand."""
 
     vocabulary: Vocabulary
     positions: list[np.ndarray]

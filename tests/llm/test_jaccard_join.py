@@ -90,7 +90,8 @@ def test_repeated_rows_repeated_and_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [(n, None, text) for n, text in rows])
     docs = docs.withColumns({name: F.lit(0) for name in ("key", "node", "component_id")})
     assert Counter(rows_of(similarity_groups(docs), *RESULT[:3])) == Counter(
-        [(7, 50, 7)] * 2 + [(9, 51, 7), (9, 900, 9), (None, 51, 11), (None, 900, None), (11, 50, 11)]
+        [(7, 50, 7)] * 2
+        + [(9, 51, 7), (9, 900, 9), (None, 51, 11), (None, 900, None), (11, 50, 11)]
     )
 
 

@@ -126,7 +126,10 @@ def test_of_equal_sums_the_first_element_is_the_peak():
         ("<main><article>{}</article><article><p>More.</p></article></main>", [..., "More."]),
         ("<article><h1>Title</h1>{0}</article><article>{0}</article>", ["Title", ..., ...]),
         ("<div class='sidebar'>{}<div class='ad'>Buy now!</div></div>", [...]),
-        ("<div class='ad-free'>{0}</div><aside>Buy</aside><div class='ad-free'>{0}</div>", [...] * 2),
+        (
+            "<div class='ad-free'>{0}</div><aside>Buy</aside><div class='ad-free'>{0}</div>",
+            [...] * 2,
+        ),
         ("<article><p>Lead.</p><div>{}</div><div>End.</div></article>", ["Lead.", ..., "End."]),
     ],
     ids=range(9),

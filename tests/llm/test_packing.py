@@ -141,7 +141,9 @@ def test_few_but_very_long_documents_still_give_small_groups(spark, monkeypatch)
 def test_sequences_of_null_ids_unfit_pieces_clashing_columns_and_no_rows(spark):
     one = np.array([5], ID_TYPE).tobytes()
     rows = [(None, 1, one, 0, 0), (None, 1, one, 0, 1), (3, 1, None, 1, 0), (4, 9, one, None, None)]
-    packed = frame(spark, rows, "doc_id long, length long, ids binary, sequence_id long, offset long")
+    packed = frame(
+        spark, rows, "doc_id long, length long, ids binary, sequence_id long, offset long"
+    )
     packed = packed.withColumns({name: F.lit(0) for name in ("pieces", "n_tokens")})
     assert sorted(rows_of(assemble_sequences(packed, capacity=4, pad_id=0))) == [
         (0, 2, [None, None], [0, 1], one * 2),

@@ -50,7 +50,8 @@ def test_stripped_lines_and_verdicts_equal_plain_counting(spark):
 
     def line() -> str:
         words = sentence(int(chance.expovariate(0.2)), 3)
-        return chance.choice([words, words.upper(), f"{words}, 12!", sentence(chance.random(), 4), "7"])
+        unique = sentence(chance.random(), 4)
+        return chance.choice([words, words.upper(), f"{words}, 12!", unique, "7"])
 
     texts = ["\n".join(line() for _ in range(chance.randrange(1, 7))) for _ in range(90)]
     rows = [(n, chance.choice(["a", "a", "b", None]), chance.choice(texts)) for n in range(150)]

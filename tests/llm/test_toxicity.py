@@ -74,7 +74,8 @@ def test_pairs_are_learnt_of_terms_that_are_neither_telling_nor_common(spark):
 def test_pairs_are_learnt_in_whole_documents_and_only_by_the_factors(spark, data_root, n_groups):
     chance, groups, texts, toxic = random.Random(5), prose(4, n_groups), [], []
     for row in sample_rows(data_root / "sf0.1", "documents")[:6000]:
-        words, insult, group = row["text"].split(" "), chance.randrange(2), chance.randrange(n_groups)
+        words = row["text"].split(" ")
+        insult, group = chance.randrange(2), chance.randrange(n_groups)
         for planted in (("grok", "snib")[insult], groups[group]):
             words.insert(chance.randint(0, len(words)), planted)
         texts.append(" ".join(words))
