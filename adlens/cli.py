@@ -4,12 +4,13 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 
-from adlens.catalog import TOPICS, Query, Topics
+from adlens.catalog import QUERIES, TOPICS, Query, Topics
 from adlens.session import build_session
-from adlens.sources.tables import SchemaError
+from adlens.sources.tables import SchemaError, date_range
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
         parser.error(f"{name} has no option {', '.join(sorted(unknown))}")
     elif _stores_itself(query) and not arguments.output:
         parser.error(f"{name} stores its result and needs --output")
+    elif (arguments.since or arguments.until) and (_stores_itself(query) or name not in QUERIES):
+        parser.error(f"{name} works on whole tables and takes no dates")
     else:
         try:
             _run(query, arguments)
@@ -57,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query")
     run.add_argument("--input", required=True, help="folder with the <table>.parquet inputs")
     run.add_argument("--output", help="where to store the result; without it, rows are shown")
+    run.add_argument("--since", type=date.fromisoformat, help="first day to read, as 2024-05-01")
+    run.add_argument("--until", type=date.fromisoformat, help="last day to read")
     run.add_argument(
         "--format",
         default="parquet",
@@ -109,11 +114,13 @@ def _run(query: Query, arguments: argparse.Namespace) -> None:
     for name, value in options.items():
         if isinstance(_options(query)[name], tuple) and not isinstance(value, list):
             options[name] = [value]
-    spark = build_session()
+    spark, source = build_session(), arguments.input
+    if arguments.since or arguments.until:
+        source = date_range(spark, source, arguments.since, arguments.until)
     if _stores_itself(query):
-        query(spark, arguments.input, arguments.output, **options).show(truncate=40)
+        query(spark, source, arguments.output, **options).show(truncate=40)
     elif arguments.output:
-        writer = query(spark, arguments.input, **options).write.format(arguments.format)
+        writer = query(spark, source, **options).write.format(arguments.format)
         writer.options(**_FORMAT_OPTIONS[arguments.format]).save(arguments.output)
     else:
-        query(spark, arguments.input, **options).show(truncate=40)
+        query(spark, source, **options).show(truncate=40)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from os import PathLike
 from typing import NamedTuple
@@ -162,3 +163,22 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
 
 def read_ads(spark: SparkSession, source: Source) -> Ads:
     return Ads(*read_tables(spark, source, *AD_TABLES))
+
+
+def date_range(
+    spark: SparkSession, folder: str | PathLike, first: date | None = None, last: date | None = None
+) -> dict[str, DataFrame]:
+    """The tables in `folder` as a source, cut to the days from `first` through `last`.
+
+    A filter on a query's result cannot reach every scan: not that which counts hot ids, for one.
+    This one does. None leaves an end open. Undated rows are within no limit, and tables without a
+    date stay whole.
+    """
+    present = [table for table in ALL_TABLES if Location(spark, table.path(folder)).exists()]
+    source = {}
+    for table, rows in zip(present, read_tables(spark, folder, *present)):
+        for day in (name for name, kind in table.columns.items() if kind == T.DateType()):
+            rows = rows.where(rows[day] >= first) if first else rows
+            rows = rows.where(rows[day] <= last) if last else rows
+        source[table.name] = rows
+    return source

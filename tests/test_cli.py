@@ -26,6 +26,13 @@ def test_a_report_is_written_with_its_options(spark, awkward, tmp_path):
     assert (written.columns, written.count()) == (["ad_date", "spend", "clicks", "cpc"], 3)
 
 
+def test_a_report_covers_the_given_days_and_no_undated_rows(spark, awkward, tmp_path):
+    where = ["--input", awkward, "--output", str(tmp_path / "days")]
+    main(["run", "daily_source_totals", *where, "--since", "2024-02-01", "--until", "2024-02-03"])
+    days = {str(row.ad_date) for row in spark.read.parquet(str(tmp_path / "days")).collect()}
+    assert days == {"2024-02-01", "2024-02-02", "2024-02-03"}
+
+
 def test_a_job_stores_below_the_output(spark, awkward, tmp_path, capsys):
     main(["run", "store_named_feed", "--input", awkward, "--output", str(tmp_path)])
     assert (tmp_path / "named_feed").is_dir() and "media_source" in capsys.readouterr().out
@@ -42,6 +49,7 @@ def test_one_value_will_do_for_a_list(spark, awkward, capsys):
         (["nothing"], "there is no query"),
         (["recent_cpc", "--set", "size=3"], "has no option size"),
         (["store_named_feed"], "needs --output"),
+        (["apply_deliveries", "--output", "out", "--since", "2024-05-01"], "takes no dates"),
         (["recent_cpc"], "Path does not exist"),
     ],
 )
