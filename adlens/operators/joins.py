@@ -68,16 +68,22 @@ def lookup_join(
 def cut_to_keys(lookup: DataFrame, facts: DataFrame, key: str, store: Store) -> DataFrame:
     """The rows of a large `lookup` that a few `facts` can need, and hardly any others.
 
-    The facts' keys set bits in a filter of bounded size, which is broadcast to the lookup's scan.
-    A join with the result then shuffles in proportion to the facts, or can broadcast after all.
+    A join with the result shuffles in proportion to the facts, or can broadcast after all.
+    """
+    return lookup if fits_broadcast(lookup) else store(maybe_among(lookup, facts, key))
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is `wanted`, and some others, picked without shuffling them.
+
+    The wanted keys set bits in a filter of bounded size, which is broadcast to the scan. Beyond
+    about ten million keys it lets most rows through.
     """
-    if fits_broadcast(lookup):
-        return lookup
     hashed = f"xxhash64({key})"
     place = (f"pmod({hashed} >> 6, {FILTER_WORDS}) AS _word", f"1L << int({hashed} & 63) AS _bit")
-    words = facts.selectExpr(*place).groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
-    passing = lookup.selectExpr("*", *place).join(F.broadcast(words), "_word")
-    return store(passing.where("_bits & _bit != 0").select(*lookup.columns))
+    words = wanted.selectExpr(*place).groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
+    passing = rows.selectExpr("*", *place).join(F.broadcast(words), "_word")
+    return passing.where("_bits & _bit != 0").select(*rows.columns)
 
 
 def row_origin(rows: DataFrame) -> Column:
