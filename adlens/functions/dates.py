@@ -13,6 +13,11 @@ def month_start(date: str = "ad_date") -> Column:
     return F.trunc(date, "month")
 
 
+def utc_date(timestamp: str) -> Column:
+    """The date in UTC, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
+
+
 def month_label(date: str = "ad_date") -> Column:
     """Year and English month name, padded to the width of the longest: '2024 May      '."""
     return F.expr(f"rpad(date_format({date}, 'yyyy MMMM'), 14, ' ')")
@@ -28,6 +33,11 @@ def day_key(date: str = "ad_date") -> Column:
     return F.expr(f"coalesce(CAST({date} AS STRING), '{UNDATED}')")
 
 
+def months_of_days(keys: Iterable[str]) -> list[str]:
+    """The sorted month keys that these day keys fall in."""
+    return sorted({key if key == UNDATED else key[:7] for key in keys})
+
+
 def in_days(keys: Collection[str], date: str = "ad_date") -> Column:
     """Whether `date` has one of these day keys, in a form that a Parquet scan can skip by."""
     days = ", ".join(f"DATE '{key}'" for key in keys if key != UNDATED)

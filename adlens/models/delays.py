@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import metrics
 from adlens.operators import feeds
-from adlens.sources.tables import SALES, Ads, Source, read_ads
+from adlens.sources.scratch import materialize
+from adlens.sources.tables import SALES, Source, read_ads
 
 _AMOUNTS = (*feeds.PLATFORMS, "sales")
 
@@ -34,18 +35,8 @@ def sales_delay_by_platform(
     nothing of those. Rows without a name or date are left out. A share that the data cannot tell,
     as for a platform without value, is 0.
     """
-    if max_delay_days < 0:
-        raise ValueError("max_delay_days must not be negative")
-    sales = SALES.read(spark, source).dropna(subset=["campaign_name", "sale_date"])
-    series = _daily_series(read_ads(spark, source), sales)
-    first, last = sales.selectExpr("unix_date(min(sale_date))", "unix_date(max(sale_date))").first()
-    booked_days, n_delays = range(0) if first is None else range(first, last + 1), max_delay_days + 1
-
-    per_task = series.mapInArrow(_products(booked_days, n_delays), "cell long, product double")
-    cells = per_task.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros((2 * n_delays + 1,) * 2)
-    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    shares = non_negative_least_squares(products[:-1, :-1], products[:-1, -1]).reshape(2, n_delays)
+    n_delays = max_delay_days + 1
+    shares = _paid_shares(*_daily_amounts(spark, source), n_delays)
     result = {
         "media_source": np.repeat(feeds.PLATFORMS, n_delays),
         "delay_days": np.tile(np.arange(n_delays, dtype=np.int64), 2),
@@ -55,6 +46,41 @@ def sales_delay_by_platform(
     return spark.createDataFrame(pa.table(result))
 
 
+def outstanding_sales(
+    spark: SparkSession, source: Source, *, max_delay_days: int = 42
+) -> DataFrame:
+    """What each campaign's buyers have yet to pay when the books end, and its return with that.
+
+    The books make a running campaign look worse than it is, since its latest spend has not been
+    paid for yet. `outstanding_sales`, in whole cents, is the part of its reported value that the
+    shares of `sales_delay_by_platform` put after the last booked day. `booked_romi` is the return
+    by the books, and `expected_romi` includes what is outstanding. Every name in the feeds or the
+    books has a row; rows without a name or date are left out.
+    """
+    days, booked_days = _daily_amounts(spark, source)
+    days = materialize(days)
+    shares = _paid_shares(days, booked_days, max_delay_days + 1)
+
+    def unpaid(platform: str, paid: np.ndarray) -> Column:
+        from_each_delay_on = paid[::-1].cumsum()[::-1]
+        first_open_delay = F.greatest(booked_days.stop - F.col("day"), F.lit(0))
+        share = F.get(F.lit(from_each_delay_on.tolist()), first_open_delay)
+        return F.col(platform) * F.coalesce(share, F.lit(0))
+
+    outstanding = F.round(F.sum(sum(map(unpaid, feeds.PLATFORMS, shares))))
+    totals = days.groupBy("campaign_name").agg(
+        *metrics.sums(["spend", "value"]),
+        *metrics.sums(["sales"], "booked_{}"),
+        outstanding.cast("long").alias("outstanding_sales"),
+    )
+    return totals.withColumns(
+        {
+            "booked_romi": metrics.romi("booked_sales", "total_spend"),
+            "expected_romi": metrics.romi("(booked_sales + outstanding_sales)", "total_spend"),
+        }
+    )
+
+
 def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """The x >= 0 with the least |Ax - y|, from A'A and A'y (Lawson and Hanson, 1974).
 
@@ -82,25 +108,42 @@ def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndar
     raise RuntimeError("The least-squares fit did not settle")
 
 
-def _daily_series(ads: Ads, sales: DataFrame) -> DataFrame:
-    """Each name's `total_value`, and its `days` with the `_AMOUNTS`; the calendar bounds those."""
-    keys = ["campaign_name", "ad_date"]
-    reported = feeds.named_totals(ads, [*keys, "media_source"], ["value"]).dropna(subset=keys)
+def _daily_amounts(spark: SparkSession, source: Source) -> tuple[DataFrame, range]:
+    """Spend, value and the `_AMOUNTS` per name and `day` since 1970, and the days of the books."""
+    keys, measures = ["campaign_name", "ad_date"], ["spend", "value"]
+    sales = SALES.read(spark, source).dropna(subset=["campaign_name", "sale_date"])
+    reported = feeds.named_totals(read_ads(spark, source), [*keys, "media_source"], measures)
     by_platform = (f"if(media_source = '{one}', value, 0) AS {one}" for one in feeds.PLATFORMS)
     booked = sales.selectExpr("campaign_name", "unix_date(sale_date) AS day", "sales")
-    return (
-        reported.selectExpr("campaign_name", "unix_date(ad_date) AS day", *by_platform)
+    days = (
+        reported.dropna(subset=keys)
+        .selectExpr("campaign_name", "unix_date(ad_date) AS day", *measures, *by_platform)
         .unionByName(booked, allowMissingColumns=True)
         .groupBy("campaign_name", "day")
-        .agg(*metrics.sums_or_zero(_AMOUNTS, "{}"))
-        .groupBy("campaign_name")
+        .agg(*metrics.sums_or_zero([*measures, *_AMOUNTS], "{}"))
+    )
+    first, last = sales.selectExpr("unix_date(min(sale_date))", "unix_date(max(sale_date))").first()
+    return days, range(0) if first is None else range(first, last + 1)
+
+
+def _paid_shares(days: DataFrame, booked_days: range, n_delays: int) -> np.ndarray:
+    """The shares by platform and delay. A task gets each name's days, which the calendar bounds."""
+    if n_delays < 1:
+        raise ValueError("max_delay_days must not be negative")
+    series = (
+        days.groupBy("campaign_name")
         .agg(
-            F.expr(f"sum({' + '.join(feeds.PLATFORMS)}) AS total_value"),
+            *metrics.sums(["value"]),
             F.sort_array(F.collect_list(F.array("day", *_AMOUNTS))).alias("days"),
         )
         .where("total_value > 0")
         .select("total_value", F.flatten("days").alias("days"))
     )
+    per_task = series.mapInArrow(_products(booked_days, n_delays), "cell long, product double")
+    cells = per_task.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+    products = np.zeros((2 * n_delays + 1,) * 2)
+    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
+    return non_negative_least_squares(products[:-1, :-1], products[:-1, -1]).reshape(2, n_delays)
 
 
 def _products(

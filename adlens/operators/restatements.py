@@ -1,8 +1,11 @@
 """Restatements: later versions of Facebook rows, which replace or withdraw the earlier ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.functions import dates
 from adlens.operators.joins import TEXT_EXPANSION, lookup_join
 from adlens.operators.ranking import first_per_group, with_next_row
 
@@ -49,3 +52,31 @@ def with_validity(facebook: DataFrame, restatements: DataFrame) -> DataFrame:
     return versions.unionByName(
         delivered.withColumn("withdrawn", F.lit(False)), allowMissingColumns=True
     )
+
+
+def totals_over_time(history: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The totals per `keys` of the rows `with_validity`, after each UTC day with a restatement.
+
+    That day is `as_of`, and null stands for the feed as delivered. Each measure has its
+    `total_<measure>` then and the day's `<measure>_change`; nulls count as 0. A version is added on
+    the day that it begins and taken off on the day that it ends, so no row meets the days between.
+    """
+    edges = "inline(array((valid_from AS moment, 1 AS sign), (valid_to AS moment, -1 AS sign)))"
+    moves = (
+        history.selectExpr("*", edges)
+        .where("sign > 0 OR moment IS NOT NULL")
+        .withColumn("sign", F.expr("if(withdrawn, 0, sign)"))
+        .groupBy(*keys, dates.utc_date("moment").alias("as_of"))
+        .agg(
+            F.sum("sign").alias("n_rows"),
+            *(F.expr(f"sum(sign * coalesce({name}, 0)) AS {name}_change") for name in measures),
+        )
+    )
+    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("as_of"))
+    return moves.select(
+        *keys,
+        "as_of",
+        F.sum("n_rows").over(so_far).alias("n_rows"),
+        *(F.sum(f"{name}_change").over(so_far).alias(f"total_{name}") for name in measures),
+        *(f"{name}_change" for name in measures),
+    )

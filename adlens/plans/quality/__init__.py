@@ -1,7 +1,7 @@
 """Audits of the input, and of what the reports' joins and de-duplication do to it."""
 
 from adlens.plans.quality.columns import validate_ad_tables
-from adlens.plans.quality.deliveries import export_rejections, restatement_lag
+from adlens.plans.quality.deliveries import export_rejections, monthly_revisions, restatement_lag
 from adlens.plans.quality.names import (
     idle_campaigns_and_adsets,
     match_campaigns_across_platforms,
@@ -19,6 +19,7 @@ __all__ = [
     "export_rejections",
     "idle_campaigns_and_adsets",
     "match_campaigns_across_platforms",
+    "monthly_revisions",
     "repeated_name_ids",
     "restatement_impact",
     "restatement_lag",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions import dates
-from adlens.operators.restatements import latest_versions
+from adlens.functions import dates, metrics
+from adlens.operators.restatements import latest_versions, totals_over_time, with_validity
 from adlens.sources import exports
-from adlens.sources.tables import EXPORT_LINES, RESTATEMENTS, Source
+from adlens.sources.tables import EXPORT_LINES, FACEBOOK, RESTATEMENTS, Source, read_tables
 
 
 def export_rejections(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,3 +40,15 @@ def restatement_lag(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("percentile(days, 0.95) AS days_p95"),
         F.expr("max(days) AS days_max"),
     )
+
+
+def monthly_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's Facebook rows, spend, value and return after every day that restated them.
+
+    This explains why a figure that was reported on some day differs from today's. `as_of` is the
+    UTC day of issue, or null for the feed as delivered, and the changes are those of that day.
+    """
+    history = with_validity(*read_tables(spark, source, FACEBOOK, RESTATEMENTS))
+    by_month = history.withColumn("ad_month", dates.month_start())
+    totals = totals_over_time(by_month, ["ad_month"], ["spend", "value"])
+    return totals.withColumn("romi", metrics.romi("total_value", "total_spend"))

@@ -22,9 +22,6 @@ from adlens.sources.stored import StoredTable
 from adlens.sources.tables import FACEBOOK, RESTATEMENTS, Source
 from adlens.streaming.live import LastWriteReport
 
-# The date of issue in UTC, whatever the session's time zone.
-_ISSUED_ON = "date_from_unix_date(int(floor(unix_seconds(restated_at) / 86400)))"
-
 
 def stream_final_days(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Bring the stored final figures of the Facebook days up to date with arriving restatements.
@@ -59,7 +56,7 @@ class FinalDays(LastWriteReport):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = periods.days_of(batch)
-        too_late = F.expr(f"datediff({_ISSUED_ON}, ad_date) > {self.days_to_correct:d}")
+        too_late = F.datediff(dates.utc_date("restated_at"), "ad_date") > self.days_to_correct
         parts = {self.timely: batch.where(~too_late), self.overdue: batch.where(too_late)}
         filing = (partial(self._file, table, rows, days, batch_id) for table, rows in parts.items())
         first_open, *_ = run_together(self.spark, [partial(self._advance_clock, batch), *filing])
@@ -85,7 +82,7 @@ class FinalDays(LastWriteReport):
     def _advance_clock(self, batch: DataFrame) -> date | None:
         """Store the latest date of issue so far, and return the first day that is not yet final."""
         clock = StoredTable(self.folder / "clock")
-        issued = batch.selectExpr(f"{_ISSUED_ON} AS issued_on")
+        issued = batch.select(dates.utc_date("restated_at").alias("issued_on"))
         if clock.exists():
             issued = issued.union(clock.read())
         clock.replace(issued.agg(F.max("issued_on").alias("issued_on")))

@@ -91,7 +91,9 @@ class LiveReport(ABC):
 
     def arriving_together(self, source: Source, *tables: Table) -> DataFrame:
         """Several tables as one stream, so that one checkpoint covers them; see `rows_from`."""
-        streams = (self.arriving(one, source).withColumn("table", F.lit(one.name)) for one in tables)
+        streams = (
+            self.arriving(table, source).withColumn("table", F.lit(table.name)) for table in tables
+        )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery:

@@ -59,7 +59,7 @@ def test_no_share_can_be_moved_to_lower_the_loss(spark, any_input):
 def test_planted_delays_are_recovered_although_the_books_start_late_and_end_early(spark, tmp_path):
     chance, truth = np.random.default_rng(1), np.zeros((2, 43))
     truth[0, [0, 1, 2]], truth[1, [5, 42]] = (0.5, 0.3, 0.1), (0.8, 0.2)
-    tables = defaultdict(list, adsets=[("a", "A")])
+    tables, unpaid = defaultdict(list, adsets=[("a", "A")]), {}
     for name in "ABCD":
         values = 10 * chance.integers(1000, size=(2, 200)) * (np.arange(200) % 120 < 60)
         paid = np.convolve(values[0], truth[0]) + np.convolve(values[1], truth[1])
@@ -70,8 +70,31 @@ def test_planted_delays_are_recovered_although_the_books_start_late_and_end_earl
             tables["google"].append(google_row(name, day, 0, values[1, day]))
         days = [day for day in range(20, 170) if paid[day]]
         tables["sales"] += [(0, START + timedelta(day), name, round(paid[day])) for day in days]
-    found = paid_shares(spark, write_tables(tmp_path, **tables))
-    np.testing.assert_allclose(found, truth.ravel(), atol=1e-6)
+        unpaid[name] = round(paid[170:].sum())
+    source = write_tables(tmp_path, **tables)
+    np.testing.assert_allclose(paid_shares(spark, source), truth.ravel(), atol=1e-6)
+    found = rows_of(models.outstanding_sales(spark, source), "campaign_name", "outstanding_sales")
+    assert dict(found) == unpaid
+
+
+def test_outstanding_sales_equal_paying_out_every_row_by_the_shares(spark, any_input):
+    shares = dict(zip(("fb", "google"), paid_shares(spark, any_input).reshape(2, -1)))
+    feed = f"""SELECT campaign_name, media_source, ad_date, ifnull(spend, 0), ifnull(value, 0)
+               FROM ({statement("named_feed")})"""
+    books = "SELECT campaign_name, sale_date, ifnull(sales, 0) FROM campaign_sales_daily"
+    feed, books = ([r for r in sql_rows(any_input, sql) if None not in r] for sql in (feed, books))
+    last, totals = max((day for _, day, _ in books), default=None), defaultdict(lambda: np.zeros(4))
+    for name, platform, day, spend, value in feed:
+        unpaid = shares[platform][np.arange(43) > (last - day).days].sum()
+        totals[name] += spend, value, 0, value * unpaid
+    for name, _, sales in books:
+        totals[name] += 0, 0, sales, 0
+
+    for name, *figures, _, romi in rows_of(models.outstanding_sales(spark, any_input)):
+        assert figures == pytest.approx(totals.pop(name), abs=0.501)
+        spend, _, booked, outstanding = figures
+        assert romi == ((booked + outstanding) / spend - 1 if spend else None)
+    assert not totals
 
 
 def test_delays_beat_the_best_fit_without_any_on_held_out_days(spark, sample):
