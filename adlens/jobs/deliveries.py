@@ -1,18 +1,26 @@
-"""One run from raw deliveries to the published tag report and the list of what changed in it."""
+"""One run from raw deliveries to the published tag report and the list of what changed in it.
 
-from functools import partial
+The date is part of the report's key and of a restatement's, so each month can be redone alone. Late
+rows and restatements touch most days of the last few months, so finer periods would save little.
+"""
+
+from functools import partial, reduce
+from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.jobs.input_files import run_number
+from adlens.functions import dates
+from adlens.jobs.input_files import feed_changes, log_as_due, run_number, with_file
 from adlens.operators import feeds
-from adlens.operators.changes import capture_changes
+from adlens.operators.changes import capture_changes, paired_states
 from adlens.operators.joins import TEXT_EXPANSION, lookup_join
 from adlens.operators.restatements import ROW_KEY, apply_restatements
-from adlens.plans.reports.tags import TAG_DAY, tag_report
+from adlens.plans.reports.tags import TAG_DAY, TOTALS, tag_report
 from adlens.session import cached, run_together
 from adlens.sources import exports
+from adlens.sources.locations import Location
 from adlens.sources.scratch import Output, output_folder, working_tables
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import (
@@ -25,6 +33,31 @@ from adlens.sources.tables import (
     read_tables,
 )
 
+_REPORT, _CHANGES = "corrected_utm_kpis", "utm_kpis_changes"
+_GOOGLE, _FACEBOOK = "corrected_google", "corrected_facebook"
+
+
+class _Run(NamedTuple):
+    """What one state of the input calls for. It stores each table once, under its `number`."""
+
+    folder: Location
+    number: int
+    # The keys of the months to redo; None stands for all.
+    months: list[str] | None
+
+    def due(self, rows: DataFrame) -> DataFrame:
+        return rows if self.months is None else rows.where(dates.in_months(self.months))
+
+    def read(self, name: str) -> DataFrame:
+        return StoredTable(self.folder / name).read(self.months)
+
+    def store(self, name: str, rows: DataFrame) -> None:
+        table = StoredTable(self.folder / name, month_of="ad_date")
+        if self.months is None:
+            table.replace(rows, self.number)
+        else:
+            table.replace_periods(rows, self.months, self.number)
+
 
 def apply_deliveries(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Take export lines and restatements through to the tag report; return the rows that change.
@@ -38,46 +71,112 @@ def apply_deliveries(spark: SparkSession, source: Source, output: Output = None)
 
     A change has the report's key, the `change_type`, the six new totals (null for a 'delete'), and
     by how much spend and value moved. `operators.changes.apply_changes` applies the list to a copy
-    of the old report. A line or restatement that is delivered twice changes nothing.
+    of the old report, and `report_changes` keeps a copy current from run to run. A line or
+    restatement that is delivered twice changes nothing.
 
-    Each table appears whole or not at all. As long as the input files stay the same, running again
-    goes on with the tables that are still missing; once they differ, all five are made anew.
+    The tables always equal a rebuild from the input as it is, so removing a file takes its delivery
+    back. But a later run redoes only the months with rows in files that have come, gone or changed,
+    or with ids whose names have. Each table changes whole or not at all, and a stopped run goes on
+    with the tables that it has not yet stored.
     """
     tables = read_tables(spark, source, *AD_TABLES, RESTATEMENTS, EXPORT_LINES)
     ads, (restatements, lines) = Ads(*tables[:-2]), tables[-2:]
     folder = output_folder(spark, output)
-    rejected = StoredTable(folder / "rejected_export_lines")
-    google = StoredTable(folder / "corrected_google", month_of="ad_date")
-    facebook = StoredTable(folder / "corrected_facebook", month_of="ad_date")
-    report = StoredTable(folder / "corrected_utm_kpis", month_of="ad_date")
-    changes = StoredTable(folder / "utm_kpis_changes")
-    run = run_number(tables, source, StoredTable(folder / "last_delivery_run"))
-
-    unrestated = ads.facebook.withColumn("restatement_id", F.expr("bigint(NULL)"))
-    with cached(exports.parse_lines(lines.distinct())) as parsed:
-        contents = {
-            rejected: exports.rejected_lines(parsed),
-            google: ads.google.unionByName(exports.loaded_rows(parsed), allowMissingColumns=True),
-            facebook: apply_restatements(unrestated, restatements),
-        }
-        run_together(spark, (partial(table.replace, rows, run) for table, rows in contents.items()))
-
-    if not changes.holds_batch(run):
-        both = ads._replace(
-            facebook=_standing(facebook.read(), "restatement_id").unionByName(
-                _superseded(ads.facebook, restatements)
-            ),
-            google=_standing(google.read(), "line_id"),
-        )
-        with working_tables(spark) as store:
-            states = store(_report_states(both))
-            report.replace(
-                tag_report(states.where("after IS NOT NULL").select(*TAG_DAY, "after.*")), run
-            )
-            changes.replace(_change_list(states), run)
+    number = run_number(tables, source, StoredTable(folder / "last_delivery_run"))
+    changes, file_log = StoredTable(folder / _CHANGES), StoredTable(folder / "delivered_files")
+    if file_log.holds_batch(number):
+        return changes.read()
+
+    filed = _days_in_files(ads, restatements, lines, source)
+    name_log = StoredTable(folder / "delivered_names")
+    if file_log.exists():
+        _log_renamed_days(ads, restatements, name_log, file_log)
+        file_days, days = feed_changes(filed, file_log)
+        run = _Run(folder, number, dates.months_of_days(days))
+    else:
+        name_log.replace(_name_entries(ads), number)
+        file_days, run = filed.distinct(), _Run(folder, number, None)
+
+    if run.months != [] and not changes.holds_batch(number):
+        _correct_feeds(run, ads, restatements, lines)
+        _publish(run, ads, restatements)
+    # Recorded last: until then, every run finds these months due again.
+    file_log.replace(file_days, number)
     return changes.read()
 
 
+def report_changes(
+    spark: SparkSession, output: str | PathLike, since_version: int = 0
+) -> tuple[DataFrame, int]:
+    """What brings a copy of `corrected_utm_kpis` up to date, and the version that it then has.
+
+    The changes have the columns of `apply_deliveries`, and version 0 is an empty copy. However many
+    runs the copy has missed, a key changes at most once, and only the months redone since are read.
+    Their superseded folders must not have been cleared yet.
+    """
+    *states, version = StoredTable(Location(spark, output) / _REPORT).replaced_since(since_version)
+    before, after = (rows.select(*TAG_DAY, *TOTALS) for rows in states)
+    return _change_list(paired_states(before, after, TAG_DAY)), version
+
+
+def _days_in_files(
+    ads: Ads, restatements: DataFrame, lines: DataFrame, source: Source
+) -> DataFrame:
+    filed = [with_file(rows, source) for rows in (ads.facebook, ads.google, restatements)]
+    filed.append(exports.parse_lines(with_file(lines, source)))
+    return reduce(lambda a, b: a.union(b), (rows.select("file", "ad_date") for rows in filed))
+
+
+def _name_entries(ads: Ads) -> DataFrame:
+    """How often an entry is listed does not matter, since the report counts equal rows once."""
+    campaigns = ads.campaigns.selectExpr("'campaign'", "campaign_id", "campaign_name")
+    adsets = ads.adsets.selectExpr("'adset'", "adset_id", "adset_name")
+    return campaigns.union(adsets).toDF("kind", "id", "name").distinct()
+
+
+def _log_renamed_days(
+    ads: Ads, restatements: DataFrame, name_log: StoredTable, file_log: StoredTable
+) -> None:
+    """Make the days due that have an id whose name entries differ from the `name_log`."""
+    entries = _name_entries(ads)
+    old_and_new = entries.union(name_log.read()).groupBy(*entries.columns).count()
+    with working_tables(entries.sparkSession) as store:
+        renamed = store(old_and_new.where("count = 1").select("id"))
+        if renamed.isEmpty():
+            return
+        rows = ads.facebook.unionByName(restatements, allowMissingColumns=True)
+        used = rows.selectExpr("ad_date", "explode(array(campaign_id, adset_id)) AS id")
+        days = lookup_join(used, renamed, ["id"], "left_semi").select("ad_date").distinct()
+        log_as_due(store(days), file_log)
+    name_log.replace(entries)
+
+
+def _correct_feeds(run: _Run, ads: Ads, restatements: DataFrame, lines: DataFrame) -> None:
+    unrestated = run.due(ads.facebook).withColumn("restatement_id", F.expr("bigint(NULL)"))
+    rejected = StoredTable(run.folder / "rejected_export_lines")
+    with cached(exports.parse_lines(lines.distinct())) as parsed:
+        google = ads.google.unionByName(exports.loaded_rows(parsed), allowMissingColumns=True)
+        writes = [
+            partial(rejected.replace, exports.rejected_lines(parsed), run.number),
+            partial(run.store, _GOOGLE, run.due(google)),
+            partial(run.store, _FACEBOOK, apply_restatements(unrestated, run.due(restatements))),
+        ]
+        run_together(lines.sparkSession, writes)
+
+
+def _publish(run: _Run, ads: Ads, restatements: DataFrame) -> None:
+    superseded = _superseded(run.due(ads.facebook), run.due(restatements))
+    both = ads._replace(
+        facebook=_standing(run.read(_FACEBOOK), "restatement_id").unionByName(superseded),
+        google=_standing(run.read(_GOOGLE), "line_id"),
+    )
+    with working_tables(restatements.sparkSession) as store:
+        states = store(_report_states(both))
+        totals = states.where("after IS NOT NULL").select(*TAG_DAY, "after.*")
+        run.store(_REPORT, tag_report(totals))
+        run.store(_CHANGES, _change_list(states))
+
+
 def _standing(corrected: DataFrame, delivery_id: str) -> DataFrame:
     """The rows of a corrected feed; those that came with no delivery were there before, too."""
     marks = {"before": F.isnull(delivery_id), "after": F.lit(True)}

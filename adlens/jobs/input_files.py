@@ -38,18 +38,25 @@ def feed_changes(filed: DataFrame, log: StoredTable) -> tuple[DataFrame, list[st
         recent.select("file", "ad_date").distinct(), arrived, ["file"], nulls_match=True
     )
     added, gone = materialize(added), logged.join(present, "file", "left_anti")
-    changed = added.union(gone).withColumn("file", F.expr(_NO_FILE)).distinct()
-    if days := periods.days_of(changed):
-        log.append(changed)
+    days = log_as_due(added.union(gone), log)
     return logged.join(present, "file", "left_semi").union(added), days
 
 
+def log_as_due(rows: DataFrame, log: StoredTable) -> list[str]:
+    """The days of `rows`, which `feed_changes` then finds changed until `log` is replaced."""
+    due = rows.select(F.expr(_NO_FILE).alias("file"), "ad_date").distinct()
+    if days := periods.days_of(due):
+        log.append(due)
+    return days
+
+
 def run_number(tables: Sequence[DataFrame], source: Source, log: StoredTable) -> int:
     """The last number in `log` if the files of `tables` are as they were then; else log the next.
 
     A job that stores its tables under this number as their batch id skips those that it has done.
     """
-    files = reduce(lambda a, b: a.union(b), (with_file(one, source).select("file") for one in tables))
+    per_table = (with_file(rows, source).select("file") for rows in tables)
+    files = reduce(lambda a, b: a.union(b), per_table)
     (inputs,) = files.distinct().selectExpr("bit_xor(xxhash64(file))").first()
     last = log.read().first() if log.exists() else None
     if last and last.inputs == inputs and not isinstance(source, Mapping):

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from adlens.operators.joins import join_on
 
 
+def paired_states(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of two states of a table, with its other columns as structs `before` and `after`."""
+    others = F.struct(*(name for name in after.columns if name not in keys))
+    both = before.select(*keys, others.alias("before")).unionByName(
+        after.select(*keys, others.alias("after")), allowMissingColumns=True
+    )
+    return both.groupBy(*keys).agg(*(F.max(state).alias(state) for state in ("before", "after")))
+
+
 def capture_changes(states: DataFrame) -> DataFrame:
     """The rows whose structs `before` and `after` differ, with their `change_type`.
 

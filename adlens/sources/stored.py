@@ -75,6 +75,15 @@ class StoredTable:
         wanted = [name for name in version.folders if periods is None or _period(name) in periods]
         return self._read(version, wanted)
 
+    def replaced_since(self, number: int) -> tuple[DataFrame, DataFrame, int]:
+        """The rows of the folders dropped and added since version `number`, and the version now."""
+        now = self._current()
+        if not 0 <= number <= now.number:
+            raise ValueError(f"The table at {self.location} has no version {number}")
+        earlier, later = set(self._version(number).folders if number else ()), set(now.folders)
+        dropped, added = sorted(earlier - later), sorted(later - earlier)
+        return self._read(now, dropped), self._read(now, added), now.number
+
     def read_merged(self, merge: Merge) -> DataFrame:
         """The rows, passed through `merge` unless they all come from one folder."""
         version = self._current()
@@ -95,9 +104,11 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._change(rows, batch_id, keep=lambda folder: False)
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None
+    ) -> None:
         """Make `rows` the whole content of `periods`; one of them without rows ends up empty."""
-        self._change(rows, None, keep=lambda folder: _period(folder) not in periods)
+        self._change(rows, batch_id, keep=lambda folder: _period(folder) not in periods)
 
     def _current(self) -> _Version:
         """Find the latest version in doubling steps; a stream makes too many to list them."""
@@ -109,9 +120,12 @@ class StoredTable:
             else:
                 step //= 2
         if number > self._last_seen.number:
-            self._last_seen = _Version(**json.loads((versions / _file_name(number)).read_text()))
+            self._last_seen = self._version(number)
         return self._last_seen
 
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads((self.location / "versions" / _file_name(number)).read_text()))
+
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self.location}")

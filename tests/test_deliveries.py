@@ -3,14 +3,16 @@
 import shutil
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from adlens import SchemaError, jobs
+from adlens.jobs.deliveries import report_changes
 from adlens.jobs.history import feed_as_of
 from adlens.operators.changes import apply_changes
 from adlens.operators.ranking import with_next_row
-from adlens.plans import reports
+from adlens.plans import quality, reports
 from adlens.plans.reports.tags import TAG_DAY, TOTALS
 from adlens.sources.locations import Location
 from adlens.sources.stored import StoredTable
@@ -65,10 +67,13 @@ def test_each_kind_of_change_and_deliveries_that_change_nothing(spark, tmp_path)
         restated(4, 1, row("copied", 0), withdrawn=True),
         restated(5, 1, row("free", 0, day=None)),
     ]
-    lines = ["2024-05-01,C,A,7,,,,,9,utm_campaign=new", "2024-05-01,C,A,30,,,,,,utm_campaign=confirmed"]
+    lines = [
+        "2024-05-01,C,A,7,,,,,9,utm_campaign=new",
+        "2024-05-01,C,A,30,,,,,,utm_campaign=confirmed",
+    ]
     source = write_tables(
         tmp_path,
-        facebook=[row(*one) for one in zip(("raised", "gone", "confirmed", "copied"), (10, 20, 30, 40))],
+        facebook=[row("raised", 10), row("gone", 20), row("confirmed", 30), row("copied", 40)],
         google=[row("copied", 40) | {"campaign_name": "C", "adset_name": "A"}],
         restatements=versions * 2,
         lines=[(n, "a.csv", text) for n, text in enumerate([*lines, lines[0], "cut,short"])],
@@ -117,6 +122,63 @@ def test_a_delivery_after_a_stop_makes_all_tables_anew(spark, tmp_path):
     assert rows_of(stored(spark, tmp_path / "corrected_utm_kpis").read(), "spend_total") == [(8,)]
 
 
+def test_later_runs_redo_only_their_months_and_a_copy_catches_up_from_any(spark, tmp_path):
+    source = write_tables(
+        tmp_path / "in",
+        facebook=[row("x", 10), row("x", 20, JUNE_1) | {"adset_id": "new"}, row("x", 30, None)],
+        restatements=[restated(1, 1, row("extra", 5))],
+        **NAMES,
+    )
+    filed_by_month = [stored(spark, tmp_path / name) for name in DELIVERY_TABLES[1:]]
+
+    def months_redone(**arrived: list) -> set[str]:
+        before = {folder for table in filed_by_month for folder in table.folders()}
+        jobs.apply_deliveries(spark, deliver(source, **arrived), tmp_path)
+        after = {folder for table in filed_by_month for folder in table.folders()}
+        return {folder[-7:] for folder in before ^ after}
+
+    assert months_redone() == {"2024-05", "2024-06", "undated"}
+    versions = [restated(2, 2, row("extra", 5), withdrawn=True), restated(3, 2, row("x", 11))]
+    assert months_redone(restatements=versions) == {"2024-05"}
+    assert months_redone(adsets=[("new", "N"), ("a", "A")]) == {"2024-06"}
+    assert months_redone(campaigns=[("unused", "U")]) == set()
+
+    def since(version: int) -> list[tuple]:
+        changes, reached = report_changes(spark, tmp_path, version)
+        assert reached == 3
+        return sorted(rows_of(changes, "change_type", "utm_campaign", "spend_change"))
+
+    assert since(0) == [("insert", "x", 11), ("insert", "x", 20), ("insert", "x", 30)]
+    assert since(1) == [("delete", "extra", -5), ("insert", "x", 20), ("update", "x", 1)]
+    assert (since(2), since(3)) == ([("insert", "x", 20)], [])
+    assert all("2024-06" in file for file in report_changes(spark, tmp_path, 2)[0].inputFiles())
+    with pytest.raises(ValueError, match="no version 4"):
+        since(4)
+
+
+def test_pieces_equal_one_run_even_if_a_half_applied_file_is_taken_back(spark, awkward, tmp_path):
+    tables, source = samples.awkward_tables(), tmp_path / "in"
+    first, second = ({name: rows[n::2] for name, rows in tables.items()} for n in range(2))
+    jobs.apply_deliveries(spark, deliver(source, **first), tmp_path)
+    copy, version = report_changes(spark, tmp_path)
+
+    sound = set(Path(RESTATEMENTS.path(source)).iterdir())
+    deliver(source, restatements=[restated(-1, 1, row("x", 5, date(2020, 1, 1)))])
+    with stopped_at("corrected_facebook/versions", after=True), pytest.raises(Stopped):
+        jobs.apply_deliveries(spark, source, tmp_path)
+    (mistaken,) = set(Path(RESTATEMENTS.path(source)).iterdir()) - sound
+    mistaken.unlink()
+
+    with configured(spark, AS_IF_LARGE):
+        changes = jobs.apply_deliveries(spark, deliver(source, **second), tmp_path)
+    assert_matches_statement(changes, "apply_deliveries", awkward)
+    facebook, report = (stored(spark, tmp_path / name).read() for name in DELIVERY_TABLES[2:4])
+    assert_matches_statement(facebook, "upsert_restated_rows", awkward)
+    missed, _ = report_changes(spark, tmp_path, version)
+    copy = apply_changes(copy.select(*TAG_DAY, *TOTALS), missed, TAG_DAY)
+    assert_same_rows(copy.toArrow(), report.select(*copy.columns).toArrow())
+
+
 def test_a_late_version_is_spliced_in_and_only_its_day_is_rewritten(spark, tmp_path):
     source = write_tables(
         tmp_path / "in",
@@ -143,7 +205,7 @@ def test_a_late_version_is_spliced_in_and_only_its_day_is_rewritten(spark, tmp_p
 
 def test_the_history_is_the_same_in_pieces_across_stops(spark, awkward, tmp_path):
     tables, source = samples.awkward_tables(), tmp_path / "in"
-    stops = ["facebook_history/versions", "facebook_history/versions", "history_feed_files/versions"]
+    stops = ["facebook_history/versions"] * 2 + ["history_feed_files/versions"]
     for piece, stop in enumerate(stops):
         deliver(source, **{name: tables[name][piece::3] for name in ("facebook", "restatements")})
         with stopped_at(stop, after=piece > 0), pytest.raises(Stopped):
@@ -157,6 +219,16 @@ def test_the_history_is_the_same_in_pieces_across_stops(spark, awkward, tmp_path
     )
 
 
+def test_a_months_figures_are_traced_through_the_days_of_their_corrections(spark, tmp_path):
+    versions = [restated(1, 2, row("x", 11)), restated(2, 2, row("x", 12))]
+    versions += [restated(3, 5, row("new", 7, MAY_2)), restated(4, 9, row("x", 1), withdrawn=True)]
+    source = write_tables(tmp_path, facebook=[row("x", 10)] * 2, restatements=versions * 2)
+    with configured(spark, {"spark.sql.session.timeZone": "America/Chicago"}):
+        revisions = quality.monthly_revisions(spark, source)
+        found = rows_of(revisions.selectExpr("day(as_of)", "n_rows", "total_spend", "spend_change"))
+    assert set(found) == {(None, 2, 20, 20), (2, 1, 12, -8), (5, 2, 19, 7), (9, 1, 7, -12)}
+
+
 def test_the_rows_of_one_key_are_linked_across_tasks(spark):
     rows = spark.range(2000).selectExpr("if(id < 5, NULL, 'hot') AS key", "id")
     with configured(spark, AS_IF_LARGE):
