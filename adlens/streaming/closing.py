@@ -3,11 +3,12 @@
 The clock is event time: the latest day on which any restatement was issued. Spark's watermarks
 would drop what arrives behind it, but a timely correction counts however late it arrives. So the
 clock is kept in a table of one row, which is all the running state. Restatements go straight to
-storage, and a day is computed from there when it closes and whenever a straggler reaches it.
+storage, and a day is computed from there when it closes. Its rows are read again only if a timely
+straggler reaches it; an overdue one, of which most batches have some, changes just its count.
 """
 
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from adlens.sources.stored import StoredTable
 from adlens.sources.tables import FACEBOOK, RESTATEMENTS, Source
 from adlens.streaming.live import LastWriteReport
 
+_FIGURES = ("n_rows", "total_spend", "total_value", "n_overdue")
+
 
 def stream_final_days(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Bring the stored final figures of the Facebook days up to date with arriving restatements.
@@ -55,29 +58,38 @@ class FinalDays(LastWriteReport):
         return self.arriving(RESTATEMENTS, source).where("ad_date IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = periods.days_of(batch)
         too_late = F.datediff(dates.utc_date("restated_at"), "ad_date") > self.days_to_correct
-        parts = {self.timely: batch.where(~too_late), self.overdue: batch.where(too_late)}
-        filing = (partial(self._file, table, rows, days, batch_id) for table, rows in parts.items())
-        first_open, *_ = run_together(self.spark, [partial(self._advance_clock, batch), *filing])
+        steps = [
+            partial(self._advance_clock, batch),
+            partial(self._file, self.timely, batch.where(~too_late), batch_id),
+            partial(self._file, self.overdue, batch.where(too_late), batch_id),
+        ]
+        first_open, timely_days, overdue_days = run_together(self.spark, steps)
 
         # The figures come last. Until they are stored, a replay finds the same days due.
         last_closed = self.table.exists() and self.table.read().agg(F.max("ad_date")).first()[0]
-        due = F.col("ad_date") < first_open
+        computed = counted = F.col("ad_date") < first_open
+        parts = []
         if last_closed:
-            due &= (F.col("ad_date") > last_closed) | dates.in_days(days)
-        tables = (self._facebook, self.timely.read(), self.overdue.read())
-        super().store(_figures(*(rows.where(due) for rows in tables)), batch_id)
-
-    def _file(self, table: StoredTable, rows: DataFrame, days: list[str], batch_id: int) -> None:
-        """Add the restatements that `table` lacks. A copy can only be among those of its day."""
-        rows = rows.distinct()
+            changing = (F.col("ad_date") > last_closed) | dates.in_days(timely_days)
+            computed &= changing
+            counted &= changing | dates.in_days(overdue_days)
+            parts.append(self.read().where(counted & ~changing).drop("n_overdue"))
+        parts.append(self.overdue.read().where(counted).selectExpr("ad_date", "1 AS n_overdue"))
+        parts += _corrected(self._facebook.where(computed), self.timely.read().where(computed))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        super().store(rows.groupBy("ad_date").agg(*metrics.sums_or_zero(_FIGURES, "{}")), batch_id)
+
+    def _file(self, table: StoredTable, rows: DataFrame, batch_id: int) -> list[str]:
+        """Add the `rows` that `table` lacks, and return their days; only those can hold a copy."""
+        days, rows = periods.days_of(rows), rows.distinct()
         with working_tables(self.spark) as store:
             if table.exists():
                 known = table.read().where(dates.in_days(days)).select("restatement_id")
                 known = cut_to_keys(known, rows, "restatement_id", store)
                 rows = rows.join(known, "restatement_id", "left_anti")
             self.append(table, rows, batch_id, _in_date_order)
+        return days
 
     def _advance_clock(self, batch: DataFrame) -> date | None:
         """Store the latest date of issue so far, and return the first day that is not yet final."""
@@ -95,17 +107,9 @@ def _in_date_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy("ad_date", "restatement_id")
 
 
-def _figures(facebook: DataFrame, timely: DataFrame, overdue: DataFrame) -> DataFrame:
+def _corrected(facebook: DataFrame, timely: DataFrame) -> list[DataFrame]:
+    """What each standing row adds to its day, and all days, as even an emptied one is listed."""
     standing = apply_restatements(facebook, timely).selectExpr(
-        "ad_date", "spend", "value", "true AS stands", "false AS overdue"
-    )
-    # A day is listed even if all of its rows are withdrawn.
-    mentioned = facebook.select("ad_date").union(timely.select("ad_date"))
-    rows = standing.unionByName(mentioned, allowMissingColumns=True).unionByName(
-        overdue.selectExpr("ad_date", "true AS overdue"), allowMissingColumns=True
-    )
-    return rows.groupBy("ad_date").agg(
-        F.count_if("stands").alias("n_rows"),
-        *metrics.sums_or_zero(["spend", "value"]),
-        F.count_if("overdue").alias("n_overdue"),
+        "ad_date", "1 AS n_rows", "spend AS total_spend", "value AS total_value"
     )
+    return [standing, facebook.select("ad_date"), timely.select("ad_date")]
