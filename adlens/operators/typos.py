@@ -1,17 +1,17 @@
-"""An edit-distance join that never forms pairs.
+"""An edit-distance join that never forms pairs, after Cole, Gottlieb and Lewenstein (STOC 2004).
 
-Take from two texts their common beginning and then their common end. If they are within two edits,
-what is left is one edit, or an edit, a common middle and another edit. So both fit one pattern,
+Two texts that are within two edits need one edit where their common beginning ends, and at most
+one more where their common end begins. So a text is edited only at its *forks*: the places, seen
+from either end, at which another text that has agreed so far goes on differently.
 
-    head ? tail    or    head ? middle ? tail
+If more than half of the texts at a fork go on alike, theirs is the *main* way, and it is left to
+the others to edit themselves towards it. Each turn off a main way at least halves the texts that
+still agree. So among n texts each has at most log2(n) *turns* from either end, however long it is
+and however many near copies it has.
 
-in which '?' stands for one character or none. Conversely, texts that fit one pattern are within as
-many edits as it has marks. A pattern therefore needs to remember only its best text, which is an
-aggregation however many texts fit it.
-
-A text of n characters fits about 2 * n * n patterns. But a head only matters where some other text
-with that head goes on differently, and likewise a tail. A text has few such *forks* whatever its
-length: among random texts, about the logarithm of their number.
+A *pattern* is a text with at most one edit at a turn from the front, and one from the back. Texts
+with a common pattern are near unless they have both spent an edit on the same side. A pattern
+therefore remembers only its best text for each choice of sides, which is an aggregation.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,12 @@ from adlens.sources.scratch import Store, materialize, working_tables
 # Beginnings are hashed stretch by stretch, so that a long text is not read again for each of them.
 _STRETCH = 256
 
+# The edits at a turn: how many characters are cut, and what is put in their place. A `mutual` edit
+# is one that both texts make at the same place, and stands for replacing one character by another.
+_EDITS = """array((1 AS cut, '' AS put, true AS mutual), (1 AS cut, '' AS put, false AS mutual),
+                  (1 AS cut, nullif(main, '') AS put, false AS mutual),
+                  (0 AS cut, nullif(main, '') AS put, false AS mutual))"""
+
 
 def nearest_earlier(texts: DataFrame) -> DataFrame:
     """For distinct (`place`, `text`), each `place` with the nearest `earlier` one within two edits.
@@ -30,50 +36,85 @@ def nearest_earlier(texts: DataFrame) -> DataFrame:
     `edit_distance` counts insertions, deletions and substitutions of code points. Of equally near
     texts the earliest is taken.
     """
+    by_sides = F.array(*(F.min(F.when(F.col("sides") == n, F.col("place"))) for n in range(4)))
+    distance = "bigint(n_mutual + bit_count(sides | other_sides)) AS edit_distance"
     with working_tables(texts.sparkSession) as store:
         fits = store(patterns(texts, store))
         firsts = store(
             fits.groupBy("pattern")
-            .agg(F.min("place").alias("earlier"), F.max("place").alias("last"))
-            .where("earlier < last")
-            .drop("last")
+            .agg(by_sides.alias("firsts"), F.expr("min(place) < max(place) AS shared"))
+            .where("shared")
         )
-        # A text one edit away also fits patterns with two marks, but then loses to itself.
+        # A text one edit away may be found two away as well, but then loses to itself.
         nearest = (
             lookup_join(fits, firsts, ["pattern"])
-            .where("earlier < place")
+            .selectExpr("*", "posexplode(firsts) AS (other_sides, earlier)")
+            .where("earlier < place AND sides & other_sides = 0")
             .groupBy("place")
-            .agg(F.min(F.struct("edit_distance", "earlier")).alias("nearest"))
+            .agg(F.expr(f"min(({distance}, earlier)) AS nearest"))
         )
         return materialize(nearest.select("place", "nearest.*"))
 
 
 def patterns(texts: DataFrame, store: Store) -> DataFrame:
-    """A 128-bit hash of each `pattern` that a text may share, with its number of marks."""
-    cut = (
-        texts.join(_forks(texts, store), "place")
-        .selectExpr("place", "text", "length(text) AS size", "tails", "explode(heads) AS first")
-        # Where one text is the other with something put in, the common end overlaps the beginning.
-        .withColumn("last", F.expr("explode(array_union(tails, sequence(first, first + 2)))"))
-        .where("first <= last AND last <= size")
+    """A 128-bit hash of each `pattern` of each text, which also tells where its mutual edits are.
+
+    There are `n_mutual` of those. The two bits of `sides` tell where the text made one on its own.
+    """
+
+    def with_edit(edits: str, start: str, end: str, put: str = "''") -> str:
+        edit = f"({start} AS start, {end} AS end, {put} AS put, false AS mutual)"
+        return f"array_append({edits}, {edit})"
+
+    def is_own(edit: str) -> str:
+        return f"int(NOT {edit}.mutual AND ({edit}.start < {edit}.end OR {edit}.put != ''))"
+
+    fronts = with_edit("ifnull(fronts, array())", "0", "0")
+    backs = with_edit("ifnull(backs, array())", "size", "size")
+    # Where one text is the other with a pair repeated, as 'aba' and 'a', the common end overlaps
+    # the common beginning. Then the second edit follows directly on the first.
+    before = "if(front.start = front.end AND front.start > 0, substr(text, front.start, 1), '')"
+    backs = with_edit(backs, "front.end", "2 * front.end - front.start", before)
+    spelled = """concat(
+        if(front.mutual, front.start, -1), ':', if(back.mutual, size - back.end, -1), ':',
+        left(text, front.start), front.put, substr(text, front.end + 1, back.start - front.end),
+        back.put, substr(text, back.end + 1))"""
+    return (
+        texts.join(_edits_at_turns(texts, store), "place", "left")
+        .selectExpr("place", "text", "length(text) AS size", "backs", f"explode({fronts}) AS front")
+        .withColumn("back", F.expr(f"explode({backs})"))
+        .where("front.end <= back.start AND back.end <= size")
         .selectExpr(
             "place",
-            "left(text, first) AS head",
-            "substr(text, first + 1, last - first) AS core",
-            "substr(text, last + 1) AS tail",
+            f"unhex(md5({spelled})) AS pattern",
+            "int(front.mutual) + int(back.mutual) AS n_mutual",
+            f"{is_own('front')} + 2 * {is_own('back')} AS sides",
         )
     )
-    middles = """array_distinct(array(
-        core, substr(core, 2), left(core, length(core) - 1), substr(core, 2, length(core) - 2),
-        if(length(core) <= 1, NULL, core)))"""
-    spelled = "concat_ws(':', length(head), length(tail), head, middle, tail)"
-    return cut.withColumn("middle", F.explode(F.expr(middles))).selectExpr(
-        "place", f"unhex(md5({spelled})) AS pattern", "if(middle IS NULL, 1L, 2L) AS edit_distance"
+
+
+def _edits_at_turns(texts: DataFrame, store: Store) -> DataFrame:
+    """Each text's `fronts` and `backs`: what to `put` between which `start` and `end`."""
+    steps = store(_steps(texts))
+    main = F.expr("if(2 * max(count) > sum(count), max_by(next, count), NULL) AS main")
+    ways = steps.groupBy("beginning", "next").count()
+    forks = ways.groupBy("beginning").agg(main, F.count("*").alias("n_ways")).where("n_ways > 1")
+    edit = "(offset - cut * backward AS start, offset + cut * (1 - backward) AS end, put, mutual)"
+    return (
+        lookup_join(steps, store(forks), ["beginning"])
+        .where("NOT next <=> main")
+        .selectExpr("*", f"inline({_EDITS})")
+        .where("put IS NOT NULL")
+        .groupBy("place")
+        .agg(
+            F.expr(f"collect_list({edit}) FILTER (WHERE backward = 0) AS fronts"),
+            F.expr(f"collect_list({edit}) FILTER (WHERE backward = 1) AS backs"),
+        )
     )
 
 
-def _forks(texts: DataFrame, store: Store) -> DataFrame:
-    """For each text, the offsets at which its `heads` end and its `tails` start."""
+def _steps(texts: DataFrame) -> DataFrame:
+    """For each `offset` of each text, read either way: the hashed `beginning` and the `next`."""
     stretches = (
         texts.selectExpr("place", "posexplode(array(text, reverse(text))) AS (backward, text)")
         .withColumn("start", F.expr(f"explode(sequence(0, length(text), {_STRETCH}))"))
@@ -86,26 +127,10 @@ def _forks(texts: DataFrame, store: Store) -> DataFrame:
         )
     )
     each_step = F.expr(f"explode(sequence(0, least(length(stretch), {_STRETCH - 1})))")
-    steps = store(
-        stretches.withColumn("step", each_step).selectExpr(
-            "place",
-            "backward",
-            "start + if(backward = 0, step, -step) AS offset",
-            "xxhash64(so_far, left(stretch, step)) AS beginning",
-            "xxhash64(substr(stretch, step + 1, 1)) AS next",
-        )
-    )
-    forks = store(
-        steps.groupBy("beginning")
-        .agg(F.expr("min(next) < max(next) AS forks"))
-        .where("forks")
-        .drop("forks")
-    )
-    return (
-        lookup_join(steps, forks, ["beginning"], "left_semi")
-        .groupBy("place")
-        .agg(
-            F.expr("collect_list(offset) FILTER (WHERE backward = 0) AS heads"),
-            F.expr("collect_list(offset) FILTER (WHERE backward = 1) AS tails"),
-        )
+    return stretches.withColumn("step", each_step).selectExpr(
+        "place",
+        "backward",
+        "start + if(backward = 0, step, -step) AS offset",
+        "xxhash64(so_far, left(stretch, step)) AS beginning",
+        "substr(stretch, step + 1, 1) AS next",
     )

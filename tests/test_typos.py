@@ -1,6 +1,7 @@
 """The edit-distance join against comparing all pairs. All tags are made up."""
 
 import random
+from itertools import combinations, product
 
 import pytest
 
@@ -14,6 +15,14 @@ def ranked(spark, texts: list[str]):
     return frame(spark, list(enumerate(dict.fromkeys(texts))), "place bigint, text string")
 
 
+def mistyped(original: list[str], n_edits: int, alphabet: str, chance: random.Random) -> str:
+    letters = list(original)
+    for _ in range(n_edits):
+        at = chance.randint(0, len(letters))
+        letters[at : at + chance.randrange(2)] = chance.sample(alphabet, chance.randrange(2))
+    return "".join(letters)
+
+
 def by_comparing_all_pairs(texts) -> list[tuple]:
     pairs = texts.join(texts.toDF("earlier", "other")).where("earlier < place")
     near = pairs.selectExpr("place", "levenshtein(text, other) AS distance", "earlier")
@@ -28,12 +37,7 @@ def test_random_typos_equal_comparing_all_pairs(spark, alphabet, longest, n_orig
     chance, texts = random.Random(1), []
     for _ in range(n_originals):
         original = chance.choices(alphabet, k=chance.randint(1, longest))
-        for n_edits in (0, 1, 2, 2, 3):
-            letters = list(original)
-            for _ in range(n_edits):
-                at = chance.randint(0, len(letters))
-                letters[at : at + chance.randrange(2)] = chance.sample(alphabet, chance.randrange(2))
-            texts.append("".join(letters))
+        texts += [mistyped(original, n_edits, alphabet, chance) for n_edits in (0, 1, 2, 2, 3)]
     chance.shuffle(texts)
     with configured(spark, AS_IF_LARGE):
         found = rows_of(nearest_earlier(ranked(spark, texts)))
@@ -50,6 +54,35 @@ def test_tags_from_one_template_have_few_patterns_each_at_any_number(spark):
     assert many < 2 * few < 200
 
 
+@pytest.mark.parametrize("n_edits", [1, 2])
+def test_many_misspellings_of_one_long_tag_have_few_patterns_each(spark, n_edits):
+    chance = random.Random(1)
+    original = chance.choices("abcdefgh", k=300)
+    texts = ranked(spark, [mistyped(original, n_edits, "abcdefgh", chance) for _ in range(3000)])
+    assert patterns(texts, materialize).count() < 100 * texts.count()
+
+
+@pytest.mark.parametrize("original", ["abababababab", "aaaaabaaaaa", "summer_sale"])
+def test_one_crowded_family_equals_comparing_all_pairs(spark, original):
+    chance = random.Random(1)
+    families = [[*prefix, *original] for prefix in ("", "xxxxx", "yyyyy", "zzzzz")]
+    texts = [mistyped(one, chance.randint(0, 3), original, chance) for one in families * 70]
+    found = rows_of(nearest_earlier(ranked(spark, texts)))
+    assert sorted(found) == by_comparing_all_pairs(ranked(spark, texts))
+
+
+def test_every_short_pair_is_found_whichever_of_the_two_takes_the_main_ways(spark):
+    """Each case stands between marks of its own, where bystanders make the main ways."""
+    short = ["".join(letters) for size in range(4) for letters in product("ab", repeat=size)]
+    texts = []
+    for case, (pair, front, back) in enumerate(product(combinations(short, 2), (0, 1), (0, 1))):
+        cores = [*pair, *(f"{pair[front]}${filler * 9}^{pair[back]}" for filler in "xy")]
+        mark = chr(0x4E00 + case) * 3
+        texts += [f"{mark}^{core}${mark}" for core in cores]
+    found = rows_of(nearest_earlier(ranked(spark, texts)))
+    assert sorted(found) == by_comparing_all_pairs(ranked(spark, texts))
+
+
 def test_the_nearest_tag_wins_then_the_most_common_however_long(spark, tmp_path):
     long = "".join(random.Random(1).choices("abcdefgh", k=60_000))
     counts = {"summer_sale": 5, "Summer%20Sale": 4, "sumer-sale": 3, "sumer_sal": 2, "-": 9}
