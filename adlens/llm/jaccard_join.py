@@ -28,7 +28,7 @@ from adlens.llm.blocks import BlockJoin, hashed_sets
 from adlens.llm.groups import as_fraction, confirmed, labelled
 from adlens.llm.shingles import SKETCH_BITS, mixed, most_unshared, set_bits, shingle_hashes
 from adlens.llm.tables import document_key
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import maybe_among
 from adlens.session import with_defaults
 from adlens.sources.scratch import Store, materialize, working_tables
 
@@ -129,8 +129,9 @@ def _prepared(
     with with_defaults(docs.sparkSession, _SMALL_PARTITIONS):
         suspects = store(_suspect_ids(keyed, signed, holes))
     wanted = nodes.join(suspects, F.col("key.doc_id").eqNullSafe(F.col("suspect")), "left_semi")
-    found = lookup_join(keyed, store(wanted.select("key", "node")), ["key"], key_source=signed)
-    texts = store(found.select("node", "text").dropDuplicates(["node"]))
+    wanted = store(wanted.select("key", "node"))
+    found = maybe_among(keyed, wanted, "key.doc_id").dropDuplicates(["key"])
+    texts = store(found.join(wanted.hint("shuffle_hash"), "key").select("node", "text"))
     entries = store(_rarest_segments(texts, holes, store))
     sets = store(hashed_sets(texts.join(entries, "node", "left_semi"), holes.width))
     return signed, nodes, texts, BlockJoin(entries, sets, holes.threshold, store)
