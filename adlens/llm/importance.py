@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import steps_of
 from adlens.llm.expressions import lots
-from adlens.llm.ngram_table import NgramTable, word_ngrams
+from adlens.llm.ngram_table import NgramTable, ngram_batches
 from adlens.llm.tables import Passengers, document_key
 from adlens.operators.joins import lookup_join
 from adlens.operators.ranking import running_totals
@@ -30,9 +29,6 @@ SCALE = 1000
 
 WEIGHTS = ("n_words", "n_features", "weight")
 
-# The table of so much text still fits a processor's cache.
-_BYTES_PER_TABLE = 1 << 16
-
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -49,10 +45,9 @@ class HashedNgrams:
             raise ValueError("longest must be at least 1, and n_buckets from 1 to 2 ** 24")
 
     def tables(self, texts: pa.Array) -> Iterator[tuple[NgramTable, np.ndarray]]:
-        """A table for every few `texts`, with the numbers of words and features in each of them."""
-        for rows in steps_of(texts, _BYTES_PER_TABLE):
-            ngrams, counts = word_ngrams(texts[rows].to_pylist(), self.longest)
-            yield NgramTable(ngrams, self.n_buckets), counts
+        """The table of each of the `ngram_batches` of `texts`, with that batch's stretches."""
+        for ngrams, stretches in ngram_batches((text.as_py() for text in texts), self.longest):
+            yield NgramTable(ngrams, self.n_buckets), stretches
 
 
 def bucket_counts(docs: DataFrame, features: HashedNgrams = HashedNgrams()) -> np.ndarray:
@@ -89,14 +84,15 @@ def weigh(docs: DataFrame, gains: np.ndarray, features: HashedNgrams = HashedNgr
 
     @F.arrow_udf(", ".join(f"{name} long" for name in WEIGHTS))
     def weighed(texts: pa.Array) -> pa.Array:
-        parts = []
-        for table, counts in features.tables(texts):
-            n_words, n_features = counts.T
+        totals = np.zeros((len(texts), len(WEIGHTS)), np.int64)
+        for table, stretches in features.tables(texts):
+            rows, n_words, n_features = stretches.T
             so_far = np.concatenate([[0], table.gather(gains).cumsum()])
             sums = np.diff(so_far[n_features.cumsum()], prepend=0)
-            columns = [n_words, n_features, sums // np.maximum(n_features, 1)]
-            parts.append(pa.StructArray.from_arrays(columns, WEIGHTS))
-        return pa.concat_arrays(parts)
+            np.add.at(totals, rows, np.column_stack([n_words, n_features, sums]))
+        n_words, n_features, sums = totals.T
+        columns = [n_words, n_features, sums // np.maximum(n_features, 1)]
+        return pa.StructArray.from_arrays(columns, WEIGHTS)
 
     result = weighed(F.col("text").cast("binary"))
     return docs.withColumns({name: result[name] for name in WEIGHTS})
@@ -116,10 +112,11 @@ def draw_by_importance(
     Returns one row for each input row: `doc_id`, its `key`, the `WEIGHTS`, the `score` with noise,
     and its `rank` from 1 if it is drawn, else null. The number drawn is rounded down.
 
-    A null or empty text has no words, and texts of any length are read whole. Without any `text`
-    in `target`, all buckets are equally likely there. The noise depends only on `seed` and
-    `doc_id`, all null ids drawing alike. Equal scores go to the smaller id, null last. Repeated
-    rows all count, and take consecutive ranks. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no words. Texts of any length are read whole, though a task holds only
+    a few thousand of their n-grams at a time. Without any `text` in `target`, all buckets are
+    equally likely there. The noise depends only on `seed` and `doc_id`, all null ids drawing alike.
+    Equal scores go to the smaller id, null last. Repeated rows all count, and take consecutive
+    ranks. Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie from 0 to 100")

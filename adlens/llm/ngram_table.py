@@ -1,6 +1,6 @@
 """The word n-grams of a batch of texts, interned in an open-addressed table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -13,17 +13,43 @@ _WORDS_AND_SPACES = bytes(
 
 _FREE = -1
 
+# The table of so many n-grams still fits a processor's cache.
+_BATCH_SIZE = 1 << 14
 
-def word_ngrams(texts: Iterable[bytes | None], longest: int) -> tuple[list[bytes], np.ndarray]:
-    """All runs of up to `longest` words, text after text, and each one's words and runs counted."""
-    ngrams, counts = [], []
-    for text in texts:
-        words, before = (text or b"").translate(_WORDS_AND_SPACES).split(), len(ngrams)
-        ngrams += words
-        for length in range(2, longest + 1):
-            ngrams += map(b" ".join, zip(*(words[first:] for first in range(length))))
-        counts.append((len(words), len(ngrams) - before))
-    return ngrams, np.array(counts, np.int64).reshape(-1, 2)
+
+def ngram_batches(
+    texts: Iterable[bytes | None], longest: int, size: int = _BATCH_SIZE
+) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """All runs of up to `longest` words in `texts`, about `size` at a time.
+
+    A long text is spread over several batches. So each batch comes with its stretches of text, in
+    order: the number of the text, and how many words and runs the stretch has.
+    """
+    ngrams, stretches = [], []
+    for number, text in enumerate(texts):
+        earlier = []
+        for words in _stretches(text or b"", size):
+            before = len(ngrams)
+            ngrams += words
+            for length in range(2, longest + 1):
+                run_up = earlier[1 - length :] + words
+                ngrams += map(b" ".join, zip(*(run_up[first:] for first in range(length))))
+            earlier = (earlier + words)[-longest:]
+            stretches.append((number, len(words), len(ngrams) - before))
+            if len(ngrams) >= size:
+                yield ngrams, np.array(stretches)
+                ngrams, stretches = [], []
+    if stretches:
+        yield ngrams, np.array(stretches)
+
+
+def _stretches(text: bytes, n_bytes: int) -> Iterator[list[bytes]]:
+    """The words of `text`, cut after every `n_bytes` at the next place between two."""
+    spaced, start = text.translate(_WORDS_AND_SPACES), 0
+    while (end := spaced.find(b" ", start + n_bytes)) >= 0:
+        yield spaced[start:end].split()
+        start = end
+    yield spaced[start:].split()
 
 
 class NgramTable:

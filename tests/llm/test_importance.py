@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import ngram_table, queries
 from adlens.llm.importance import draw_by_importance, resample
-from adlens.llm.ngram_table import NgramTable, word_ngrams
+from adlens.llm.ngram_table import NgramTable, ngram_batches
 from tests.llm.support import ASCII_LOWER, documents, numbered, prose, sample_rows, sentence
 from tests.support import AS_IF_LARGE, configured, rows_of
 
@@ -89,10 +89,20 @@ def test_no_documents(spark):
 def test_each_distinct_ngram_has_one_slot_even_if_keys_collide(monkeypatch, key_of):
     monkeypatch.setattr(ngram_table, "xxh64_intdigest", key_of)
     text = " ".join(random.Random(1).choices(prose(1, 9), k=300)).encode()
-    ngrams, counts = word_ngrams([text, None, b"A"], 3)
-    assert counts.tolist() == [[300, 897], [0, 0], [1, 1]]
+    ((ngrams, stretches),) = ngram_batches([text, None, b"A"], 3)
+    assert stretches.tolist() == [[0, 300, 897], [1, 0, 0], [2, 1, 1]]
 
     table, expected = NgramTable(ngrams, 50), Counter(ngrams)
     assert len(set(zip(ngrams, table.slots))) == len(set(table.slots)) == len(expected)
     assert table.counts[table.slots].tolist() == [expected[ngram] for ngram in ngrams]
     assert table.gather(np.arange(50)).tolist() == [crc32(ngram) % 50 for ngram in ngrams]
+
+
+@pytest.mark.parametrize("size", [1, 7, 50])
+def test_small_batches_of_a_long_text_lose_no_run_across_their_cuts(size):
+    words = [word[: n % 7 + 1].encode() for n, word in enumerate(prose(1, 400))]
+    batches = list(ngram_batches([b" -- ".join(words), b"next"], 4, size))
+    runs = (words[n : n + length] for length in range(1, 5) for n in range(401 - length))
+    expected = Counter([*map(b" ".join, runs), b"next"])
+    assert Counter(ngram for ngrams, _ in batches for ngram in ngrams) == expected
+    assert max(len(ngrams) for ngrams, _ in batches) <= 2 * size + 4
