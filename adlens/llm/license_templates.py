@@ -70,6 +70,8 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
 
 def _creative_commons(code: str, version: str) -> tuple[str, ...]:
     name = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
+    if version != "4.0":
+        name = name.replace("NoDerivatives", "NoDerivs")
     scope = _CREATIVE_COMMONS_SCOPES[version]
     return (
         f"Licensed under CC {code} {version}.",

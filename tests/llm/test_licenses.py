@@ -138,3 +138,9 @@ def test_versions_and_the_notices_of_code_projects_are_told_apart(spark):
         "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
     }
     assert [name for ((name, _),) in scanned(spark, list(notices))] == list(notices.values())
+
+
+def test_older_creative_commons_versions_have_their_own_spelling(spark):
+    name = "Creative Commons Attribution-NoDerivs 3.0 Unported License"
+    (found,) = scan_licenses(numbered(spark, [f"This work is licensed under a {name}."])).collect()
+    assert found.licenses[0].license == "CC-BY-ND-3.0"
