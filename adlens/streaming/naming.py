@@ -75,7 +75,8 @@ class CleanedFeedReport(LiveReport):
     def cleaned_rows(self) -> DataFrame:
         """Both feeds cleaned, with `batch_time`: Spark fixes it per batch, also for a replay."""
         reader = self.spark.readStream.schema(_CLEANED)
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # The limit is one per feed, and these folders hold the files of both.
+        reader = reader.option("maxFilesPerTrigger", len(feeds.PLATFORMS) * self.files_per_batch)
         return reader.parquet(f"{self.folder}/cleaned/batch-*").withColumn("batch_time", F.now())
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery | Relay:
