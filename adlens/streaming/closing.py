@@ -3,10 +3,11 @@
 The clock is event time: the latest day on which any restatement was issued. Spark's watermarks
 would drop what arrives behind it, but a timely correction counts however late it arrives. So the
 clock is kept in a table of one row, which is all the running state. Restatements go straight to
-storage, and a day is computed from there when it closes. Its rows are read again only if a timely
-straggler reaches it; an overdue one, of which most batches have some, changes just its count.
+storage, and a day is computed from there when it closes. Its rows are read again only for a timely
+straggler or a late feed file. An overdue restatement, as in most batches, changes just its count.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates, metrics
+from adlens.jobs.input_files import feed_changes, with_file
 from adlens.operators import periods
 from adlens.operators.joins import cut_to_keys
 from adlens.operators.restatements import apply_restatements
@@ -32,6 +34,9 @@ def stream_final_days(spark: SparkSession, source: Source, output: Output = None
     A restatement that is issued within 28 days of its day corrects it. Later ones are only counted,
     as `n_overdue`, and set aside. A day is final once any restatement has been issued more than 56
     days after it. Undated rows count nowhere, and a restatement that comes twice counts once.
+
+    The Facebook feed is taken as it is when a run starts. The run's first batch also redoes the
+    final days whose feed files have come, gone or changed since the run before.
     """
     return FinalDays(spark, output).catch_up(source)
 
@@ -53,8 +58,18 @@ class FinalDays(LastWriteReport):
     def overdue(self) -> StoredTable:
         return StoredTable(self.folder / "overdue_restatements")
 
+    @property
+    def _feed_log(self) -> StoredTable:
+        return StoredTable(self.folder / "feed_files")
+
     def changes(self, source: Source) -> DataFrame:
-        self._facebook = FACEBOOK.read(self.spark, source)
+        self._facebook, self._feed_days = FACEBOOK.read(self.spark, source), []
+        if not isinstance(source, Mapping):
+            filed = with_file(self._facebook, source)
+            if self._feed_log.exists():
+                self._file_days, self._feed_days = feed_changes(filed, self._feed_log)
+            else:
+                self._feed_log.replace(filed.select("file", "ad_date").distinct())
         return self.arriving(RESTATEMENTS, source).where("ad_date IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +86,8 @@ class FinalDays(LastWriteReport):
         computed = counted = F.col("ad_date") < first_open
         parts = []
         if last_closed:
-            changing = (F.col("ad_date") > last_closed) | dates.in_days(timely_days)
+            reopened = dates.in_days([*timely_days, *self._feed_days])
+            changing = (F.col("ad_date") > last_closed) | reopened
             computed &= changing
             counted &= changing | dates.in_days(overdue_days)
             parts.append(self.read().where(counted & ~changing).drop("n_overdue"))
@@ -79,6 +95,9 @@ class FinalDays(LastWriteReport):
         parts += _corrected(self._facebook.where(computed), self.timely.read().where(computed))
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         super().store(rows.groupBy("ad_date").agg(*metrics.sums_or_zero(_FIGURES, "{}")), batch_id)
+        if self._feed_days:
+            self._feed_log.replace(self._file_days)
+            self._feed_days = []
 
     def _file(self, table: StoredTable, rows: DataFrame, batch_id: int) -> list[str]:
         """Add the `rows` that `table` lacks, and return their days; only those can hold a copy."""
