@@ -1,6 +1,7 @@
 """Reports that Structured Streaming keeps current as files arrive.
 
-Rows arrive up to months late and none may be dropped, so no stream uses Spark's watermarks.
+Rows arrive up to months late and none may be dropped. So only `stream_unmatched_days`, whose alerts
+are final, uses Spark's watermarks, and it first sets aside the rows that they would drop.
 """
 
 from adlens.streaming.alerts import stream_spend_threshold_alerts
@@ -9,6 +10,7 @@ from adlens.streaming.deliveries import stream_export_intake, stream_latest_rest
 from adlens.streaming.duplicates import stream_cross_platform_copies, stream_utm_kpis
 from adlens.streaming.sales import stream_spend_against_sales
 from adlens.streaming.totals import stream_daily_source_totals, stream_top_campaigns
+from adlens.streaming.unmatched import stream_unmatched_days
 
 __all__ = [
     "stream_cross_platform_copies",
@@ -19,5 +21,6 @@ __all__ = [
     "stream_spend_against_sales",
     "stream_spend_threshold_alerts",
     "stream_top_campaigns",
+    "stream_unmatched_days",
     "stream_utm_kpis",
 ]

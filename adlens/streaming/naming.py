@@ -5,6 +5,7 @@ the names are attached inside `foreachBatch`, where the batch's ids are known: t
 cut to them first, and only the ids that are hot in this batch are salted.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -16,8 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from adlens.operators import feeds
 from adlens.operators.joins import cut_to_keys
+from adlens.sources.locations import Location
 from adlens.sources.scratch import working_tables
-from adlens.sources.tables import ADSETS, CAMPAIGNS, FACEBOOK, GOOGLE, Ads, Source
+from adlens.sources.tables import ADSETS, CAMPAIGNS, FACEBOOK, GOOGLE, Ads, Source, Table
 from adlens.streaming.live import LiveReport, pace, rows_from
 
 _CLEANED = StructType(
@@ -64,7 +66,7 @@ class Relay:
             stage.stop()
 
 
-class CleanedFeedReport(LiveReport):
+class RelayedReport(LiveReport):
     """A live report that keeps state about cleaned rows, and so runs as two queries.
 
     Spark's state cannot follow a `foreachBatch`. The first query therefore names and cleans each
@@ -72,19 +74,18 @@ class CleanedFeedReport(LiveReport):
     retention policy may clear the folders that it has read.
     """
 
-    def cleaned_rows(self) -> DataFrame:
-        """Both feeds cleaned, with `batch_time`: Spark fixes it per batch, also for a replay."""
-        reader = self.spark.readStream.schema(_CLEANED)
-        # The limit is one per feed, and these folders hold the files of both.
-        reader = reader.option("maxFilesPerTrigger", len(feeds.PLATFORMS) * self.files_per_batch)
-        return reader.parquet(f"{self.folder}/cleaned/batch-*").withColumn("batch_time", F.now())
+    inputs: tuple[Table, ...] = (FACEBOOK, GOOGLE)
+
+    @abstractmethod
+    def clean(self, batch: DataFrame, batch_id: int, ads: Ads, folder: Location) -> None:
+        """Write to `folder` what the report needs of a batch. It may be given the same again."""
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery | Relay:
         """Without an interval, the first query has caught up by the time this returns."""
         cleaning = (
-            self.arriving_together(source, FACEBOOK, GOOGLE)
+            self.arriving_together(source, *self.inputs)
             .writeStream.option("checkpointLocation", str(self.folder / "cleaning_checkpoint"))
-            .foreachBatch(partial(self._clean, source))
+            .foreachBatch(partial(self._clean_once, source))
             .trigger(**pace(every))
             .start()
         )
@@ -97,8 +98,22 @@ class CleanedFeedReport(LiveReport):
             cleaning.stop()
             raise
 
-    def _clean(self, source: Source, batch: DataFrame, batch_id: int) -> None:
+    def _clean_once(self, source: Source, batch: DataFrame, batch_id: int) -> None:
         folder, name = self.folder / "cleaned", f"batch-{batch_id:010d}"
         if not (folder / name).exists():
             with ads_of(batch, source) as ads, folder.staged(name) as draft:
-                feeds.cleaned_feed(ads).select(*_CLEANED.names).write.parquet(str(draft))
+                self.clean(batch, batch_id, ads, draft)
+
+
+class CleanedFeedReport(RelayedReport):
+    """A live report over the rows of `feeds.cleaned_feed`."""
+
+    def clean(self, batch: DataFrame, batch_id: int, ads: Ads, folder: Location) -> None:
+        feeds.cleaned_feed(ads).select(*_CLEANED.names).write.parquet(str(folder))
+
+    def cleaned_rows(self) -> DataFrame:
+        """Both feeds cleaned, with `batch_time`: Spark fixes it per batch, also for a replay."""
+        reader = self.spark.readStream.schema(_CLEANED)
+        # The limit is one per feed, and these folders hold the files of both.
+        reader = reader.option("maxFilesPerTrigger", len(feeds.PLATFORMS) * self.files_per_batch)
+        return reader.parquet(f"{self.folder}/cleaned/batch-*").withColumn("batch_time", F.now())
