@@ -7,8 +7,10 @@ their role from their ordinal, and the lists of each role are joined into pieces
 
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
+from functools import lru_cache
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ ADDED = {
     "output": "string",
 }
 
-# Units and their ordinals take about twenty times the memory of their text.
+# Units and their ordinals take many times the memory of their text, so they are made step by step.
 _BYTES_PER_STEP = 1 << 20
 
 _IS_LETTER = pa.array([bytes([code]).isalpha() for code in range(256)])
@@ -83,10 +85,10 @@ def fill_in_middle(
     counts, and so does any that holds a sentinel. `restored_text` undoes all forms exactly.
 
     A null text is an empty one, and stays plain. Invalid UTF-8 is repaired first. A text of any
-    length is transformed whole, in memory proportional to it. If both places coincide the middle
-    is empty. The draws depend only on `seed` and `doc_id`, all null ids drawing alike, so repeated
-    rows and retried tasks get equal results. Nothing is shuffled. Input columns named like the new
-    ones are replaced, and no rows give no rows.
+    length is transformed whole, though only a few megabytes of it are split at a time. If both
+    places coincide the middle is empty. The draws depend only on `seed` and `doc_id`, all null ids
+    drawing alike, so repeated rows and retried tasks get equal results. Nothing is shuffled. Input
+    columns named like the new ones are replaced, and no rows give no rows.
     """
     if not (0 <= percent <= 100 and 0 <= suffix_first_percent <= 100):
         raise ValueError("percent and suffix_first_percent must lie from 0 to 100")
@@ -97,7 +99,9 @@ def fill_in_middle(
             one, other, whether, order = (pc.list_element(draws[rows], n) for n in range(4))
             moved = pc.if_else(_falls_within(order, suffix_first_percent), "spm", "psm")
             forms = pc.if_else(_falls_within(whether, percent), moved, "plain")
-            return _rearranged(texts[rows], (one, other), forms, units, sentinels)
+            own = texts[rows].cast(pa.string())
+            n_units, pieces = _cut(own, (one, other), units, 2 * _BYTES_PER_STEP)
+            return _rearranged(own, n_units, pieces, forms, sentinels)
 
         return pa.concat_arrays(list(map(step, steps_of(texts, _BYTES_PER_STEP))))
 
@@ -120,22 +124,42 @@ def restored_text(sentinels: Sentinels = Sentinels()) -> Column:
     )
 
 
+def _cut(
+    texts: pa.Array, draws: tuple[pa.Array, pa.Array], units: Units, n_bytes: int
+) -> tuple[pa.Array, list[pa.Array]]:
+    """Each text's number of units and its `_pieces`, splitting about `n_bytes` at a time."""
+    stretches = _stretches(texts, units, n_bytes)
+    flat, owners = pc.list_flatten(stretches), pc.list_parent_indices(stretches)
+    steps = list(steps_of(flat, n_bytes))
+    # The places depend on the count of all units, so only a single step escapes being split twice.
+    split = lru_cache(maxsize=1)(lambda step: _split(flat[step], units))
+
+    counts = pa.concat_arrays([pc.list_value_length(split(step)) for step in steps])
+    so_far = _offsets(counts)
+    firsts = so_far.take(stretches.offsets)
+    n_units = pc.subtract(firsts[1:], firsts[:-1]).cast(pa.int64())
+    places = [_modulo(draw, pc.add(n_units, 1)).take(owners) for draw in draws]
+    before = pc.subtract(so_far[:-1], firsts.take(owners))
+    ends = [
+        pc.min_element_wise(pc.max_element_wise(pc.subtract(end, before), 0), counts)
+        for end in (pc.min_element_wise(*places), pc.max_element_wise(*places))
+    ]
+    parts = [_pieces(split(step), *(end[step] for end in ends)) for step in steps]
+    return n_units, [
+        pc.binary_join(pa.ListArray.from_arrays(stretches.offsets, pa.concat_arrays(role)), "")
+        for role in zip(*parts)
+    ]
+
+
 def _rearranged(
     texts: pa.Array,
-    draws: tuple[pa.Array, pa.Array],
+    n_units: pa.Array,
+    pieces: list[pa.Array],
     forms: pa.Array,
-    units: Units,
     sentinels: Sentinels,
 ) -> pa.StructArray:
-    """The `ADDED` columns, given the draws for two places and the forms that the texts drew."""
-    texts = texts.cast(pa.string())
-    lists = _split(texts, units)
-    n_units = pc.list_value_length(lists).cast(pa.int64())
-    places = [_modulo(draw, pc.add(n_units, 1)) for draw in draws]
-    prefix, middle, suffix = _pieces(
-        lists, pc.min_element_wise(*places), pc.max_element_wise(*places)
-    )
-
+    """The `ADDED` columns, given how the texts are cut and the forms that they drew."""
+    prefix, middle, suffix = pieces
     plain = pc.or_(pc.equal(forms, "plain"), pc.equal(n_units, 0))
     for sentinel in astuple(sentinels):
         plain = pc.or_(plain, pc.match_substring(texts, sentinel))
@@ -155,11 +179,30 @@ def _rearranged(
     return pa.StructArray.from_arrays(columns, list(ADDED))
 
 
-def _split(texts: pa.Array, units: Units) -> pa.ListArray:
-    """Each text as the list of its units, which are only offsets into the texts' joined bytes."""
-    text_starts = _offsets(pc.binary_length(texts))
+def _joined(texts: pa.Array) -> tuple[pa.Array, pa.Buffer, pa.Array]:
+    """Where the texts start in their joined bytes, and those bytes as a buffer and as numbers."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
     codes = pa.Array.from_buffers(pa.uint8(), joined.size, [None, joined])
+    return _offsets(pc.binary_length(texts)), joined, codes
+
+
+def _stretches(texts: pa.Array, units: Units, n_bytes: int) -> pa.ListArray:
+    """Each text as one or more runs of whole units; a new one begins after every `n_bytes`."""
+    text_starts, joined, codes = _joined(texts)
+    cuts = [
+        first + place
+        for first in range(n_bytes, len(codes), n_bytes)
+        if (place := pc.index(units(codes[first - 1 : first + n_bytes]), True).as_py()) >= 0
+    ]
+    starts, cuts = text_starts.to_numpy(), np.array(cuts, np.int32)
+    boundaries = np.sort(np.concatenate([starts, cuts]))
+    flat = pa.StringArray.from_buffers(len(boundaries) - 1, pa.py_buffer(boundaries), joined)
+    return pa.ListArray.from_arrays(np.arange(len(starts)) + cuts.searchsorted(starts), flat)
+
+
+def _split(texts: pa.Array, units: Units) -> pa.ListArray:
+    """Each text as the list of its units, which are only offsets into the texts' joined bytes."""
+    text_starts, joined, codes = _joined(texts)
     owners = pc.list_parent_indices(pa.ListArray.from_arrays(text_starts, codes))
     inner = pc.or_(units(codes), pc.not_equal(owners[:-1], owners[1:]))
     edge = pa.array([True])

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,33 @@ def test_random_texts_equal_plain_slicing_and_are_restored(spark, monkeypatch, u
     assert {row[2] for row in found} == {"plain", "psm", "spm"} and 0 in {row[4] for row in found}
 
 
+@pytest.mark.parametrize("units", PATTERNS)
+@pytest.mark.parametrize("n_bytes", [1, 7, 100])
+def test_long_texts_are_split_in_small_steps_and_cut_alike(monkeypatch, units, n_bytes):
+    sizes, split = [], infilling._split
+
+    def measuring(texts, units):
+        sizes.append(len("".join(texts.to_pylist()).encode()))
+        return split(texts, units)
+
+    monkeypatch.setattr(infilling, "_split", measuring)
+    chance = random.Random(n_bytes)
+    texts = ["".join(chance.choices(FRAGMENTS, k=k)) for k in (0, 600, 0, 0, 3, 1, 200, 0)]
+    draws = [[chance.randrange(2**32) for _ in texts] for _ in range(2)]
+    n_units, pieces = infilling._cut(
+        pa.array(texts), tuple(map(pa.array, draws)), getattr(infilling, units), n_bytes
+    )
+
+    longest_unit = 0
+    for n, text in enumerate(texts):
+        own = re.findall(PATTERNS[units], text)
+        first, last = sorted(draw[n] % (len(own) + 1) for draw in draws)
+        expected = [len(own), *map("".join, (own[:first], own[first:last], own[last:]))]
+        assert [column[n].as_py() for column in (n_units, *pieces)] == expected
+        longest_unit = max([longest_unit, *(len(unit.encode()) for unit in own)])
+    assert max(sizes) <= n_bytes + longest_unit
+
+
 def test_nulls_sentinels_long_texts_repeated_rows_and_clashing_columns(spark):
     texts = [None, "", "a", "a <M> b", "<S>", sentence(1, 300_000)]
     rows = [*enumerate(texts), (None, "no id at all"), (-3, "twice over"), (-3, "twice over")]
