@@ -31,7 +31,9 @@ NODES_PER_BLOCK, SHINGLES_PER_BLOCK = 2048, 1 << 22
 
 _BYTES_PER_STEP = 1 << 22
 _TILE = ("low", "high")
-_LINK = ("a", "b", "a_component", "b_component", "n_shared", "n_either")
+_LINK = ("a", "b", "a_component", "b_component")
+_PAIR = ("a", "b", "n_shared", "n_either")
+_COUNT = ("node", "n_links")
 
 
 def hashed_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -81,7 +83,8 @@ class BlockJoin:
             if entries.isEmpty():
                 break
             nodes = self._seated(entries, order)
-            found = self._links(visits_of(nodes, entries), spanning=True)
+            close = self._close_sets(visits_of(nodes, entries))
+            found = self._per_tile(close, _Tile.spanning_links, _LINK)
             ends = F.sort_array(F.array("a_component", "b_component"))
             needed = found.groupBy(ends).agg(F.min(F.struct("a", "b")).alias("link"))
             links = self._store(confirm(self._store(needed.select("link.*"))))
@@ -90,10 +93,21 @@ class BlockJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair `a`, `b` once, with the shingles in both and in either counted."""
+        return self._per_tile(self._all_close_sets(), _Tile.all_links, _PAIR)
+
+    def link_counts(self, weights: DataFrame) -> DataFrame:
+        """As `n_links` of each linked `node`, the sum of its partners' `weight` in `weights`.
+
+        Every tile adds up its own links, so no pair is ever written or shuffled.
+        """
+        close = self._all_close_sets().join(weights, "node")
+        per_tile = self._per_tile(close, _Tile.link_counts, _COUNT)
+        return per_tile.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+    def _all_close_sets(self) -> DataFrame:
         alone = self._sets.selectExpr("node", "node AS block", "node AS component")
         entries = self._unsettled(self._entries, alone)
-        visits = self._all_visits(self._seated(entries, ["size", "node"]), entries)
-        return self._links(visits, spanning=False).select("a", "b", "n_shared", "n_either")
+        return self._close_sets(self._all_visits(self._seated(entries, ["size", "node"]), entries))
 
     def _unsettled(self, entries: DataFrame, nodes: DataFrame) -> DataFrame:
         """The entries of keys whose holders are neither all connected nor have all met."""
@@ -157,19 +171,26 @@ class BlockJoin:
             .distinct()
         )
 
-    def _links(self, visits: DataFrame, spanning: bool) -> DataFrame:
+    def _close_sets(self, visits: DataFrame) -> DataFrame:
+        """The visits whose sketch is close to another in their tile, with their whole sets."""
         threshold = self._threshold
 
         def screen(tile: pa.Table) -> pa.Table:
             return _Tile(tile, threshold).with_close_sketches()
 
-        def compare(tile: pa.Table) -> pa.Table:
-            return _Tile(tile, threshold).links(spanning)
-
         sketched = visits.join(self._sets.drop("shingles").hint("merge"), "node")
         close = self._store(sketched.groupBy(*_TILE).applyInArrow(screen, visits.schema))
-        whole = close.join(self._sets.hint("merge"), "node")
-        return whole.groupBy(*_TILE).applyInArrow(compare, ", ".join(f"{n} long" for n in _LINK))
+        return close.join(self._sets.hint("merge"), "node")
+
+    def _per_tile(
+        self, close: DataFrame, work: Callable[["_Tile"], pa.Table], columns: tuple[str, ...]
+    ) -> DataFrame:
+        threshold = self._threshold
+
+        def compare(tile: pa.Table) -> pa.Table:
+            return work(_Tile(tile, threshold))
+
+        return close.groupBy(*_TILE).applyInArrow(compare, ", ".join(f"{n} long" for n in columns))
 
 
 class _Tile:
@@ -188,12 +209,11 @@ class _Tile:
             close[one] = close[others] = True
         return self._rows.drop_columns(["size", "sketch"]).take(self._order[close])
 
-    def links(self, spanning: bool) -> pa.Table:
-        """The similar pairs; if `spanning`, only those that connect what is not yet connected."""
-        sets = [self._rows["shingles"][row].values.to_numpy() for row in self._order]
-        given, components, found = self._components.copy(), self._components, [np.arange(0)]
+    def spanning_links(self) -> pa.Table:
+        """The similar pairs that connect what is not yet connected."""
+        sets = self._sets()
+        given, components, found = self._components.copy(), self._components, []
         for one, others in self._candidates():
-            own = []
             for other in others:
                 if components[one] == components[other]:
                     continue
@@ -201,11 +221,54 @@ class _Tile:
                 n_shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if total - 2 * n_shared <= most_unshared(total, self._threshold):
                     pair = [one, other]
-                    own += [*self._nodes[pair], *given[pair], n_shared, total - n_shared]
-                    if spanning:
-                        components[components == components[other]] = components[one]
-            found.append(np.array(own, np.int64))
-        return pa.table(list(np.concatenate(found).reshape(-1, len(_LINK)).T), names=_LINK)
+                    found += [*self._nodes[pair], *given[pair]]
+                    components[components == components[other]] = components[one]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, len(_LINK)).T), names=_LINK)
+
+    def all_links(self) -> pa.Table:
+        nodes, sizes, found = self._nodes, self._sizes, [np.zeros((len(_PAIR), 0), np.int64)]
+        for one, others, n_shared in self._partners():
+            n_either = sizes[one] + sizes[others] - n_shared
+            found.append(np.broadcast_arrays(nodes[one], nodes[others], n_shared, n_either))
+        return pa.table(list(np.hstack(found)), names=_PAIR)
+
+    def link_counts(self) -> pa.Table:
+        weights = self._rows["weight"].to_numpy()[self._order]
+        counts = np.zeros_like(weights)
+        for one, others, _ in self._partners():
+            counts[one] += weights[others].sum()
+            counts[others] += weights[one]
+        return pa.table([self._nodes, counts], names=_COUNT)
+
+    def _sets(self) -> list[np.ndarray]:
+        return [self._rows["shingles"][row].values.to_numpy() for row in self._order]
+
+    def _partners(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each node with all later ones that are similar, and how many shingles they share with it.
+
+        A set is held as its deviation from the shingles that most of the tile has. Two deviations
+        differ in just as many shingles as their sets do, and those of near copies are short.
+        """
+        sets = self._sets()
+        shingles, n_holders = np.unique(np.concatenate(sets), return_counts=True)
+        usual = shingles[2 * n_holders > len(sets)]
+        deviations = [
+            shingles.searchsorted(np.setxor1d(one, usual, assume_unique=True)).astype(np.int32)
+            for one in sets
+        ]
+        lengths = np.array(list(map(len, deviations)))
+        flat, flat_ends = np.concatenate(deviations), lengths.cumsum()
+        marked = np.zeros(len(shingles), bool)
+        for one, others in self._candidates():
+            ends = lengths[others].cumsum()
+            places = np.arange(ends[-1]) + (flat_ends[others] - ends).repeat(lengths[others])
+            marked[deviations[one]] = True
+            in_both = np.diff(np.flatnonzero(marked[flat[places]]).searchsorted(ends), prepend=0)
+            marked[deviations[one]] = False
+            unshared = lengths[one] + lengths[others] - 2 * in_both
+            totals = self._sizes[one] + self._sizes[others]
+            similar = unshared <= most_unshared(totals, self._threshold)
+            yield one, others[similar], (totals - unshared)[similar] // 2
 
     def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each node with the later ones that neither size nor sketch rules out, closest first."""

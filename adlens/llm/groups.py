@@ -41,8 +41,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     return pairs.mapInArrow(verify, "a long, b long")
 
 
-def labelled(signed: DataFrame, nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """Name each component by its smallest id, and hand that name to all rows of its nodes."""
+def labelled(
+    signed: DataFrame, nodes: DataFrame, components: DataFrame, store: Store, *carried: str
+) -> DataFrame:
+    """Name each component by its smallest id, and hand that name to all rows of its nodes.
+
+    The rows keep the `carried` columns of `signed` too.
+    """
     grouped = store(
         nodes.join(components, "node", "left").selectExpr(
             "digest", "id", "coalesce(component, node) AS component"
@@ -56,4 +61,5 @@ def labelled(signed: DataFrame, nodes: DataFrame, components: DataFrame, store:
         "coalesce(component_id, key.doc_id) AS component_id",
         "coalesce(component_id, key.doc_id) <=> key.doc_id AS kept",
         "key",
+        *carried,
     )

@@ -67,7 +67,11 @@ class Pigeonholes:
 
 
 def similarity_groups(
-    docs: DataFrame, *, shingle_words: int = 5, min_similarity: float = 0.8
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    min_similarity: float = 0.8,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the rows of (`doc_id`, `text`) that are connected by similar texts, missing no link.
 
@@ -76,6 +80,10 @@ def similarity_groups(
     the segments prune little. Returns one row for each input row: `doc_id`, `n_shingles`,
     `component_id` (the smallest id of its group), `kept` (it has that id) and its `key`.
 
+    `count_links` adds `n_links`: to how many other rows the row is linked directly, copies
+    included. That tells a text at the heart of its group from one at the end of a chain. Equal sets
+    cost nothing more, but near copies must then all be compared, though no pair is ever listed.
+
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and is a
     group of its own. Texts of any length are read whole. Rows are grouped by their texts alone, so
     repeated rows get equal results, and a null id names a group only if that has no other. Other
@@ -85,7 +93,11 @@ def similarity_groups(
     with working_tables(docs.sparkSession) as store:
         signed, nodes, texts, join = _prepared(docs, holes, store)
         confirm = partial(confirmed, texts=texts, width=holes.width, threshold=holes.threshold)
-        return materialize(labelled(signed, nodes, join.components(confirm), store))
+        components = join.components(confirm)
+        if not count_links:
+            return materialize(labelled(signed, nodes, components, store))
+        counted = _with_link_counts(signed, nodes, join, store)
+        return materialize(labelled(counted, nodes, components, store, "n_links"))
 
 
 def similar_pairs(
@@ -137,6 +149,17 @@ def _prepared(
     return signed, nodes, texts, BlockJoin(entries, sets, holes.threshold, store)
 
 
+def _with_link_counts(
+    signed: DataFrame, nodes: DataFrame, join: BlockJoin, store: Store
+) -> DataFrame:
+    """A row is linked to the other rows of its node, and to all rows of that node's partners."""
+    n_rows = signed.groupBy("digest").agg(F.count("*").alias("weight"))
+    weights = store(nodes.select("digest", "node").join(n_rows, "digest"))
+    counts = weights.join(join.link_counts(weights.drop("digest")), "node", "left")
+    counts = store(counts.selectExpr("digest", "weight - 1 + coalesce(n_links, 0) AS n_links"))
+    return signed.join(counts, "digest", "left").fillna({"n_links": 0})
+
+
 def _segment_keys(bits: np.ndarray, n_segments: int) -> np.ndarray:
     """A hash of the content of each segment in which a bit is set."""
     segments = bits.astype(np.int64) // -(-SKETCH_BITS // n_segments)

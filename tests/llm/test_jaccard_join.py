@@ -56,6 +56,16 @@ def test_every_pair_of_different_sets_is_listed_once(spark, monkeypatch, width,
     assert found == similar_among_all_pairs(distinct, Fraction(threshold))
 
 
+def test_link_counts_equal_comparing_all_pairs_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 64)
+    texts = dict(enumerate([*crowded_texts(), *crowded_texts()[:100], None, None, "", "a", "A"]))
+    links = similar_among_all_pairs(shingle_sets(texts, 5))
+    n_links = Counter(doc_id for link in links for doc_id in link[:2])
+    found = similarity_groups(numbered(spark, list(texts.values())), count_links=True)
+    expected = [(*row, n_links[row[0]]) for row in by_comparing_all_pairs(texts, 5)]
+    assert sorted(rows_of(found, *RESULT, "n_links")) == expected
+
+
 def test_texts_that_only_quote_a_passage_are_never_compared(spark, monkeypatch):
     sizes, hashed_sets = [], blocks.hashed_sets
 
@@ -97,6 +107,7 @@ def test_repeated_rows_repeated_and_null_ids_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     assert similarity_groups(numbered(spark, [])).collect() == []
+    assert similarity_groups(numbered(spark, []), count_links=True).collect() == []
     assert [part.collect() for part in similar_pairs(numbered(spark, []))] == [[], []]
 
 

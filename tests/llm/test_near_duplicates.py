@@ -65,13 +65,13 @@ def test_the_only_remaining_link_is_found_in_another_block(spark, monkeypatch):
 @pytest.mark.parametrize("n_pages", [60, 120])
 def test_long_near_misses_are_told_apart_by_sketch(spark, n_compared, monkeypatch, n_pages):
     monkeypatch.setattr(blocks, "NODES_PER_BLOCK", 32)
-    n_sets, links = spark.sparkContext.accumulator(0), blocks._Tile.links
+    n_sets, links = spark.sparkContext.accumulator(0), blocks._Tile.spanning_links
 
-    def counting(tile, spanning):
+    def counting(tile):
         n_sets.add(len(tile._nodes))
-        return links(tile, spanning)
+        return links(tile)
 
-    monkeypatch.setattr(blocks._Tile, "links", counting)
+    monkeypatch.setattr(blocks._Tile, "spanning_links", counting)
     # One template with 60 blanks, each page filling others: any two have a similarity near 0.75.
     chance, texts = random.Random(1), []
     for page in range(n_pages):
