@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import dates
-from adlens.jobs.input_files import feed_changes, log_as_due, run_number, with_file
+from adlens.jobs.input_files import feed_changes, log_as_due, once_per_file, run_number, with_file
 from adlens.operators import feeds
 from adlens.operators.changes import capture_changes, paired_states
 from adlens.operators.joins import TEXT_EXPANSION, lookup_join
 from adlens.operators.restatements import ROW_KEY, apply_restatements
 from adlens.plans.reports.tags import TAG_DAY, TOTALS, tag_report
-from adlens.session import cached, run_together
+from adlens.session import run_together
 from adlens.sources import exports
 from adlens.sources.locations import Location
 from adlens.sources.scratch import Output, output_folder, working_tables
@@ -64,10 +64,11 @@ def apply_deliveries(spark: SparkSession, source: Source, output: Output = None)
 
     A run stores, in this order:
 
-    1. `rejected_export_lines`, `corrected_google` (the feed plus the lines that load) and
+    1. `parsed_export_lines`, so that no later run parses a file again;
+    2. `rejected_export_lines`, `corrected_google` (the feed plus the lines that load) and
        `corrected_facebook` (the feed with the restatements applied);
-    2. `corrected_utm_kpis`, which is `utm_kpis` over the two corrected feeds;
-    3. `utm_kpis_changes`, against `utm_kpis` over the feeds as they are given.
+    3. `corrected_utm_kpis`, which is `utm_kpis` over the two corrected feeds;
+    4. `utm_kpis_changes`, against `utm_kpis` over the feeds as they are given.
 
     A change has the report's key, the `change_type`, the six new totals (null for a 'delete'), and
     by how much spend and value moved. `operators.changes.apply_changes` applies the list to a copy
@@ -87,7 +88,9 @@ def apply_deliveries(spark: SparkSession, source: Source, output: Output = None)
     if file_log.holds_batch(number):
         return changes.read()
 
-    filed = _days_in_files(ads, restatements, lines, source)
+    parsed_lines = StoredTable(folder / "parsed_export_lines")
+    parsed = once_per_file(with_file(lines, source), _parsed, parsed_lines)
+    filed = _days_in_files(ads, restatements, parsed, source)
     name_log = StoredTable(folder / "delivered_names")
     if file_log.exists():
         _log_renamed_days(ads, restatements, name_log, file_log)
@@ -98,7 +101,7 @@ def apply_deliveries(spark: SparkSession, source: Source, output: Output = None)
         file_days, run = filed.distinct(), _Run(folder, number, None)
 
     if run.months != [] and not changes.holds_batch(number):
-        _correct_feeds(run, ads, restatements, lines)
+        _correct_feeds(run, ads, restatements, parsed)
         _publish(run, ads, restatements)
     # Recorded last: until then, every run finds these months due again.
     file_log.replace(file_days, number)
@@ -119,11 +122,17 @@ def report_changes(
     return _change_list(paired_states(before, after, TAG_DAY)), version
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Only a rejected line still needs its text."""
+    text = F.expr("if(outcome = 'rejected', line_text, NULL)")
+    return exports.parse_lines(lines).withColumn("line_text", text)
+
+
 def _days_in_files(
-    ads: Ads, restatements: DataFrame, lines: DataFrame, source: Source
+    ads: Ads, restatements: DataFrame, parsed: DataFrame, source: Source
 ) -> DataFrame:
     filed = [with_file(rows, source) for rows in (ads.facebook, ads.google, restatements)]
-    filed.append(exports.parse_lines(with_file(lines, source)))
+    filed.append(parsed.where("outcome != 'skipped'"))
     return reduce(lambda a, b: a.union(b), (rows.select("file", "ad_date") for rows in filed))
 
 
@@ -151,17 +160,17 @@ def _log_renamed_days(
     name_log.replace(entries)
 
 
-def _correct_feeds(run: _Run, ads: Ads, restatements: DataFrame, lines: DataFrame) -> None:
+def _correct_feeds(run: _Run, ads: Ads, restatements: DataFrame, parsed: DataFrame) -> None:
     unrestated = run.due(ads.facebook).withColumn("restatement_id", F.expr("bigint(NULL)"))
     rejected = StoredTable(run.folder / "rejected_export_lines")
-    with cached(exports.parse_lines(lines.distinct())) as parsed:
-        google = ads.google.unionByName(exports.loaded_rows(parsed), allowMissingColumns=True)
-        writes = [
-            partial(rejected.replace, exports.rejected_lines(parsed), run.number),
-            partial(run.store, _GOOGLE, run.due(google)),
-            partial(run.store, _FACEBOOK, apply_restatements(unrestated, run.due(restatements))),
-        ]
-        run_together(lines.sparkSession, writes)
+    loaded = exports.loaded_rows(parsed).distinct()
+    google = ads.google.unionByName(loaded, allowMissingColumns=True)
+    writes = [
+        partial(rejected.replace, exports.rejected_lines(parsed).distinct(), run.number),
+        partial(run.store, _GOOGLE, run.due(google)),
+        partial(run.store, _FACEBOOK, apply_restatements(unrestated, run.due(restatements))),
+    ]
+    run_together(parsed.sparkSession, writes)
 
 
 def _publish(run: _Run, ads: Ads, restatements: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Telling from the input's files what has changed since a job last ran."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,17 +31,34 @@ def feed_changes(filed: DataFrame, log: StoredTable) -> tuple[DataFrame, list[st
     """
     logged, present = log.read(), materialize(filed.select("file").distinct())
     arrived = materialize(present.join(logged, "file", "left_anti"))
-    (oldest,) = arrived.agg(F.min("file.modified")).first()
-    # A filter on the time of a file skips the others unopened.
-    recent = filed.where(F.col("file").isNull() | (F.col("file.modified") >= oldest))
-    added = lookup_join(
-        recent.select("file", "ad_date").distinct(), arrived, ["file"], nulls_match=True
-    )
+    recent = _not_older(filed, arrived).select("file", "ad_date").distinct()
+    added = lookup_join(recent, arrived, ["file"], nulls_match=True)
     added, gone = materialize(added), logged.join(present, "file", "left_anti")
     days = log_as_due(added.union(gone), log)
     return logged.join(present, "file", "left_semi").union(added), days
 
 
+def once_per_file(
+    filed: DataFrame, derive: Callable[[DataFrame], DataFrame], table: StoredTable
+) -> DataFrame:
+    """What `derive` makes of the rows of all present files, though it sees each file only once.
+
+    `derive` must work row by row and keep the `file`. Its results stay in `table` until their file
+    goes or changes. Rows that came as a DataFrame have no file, and are derived every time.
+    """
+    if not table.exists():
+        table.replace(derive(filed))
+        return table.read()
+    present, known = (materialize(rows.select("file").distinct()) for rows in (filed, table.read()))
+    if not known.join(present, "file", "left_anti").isEmpty():
+        table.replace(lookup_join(table.read(), present, ["file"], "left_semi"))
+    arrived = materialize(present.join(known, "file", "left_anti"))
+    if not arrived.isEmpty():
+        recent = _not_older(filed, arrived)
+        table.append(derive(lookup_join(recent, arrived, ["file"], "left_semi", nulls_match=True)))
+    return table.read()
+
+
 def log_as_due(rows: DataFrame, log: StoredTable) -> list[str]:
     """The days of `rows`, which `feed_changes` then finds changed until `log` is replaced."""
     due = rows.select(F.expr(_NO_FILE).alias("file"), "ad_date").distinct()
@@ -65,3 +82,9 @@ def run_number(tables: Sequence[DataFrame], source: Source, log: StoredTable) ->
     entry = (F.lit(number).alias("run"), F.lit(inputs).cast("long").alias("inputs"))
     log.replace(files.sparkSession.range(1).select(*entry))
     return number
+
+
+def _not_older(filed: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that may lie in `files`. A filter on the time of a file skips others unopened."""
+    (oldest,) = files.agg(F.min("file.modified")).first()
+    return filed.where(F.col("file").isNull() | (F.col("file.modified") >= oldest))

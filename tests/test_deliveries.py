@@ -14,9 +14,10 @@ from adlens.operators.changes import apply_changes
 from adlens.operators.ranking import with_next_row
 from adlens.plans import quality, reports
 from adlens.plans.reports.tags import TAG_DAY, TOTALS
+from adlens.sources import exports
 from adlens.sources.locations import Location
 from adlens.sources.stored import StoredTable
-from adlens.sources.tables import ALL_TABLES, FACEBOOK, GOOGLE, RESTATEMENTS, SALES
+from adlens.sources.tables import ALL_TABLES, EXPORT_LINES, FACEBOOK, GOOGLE, RESTATEMENTS, SALES
 from tests import samples
 from tests.support import (
     AS_IF_LARGE,
@@ -156,6 +157,30 @@ def test_later_runs_redo_only_their_months_and_a_copy_catches_up_from_any(spark,
         since(4)
 
 
+def test_each_export_file_is_parsed_once_and_can_be_taken_back(spark, tmp_path, monkeypatch):
+    n_parsed, parse_lines = [], exports.parse_lines
+
+    def counting(lines):
+        n_parsed.append(lines.count())
+        return parse_lines(lines)
+
+    monkeypatch.setattr(exports, "parse_lines", counting)
+    first = [(1, "a.csv", "2024-05-01,C,A,7,,,,,,"), (2, "a.csv", "cut,short")]
+    source = write_tables(tmp_path / "in", lines=first)
+    (first_file,) = Path(EXPORT_LINES.path(source)).iterdir()
+
+    def after(**arrived: list) -> tuple[list, list]:
+        changes = jobs.apply_deliveries(spark, deliver(source, **arrived), tmp_path)
+        rejected = stored(spark, tmp_path / "rejected_export_lines").read()
+        return rows_of(changes, "spend_total"), rows_of(rejected, "line_id")
+
+    assert after() == ([(7,)], [(2,)])
+    assert after(lines=[(3, "b.csv", "2024-05-01,C,A,30,,,,,,")]) == ([(37,)], [(2,)])
+    first_file.unlink()
+    assert after() == ([(30,)], [])
+    assert n_parsed == [2, 1]
+
+
 def test_pieces_equal_one_run_even_if_a_half_applied_file_is_taken_back(spark, awkward, tmp_path):
     tables, source = samples.awkward_tables(), tmp_path / "in"
     first, second = ({name: rows[n::2] for name, rows in tables.items()} for n in range(2))
