@@ -2,7 +2,7 @@
 
 from adlens.models.attribution import platform_value_attribution
 from adlens.models.budget import reallocate_budget, spend_response_curves
-from adlens.models.delays import outstanding_sales, sales_delay_by_platform
+from adlens.models.delays import campaign_sales_delays, outstanding_sales, sales_delay_by_platform
 from adlens.models.forecast import forecast_campaign_spend
 from adlens.models.rates import estimate_missing_value, predict_clicks
 from adlens.models.seasonality import season_adjusted_ctr
@@ -13,6 +13,7 @@ from adlens.models.uncertainty import campaign_romi_uncertainty
 __all__ = [
     "campaign_cpc_shifts",
     "campaign_romi_uncertainty",
+    "campaign_sales_delays",
     "estimate_missing_value",
     "forecast_campaign_spend",
     "outstanding_sales",

@@ -23,6 +23,19 @@ from adlens.sources.tables import SALES, Source, read_ads
 
 _AMOUNTS = (*feeds.PLATFORMS, "sales")
 
+# The factors by which a campaign's delays may differ from the common ones, and the standard
+# deviation of their logarithm that is expected before its sales are seen.
+_SLOWNESS = 2 ** np.linspace(-2, 2, 33)
+_SLOWNESS_SPREAD = 0.4
+
+_PACE = {
+    "campaign_name": "string",
+    "n_sales_days": "long",
+    "slowness": "double",
+    "sales_factor": "double",
+    "mean_delay_days": "double",
+}
+
 
 def sales_delay_by_platform(
     spark: SparkSession, source: Source, *, max_delay_days: int = 42
@@ -36,7 +49,8 @@ def sales_delay_by_platform(
     as for a platform without value, is 0.
     """
     n_delays = max_delay_days + 1
-    shares = _paid_shares(*_daily_amounts(spark, source), n_delays)
+    days, booked_days = _daily_amounts(spark, source)
+    shares = _paid_shares(_series(days), booked_days, n_delays)
     result = {
         "media_source": np.repeat(feeds.PLATFORMS, n_delays),
         "delay_days": np.tile(np.arange(n_delays, dtype=np.int64), 2),
@@ -59,7 +73,7 @@ def outstanding_sales(
     """
     days, booked_days = _daily_amounts(spark, source)
     days = materialize(days)
-    shares = _paid_shares(days, booked_days, max_delay_days + 1)
+    shares = _paid_shares(_series(days), booked_days, max_delay_days + 1)
 
     def unpaid(platform: str, paid: np.ndarray) -> Column:
         from_each_delay_on = paid[::-1].cumsum()[::-1]
@@ -81,6 +95,31 @@ def outstanding_sales(
     )
 
 
+def campaign_sales_delays(
+    spark: SparkSession, source: Source, *, max_delay_days: int = 42
+) -> DataFrame:
+    """How much longer than usual each campaign's buyers take to pay, and their mean delay.
+
+    A slow campaign needs more time before the books can judge it. Its sales are fitted as
+    `sales_factor` times what the shares of `sales_delay_by_platform` give when `stretched` by its
+    `slowness`, from 0.25 to 4. The fewer its `n_sales_days`, the closer the slowness stays to 1.
+    `mean_delay_days` weighs the platforms by the campaign's value, and is null if they pay nothing.
+    Every name with positive value has a row; rows without a name or date are left out.
+    """
+    days, booked_days = _daily_amounts(spark, source)
+    series = materialize(_series(days))
+    shares = _paid_shares(series, booked_days, max_delay_days + 1)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PACE.items())
+    return series.mapInArrow(_pace_fitter(booked_days, shares), schema)
+
+
+def stretched(shares: np.ndarray, slowness: float, n_delays: int) -> np.ndarray:
+    """The `shares` by platform and delay, had every payment taken `slowness` times as long."""
+    paid_by_then = np.pad(shares.cumsum(axis=1), [(0, 0), (1, 0)])
+    ages = np.arange(n_delays + 1) / slowness
+    return np.diff([np.interp(ages, np.arange(len(paid)), paid) for paid in paid_by_then])
+
+
 def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """The x >= 0 with the least |Ax - y|, from A'A and A'y (Lawson and Hanson, 1974).
 
@@ -126,19 +165,22 @@ def _daily_amounts(spark: SparkSession, source: Source) -> tuple[DataFrame, rang
     return days, range(0) if first is None else range(first, last + 1)
 
 
-def _paid_shares(days: DataFrame, booked_days: range, n_delays: int) -> np.ndarray:
-    """The shares by platform and delay. A task gets each name's days, which the calendar bounds."""
-    if n_delays < 1:
-        raise ValueError("max_delay_days must not be negative")
-    series = (
+def _series(days: DataFrame) -> DataFrame:
+    """Each name of positive value with all its `days` in one row, which the calendar bounds."""
+    return (
         days.groupBy("campaign_name")
         .agg(
             *metrics.sums(["value"]),
-            F.sort_array(F.collect_list(F.array("day", *_AMOUNTS))).alias("days"),
+            F.flatten(F.sort_array(F.collect_list(F.array("day", *_AMOUNTS)))).alias("days"),
         )
         .where("total_value > 0")
-        .select("total_value", F.flatten("days").alias("days"))
     )
+
+
+def _paid_shares(series: DataFrame, booked_days: range, n_delays: int) -> np.ndarray:
+    """The shares by platform and delay."""
+    if n_delays < 1:
+        raise ValueError("max_delay_days must not be negative")
     per_task = series.mapInArrow(_products(booked_days, n_delays), "cell long, product double")
     cells = per_task.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     products = np.zeros((2 * n_delays + 1,) * 2)
@@ -146,10 +188,8 @@ def _paid_shares(days: DataFrame, booked_days: range, n_delays: int) -> np.ndarr
     return non_negative_least_squares(products[:-1, :-1], products[:-1, -1]).reshape(2, n_delays)
 
 
-def _products(
-    booked_days: range, n_delays: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function: weighted sums of products among all delayed values and the sales."""
+def _observer(booked_days: range, n_delays: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Nested functions travel with their task, so executors need no install."""
 
     def observations(series: np.ndarray) -> np.ndarray:
         """One row for each booked day that any value can reach: the delayed values, then sales."""
@@ -164,6 +204,15 @@ def _products(
         booked = delayed[(booked_days.start <= calendar) & (calendar < booked_days.stop)]
         return np.hstack([booked[:, 0], booked[:, 1], booked[:, 2, :1]])
 
+    return observations
+
+
+def _products(
+    booked_days: range, n_delays: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function: weighted sums of products among all delayed values and the sales."""
+    observations = _observer(booked_days, n_delays)
+
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((2 * n_delays + 1,) * 2)
         for batch in batches:
@@ -173,3 +222,33 @@ def _products(
         yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
 
     return summed
+
+
+def _pace_fitter(
+    booked_days: range, shares: np.ndarray
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function: each name's most probable slowness, given normal errors of any size."""
+    n_delays = int(_SLOWNESS[-1] * shares.shape[1])
+    curves = np.array([stretched(shares, slowness, n_delays) for slowness in _SLOWNESS])
+    surprise = (np.log(_SLOWNESS) / _SLOWNESS_SPREAD) ** 2
+    observations = _observer(booked_days, n_delays)
+
+    def pace(series: np.ndarray) -> tuple[int, float, float, float | None]:
+        rows = observations(series)
+        sales, expected = rows[:, -1], curves.reshape(len(curves), -1) @ rows[:, :-1].T
+        sizes, n_days = (expected**2).sum(axis=1), np.count_nonzero(sales)
+        factors = np.maximum(expected @ sales, 0) / np.where(sizes > 0, sizes, 1)
+        errors = ((sales - factors[:, None] * expected) ** 2).sum(axis=1)
+        best = np.argmin(n_days * np.log1p(errors) + surprise)
+        paid = np.maximum(series[:, 1:-1].sum(axis=0), 0) @ curves[best]
+        mean_delay = np.average(range(n_delays), weights=paid) if paid.any() else None
+        return n_days, _SLOWNESS[best], factors[best], mean_delay
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = (one.values.to_numpy().reshape(-1, 1 + len(_AMOUNTS)) for one in batch["days"])
+            n_days, *figures = zip(*map(pace, series))
+            columns = [pa.array(n_days), *(pa.array(one, pa.float64()) for one in figures)]
+            yield pa.record_batch([batch["campaign_name"], *columns], names=list(_PACE))
+
+    return fitted

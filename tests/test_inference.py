@@ -7,8 +7,8 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from adlens import models
-from adlens.models.delays import non_negative_least_squares
+from adlens import date_range, models
+from adlens.models.delays import non_negative_least_squares, stretched
 from adlens.models.shifts import splitter
 from adlens.sources.tables import AD_TABLES, ALL_TABLES, SALES
 from adlens.statements import statement
@@ -22,13 +22,18 @@ def google_row(name: str | None, day: int, spend: int, value: int) -> dict:
     return {"campaign_name": name, "ad_date": START + timedelta(day)} | figures
 
 
-def delay_problem(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One weighted row for every name and calendar day: the date, delayed values, and sales."""
+def daily_amounts(folder: str) -> list[tuple[str, str, date, int]]:
+    """Per name and day, the value on 'fb' and on 'google', and the 'sales'."""
     values = f"""SELECT campaign_name, media_source, ad_date, ifnull(sum(value), 0)::BIGINT
                  FROM ({statement("named_feed")}) GROUP BY ALL"""
     sales = """SELECT campaign_name, 'sales', sale_date, ifnull(sum(sales), 0)::BIGINT
                FROM campaign_sales_daily GROUP BY ALL"""
-    rows = [row for row in sql_rows(folder, f"{values} UNION ALL {sales}") if None not in row]
+    return [row for row in sql_rows(folder, f"{values} UNION ALL {sales}") if None not in row]
+
+
+def delay_problem(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One weighted row for every name and calendar day: the date, delayed values, and sales."""
+    rows = daily_amounts(folder)
     booked = [day.toordinal() for _, kind, day, _ in rows if kind == "sales"]
     days = np.arange(min(booked, default=1), max(booked, default=0) + 1)
     tables, totals = defaultdict(lambda: np.zeros((len(days), 87))), defaultdict(int)
@@ -106,6 +111,56 @@ def test_delays_beat_the_best_fit_without_any_on_held_out_days(spark, sample):
     assert ((values @ shares - sales) ** 2).sum() < 0.7 * loss_without_delay
 
 
+def test_stretching_moves_every_payment_and_loses_none():
+    shares = np.array([[0.4, 0.2, 0.1], [0, 0, 1]])
+    np.testing.assert_allclose(stretched(shares, 1, 3), shares)
+    np.testing.assert_allclose(stretched(shares, 2, 6), shares.repeat(2, axis=1) / 2)
+    np.testing.assert_allclose(stretched(shares, 0.5, 3), [[0.6, 0.1, 0], [0, 1, 0]])
+
+
+def test_planted_campaign_delays_are_recovered_and_one_without_sales_stays_usual(spark, tmp_path):
+    chance, tables, truth = np.random.default_rng(1), defaultdict(list), {}
+    for name, days_to_pay in zip("ABCDEFGHIJ", [2.5, *[5] * 8, 10]):
+        shares = -np.diff(np.exp(-np.arange(151) / days_to_pay))
+        values = chance.integers(10_000, size=300) * (np.arange(300) % 100 < 40)
+        paid = (np.convolve(values, shares)[:300] * chance.normal(1, 0.1, 300)).astype(int).tolist()
+        tables["google"] += [google_row(name, day, 0, value) for day, value in enumerate(values)]
+        tables["sales"] += [(0, START + timedelta(day), name, one) for day, one in enumerate(paid)]
+        truth[name] = shares @ np.arange(150)
+    tables["google"].append(google_row("unpaid", 5, 0, 100))
+    fitted = models.campaign_sales_delays(spark, write_tables(tmp_path, **tables))
+    found = {name: figures for name, *figures in rows_of(fitted)}
+    assert found.pop("unpaid")[:3] == [0, 1, 0]
+    assert {name: figures[-1] for name, figures in found.items()} == pytest.approx(truth, rel=0.15)
+
+
+def test_every_name_with_value_gets_a_pace(spark, any_input):
+    totals = defaultdict(int)
+    for name, kind, _, amount in daily_amounts(any_input):
+        totals[name] += amount * (kind != "sales")
+    found = sorted(rows_of(models.campaign_sales_delays(spark, any_input)))
+    assert [row[0] for row in found] == sorted(name for name, total in totals.items() if total > 0)
+    assert all(0.25 <= slowness <= 4 and factor >= 0 for _, _, slowness, factor, _ in found)
+
+
+def test_a_campaigns_own_slowness_beats_the_common_delays_on_held_out_days(spark, sample):
+    first, last_seen = date(2023, 11, 1), date(2024, 8, 31)
+    series, n_seen = defaultdict(lambda: np.zeros((3, 427))), (last_seen - first).days + 1
+    for name, kind, day, amount in daily_amounts(sample):
+        series[name][("fb", "google", "sales").index(kind), (day - first).days] = amount
+    seen = date_range(spark, sample, last=last_seen)
+    shares = paid_shares(spark, seen).reshape(2, -1)
+
+    def loss(name: str, slowness: float) -> float:
+        *values, sales = series[name]
+        expected = sum(map(np.convolve, values, stretched(shares, slowness, 172)))
+        return ((expected[: len(sales)] - sales)[n_seen:] ** 2).sum() / np.abs(values).sum()
+
+    paces = rows_of(models.campaign_sales_delays(spark, seen), "campaign_name", "slowness")
+    own, common = np.sum([(loss(*one), loss(one[0], 1)) for one in paces], axis=0)
+    assert own < common
+
+
 def test_least_squares_equal_trying_every_set_of_free_coefficients():
     chance = np.random.default_rng(1)
     for _ in range(300):
