@@ -29,6 +29,10 @@ SCALE = 1000
 
 WEIGHTS = ("n_words", "n_features", "weight")
 
+# When samples are rated, every bucket is granted this much of an even share. Adding one to each
+# count instead would smooth a small sample more than a large one, and so flatter it.
+_FLOOR = 0.01
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -148,3 +152,18 @@ def resample(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
     keyed = passengers.packed.select("*", document_key("text"))
     wanted = materialize(drawn.select("key").distinct())
     return passengers.unpack(lookup_join(keyed, wanted, ["key"], "left_semi"))
+
+
+def divergence_reduction(
+    sample: DataFrame, docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()
+) -> float:
+    """By how many nats `sample` is closer to `target` than all `docs` are; negative if further.
+
+    This rates a draw without training a model on it, so that settings and targets can be compared.
+    The distance is the Kullback-Leibler divergence of the buckets' shares. All whole texts count,
+    repeated ones too, and other columns are ignored. A `target` without words gives 0.
+    """
+    counts = (bucket_counts(rows, features) for rows in (sample, docs, target))
+    in_sample, in_docs, in_target = (one / max(one.sum(), 1) for one in counts)
+    granted = _FLOOR / features.n_buckets
+    return float(in_target @ np.log((in_sample + granted) / (in_docs + granted)))

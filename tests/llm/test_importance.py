@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm import ngram_table, queries
-from adlens.llm.importance import draw_by_importance, resample
+from adlens.llm.importance import divergence_reduction, draw_by_importance, resample
 from adlens.llm.ngram_table import NgramTable, ngram_batches
+from adlens.llm.tables import DOCUMENTS
 from tests.llm.support import ASCII_LOWER, documents, numbered, prose, sample_rows, sentence
 from tests.support import AS_IF_LARGE, configured, rows_of
 
@@ -81,6 +82,23 @@ def test_the_sample_leans_towards_the_target_and_keeps_all_columns(spark):
     assert sum(source == "wanted" for _, source, _, _ in drawn) > 135
 
 
+def test_a_draw_comes_closer_to_its_target_than_a_blind_one(spark, data_root):
+    # Among fewer documents, chance alone moves a draw by as much as the margin.
+    docs = DOCUMENTS.read(spark, data_root / "sf0.1")
+    (rarest,) = docs.groupBy("lang").count().orderBy("count", "lang").select("lang").first()
+    target = docs.where((F.col("lang") == rarest) & (F.col("doc_id") % 2 == 0))
+    docs = docs.where("doc_id % 2 = 1")
+    drawn = divergence_reduction(resample(docs, target), docs, target)
+    assert drawn > max(divergence_reduction(docs.where("doc_id % 8 = 1"), docs, target), 0) + 0.05
+
+
+def test_the_divergence_reduction_worked_out_by_hand(spark):
+    docs, sample = numbered(spark, ["a", "b", "b", None, ""]), numbered(spark, ["A"])
+    assert divergence_reduction(sample, docs, sample) == pytest.approx(log(3), abs=1e-5)
+    assert divergence_reduction(docs, docs.union(docs), sample) == 0
+    assert divergence_reduction(docs, docs, numbered(spark, [])) == 0
+
+
 def test_no_documents(spark):
     assert resample(numbered(spark, []), numbered(spark, ["a"])).collect() == []
 
