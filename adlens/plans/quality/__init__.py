@@ -2,6 +2,7 @@
 
 from adlens.plans.quality.columns import validate_ad_tables
 from adlens.plans.quality.deliveries import export_rejections, monthly_revisions, restatement_lag
+from adlens.plans.quality.lineage import report_change_causes
 from adlens.plans.quality.names import (
     idle_campaigns_and_adsets,
     match_campaigns_across_platforms,
@@ -21,6 +22,7 @@ __all__ = [
     "match_campaigns_across_platforms",
     "monthly_revisions",
     "repeated_name_ids",
+    "report_change_causes",
     "restatement_impact",
     "restatement_lag",
     "spend_reconciliation",
