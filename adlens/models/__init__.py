@@ -7,6 +7,7 @@ from adlens.models.forecast import forecast_campaign_spend
 from adlens.models.rates import estimate_missing_value, predict_clicks
 from adlens.models.seasonality import season_adjusted_ctr
 from adlens.models.segments import segment_adsets
+from adlens.models.settling import expected_final_days
 from adlens.models.shifts import campaign_cpc_shifts
 from adlens.models.uncertainty import campaign_romi_uncertainty
 
@@ -15,6 +16,7 @@ __all__ = [
     "campaign_romi_uncertainty",
     "campaign_sales_delays",
     "estimate_missing_value",
+    "expected_final_days",
     "forecast_campaign_spend",
     "outstanding_sales",
     "platform_value_attribution",
