@@ -16,6 +16,9 @@ PLACEMENT = ("sequence_id", "offset")
 # Larger groups leave less padding; smaller ones need less memory in a task.
 DOCS_PER_GROUP, TEXT_BYTES_PER_GROUP = 4096, 16 << 20
 
+# A task sorts its pieces by group, ids and all. So few groups are sorted without spilling.
+GROUPS_PER_TASK = 4
+
 
 def groups_for(docs: DataFrame) -> int:
     """How many groups to pack the pieces of `docs` in, so that each is within both limits above.
@@ -46,6 +49,7 @@ def pack(pieces: DataFrame, *, capacity: int, n_groups: int, seed: int = 0) -> D
     length = names[[name.lower() for name in carried.columns].index("length")]
     lot = F.xxhash64(F.lit(seed), "doc_id", "repeat", "start", "length")
     n_tasks = min(n_groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(n_tasks, ceil(n_groups / GROUPS_PER_TASK))
     # The groups go to the tasks in turn. By hash, some tasks would get several and others none.
     dealt = (
         carried.select("*", lot, F.pmod(lot, F.lit(n_groups)).cast("int"))

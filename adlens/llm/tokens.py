@@ -56,9 +56,12 @@ def tokenize(
         met = Counter()
         for batch in _in_steps(batches):
             pieces = []
-            encoded = zip(batch["identity"].to_pylist(), encode(batch["text"]))
-            for row, (identity, document) in enumerate(encoded):
-                ids = np.frombuffer(document.as_py() + _stored([end_id]), ID_TYPE)
+            # A mix repeats its documents side by side, and their copies need no encoding.
+            coded = batch["text"].dictionary_encode()
+            documents = encode(coded.dictionary)
+            encoded = zip(batch["identity"].to_pylist(), coded.indices.to_pylist())
+            for row, (identity, code) in enumerate(encoded):
+                ids = np.frombuffer(documents[code].as_py() + _stored([end_id]), ID_TYPE)
                 for start in range(0, len(ids), max_length):
                     part = ids[start : start + max_length]
                     pieces.append((row, met[identity], len(ids), start, len(part), part.tobytes()))

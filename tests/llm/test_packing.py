@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlens.llm import packing, queries
+from adlens.llm import packing, queries, tokens
 from adlens.llm.packing import assemble_sequences, first_fit, pack
 from adlens.llm.tokens import ID_TYPE, tokenize, word_encoder
 from tests.llm.support import documents, numbered, sample_rows, sentence
@@ -159,3 +159,27 @@ def test_unfit_pieces_clashing_columns_and_no_rows(spark):
         ("group", "lot", "identity", offset) for offset in (None, None, None, 0)
     ]
     assert pack(queries.training_pieces(numbered(spark, [])), capacity=9, n_groups=1).count() == 0
+
+
+def test_more_groups_give_more_tasks_instead_of_larger_ones(spark):
+    packed = pack(pieces(spark, [(n, 0, 5) for n in range(500)]), capacity=10, n_groups=32)
+    groups = set(rows_of(packed.selectExpr("spark_partition_id()", "sequence_id % 32")))
+    assert len(groups) == 32 and max(Counter(task for task, _ in groups).values()) == 4
+
+
+def test_the_copies_of_a_text_are_encoded_once(spark, word_file, monkeypatch):
+    text_encoder = tokens.text_encoder
+
+    def refusing_copies(tokenizer):
+        def encode(texts):
+            if len(texts.unique()) < len(texts):
+                raise ValueError("A copy was encoded")
+            return text_encoder(tokenizer)(texts)
+
+        return encode
+
+    monkeypatch.setattr(tokens, "text_encoder", refusing_copies)
+    texts = ["one two", "one two", None, "three", "", "one two"]
+    cut = tokenize(numbered(spark, texts).coalesce(1), word_file, end_id=1, max_length=9)
+    found = [np.frombuffer(row.ids, ID_TYPE).tolist() for row in sorted(cut.collect())]
+    assert found == [[*ids, 1] for ids in plain_ids(word_file, texts)]
