@@ -87,6 +87,23 @@ def test_restarts_equal_the_batch_join_while_the_state_stays_bounded(spark, tmp_
     assert 0 < min(held) and max(held) < 220
 
 
+def test_a_backlog_sends_only_its_edges_and_alerts_through_the_state(spark, tmp_path):
+    source, report = write_tables(tmp_path / "in"), UnmatchedDays(spark, tmp_path)
+    # Lone pairs that just match or just miss, around both ends of what a batch can settle.
+    edges = [*range(255, 275), *range(283, 316)]
+    pairs = [(f"{n} + {gap}", n, n + gap) for n in edges for gap in (0, 13, 14)]
+    for days in (range(300), range(300, 600)):
+        feed = [spent("steady", n) for n in days]
+        feed += [spent(name, n) for name, n, _ in pairs if n in days]
+        books = [sold("steady", n) for n in days]
+        books += [sold(name, n) for name, _, n in pairs if n in days]
+        alerts = report.catch_up(deliver(source, google=feed, sales=books))
+        assert_matches_statement(alerts, "stream_unmatched_days", source)
+    relayed = spark.read.parquet(*(str(path) for path in tmp_path.glob("*/cleaned/batch-*")))
+    assert alerts.count() == 2 * len(edges)
+    assert relayed.where("campaign_name = 'steady'").count() < 200
+
+
 def state_rows(spark, checkpoint: str) -> int:
     operators = spark.read.format("state-metadata").load(checkpoint)
     n_rows = 0
