@@ -109,6 +109,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run `result`, with adaptive execution off, and count the rows that its shuffles write."""
+
+    def below(node) -> int:
+        shuffles = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if shuffles else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

@@ -14,7 +14,15 @@ from adlens.operators.joins import SLICES_PER_PARTITION, hot_keys, lookup_join
 from adlens.operators.name_matching import best_matches
 from adlens.operators.percentiles import weighted_percentiles
 from adlens.operators.ranking import running_totals
-from tests.support import AS_IF_LARGE, configured, final_plan, frame, linked_groups, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    configured,
+    final_plan,
+    frame,
+    linked_groups,
+    rows_of,
+    shuffled_rows,
+)
 
 
 @pytest.fixture
@@ -55,6 +63,23 @@ def test_a_hot_key_is_joined_in_several_tasks(large, facts, lookup):
     assert len({task for key, task in rows_of(joined) if key == "hot"}) > 2
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_filtered_join_equals_the_plain_one(large, facts, lookup, how, nulls_match):
+    same = facts.key.eqNullSafe(lookup.key) if nulls_match else facts.key == lookup.key
+    expected = facts.join(lookup, same, how).drop(lookup.key)
+    found = lookup_join(facts, lookup, ["key"], how, nulls_match=nulls_match, few_match=True)
+    assert Counter(rows_of(found)) == Counter(rows_of(expected))
+
+
+def test_neither_the_key_count_nor_facts_without_a_partner_fill_a_shuffle(large):
+    unique = large.range(0, 40_000, 1, 2)
+    narrower = large.range(100).selectExpr("int(id) AS id")
+    for few_match, limit in ((False, 45_000), (True, 1000)):
+        joined = lookup_join(unique, narrower, ["id"], "left_anti", few_match=few_match)
+        assert shuffled_rows(joined) < limit and joined.count() == 39_900
+
+
 def test_a_small_lookup_is_broadcast(spark, facts, lookup):
     plan = final_plan(lookup_join(facts, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
