@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.jobs import deliveries
 from adlens.operators import sizing
+from adlens.plans import reports
 from adlens.sources.tables import read_ads
 from tests.support import AS_IF_LARGE, configured
 
@@ -40,3 +41,7 @@ def test_both_states_of_the_tag_report_share_one_shuffle(assert_one_growing_shuf
         return deliveries._report_states(ads._replace(facebook=facebook, google=google))
 
     assert_one_growing_shuffle(states)
+
+
+def test_the_detail_is_summed_and_sorted_in_one_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(reports.adset_source_detail)
