@@ -1,15 +1,18 @@
 """How much the large reports and jobs shuffle, and how they divide it among tasks."""
 
 import re
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from adlens import jobs
 from adlens.jobs import deliveries
 from adlens.operators import sizing
 from adlens.plans import reports
+from adlens.sources.stored import StoredTable
 from adlens.sources.tables import read_ads
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE, assert_matches_statement, configured, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -18,6 +21,15 @@ def large(spark):
         yield
 
 
+@pytest.fixture
+def few_restated(tmp_path) -> str:
+    """5,000 distinct rows, of which 150 are restated."""
+    rows = [(date(2024, 5, 1 + n % 2), "c", f"a{n}", n, 1, 1, 1, 1, 1, None) for n in range(5000)]
+    issued = datetime(2024, 6, 1, tzinfo=UTC)
+    restated = [(n, issued, False, *row[:8], 2, None) for n, row in enumerate(rows[:150])]
+    return write_tables(tmp_path / "in", facebook=rows, restatements=restated)
+
+
 @pytest.fixture
 def assert_one_growing_shuffle(spark, sample, monkeypatch):
     """The named rows are shuffled once, ungrouped, into tasks that follow the size of the input."""
@@ -45,3 +57,16 @@ def test_both_states_of_the_tag_report_share_one_shuffle(assert_one_growing_shuf
 
 def test_the_detail_is_summed_and_sorted_in_one_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(reports.adset_source_detail)
+
+
+def test_a_merge_gathers_only_the_rows_that_may_be_restated(spark, few_restated, monkeypatch):
+    replace_periods, gathered = StoredTable.replace_periods, []
+
+    def watched(table, rows, *others, **named):
+        gathered.append(rows.count())
+        replace_periods(table, rows, *others, **named)
+
+    monkeypatch.setattr(StoredTable, "replace_periods", watched)
+    merged = jobs.upsert_restated_rows(spark, few_restated)
+    assert_matches_statement(merged, "upsert_restated_rows", few_restated)
+    assert 150 <= sum(gathered) < 200
