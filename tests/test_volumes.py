@@ -12,6 +12,8 @@ from adlens.operators import sizing
 from adlens.plans import reports
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import read_ads
+from adlens.streaming import naming
+from adlens.streaming.duplicates import CrossPlatformCopies
 from tests.support import AS_IF_LARGE, assert_matches_statement, configured, write_tables
 
 
@@ -70,3 +72,12 @@ def test_a_merge_gathers_only_the_rows_that_may_be_restated(spark, few_restated,
     merged = jobs.upsert_restated_rows(spark, few_restated)
     assert_matches_statement(merged, "upsert_restated_rows", few_restated)
     assert 150 <= sum(gathered) < 200
+
+
+def test_a_backlog_of_copies_reaches_the_state_in_bounded_batches(spark, awkward, monkeypatch):
+    monkeypatch.setattr(naming, "ROWS_PER_FILE", 200)
+    copies = CrossPlatformCopies(spark)
+    query = copies.start(awkward)
+    query.awaitTermination()
+    assert 0 < max(batch.numInputRows for batch in query.recentProgress) <= 4 * 200
+    assert_matches_statement(copies.read(), "stream_cross_platform_copies", awkward)
