@@ -13,7 +13,7 @@ from adlens.plans import reports
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import read_ads
 from adlens.streaming import naming
-from adlens.streaming.duplicates import CrossPlatformCopies
+from adlens.streaming.duplicates import CrossPlatformCopies, TagKpis
 from tests.support import AS_IF_LARGE, assert_matches_statement, configured, write_tables
 
 
@@ -48,6 +48,13 @@ def assert_one_growing_shuffle(spark, sample, monkeypatch):
     return check
 
 
+def assert_adset_months_lie_together(stored) -> None:
+    keys = ("trunc(ad_date, 'month')", "campaign_name", "adset_name", "utm_campaign")
+    places = set(stored.selectExpr("input_file_name()", *keys).collect())
+    assert len({place[0] for place in places}) > 1
+    assert len({place[1:] for place in places}) == len(places)
+
+
 def test_both_states_of_the_tag_report_share_one_shuffle(assert_one_growing_shuffle):
     def states(spark, source):
         ads, marks = read_ads(spark, source), {"before": F.lit(True), "after": F.lit(True)}
@@ -81,3 +88,7 @@ def test_a_backlog_of_copies_reaches_the_state_in_bounded_batches(spark, awkward
     query.awaitTermination()
     assert 0 < max(batch.numInputRows for batch in query.recentProgress) <= 4 * 200
     assert_matches_statement(copies.read(), "stream_cross_platform_copies", awkward)
+
+
+def test_the_live_tag_report_stores_equal_texts_together(spark, awkward):
+    assert_adset_months_lie_together(TagKpis(spark).catch_up(awkward))
