@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from adlens import jobs
 from adlens.jobs import deliveries
 from adlens.operators import sizing
+from adlens.operators.restatements import with_validity
 from adlens.plans import reports
 from adlens.sources.stored import StoredTable
-from adlens.sources.tables import read_ads
+from adlens.sources.tables import FACEBOOK, RESTATEMENTS, read_ads, read_tables
 from adlens.streaming import naming
 from adlens.streaming.duplicates import CrossPlatformCopies, TagKpis
-from tests.support import AS_IF_LARGE, assert_matches_statement, configured, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_statement,
+    configured,
+    shuffled_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -92,3 +99,8 @@ def test_a_backlog_of_copies_reaches_the_state_in_bounded_batches(spark, awkward
 
 def test_the_live_tag_report_stores_equal_texts_together(spark, awkward):
     assert_adset_months_lie_together(TagKpis(spark).catch_up(awkward))
+
+
+def test_rows_that_are_never_restated_get_their_period_without_a_shuffle(spark, few_restated):
+    history = with_validity(*read_tables(spark, few_restated, FACEBOOK, RESTATEMENTS))
+    assert shuffled_rows(history) < 2500
