@@ -10,7 +10,7 @@ from adlens import jobs
 from adlens.jobs import deliveries
 from adlens.operators import sizing
 from adlens.operators.restatements import with_validity
-from adlens.plans import reports
+from adlens.plans import reports, steps
 from adlens.sources.stored import StoredTable
 from adlens.sources.tables import FACEBOOK, RESTATEMENTS, read_ads, read_tables
 from adlens.streaming import naming
@@ -104,3 +104,7 @@ def test_the_live_tag_report_stores_equal_texts_together(spark, awkward):
 def test_rows_that_are_never_restated_get_their_period_without_a_shuffle(spark, few_restated):
     history = with_validity(*read_tables(spark, few_restated, FACEBOOK, RESTATEMENTS))
     assert shuffled_rows(history) < 2500
+
+
+def test_the_unsorted_detail_is_summed_after_its_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(steps.sum_by_measure_keys)
