@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import feeds
-from adlens.operators.joins import TEXT_EXPANSION, lookup_join, maybe_among
+from adlens.operators.joins import TEXT_EXPANSION, lookup_join, split_by_keys
 from adlens.operators.restatements import ROW_KEY, latest_versions
 from adlens.plans.reports.tags import TAG_DAY
 from adlens.sources import exports
@@ -26,8 +26,7 @@ from adlens.sources.tables import (
     read_tables,
 )
 
-_KEY_HASH = f"xxhash64({', '.join(ROW_KEY)})"
-_FIGURES_HASH = f"xxhash64(ad_date, {', '.join(f'coalesce({name}, 0)' for name in MEASURES)})"
+_FIGURES = ("ad_date", *(f"coalesce({name}, 0)" for name in MEASURES))
 
 
 def report_change_causes(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,10 +85,10 @@ def _marked_rows(ads: Ads, restatements: DataFrame, lines: DataFrame, store: Sto
     def with_remover(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, removers, ROW_KEY, how, nulls_match=True, expansion=TEXT_EXPANSION)
 
-    removed = with_remover(store(maybe_among(ads.facebook, latest, _KEY_HASH)), "left_semi")
+    removed = with_remover(store(split_by_keys(ads.facebook, latest, ROW_KEY)[0]), "left_semi")
     parts = (rows.select("ad_date", *MEASURES) for rows in (restated, loaded, removed))
     touched = store(reduce(lambda a, b: a.union(b), parts))
-    facebook, google = (store(maybe_among(feed, touched, _FIGURES_HASH)) for feed in ads[:2])
+    facebook, google = (store(split_by_keys(feed, touched, _FIGURES)[0]) for feed in ads[:2])
     facebook = with_remover(facebook, "left").unionByName(restated, allowMissingColumns=True)
     google = google.unionByName(loaded, allowMissingColumns=True)
     return ads._replace(

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from adlens import jobs
 from adlens.jobs import deliveries
-from adlens.operators import sizing
+from adlens.operators import joins, sizing
 from adlens.operators.restatements import with_validity
 from adlens.plans import reports, steps
+from adlens.plans.quality import lineage
+from adlens.sources.scratch import materialize
 from adlens.sources.stored import StoredTable
-from adlens.sources.tables import FACEBOOK, RESTATEMENTS, read_ads, read_tables
+from adlens.sources.tables import EXPORT_LINES, FACEBOOK, RESTATEMENTS, read_ads, read_tables
 from adlens.streaming import naming
 from adlens.streaming.duplicates import CrossPlatformCopies, TagKpis
 from tests.support import (
@@ -108,3 +110,12 @@ def test_rows_that_are_never_restated_get_their_period_without_a_shuffle(spark,
 
 def test_the_unsorted_detail_is_summed_after_its_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(steps.sum_by_measure_keys)
+
+
+def test_many_deliveries_still_leave_the_unrelated_rows_behind(spark, few_restated, monkeypatch):
+    # With both filters shrunk like this, 300 changed rows stand for five million.
+    for size in ("FILTER_WORDS", "SPLIT_BLOCKS"):
+        monkeypatch.setattr(joins, size, getattr(joins, size) >> 14)
+    delivered = read_tables(spark, few_restated, RESTATEMENTS, EXPORT_LINES)
+    marked = lineage._marked_rows(read_ads(spark, few_restated), *delivered, materialize)
+    assert 300 <= marked.facebook.count() < 350
