@@ -74,12 +74,9 @@ def restatement_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _copies_per_platform(ads: Ads) -> DataFrame:
-    copies = (
-        feeds.cleaned_feed(ads)
-        .groupBy(*feeds.CLEANED_COLUMNS)
-        .agg(
-            F.expr("sum(if(media_source = 'fb', copies, 0)) AS fb_rows"),
-            F.expr("sum(if(media_source = 'google', copies, 0)) AS google_rows"),
-        )
+    copies = feeds.per_cleaned_row(
+        ads,
+        F.expr("sum(if(media_source = 'fb', copies, 0)) AS fb_rows"),
+        F.expr("sum(if(media_source = 'google', copies, 0)) AS google_rows"),
     )
     return copies.withColumn("lost_spend", F.expr("spend * (fb_rows + google_rows - 1)"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from adlens import jobs
 from adlens.jobs import deliveries
-from adlens.operators import joins, sizing
+from adlens.operators import feeds, joins, sizing
 from adlens.operators.restatements import with_validity
-from adlens.plans import reports, steps
+from adlens.plans import quality, reports, steps
 from adlens.plans.quality import lineage
 from adlens.sources.scratch import materialize
 from adlens.sources.stored import StoredTable
@@ -119,3 +119,17 @@ def test_many_deliveries_still_leave_the_unrelated_rows_behind(spark, few_restat
     delivered = read_tables(spark, few_restated, RESTATEMENTS, EXPORT_LINES)
     marked = lineage._marked_rows(read_ads(spark, few_restated), *delivered, materialize)
     assert 300 <= marked.facebook.count() < 350
+
+
+def test_copies_are_counted_after_their_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(quality.collapsed_duplicates)
+
+
+@pytest.mark.parametrize(
+    "query", [quality.collapsed_duplicates, reports.adset_source_detail, steps.sum_by_measure_keys]
+)
+def test_a_flood_of_copies_is_still_merged_before_the_shuffle(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(feeds, "MAX_TASK_LOADS", 0.5)
+    source = write_tables(tmp_path, google=[{"spend": min(n, 100)} for n in range(5000)])
+    assert shuffled_rows(query(spark, source)) < 500
+    assert_matches_statement(query(spark, source), query.__name__, source)
