@@ -10,7 +10,7 @@ from adlens import jobs
 from adlens.jobs import deliveries
 from adlens.operators import feeds, joins, sizing
 from adlens.operators.restatements import with_validity
-from adlens.plans import quality, reports, steps
+from adlens.plans import quality, reports, steps, tags
 from adlens.plans.quality import lineage
 from adlens.sources.scratch import materialize
 from adlens.sources.stored import StoredTable
@@ -133,3 +133,7 @@ def test_a_flood_of_copies_is_still_merged_before_the_shuffle(spark, tmp_path, m
     source = write_tables(tmp_path, google=[{"spend": min(n, 100)} for n in range(5000)])
     assert shuffled_rows(query(spark, source)) < 500
     assert_matches_statement(query(spark, source), query.__name__, source)
+
+
+def test_the_top_tags_drop_copies_after_the_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(tags.top_tags_per_month)
