@@ -137,3 +137,7 @@ def test_a_flood_of_copies_is_still_merged_before_the_shuffle(spark, tmp_path, m
 
 def test_the_top_tags_drop_copies_after_the_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(tags.top_tags_per_month)
+
+
+def test_the_decoded_feed_stores_equal_texts_together(spark, awkward):
+    assert_adset_months_lie_together(jobs.store_decoded_feed(spark, awkward))
