@@ -141,3 +141,7 @@ def test_the_top_tags_drop_copies_after_the_shuffle(assert_one_growing_shuffle):
 
 def test_the_decoded_feed_stores_equal_texts_together(spark, awkward):
     assert_adset_months_lie_together(jobs.store_decoded_feed(spark, awkward))
+
+
+def test_collapsed_spend_is_found_after_the_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(quality.spend_reconciliation)
