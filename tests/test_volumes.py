@@ -145,3 +145,7 @@ def test_the_decoded_feed_stores_equal_texts_together(spark, awkward):
 
 def test_collapsed_spend_is_found_after_the_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(quality.spend_reconciliation)
+
+
+def test_the_tag_report_drops_copies_and_sums_in_one_shuffle(assert_one_growing_shuffle):
+    assert_one_growing_shuffle(reports.utm_kpis_decoded)
