@@ -47,7 +47,7 @@ def nearest_earlier(texts: DataFrame) -> DataFrame:
         )
         # A text one edit away may be found two away as well, but then loses to itself.
         nearest = (
-            lookup_join(fits, firsts, ["pattern"])
+            lookup_join(fits, firsts, ["pattern"], few_match=True)
             .selectExpr("*", "posexplode(firsts) AS (other_sides, earlier)")
             .where("earlier < place AND sides & other_sides = 0")
             .groupBy("place")
@@ -101,7 +101,7 @@ def _edits_at_turns(texts: DataFrame, store: Store) -> DataFrame:
     forks = ways.groupBy("beginning").agg(main, F.count("*").alias("n_ways")).where("n_ways > 1")
     edit = "(offset - cut * backward AS start, offset + cut * (1 - backward) AS end, put, mutual)"
     return (
-        lookup_join(steps, store(forks), ["beginning"])
+        lookup_join(steps, store(forks), ["beginning"], few_match=True)
         .where("NOT next <=> main")
         .selectExpr("*", f"inline({_EDITS})")
         .where("put IS NOT NULL")

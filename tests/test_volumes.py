@@ -149,3 +149,16 @@ def test_collapsed_spend_is_found_after_the_shuffle(assert_one_growing_shuffle):
 
 def test_the_tag_report_drops_copies_and_sums_in_one_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(reports.utm_kpis_decoded)
+
+
+def test_most_steps_and_patterns_of_tags_skip_their_joins(spark, awkward, monkeypatch):
+    split_by_keys, sizes = joins.split_by_keys, []
+
+    def watched(*arguments):
+        parts = split_by_keys(*arguments)
+        sizes.append([part.count() for part in parts])
+        return parts
+
+    monkeypatch.setattr(joins, "split_by_keys", watched)
+    assert_matches_statement(tags.misspelled_tags(spark, awkward), "misspelled_tags", awkward)
+    assert len(sizes) == 2 and all(joined < skipped for joined, skipped in sizes)
