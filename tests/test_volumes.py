@@ -151,6 +151,16 @@ def test_the_tag_report_drops_copies_and_sums_in_one_shuffle(assert_one_growing_
     assert_one_growing_shuffle(reports.utm_kpis_decoded)
 
 
+def test_the_tag_report_shuffles_rows_once_for_both_large_name_tables(spark, tmp_path):
+    ids = [*"abcdefgh", "unlisted", None]
+    rows = [(date(2024, 5, 1), ids[n % 10], ids[n // 10 % 10], n) for n in range(5000)]
+    names = [(key, key.upper()) for key in "abcdefgh"] + [("a", "A"), (None, "No id")]
+    source = write_tables(tmp_path, facebook=rows, campaigns=names, adsets=[*names, ("b", None)])
+    # Once to meet their names, and once more for the 3,600 named rows to meet their copies.
+    assert shuffled_rows(reports.utm_kpis_decoded(spark, source)) < 5000 + 3600 + 1000
+    assert_matches_statement(reports.utm_kpis_decoded(spark, source), "utm_kpis_decoded", source)
+
+
 def test_most_steps_and_patterns_of_tags_skip_their_joins(spark, awkward, monkeypatch):
     split_by_keys, sizes = joins.split_by_keys, []
 
