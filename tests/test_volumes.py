@@ -2,7 +2,9 @@
 
 import re
 from datetime import UTC, date, datetime
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,15 @@ def test_the_decoded_feed_stores_equal_texts_together(spark, awkward):
     assert_adset_months_lie_together(jobs.store_decoded_feed(spark, awkward))
 
 
+def test_the_decoded_feed_stores_equal_texts_in_runs(spark, tmp_path):
+    rows = [(date(2024, 5, 1 + n // 100), f"c{n % 50}", "a", n) for n in range(2000)]
+    source = write_tables(tmp_path / "in", google=rows)
+    stored = jobs.store_decoded_feed(spark, source, tmp_path / "out")
+    assert_matches_statement(stored, "store_decoded_feed", source)
+    files = [pq.ParquetFile(path).read() for path in (tmp_path / "out").rglob("*.parquet")]
+    assert sum(len(list(groupby(file["campaign_name"].to_pylist()))) for file in files) == 50
+
+
 def test_collapsed_spend_is_found_after_the_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(quality.spend_reconciliation)
 
