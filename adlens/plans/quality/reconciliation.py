@@ -74,9 +74,14 @@ def restatement_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _copies_per_platform(ads: Ads) -> DataFrame:
-    copies = feeds.per_cleaned_row(
-        ads,
-        F.expr("sum(if(media_source = 'fb', copies, 0)) AS fb_rows"),
-        F.expr("sum(if(media_source = 'google', copies, 0)) AS google_rows"),
+    """Each distinct cleaned row with its copies. Only rows that may have some are gathered."""
+    alike, unique = feeds.split_by_figures(ads)
+    rows = {
+        "fb_rows": F.expr("if(media_source = 'fb', copies, 0)"),
+        "google_rows": F.expr("if(media_source = 'google', copies, 0)"),
+    }
+    counted = feeds.per_cleaned_row(
+        ads, *(F.sum(count).alias(name) for name, count in rows.items()), part=alike
     )
+    copies = counted.union(feeds.cleaned_feed(unique).withColumns(rows).select(*counted.columns))
     return copies.withColumn("lost_spend", F.expr("spend * (fb_rows + google_rows - 1)"))

@@ -158,6 +158,27 @@ def test_collapsed_spend_is_found_after_the_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(quality.spend_reconciliation)
 
 
+@pytest.mark.parametrize("query", [quality.spend_reconciliation, quality.collapsed_duplicates])
+def test_only_rows_that_may_be_copies_are_gathered(spark, tmp_path, monkeypatch, query):
+    by_adset_month, gathered, day = feeds.by_adset_month, [], date(2024, 5, 1)
+
+    def watched(rows, *others):
+        gathered.append(rows.count())
+        return by_adset_month(rows, *others)
+
+    monkeypatch.setattr(feeds, "by_adset_month", watched)
+    source = write_tables(
+        tmp_path,
+        facebook=[(day, "c", "a", n) for n in range(2000)] + [(None, "c", "twice", 7)],
+        # Ten copies that hold 0 for null, and one row that shares only its figures.
+        google=[(day, "C", "A", n, 0) for n in range(10)] + [(day, "C", "Other", 10)],
+        campaigns=[("c", "C")],
+        adsets=[("a", "A"), ("twice", None), ("twice", "Unknown Adset")],
+    )
+    assert_matches_statement(query(spark, source), query.__name__, source)
+    assert gathered == [22]
+
+
 def test_the_tag_report_drops_copies_and_sums_in_one_shuffle(assert_one_growing_shuffle):
     assert_one_growing_shuffle(reports.utm_kpis_decoded)
 
